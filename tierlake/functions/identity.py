@@ -35,11 +35,12 @@ def shortest_text(number: Column) -> Column:
     as 1.9999999999999998E23), which would change ids on a JVM upgrade. For those magnitudes,
     fewer digits are tried first.
     """
+
+    def suffices(form: str) -> Column:
+        return F.format_string(form, number).try_cast("double") == number
+
+    form = F.when(suffices("%.14e"), "%.14e").when(suffices("%.15e"), "%.15e").otherwise("%.16e")
+    trimmed = F.regexp_replace(F.printf(form, number), r"(\.\d+?)0*e\+?(-?)0*(\d+)", "$1E$2$3")
     printed = number.cast("string")
-    shorter = []
-    for decimals in (14, 15, 16):
-        padded = F.format_string(f"%.{decimals}e", number)
-        text = F.regexp_replace(padded, r"(\.\d+?)0*e\+?(-?)0*(\d+)", "$1E$2$3")
-        shorter.append(F.when(padded.try_cast("double") == number, text))
-    suspect = ((F.abs(number) >= 1e15) | (F.abs(number) < 1e-3)) & (F.length(printed) > 16)
-    return F.when(suspect, F.coalesce(*shorter, printed)).otherwise(printed)
+    suspect = ~F.abs(number).between(1e-3, 1e15) & (F.length(printed) > 16)
+    return F.when(suspect, trimmed).otherwise(printed)

@@ -28,7 +28,7 @@ def with_payload(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     return (
         rows.withColumn("_decoded", F.from_json(text, flagged, _KEEP_DAMAGE))
         .withColumn("_last", _last_values(decoded[_DAMAGE], schema))
-        .select(*rows.columns, computed_once(F.struct(*fields)))
+        .select(*rows.columns, *fields)
     )
 
 

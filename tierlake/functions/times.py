@@ -22,7 +22,8 @@ _WITHOUT_ZONE = r"^\s*\d{4}(?:-\d\d?(?:-\d\d?(?:[T ]\d\d?(?::\d\d?(?::\d\d?(?:\.
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text as an instant: UTC unless it names a zone, null if it is unreadable."""
     since_1970 = text.try_cast("timestamp_ntz") - F.lit("1970").cast("timestamp_ntz")
-    return F.when(text.rlike(_WITH_ZONE), text.try_cast("timestamp")).when(
+    usual_shape = text.endswith("+00:00") & (F.substring(text, 5, 1) == "-")
+    return F.when(usual_shape | text.rlike(_WITH_ZONE), text.try_cast("timestamp")).when(
         text.rlike(_WITHOUT_ZONE), F.timestamp_seconds(since_1970.cast("decimal(18,6)"))
     )
 

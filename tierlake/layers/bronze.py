@@ -1,6 +1,5 @@
 """Bronze: every record as it came, with its payload decoded beside it. Nothing is filtered."""
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +12,7 @@ from tierlake.functions.payload import with_payload
 from tierlake.functions.times import parse_instant
 from tierlake.plans.dataset import Dataset
 from tierlake.sources.feeds import Source
-from tierlake.streaming.job import StreamJob
+from tierlake.streaming.job import StreamJob, not_stored
 from tierlake.tables.history import Commit
 from tierlake.tables.lake import Lake
 from tierlake.tables.versioned import Change, VersionedTable
@@ -51,19 +50,21 @@ def to_bronze(records: DataFrame, dataset: Dataset) -> DataFrame:
     return with_parsed_times(with_key(landed, dataset), dataset)
 
 
-def bronze_job(
-    lake: Lake, dataset: Dataset, source: Source, labels: Mapping[str, str] | None = None
-) -> StreamJob:
+def bronze_job(lake: Lake, dataset: Dataset, source: Source) -> StreamJob:
     """The stream that lands a source in the dataset's bronze table, laid out by ingest day."""
+
+    def land_missing(records: DataFrame, stored: DataFrame) -> DataFrame:
+        return to_bronze(not_stored(records, stored, dataset.position), dataset)
+
     return StreamJob(
         lake,
         layer="bronze",
         name=dataset.name,
         source=source,
         transform=partial(to_bronze, dataset=dataset),
-        labels={"topic": getattr(source, "topic", dataset.name), **(labels or {})},
+        labels={"topic": getattr(source, "topic", dataset.name)},
         day_column="ingest_ts",
-        row_key=dataset.position,
+        recovery=land_missing,
     )
 
 

@@ -10,7 +10,7 @@ from tierlake.layers.rules import valid_rows
 from tierlake.operators.survivors import first_per_key
 from tierlake.plans.dataset import Dataset
 from tierlake.sources.feeds import Source
-from tierlake.streaming.job import StreamJob
+from tierlake.streaming.job import StreamJob, not_stored
 from tierlake.streaming.repeats import drop_repeats, thin_repeats
 from tierlake.tables.lake import Lake
 
@@ -31,6 +31,10 @@ class SilverOptions:
     future_guard: str | None = None
     thin_first: bool = True
 
+    def applied_to(self, dataset: Dataset) -> Dataset:
+        """The dataset with all the rules that silver checks under these options."""
+        return dataset.with_future_guard(self.future_guard) if self.future_guard else dataset
+
 
 STANDARD = SilverOptions()
 
@@ -45,9 +49,7 @@ def clean_stream(bronze: DataFrame, dataset: Dataset, options: SilverOptions = S
 
     In this order an invalid row can neither move the watermark nor displace a valid one.
     """
-    if options.future_guard:
-        dataset = dataset.with_future_guard(options.future_guard)
-    valid = valid_rows(bronze, dataset)
+    valid = valid_rows(bronze, options.applied_to(dataset))
     if options.thin_first:
         valid = thin_repeats(valid, dataset.key, dataset.event_time)
     return stamped(
@@ -59,14 +61,16 @@ def silver_job(
     lake: Lake, dataset: Dataset, bronze: Source | None = None, options: SilverOptions = STANDARD
 ) -> StreamJob:
     """The stream from ``bronze``, by default the lake's own, into the dataset's silver table."""
+    clean = partial(clean_stream, dataset=dataset, options=options)
     return StreamJob(
         lake,
         layer="silver",
         name=dataset.name,
         source=bronze or lake.table("bronze", dataset.name),
-        transform=partial(clean_stream, dataset=dataset, options=options),
+        transform=clean,
         labels={"source": f"bronze_{dataset.name}"},
-        row_key=(dataset.key,),
+        # Stored ids are left out only after cleaning, so that the new state learns them too.
+        recovery=lambda rows, stored: not_stored(clean(rows), stored, [dataset.key]),
     )
 
 

@@ -5,6 +5,7 @@ import logging
 from datetime import UTC, datetime
 
 LOGGER = logging.getLogger("tierlake")
+LOGGER.addHandler(logging.NullHandler())
 
 
 def configure_logging(level: str = "INFO") -> None:

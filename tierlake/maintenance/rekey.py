@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.identity import content_id
 from tierlake.operators.lookups import salt
 from tierlake.operators.scans import key_min, key_sum, scan
+from tierlake.operators.skew import has_hot_key
 from tierlake.plans.trips import TRIPS
 
 INSTANT_IDENTITY = tuple(
@@ -23,6 +24,7 @@ def id_mapping(trips: DataFrame) -> DataFrame:
         keys=["new_trip_id"],
         order=["trip_id"],
         block=salt("trip_id"),
+        only_if=has_hot_key(renamed, "new_trip_id"),
         earliest=key_min(F.struct("event_ts_parsed", "trip_id")),
         merged_rows=key_sum(F.lit(1)),
     )

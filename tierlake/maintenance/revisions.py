@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.times import MINUTE, period_number
 from tierlake.layers.rules import valid_rows
 from tierlake.operators.scans import following, key_sum, previous, running_sum, scan
+from tierlake.operators.skew import has_hot_key
 from tierlake.operators.survivors import first_per_key
 from tierlake.plans.trips import REVISABLE_FIELDS, TRIPS
 from tierlake.sources.scratch import materialize
@@ -28,6 +29,7 @@ def revision_history(bronze: DataFrame) -> DataFrame:
         "keys": ["trip_id"],
         "order": ["valid_from"],
         "block": period_number("valid_from", MINUTE),
+        "only_if": has_hot_key(bronze, "trip_id"),
     }
     compared = scan(
         reports.drop(*TRIPS.arrival),

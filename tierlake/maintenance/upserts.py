@@ -1,5 +1,7 @@
 """Bringing new reports of trips into a stored silver table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tierlake.layers.bronze import with_key, with_parsed_times
 from tierlake.layers.rules import valid_rows
 from tierlake.layers.silver import stamped
 from tierlake.operators.survivors import first_per_key
-from tierlake.plans.schemas import TRIP_COLUMNS
+from tierlake.plans.schemas import STORED_TRIP, TRIP_COLUMNS
 from tierlake.plans.trips import TRIPS
 from tierlake.sources.feeds import Source
 from tierlake.streaming.job import StreamJob
@@ -17,32 +19,34 @@ from tierlake.tables.merge import insert_missing, merge_newer
 from tierlake.tables.versioned import Ticket, VersionedTable
 
 
-def latest_reports(bronze: DataFrame) -> DataFrame:
+def latest_reports(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per trip, the valid row with the latest event time; ties go to the first to arrive."""
-    reports = valid_rows(bronze, TRIPS).select(*TRIP_COLUMNS, *TRIPS.arrival)
+    reports = valid_rows(bronze, TRIPS).select(*dict.fromkeys([*columns, *TRIPS.arrival]))
     order = [-F.unix_micros("event_ts_parsed"), *TRIPS.arrival]
-    return first_per_key(reports, ["trip_id"], order).select(*TRIP_COLUMNS)
+    return first_per_key(reports, ["trip_id"], order).select(*columns)
 
 
 def upsert_trips(
     silver: VersionedTable, bronze: DataFrame, ticket: Ticket | None = None, note: str | None = None
 ) -> Commit | None:
-    """Merge bronze rows into silver so that the latest report of each trip wins."""
-    candidates = stamped(latest_reports(bronze))
+    """Merge bronze rows into silver, in the columns it has, so that each trip's latest report wins."""
+    columns = [name for name in silver.current().columns if name in bronze.columns]
+    candidates = stamped(latest_reports(bronze, columns))
     return merge_newer(silver, candidates, "trip_id", "event_ts_parsed", ticket, note)
 
 
-def upsert_job(lake: Lake, bronze: Source) -> StreamJob:
-    """The stream that merges each micro-batch of bronze into the lake's stored silver table.
+def upsert_job(lake: Lake, bronze: Source | None = None) -> StreamJob:
+    """The stream that merges each micro-batch of ``bronze``, by default the lake's own, into silver.
 
     The table is its only state, so no report is ever late.
     """
     silver = lake.versioned("silver", TRIPS.name)
+    silver.create(STORED_TRIP)
     return StreamJob(
         lake,
         layer="silver",
         name=TRIPS.name,
-        source=bronze,
+        source=bronze or lake.table("bronze", TRIPS.name),
         labels={"source": f"bronze_{TRIPS.name}"},
         write_batch=lambda rows, ticket: upsert_trips(silver, rows, ticket),
         co_writer="upsert",

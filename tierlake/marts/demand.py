@@ -88,7 +88,7 @@ def surges(trips: DataFrame) -> DataFrame:
     prior = F.sum("trips").over(same_clock_hour.rangeBetween(-HOURS_PER_WEEK, -1))
     count, prior_count = F.col("trips"), F.col("prior_trips")
     return (
-        zone_hours(trips)
+        zone_hours(trips.where(F.col("pu_location_id").isNotNull()))
         .withColumn("prior_trips", F.coalesce(prior, F.lit(0)))
         .where((F.col("hour") - HOURS_PER_WEEK) * HOUR >= recording_began)
         .where((count >= SURGE_MIN_TRIPS) & (7 * count > SURGE_FACTOR * prior_count))

@@ -23,6 +23,7 @@ MOST_DEVIATIONS = 50.0
 REVIEW_THRESHOLD = 6.0
 # The distance between the outer deciles of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2.563
+_BIN_WIDTH, _BINNED_RANGE = 0.02, 50
 
 
 class Signal(NamedTuple):
@@ -50,24 +51,31 @@ def _signals() -> dict[str, Signal]:
 
 
 def peer_norms(trips: DataFrame) -> DataFrame:
-    """The ``median`` and ``spread`` of each signal among its ``peers``, and among all trips."""
+    """The ``median`` and ``spread`` of each signal among its ``peers``, and among all trips.
+
+    Readings are first counted in a few thousand fixed bins, which bounds the work per group.
+    """
     readings = [
-        F.struct(peers.alias("peers"), signal.value.alias("value"), F.lit(fewest).alias("fewest"))
+        F.struct(F.lit(name).alias("signal"), signal.peers.alias("peers"), signal.value.alias("value"))
         for name, signal in _signals().items()
-        for peers, fewest in ((signal.peers, FEWEST_PEERS), (F.lit(name), 1))
     ]
-    deciles = F.percentile_approx("value", [0.1, 0.5, 0.9], 1000)
-    return (
+    bin_no = F.floor(clip(F.col("value"), -_BINNED_RANGE, _BINNED_RANGE) / _BIN_WIDTH + 0.5)
+    histograms = (
         trips.select(F.inline(F.array(*readings)))
         .where(is_finite("value"))
-        .groupBy("peers", "fewest")
+        .groupBy("signal", "peers", bin_no.alias("bin"))
+        .count()
+    )
+    deciles = F.percentile(F.col("bin") * _BIN_WIDTH, [0.1, 0.5, 0.9], F.col("count"))
+    return (
+        histograms.withColumn("peers", F.explode(F.array("peers", "signal")))
+        .groupBy("signal", "peers")
         .agg(
-            F.count("*").alias("trips"),
+            F.sum("count").alias("trips"),
             deciles[1].alias("median"),
             ((deciles[2] - deciles[0]) / _DECILE_RANGE).alias("spread"),
         )
-        .where(F.col("trips") >= F.col("fewest"))
-        .drop("fewest")
+        .where((F.col("trips") >= FEWEST_PEERS) | (F.col("peers") == F.col("signal")))
     )
 
 

@@ -1,12 +1,22 @@
-"""Weighted PageRank by power iteration over joins."""
+"""Weighted PageRank by iterated joins.
 
-from pyspark.sql import DataFrame
+Jumps, including those from dead ends, reach all nodes alike. So the scores are proportional to
+the solution of ``x = 1 + (what flows in along the edges)``, and a step towards it is one join and
+one aggregate. After each pass of several steps, their results are blended so that the slowest
+errors cancel, which saves about half of the steps (Sidi, "Vector extrapolation methods with
+applications to solution of large systems of equations and to PageRank computations", 2008).
+"""
+
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.numbers import sum_or_zero
 from tierlake.sources.scratch import materialize
 
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 10
+_ITERATES = [f"x{step}" for step in range(STEPS_PER_PASS + 1)]
 
 
 def page_rank(
@@ -14,43 +24,51 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of each ``node`` under edges ``(src, dst, weight)`` between those nodes.
 
-    The scores sum to 1 and their errors to less than ``tolerance``. A node without outgoing edges
-    spreads its score over all nodes.
+    The scores sum to 1 and their errors to less than ``tolerance``.
     """
     out_weights = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     followed = edges.join(out_weights, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("chance")
+        F.col("src").alias("node"),
+        "dst",
+        (damping * F.col("weight") / F.col("out_weight")).alias("chance"),
     )
-    # A link without a chance from each node to itself keeps it, and its last score, in each step.
-    stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
+    # A link without a chance from each node to itself carries its earlier values through a step.
+    stays = nodes.select("node", F.col("node").alias("dst"))
     links = materialize(followed.unionByName(stays, allowMissingColumns=True))
-    node_count = nodes.count()
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
-
-    error = 1.0 if node_count else 0.0
-    while error > tolerance:
-        # Jumps reach all nodes alike, so holding their mass fixed for a pass only scales the result.
-        walked = _along(links, scores).agg(sum_or_zero(F.col("score") * F.col("chance"))).first()[0]
-        for _ in range(STEPS_PER_PASS):
-            scores = _step(links, scores, jump=(1 - walked) / node_count)
-        scores = materialize(scores)
-        total, moved = scores.agg(F.sum("score"), F.sum(F.abs(F.col("score") - F.col("last")))).first()
-        error = 2 * moved / total * damping / (1 - damping)
-        scores = scores.select("node", (F.col("score") / total).alias("score"))
-    return scores
-
-
-def _along(links: DataFrame, scores: DataFrame) -> DataFrame:
-    return links.join(scores.select(F.col("node").alias("src"), "score"), "src")
-
-
-def _step(links: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    score, chance = F.col("score"), F.col("chance")
-    return (
-        _along(links, scores)
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            (sum_or_zero(score * chance) + jump).alias("score"),
-            F.sum(F.when(chance.isNull(), score)).alias("last"),
-        )
+
+    newest, before = F.col(_ITERATES[-1]), F.col(_ITERATES[-2])
+    values, start = nodes, F.lit(1 / (1 - damping))
+    blending, last_error = True, float("inf")
+    while True:
+        values = materialize(_take_steps(links, values.select("node", start.alias(_ITERATES[0]))))
+        total, moved = values.agg(F.sum(newest), F.sum(F.abs(newest - before))).first()
+        error = 2 * (moved or 0) * damping / (1 - damping)
+        if error <= tolerance * (total or 0):
+            return values.select("node", (newest / total).alias("score"))
+        # Plain steps always converge, so blending is given up if it ever does worse than they must.
+        blending = blending and error <= last_error * damping**STEPS_PER_PASS
+        start, last_error = _blend(values) if blending else newest, error
+
+
+def _take_steps(links: DataFrame, values: DataFrame) -> DataFrame:
+    kept: list[Column] = []
+    for last, new in pairwise(_ITERATES):
+        kept.append(F.expr(f"sum({last}) filter (where chance is null) as {last}"))
+        inflow = F.expr(f"1 + coalesce(sum({last} * chance), 0) as {new}")
+        values = links.join(values, "node").groupBy(F.col("dst").alias("node")).agg(*kept, inflow)
+    return values
+
+
+def _blend(values: DataFrame) -> Column:
+    """The mix of a pass's iterates whose changes, mixed likewise, are smallest."""
+    changes = F.array(*(F.col(new) - F.col(last) for last, new in pairwise(_ITERATES)))
+    products = (
+        values.select(changes.alias("changes"), F.posexplode(changes).alias("step", "change"))
+        .groupBy("step")
+        .agg(*(F.sum(F.col("change") * F.col("changes")[step]) for step in range(STEPS_PER_PASS)))
     )
+    gram = np.array([row[1:] for row in sorted(products.collect())])
+    damped = gram + np.diag(1e-13 * gram.diagonal() + 1e-30 * gram.trace())
+    weights = np.linalg.solve(damped, np.ones(STEPS_PER_PASS))
+    weights /= weights.sum()
+    return sum(float(weight) * F.col(name) for weight, name in zip(weights, _ITERATES[1:]))

@@ -23,7 +23,7 @@ class Step:
     Attributes:
         summary: aggregates a block, given the sort key of its rows.
         carry: what a block needs of the other summaries, given a window over the key's blocks.
-        finish: a row's result, given the carry and a window over the block's rows.
+        finish: a row's result, given the carry, if any, and a window over the block's rows.
     """
 
     summary: Callable[[Column], Column]
@@ -32,30 +32,43 @@ class Step:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **steps: Step
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    only_if: Column | None = None,
+    **steps: Step,
 ) -> DataFrame:
     """Add one column per named step, computed over each key's rows in ``order``.
 
     ``order`` must be unique within a key. ``block`` must not be null and must not decrease along
     ``order``; a rounded-down first order column does that. Only :func:`key_sum` and
     :func:`key_min` take any blocks, such as a salt. Null is a key like any other.
+
+    Where most keys are tiny, the summaries would be as many as the rows. ``only_if``, a condition
+    on the key, then limits the cutting to the keys that need it.
     """
-    # A struct compares nulls as equal, which lets the join and the window share one shuffle.
+    is_cut = F.lit(True) if only_if is None else only_if
+    # A struct compares nulls as equal, which lets the join and the window share one shuffle. The
+    # hash in front of it gives their sorts a plain number to compare first.
     key = F.struct(*keys) if keys else F.lit(0)
-    blocked = rows.withColumn("_block", F.struct(key.alias("key"), block.alias("number")))
-    over_blocks = Window.partitionBy("_block.key").orderBy("_block.number")
-    over_rows = Window.partitionBy("_block").orderBy(*order)
-
-    summaries = blocked.groupBy("_block").agg(
-        *(step.summary(F.struct(*order)).alias(name) for name, step in steps.items())
-    )
-    carries = summaries.withColumns(
-        {name: step.carry(F.col(name), over_blocks) for name, step in steps.items()}
+    blocked = rows.withColumn(
+        "_block", F.struct(key.alias("key"), F.when(is_cut, block).alias("number"))
+    ).withColumn("_hash", F.xxhash64("_block"))
+    same_block = ["_hash", "_block"]
+    over_rows = Window.partitionBy(*same_block).orderBy(*order)
+    over_blocks = Window.partitionBy(F.xxhash64("_block.key"), "_block.key").orderBy("_block.number")
+
+    carries = (
+        blocked.where(is_cut)
+        .groupBy(*same_block)
+        .agg(*(step.summary(F.struct(*order)).alias(name) for name, step in steps.items()))
+        .withColumns({name: step.carry(F.col(name), over_blocks) for name, step in steps.items()})
     )
     return (
-        blocked.join(carries, "_block")
+        blocked.join(carries, same_block, "left")
         .withColumns({name: step.finish(F.col(name), over_rows) for name, step in steps.items()})
-        .drop("_block")
+        .drop(*same_block)
     )
 
 
@@ -115,5 +128,7 @@ def _over_key(value: Column | str, aggregate: Callable[..., Column]) -> Step:
     return Step(
         summary=lambda order: aggregate(value),
         carry=lambda summary, blocks: aggregate(summary).over(blocks.rowsBetween(*_EVERYTHING)),
-        finish=lambda carry, rows: carry,
+        finish=lambda carry, rows: F.coalesce(
+            carry, aggregate(value).over(rows.rowsBetween(*_EVERYTHING))
+        ),
     )

@@ -24,6 +24,7 @@ class Dataset:
         measures: gold's aggregates, by output name.
         time_texts: text columns that also get a ``<name>_parsed`` instant.
         lateness: how far behind the newest event a row may be before streams drop it.
+        record_schema: the source's columns, where its records aren't broker messages.
         payload_column: the source column with the JSON text.
         position: the source columns that identify one delivered record.
         message_key: the broker key under which an event is published.
@@ -40,6 +41,7 @@ class Dataset:
     measures: Mapping[str, str] = field(default_factory=lambda: {"row_count": "count(*)"})
     time_texts: tuple[str, ...] = ()
     lateness: str = "1 hour"
+    record_schema: StructType | None = None
     payload_column: str = "raw_json"
     position: tuple[str, ...] = POSITION
     message_key: str = "null"

@@ -1,10 +1,11 @@
 """The application event dataset: typed columns with a small JSON object of properties."""
 
 from tierlake.plans.dataset import Dataset
-from tierlake.plans.schemas import INT, struct_of
+from tierlake.plans.schemas import APP_EVENT, INT, struct_of
 
 EVENTS = Dataset(
     name="events",
+    record_schema=APP_EVENT,
     payload=struct_of(k=INT),
     payload_column="props",
     required=("k",),

@@ -28,7 +28,7 @@ def field_usage(messages: DataFrame, dataset: Dataset) -> DataFrame:
         with_payload(texts, "_text", dataset.payload)
         .withColumn("_members", object_members("_text"))
         .groupBy(
-            F.array_distinct(members["key"]).alias("names"),
+            members["key"].alias("names"),
             _null_names(members).alias("null_names"),
             F.concat_ws(",", *undecoded).alias("undecoded"),
         )
@@ -43,7 +43,7 @@ def field_usage(messages: DataFrame, dataset: Dataset) -> DataFrame:
     declared, is_null = name.isin(dataset.payload.names), F.array_contains("null_names", name)
     discarded = declared & ~is_null & (F.find_in_set(name, "undecoded") > 0)
     return (
-        shapes.withColumn("field_name", F.explode("names"))
+        shapes.withColumn("field_name", F.explode(F.array_distinct("names")))
         .groupBy(name, declared.alias("declared"))
         .agg(
             F.sum(count).alias("messages"),

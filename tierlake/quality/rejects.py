@@ -6,28 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.functions.payload import object_members, with_payload
+from tierlake.functions.payload import computed_once, object_members, with_payload
 from tierlake.layers.rules import rejected_rows
 from tierlake.plans.dataset import Dataset
 from tierlake.sources.feeds import Source
-from tierlake.streaming.job import StreamJob
+from tierlake.streaming.job import StreamJob, not_stored
 from tierlake.tables.lake import Lake
 
 
 def dead_letters(messages: DataFrame, dataset: Dataset) -> DataFrame:
     """The messages that don't yield the required fields, byte for byte, each with a ``reason``."""
-    value, text = F.col(dataset.payload_column), F.col("_text")
+    value = F.col(dataset.payload_column)
+    text = value.cast("string")
     required = StructType([dataset.payload[name] for name in dataset.required])
     missing = F.coalesce(*(F.when(F.col(name).isNull(), f"no_{name}") for name in dataset.required))
     reason = (
         F.when(value.isNull(), "no_value")
         .when(text.rlike(r"^[ \t\r\n]*\z"), "blank")
         .when(object_members(text).isNull(), "not_object")
-        .otherwise(missing)
+        .otherwise(F.col("missing"))
     )
     return (
-        with_payload(messages.withColumn("_text", value.cast("string")), "_text", required)
-        .where(missing.isNotNull())
+        with_payload(messages.withColumn("_text", text), "_text", required)
+        .select(*messages.columns, computed_once(F.struct(missing.alias("missing"))))
+        .where(F.col("missing").isNotNull())
         .select(
             *messages.columns,
             reason.alias("reason"),
@@ -39,18 +41,26 @@ def dead_letters(messages: DataFrame, dataset: Dataset) -> DataFrame:
 
 def dead_letter_job(lake: Lake, dataset: Dataset, messages: Source) -> StreamJob:
     """The stream of undecodable messages into the dataset's dead-letter table."""
-    transform = partial(dead_letters, dataset=dataset)
-    return StreamJob(lake, "dead_letter", dataset.name, messages, transform, row_key=dataset.position)
+    sift = partial(dead_letters, dataset=dataset)
+    return StreamJob(
+        lake,
+        layer="dead_letter",
+        name=dataset.name,
+        source=messages,
+        transform=sift,
+        recovery=lambda rows, stored: not_stored(sift(rows), stored, dataset.position),
+    )
 
 
 def quarantine_job(lake: Lake, dataset: Dataset, bronze: Source | None = None) -> StreamJob:
     """The stream of invalid rows from ``bronze``, by default the lake's own, into quarantine."""
+    sift = partial(rejected_rows, dataset=dataset)
     return StreamJob(
         lake,
         layer="quarantine",
         name=dataset.name,
         source=bronze or lake.table("bronze", dataset.name),
-        transform=partial(rejected_rows, dataset=dataset),
+        transform=sift,
         labels={"source": f"bronze_{dataset.name}"},
-        row_key=dataset.arrival,
+        recovery=lambda rows, stored: not_stored(sift(rows), stored, dataset.arrival),
     )

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tierlake.operators.scans import running_sum, scan
 from tierlake.plans.schemas import MESSAGE_LOG
@@ -54,8 +55,8 @@ class KafkaTopic:
         records = self.spark.read.load(format="kafka", **self.reader_options())
         return records.select(*_KAFKA_COLUMNS).toDF(*ENVELOPE)
 
-    def stream(self, checkpoint: Folder) -> DataFrame:
-        records = self.spark.readStream.load(
+    def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
+        records = reader.load(
             format="kafka", startingOffsets=self.starting_offsets, **self.reader_options()
         )
         return records.select(*_KAFKA_COLUMNS).toDF(*ENVELOPE)
@@ -80,27 +81,37 @@ class MessageLog:
     topic: str
     starting_offsets: str = "earliest"
     partitions: int = 6
-    max_batch_bytes: int | None = None
 
     def _feed(self) -> FileFeed:
-        return FileFeed(self.spark, self.path, MESSAGE_LOG, max_batch_bytes=self.max_batch_bytes)
+        return FileFeed(self.spark, self.path, MESSAGE_LOG)
 
     def read(self) -> DataFrame:
-        return self._feed().read().toDF(*ENVELOPE)
+        return self._spread(self._feed().read().toDF(*ENVELOPE))
 
-    def stream(self, checkpoint: Folder) -> DataFrame:
-        messages = self._feed().stream(checkpoint).toDF(*ENVELOPE)
+    def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
+        messages = self._spread(self._feed().stream(reader, checkpoint).toDF(*ENVELOPE))
         start = checkpoint.pinned("starting_offsets", self._resolve_start)
         if not start:
             return messages
         first_wanted = _offset_of_partition(start)
         return messages.where(first_wanted.isNull() | (F.col("kafka_offset") >= first_wanted))
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Deal out the messages of a log too small to occupy all cores; a large one isn't shuffled.
+
+        Decoding a message costs many times more than moving it.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        stored = self._feed().read()
+        if stored.rdd.getNumPartitions() <= cores and len(stored.inputFiles()) < cores:
+            return messages.repartition(cores, *POSITION)
+        return messages
+
     def end_offsets(self) -> Offsets:
         """The next unused offset of each partition that has messages."""
         ends: Offsets = {}
         if Folder(self.spark, self.path.removesuffix("*")).exists():
-            last = self.read().groupBy("kafka_topic", "kafka_partition").max("kafka_offset")
+            last = self._feed().read().groupBy("topic", "msg_partition").max("msg_offset")
             for topic, partition, offset in last.collect():
                 ends.setdefault(topic, {})[str(partition)] = offset + 1
         return ends

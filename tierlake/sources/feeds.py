@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tierlake.sources.folders import Folder
@@ -15,8 +16,11 @@ class Source(Protocol):
     def read(self) -> DataFrame:
         """All rows that are there now."""
 
-    def stream(self, checkpoint: Folder) -> DataFrame:
-        """The rows as a stream. Where it starts is kept in the stream's ``checkpoint``."""
+    def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
+        """The rows as a stream, through a reader that has the job's rate limit.
+
+        Where the stream starts is kept in its ``checkpoint``.
+        """
 
 
 @dataclass(frozen=True)
@@ -27,15 +31,11 @@ class FileFeed:
     path: str
     schema: StructType
     file_format: str = "parquet"
-    max_batch_bytes: int | None = None
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).format(self.file_format).load(self.path)
 
-    def stream(self, checkpoint: Folder) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema).format(self.file_format)
-        if self.max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+    def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
         # Spark streams from folders and patterns only, so a pattern stands in for a single file.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return reader.load(f"{parent}{slash}{{{name}}}")
+        return reader.load(f"{parent}{slash}{{{name}}}", self.file_format, self.schema)

@@ -42,6 +42,7 @@ class RunOptions:
         drain: end once the input that is there at the start is used up, whatever the trigger.
         output_mode: Spark's output mode.
         progress_seconds: how often batch records are logged and stored; None or 0 for never.
+        max_batch_bytes: cuts a backlog of files into micro-batches of about this size.
         idle_batches: run a batch without input after the watermark has moved, to act on it.
         recover: after a lost checkpoint, replay the source into the used table without the rows
             that it has, and end. That is a single commit, so it can't be left half done. Later
@@ -52,6 +53,7 @@ class RunOptions:
     drain: bool = False
     output_mode: str = "append"
     progress_seconds: float | None = None
+    max_batch_bytes: int | None = None
     idle_batches: bool = True
     recover: bool = False
 
@@ -67,7 +69,7 @@ class StreamJob:
     Attributes:
         labels: further fields for the job's log lines and metrics.
         day_column: lays the table's files out by this instant's UTC day.
-        row_key: the columns by which a recovery recognises stored rows.
+        recovery: replaces ``transform`` in recovery mode, and also gets the stored rows.
         write_batch: commits a micro-batch under the given ticket, instead of appending it.
         co_writer: names this job among several that append to the same table.
     """
@@ -79,7 +81,7 @@ class StreamJob:
     transform: Callable[[DataFrame], DataFrame] | None = None
     labels: Mapping[str, str] = field(default_factory=dict)
     day_column: str | None = None
-    row_key: Sequence[str] = ()
+    recovery: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     write_batch: Callable[[DataFrame, Ticket], object] | None = None
     co_writer: str | None = None
 
@@ -159,17 +161,18 @@ class StreamJob:
             )
 
     def _rows(self, table: Table, checkpoint: Folder, options: RunOptions) -> DataFrame:
-        rows = self.source.stream(checkpoint)
+        reader = self.lake.spark.readStream
+        if options.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", options.max_batch_bytes)
+        rows = self.source.stream(reader, checkpoint)
         if options.progress_seconds:
             # Keeps filters out of the scan, where they would hide rows from the input count.
             rows = rows.observe("input", F.count("*"))
-        if self.transform:
-            rows = self.transform(rows)
-        if options.recover:
-            if not self.row_key:
-                raise ValueError(f"{self.query_name} has no row key to recover by")
-            rows = rows.join(table.read(), list(self.row_key), "left_anti").select(*rows.columns)
-        return rows
+        if not options.recover:
+            return self.transform(rows) if self.transform else rows
+        if self.recovery is None:
+            raise ValueError(f"{self.query_name} has no recovery mode")
+        return self.recovery(rows, table.read())
 
     def _sink(
         self, rows: DataFrame, table: Table, writer_id: str, options: RunOptions
@@ -183,6 +186,11 @@ class StreamJob:
         )
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose ``key`` isn't among the stored ones."""
+    return rows.join(stored, list(key), "left_anti").select(*rows.columns)
+
+
 def run_together(jobs: Sequence[StreamJob], options: RunOptions = DRAIN) -> None:
     """Run several streams side by side until all have ended. If one fails, the rest are stopped."""
     with ThreadPoolExecutor(len(jobs)) as watchers, ExitStack() as started:
@@ -197,8 +205,11 @@ def _stream_conf(spark: SparkSession, options: RunOptions) -> dict[str, str]:
     context = spark.sparkContext
     cores = context.defaultParallelism
     partitions = cores if context.master.startswith("local") else max(200, 2 * cores)
+    monitored = bool(options.progress_seconds)
     return {
         **_STATE_CONF,
         "spark.sql.streaming.noDataMicroBatches.enabled": str(options.idle_batches).lower(),
         "spark.sql.shuffle.partitions": str(partitions),
+        # Counting the state's rows costs a read before every write, so it is left to monitored runs.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(monitored).lower(),
     }

@@ -1,6 +1,7 @@
 """Watching a running stream: its log, its metrics and why it ended."""
 
 import logging
+import re
 from collections.abc import Mapping
 from contextlib import suppress
 
@@ -106,9 +107,16 @@ class RunningStream:
             self._monitor.close()
         error = self.query.exception()
         if error is not None:
-            log_event("stream_failed", logging.CRITICAL, **self._labels, error=str(error))
-            raise StreamCrashed(str(error)) from error
+            log_event("stream_failed", logging.CRITICAL, **self._labels, error=_describe(error))
+            raise StreamCrashed(_describe(error)) from error
         if not self._end_expected:
             log_event("stream_stopped_unexpectedly", logging.CRITICAL, **self._labels)
             raise StreamInterrupted(f"{self._labels['query']} was stopped without an error")
         log_event("stream_terminated_cleanly", **self._labels)
+
+
+def _describe(error: StreamingQueryException) -> str:
+    """The error without Spark's dump of the plan. The first line says what went wrong."""
+    text = str(error).partition("=== Streaming Query ===")[0].strip()
+    raised_in_python = re.search(r"Traceback \(most recent call last\):\n(?: .*\n)+(.+)", text)
+    return f"{raised_in_python[1]}\n{text}" if raised_in_python else text

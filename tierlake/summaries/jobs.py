@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.operators.bloom import blocks_for, build_filter, probe_filter
+from tierlake.operators.skew import frequent_keys
 from tierlake.plans.trips import ROUTE
 from tierlake.sources.inputs import read_input
 from tierlake.summaries.sampling import stratified_sample
-from tierlake.summaries.sketches import (
-    distinct_ids,
-    frequent_keys,
-    hourly_id_sketches,
-    quantile_summary,
-)
+from tierlake.summaries.sketches import distinct_ids, hourly_id_sketches, quantile_summary
 from tierlake.tables.lake import Lake
 from tierlake.tables.versioned import Change
 
@@ -36,7 +32,11 @@ def approx_fare_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_heavy_routes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the routes that carry at least one in 500 of all trips with a route."""
+    """Find the routes that carry at least one in 500 of all trips with a route.
+
+    Routes are pairs of zones, so each task's partial counts are about as small as a sketch would
+    be, and unlike sketches they merge in parallel. The counts therefore have no error at all.
+    """
     routed = read_input(spark, source_dir, "trip_history").dropna(subset=ROUTE)
     routes = frequent_keys(routed, ROUTE, HEAVY_ROUTE_ONE_IN)
     return routes.withColumnsRenamed({"count": "approx_trips", "total": "all_trips"})

@@ -1,6 +1,6 @@
-"""Distinct counts, quantiles and frequent values in bounded memory."""
+"""Distinct counts and quantiles in bounded memory."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +55,3 @@ def quantile_summary(
             F.max(column).alias("max"),
         )
     )
-
-
-def frequent_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
-    """The keys that hold at least one in so many rows, with their ``count`` and the ``total``.
-
-    For keys from a limited range, such as pairs of zones, each task's partial counts are about as
-    small as a sketch would be, and they merge in parallel. So the counts are exact.
-    """
-    counts = rows.groupBy(*keys).count()
-    totalled = counts.withColumn("total", counts.agg(F.sum("count")).scalar())
-    return totalled.where(F.col("count") * one_in >= F.col("total"))

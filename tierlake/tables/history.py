@@ -44,6 +44,10 @@ class Commit:
     removed: list[str] = field(default_factory=list)
     carried: Files | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return [column["name"] for column in self.schema["fields"]]
+
 
 def without(files: Files, paths: Iterable[str]) -> Files:
     """The files other than those named."""

@@ -1,6 +1,8 @@
 """Changing a keyed table row by row, and listing such changes afterwards."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,45 +29,45 @@ def merge_newer(
     rows both read as null. The match scans three narrow columns of the table, and only the files
     that hold a replaced row are rewritten. The merge is one commit, even if it changes no row.
     """
+    if table.has_applied(ticket):
+        return None
 
-    def attempt(base: Commit) -> Commit | None:
-        with materialized(_winners(table.read(base.version), candidates, key, time_column)) as winners:
-            replaced = winners.select("_file").dropna().distinct()
-            touched = [row["_file"] for row in replaced.collect()]
-            unchanged = table.read_files(touched, base).join(winners, key, "left_anti")
-            rows = unchanged.unionByName(winners.drop("_file"), allowMissingColumns=True)
-            change = Change(
-                "merge",
-                rows,
-                removes=touched,
-                schema=rows.schema,
-                based_on=base.version,
-                ticket=ticket,
-                note=note,
-            )
-            return table.commit(change)
-
-    return None if table.has_applied(ticket) else _retrying(table, attempt)
-
-
-def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: str) -> DataFrame:
-    """The candidates that change the table, each with the ``_file`` of the row it replaces."""
-    merge_count = F.col("merge_count") if "merge_count" in stored.columns else F.lit(None)
-    stored = stored.select(
-        key,
-        F.col(time_column).alias("_stored_time"),
-        merge_count.alias("_stored_count"),
-        source_file().alias("_file"),
-    )
-    is_new = F.col("_file").isNull()
+    def attempt(base: Commit, candidates: DataFrame) -> Commit | None:
+        matches = _matches(table.read(base.version), candidates, key, time_column).persist()
+        try:
+            outdated = matches.where("outdated")
+            touched = [row["file"] for row in outdated.select("file").distinct().collect()]
+            unchanged = table.read_files(touched, base).join(outdated, key, "left_anti")
+            rows = unchanged.unionByName(_winners(candidates, matches, key), allowMissingColumns=True)
+            change = Change("merge", rows, touched, schema=rows.schema, based_on=base.version)
+            return table.commit(replace(change, ticket=ticket, note=note))
+        finally:
+            matches.unpersist()
+
+    # Knowing the candidates' real size lets Spark match a small batch without shuffling the table.
+    with materialized(candidates) as written:
+        return _retrying(table, partial(attempt, candidates=written))
+
+
+def _matches(stored: DataFrame, candidates: DataFrame, key: str, time_column: str) -> DataFrame:
+    """The stored rows that have a candidate: their ``file``, and whether they are ``outdated``."""
+    merges = F.col("merge_count") if "merge_count" in stored.columns else F.lit(0)
+    located = stored.select(key, time_column, merges.alias("merges"), source_file().alias("file"))
+    offers = candidates.select(key, F.col(time_column).alias("offered"))
+    outdated = F.coalesce(F.col("offered") > F.col(time_column), F.lit(False))
+    return located.join(offers, key).select(key, "merges", "file", outdated.alias("outdated"))
+
+
+def _winners(candidates: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+    """The candidates that change the table."""
+    match = F.col("_match")
     return (
-        candidates.join(stored, key, "left")
-        .where(is_new | (F.col(time_column) > F.col("_stored_time")))
+        candidates.join(matches.select(key, F.struct("merges", "outdated").alias("_match")), key, "left")
+        .where(match.isNull() | match["outdated"])
         .select(
             *candidates.columns,
-            F.when(is_new, "inserted").otherwise("updated").alias("merge_action"),
-            (F.coalesce("_stored_count", F.lit(0)) + 1).alias("merge_count"),
-            "_file",
+            F.when(match.isNull(), "inserted").otherwise("updated").alias("merge_action"),
+            (F.coalesce(match["merges"], F.lit(0)) + 1).alias("merge_count"),
         )
     )
 

@@ -1,7 +1,7 @@
 """Tables whose format manages commits itself, such as Delta."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tierlake.session import preferring
@@ -34,9 +34,9 @@ class NativeTable:
     def read(self) -> DataFrame:
         return self.spark.read.format(self.table_format).load(self.path)
 
-    def stream(self, checkpoint: Folder) -> DataFrame:
+    def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
         with preferring(self.spark, {"spark.sql.streaming.schemaInference": "true"}):
-            return self.spark.readStream.format(self.table_format).load(self.path)
+            return reader.format(self.table_format).load(self.path)
 
     def append(self, rows: DataFrame, ticket: Ticket | None = None) -> None:
         self._writer(rows, ticket).mode("append").save(self.path)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from tierlake.functions.times import utc_day
@@ -143,7 +143,7 @@ class VersionedTable:
         ):
             return reader.load([self._folder / path for path in paths])
 
-    def stream(self, checkpoint: Folder) -> DataFrame:
+    def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
         """The table as it stood when the stream first started, then every later append.
 
         Later rewrites, such as compaction, aren't delivered again.
@@ -152,7 +152,7 @@ class VersionedTable:
         live = self.history.live_files(first)
         rewritten = {commit_folder(file_version(path)) for path in live if _REWRITTEN in path}
         folders = [f"v[0-9]*/{_APPENDED}", *(f"{name}/{_REWRITTEN}" for name in sorted(rewritten))]
-        rows = self.spark.readStream.load(
+        rows = reader.load(
             self._folder / f"{{{','.join(folders)}}}",
             format=self.file_format,
             schema=StructType.fromJson(self.current().schema),
