@@ -208,7 +208,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except ValueError as error:
         parser.error(str(error))
     configure_logging(settings.log_level)
-    spark = build_session(f"tierlake_{options.command}", settings.spark_log_level)
+    app_name = f"tierlake_{options.command}"
+    spark = build_session(app_name, settings.spark_log_level, settings.spark_conf)
     try:
         options.run(Call(options, settings, dataset, settings.lake(spark)))
     except _EXPECTED as error:

@@ -1,34 +1,48 @@
 """Spark sessions and the settings that this library prefers in them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_SESSION_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression takes longer than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str, log_level: str = "WARN", conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Master and resources are left to ``spark-submit``."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(conf or {}))
-        .getOrCreate()
-    )
+    """Start or join a session. Master and resources are left to ``spark-submit``.
+
+    The session serves no web page unless ``conf`` sets ``spark.ui.enabled``.
+    """
+    settings = {**_SESSION_CONF, **(conf or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     return spark
 
 
 @contextmanager
-def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the session sets itself."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
+def requiring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, and then put the earlier ones back."""
+    earlier = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def preferring(spark: SparkSession, conf: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`requiring`, but settings that the session has made itself stay as they are."""
+    unset = {key: value for key, value in conf.items() if spark.conf.get(key, None) is None}
+    return requiring(spark, unset)

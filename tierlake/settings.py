@@ -42,6 +42,7 @@ class Settings:
     progress_seconds: float | None = _setting("log and store batch metrics this often", None, float)
     log_level: str = _setting("level of the job's own log", "INFO")
     spark_log_level: str = _setting("level of Spark's log", "WARN")
+    spark_conf: Mapping[str, str] | None = _setting("JSON of Spark settings", None, json.loads)
 
     @classmethod
     def load(cls, environment: Mapping[str, str] = os.environ, **given: Any) -> "Settings":

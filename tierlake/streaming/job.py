@@ -8,10 +8,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierlake.logs import log_event
-from tierlake.session import preferring
+from tierlake.session import preferring, requiring
 from tierlake.sources.feeds import Source
 from tierlake.sources.folders import Folder
 from tierlake.streaming.supervisor import ProgressMonitor, RunningStream
@@ -141,12 +141,13 @@ class StreamJob:
             if options.progress_seconds:
                 monitor = ProgressMonitor(self.metrics, labels, options.progress_seconds)
                 on_failure.callback(monitor.close)
-            with preferring(self.lake.spark, _stream_conf(self.lake.spark, options)):
-                query = writer.start()
+            query = _start_query(self.lake.spark, writer, options)
             on_failure.pop_all()
-        return RunningStream(query, labels, monitor, ends_by_itself=options.drain or options.recover)
+        return RunningStream(query, labels, monitor, options.drain or options.recover)
 
-    def _check_checkpoint(self, table: Table, checkpoint: Folder, writer_id: str, recover: bool) -> None:
+    def _check_checkpoint(
+        self, table: Table, checkpoint: Folder, writer_id: str, recover: bool
+    ) -> None:
         planned = [int(name) for name in checkpoint.children("offsets") if name.isdigit()]
         committed = table.last_sequence(writer_id)
         if committed is not None and committed > max(planned, default=-1):
@@ -199,17 +200,22 @@ def run_together(jobs: Sequence[StreamJob], options: RunOptions = DRAIN) -> None
             ended.result()
 
 
-def _stream_conf(spark: SparkSession, options: RunOptions) -> dict[str, str]:
+def _start_query(
+    spark: SparkSession, writer: DataStreamWriter, options: RunOptions
+) -> StreamingQuery:
+    """Start a query, which keeps the settings that the session has at this moment."""
     # Every state partition commits in every batch, and a checkpoint fixes their number for good.
     # So one machine gets one per core, and a cluster gets room to grow.
     context = spark.sparkContext
     cores = context.defaultParallelism
     partitions = cores if context.master.startswith("local") else max(200, 2 * cores)
-    monitored = bool(options.progress_seconds)
-    return {
+    # Counting the state's rows costs a read before every write, so it is left to monitored runs.
+    counts_state = bool(options.progress_seconds)
+    tuning = {
         **_STATE_CONF,
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(options.idle_batches).lower(),
         "spark.sql.shuffle.partitions": str(partitions),
-        # Counting the state's rows costs a read before every write, so it is left to monitored runs.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(monitored).lower(),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(counts_state),
     }
+    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(options.idle_batches)}
+    with preferring(spark, tuning), requiring(spark, idle_batches):
+        return writer.start()

@@ -116,7 +116,11 @@ class RunningStream:
 
 
 def _describe(error: StreamingQueryException) -> str:
-    """The error without Spark's dump of the plan. The first line says what went wrong."""
+    """The error without Spark's dump of the plan, after a first line with its root cause."""
     text = str(error).partition("=== Streaming Query ===")[0].strip()
+    root = error
+    while getattr(root, "_cause", None) is not None:
+        root = root._cause
     raised_in_python = re.search(r"Traceback \(most recent call last\):\n(?: .*\n)+(.+)", text)
-    return f"{raised_in_python[1]}\n{text}" if raised_in_python else text
+    cause = raised_in_python[1] if raised_in_python else str(root).strip().partition("\n")[0]
+    return text if text.startswith(cause) else f"{cause}\n{text}"

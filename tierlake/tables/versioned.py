@@ -189,7 +189,13 @@ class VersionedTable:
         write = {"append": self.append, "complete": self.overwrite}.get(output_mode)
         if write is None:
             raise ValueError(f"A table takes output mode append or complete, not {output_mode}")
-        return stream.foreachBatch(lambda rows, batch_id: write(rows, Ticket(writer, batch_id)))
+
+        def write_once(rows: DataFrame, batch_id: int) -> None:
+            if write(rows, Ticket(writer, batch_id)) is None:
+                # The table has this batch already, but the stream's state and watermark don't.
+                rows.write.format("noop").mode("append").save()
+
+        return stream.foreachBatch(write_once)
 
     def commit(self, change: Change) -> Commit | None:
         """Apply a change as one new version; None if its ticket had been applied before."""
