@@ -6,11 +6,13 @@ All rows, including the corrupted messages and the log lines, are made up for th
 import json
 import math
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tierlake.plans.schemas import TRIP_EVENT
@@ -20,6 +22,8 @@ TICK = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 NAN, INF = math.nan, math.inf
 
+_offsets = count()
+
 
 def march(day: int, hour: int = 0, minute: int = 0) -> datetime:
     return datetime(2025, 3, 1, hour, minute, tzinfo=UTC) + timedelta(days=day - 1)
@@ -31,6 +35,24 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_SCHEMAS[table])), path)
 
 
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows as a DataFrame with a source table's schema; columns that they lack are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_SCHEMAS[table])))
+
+
+def report(trip_id: str, happened: datetime | None, landed: datetime, **fields: object) -> dict:
+    """A bronze row that is valid unless ``fields`` say otherwise."""
+    position = {"kafka_topic": "t", "kafka_partition": 0, "kafka_offset": next(_offsets)}
+    times = {"event_ts_parsed": happened, "ingest_ts": landed}
+    return {**position, **times, "parse_ok": True, "trip_id": trip_id, "event_id": "e", **fields}
+
+
+def message(offset: int, value: bytes | str | None, partition: int = 0) -> dict:
+    """A row of the message log."""
+    position = {"topic": "taxi_trips", "msg_partition": partition, "msg_offset": offset}
+    return {**position, "msg_value": value.encode() if isinstance(value, str) else value}
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a source folder. Tables that aren't given are empty."""
     for name in INPUT_SCHEMAS:
@@ -124,6 +146,8 @@ def _bronze(rng: Random, history: list[dict]) -> list[dict]:
         rows[landed, position] = {
             **row,
             **dict(zip(("kafka_topic", "kafka_partition", "kafka_offset"), position)),
+            "kafka_timestamp": [landed, landed - lag, None][position[2] % 3],
+            "kafka_key": ["pu:47", "pu:47", "pu:1", "", None][position[2] % 5],
             "ingest_ts": landed,
             "trip_id": trip_id,
             "parse_ok": landed.day != 25 and rng.random() < 0.95,

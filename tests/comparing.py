@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,23 @@ def run_sql(source_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def records(result: DataFrame) -> list[dict]:
+    """Rows as dictionaries, with instants in UTC whatever the machine's zone."""
+    return result.toArrow().to_pylist()
+
+
+def stored_rows(source_dir: str, table: str) -> list[dict]:
+    """A source table's rows, read without Spark."""
+    return run_sql(source_dir, f"FROM {table}").to_pylist()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as Spark explains it."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(table: pa.Table, columns: list[str] | None = None) -> list[tuple]:
     """Rows as tuples in which NaN equals NaN."""
     values = [table[name].to_pylist() for name in columns or table.column_names]

@@ -32,6 +32,7 @@ STATEMENTS = {
     bronze_drills.bronze_start_offsets: drills_sql.MESSAGES_AFTER_BACKLOG,
     bronze_drills.bronze_checkpoint_loss_replay: drills_sql.RECOVERED_PARTITIONS,
     bronze_drills.concurrent_layer_writers: drills_sql.PARTITIONS_BY_WRITER,
+    silver_drills.silver_watermark_recovery: drills_sql.RECOVERED_TRIPS,
     maintenance.silver_upsert_latest: maintenance_sql.MERGED_TRIPS,
     maintenance.silver_upsert_stream: maintenance_sql.MERGED_TRIPS_WITH_WRITES,
     maintenance.backfill_trip_events: maintenance_sql.BACKFILLED_TRIPS,
@@ -49,6 +50,7 @@ STATEMENTS = {
     quality.quality_rule_summary: quality_sql.RULE_SUMMARY,
     quality.layer_reconciliation: quality_sql.RECONCILIATION,
     quality.payload_schema_drift: quality_sql.FIELD_USAGE,
+    quality.field_outage_alerts: quality_sql.FIELD_OUTAGES,
     quality.bronze_column_profile: quality_sql.COLUMN_PROFILE,
     quality.distance_distribution_drift: quality_sql.DISTANCE_DRIFT,
     quality.trip_id_collisions: quality_sql.ID_COLLISIONS,
@@ -57,12 +59,16 @@ STATEMENTS = {
     monitoring.duplicate_delivery_audit: monitoring_sql.REPEAT_CAUSES,
     monitoring.offset_gap_audit: monitoring_sql.OFFSET_PROBLEMS,
     monitoring.partition_key_skew: monitoring_sql.PARTITION_LOAD,
+    monitoring.key_order_audit: monitoring_sql.KEY_ORDER,
+    monitoring.bronze_ingest_backlog: monitoring_sql.INGEST_BACKLOG,
     monitoring.ingest_delay_percentiles: monitoring_sql.DELAY_PERCENTILES,
     monitoring.watermark_delay_tuning: monitoring_sql.WATERMARK_LOSSES,
+    monitoring.gold_restatement_report: monitoring_sql.RESTATED_FIGURES,
     monitoring.stream_vendor_silences: monitoring_sql.VENDOR_SILENCES,
     monitoring.run_log_batches: monitoring_sql.BATCH_METRICS,
     monitoring.run_outcomes: monitoring_sql.RUN_SUMMARIES,
     monitoring.run_slow_spells: monitoring_sql.SLOW_SPELLS,
+    monitoring.run_capacity_estimates: monitoring_sql.STREAM_CAPACITY,
     marts.gold_dense_demand_series: marts_sql.DENSE_SERIES,
     marts.gold_weekly_profile: marts_sql.WEEKLY_PROFILE,
     marts.gold_demand_surges: marts_sql.DEMAND_SURGES,

@@ -1,8 +1,8 @@
 """The command line: one command per stream, batch rebuild or piece of table upkeep."""
 
-import argparse
 import inspect
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from tierlake.catalog import named_jobs
 from tierlake.layers.bronze import bronze_job
 from tierlake.layers.gold import gold_job, refresh_gold
-from tierlake.layers.medallion import rebuild_layers
+from tierlake.layers.medallion import rebuild_layers, stream_layers
 from tierlake.layers.publishing import to_messages
 from tierlake.layers.silver import SilverOptions, silver_job
 from tierlake.logs import configure_logging
@@ -48,7 +48,7 @@ _EXPECTED = (
 class Call:
     """One invocation of a command."""
 
-    options: argparse.Namespace
+    options: Namespace
     settings: Settings
     dataset: Dataset
     lake: Lake
@@ -56,6 +56,9 @@ class Call:
     def stream(self, *jobs: StreamJob) -> None:
         run_together(jobs, self.settings.run_options(self.options.drain, self.options.recover))
 
+    def silver_options(self) -> SilverOptions:
+        return SilverOptions(self.options.forget_keys, self.options.future_guard)
+
     def table(self) -> VersionedTable:
         return self.lake.versioned(self.options.layer, self.options.table or self.dataset.name)
 
@@ -71,7 +74,7 @@ def _bronze(call: Call) -> None:
 
 def _silver(call: Call) -> None:
     """Stream the bronze table into the append-only silver table."""
-    options = SilverOptions(call.options.forget_keys, call.options.future_guard)
+    options = call.silver_options()
     jobs = [silver_job(call.lake, call.dataset, options=options)]
     if call.options.quarantine:
         jobs.append(quarantine_job(call.lake, options.applied_to(call.dataset)))
@@ -88,6 +91,13 @@ def _gold(call: Call) -> None:
     call.stream(gold_job(call.lake, call.dataset))
 
 
+def _layers(call: Call) -> None:
+    """Run the bronze, silver and gold streams in one application."""
+    source = call.settings.source(call.lake.spark, call.dataset)
+    options = call.settings.run_options(call.options.drain)
+    stream_layers(call.lake, call.dataset, source, options, call.silver_options())
+
+
 def _refresh(call: Call) -> None:
     """Recompute the gold hours that silver's changes affect, in batch."""
     refresh_gold(call.lake, call.dataset)
@@ -149,39 +159,44 @@ def _utc_instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser of all commands."""
-    settings = argparse.ArgumentParser(add_help=False)
+    settings = ArgumentParser(add_help=False)
     group = settings.add_argument_group("settings", "also read from TIERLAKE_<NAME> variables")
     for setting in fields(Settings):
         option = f"--{setting.name.replace('_', '-')}"
         group.add_argument(option, type=setting.metadata["parse"], help=setting.metadata["help"])
 
-    streams = argparse.ArgumentParser(add_help=False)
+    streams = ArgumentParser(add_help=False)
     streams.add_argument("--drain", action="store_true", help="end once the input is used up")
-    streams.add_argument("--recover", action="store_true", help="catch up after losing a checkpoint")
 
-    tables = argparse.ArgumentParser(add_help=False)
+    recovery = ArgumentParser(add_help=False)
+    recovery.add_argument("--recover", action="store_true", help="catch up from a new checkpoint")
+
+    cleaning = ArgumentParser(add_help=False)
+    cleaning.add_argument("--future-guard", help="reject events this far ahead: '10 minutes'")
+    cleaning.add_argument("--forget-keys", action="store_true", help="forget ids once they are old")
+
+    tables = ArgumentParser(add_help=False)
     tables.add_argument("layer", help="the table's layer, such as bronze")
     tables.add_argument("--table", help="the table's name, by default the dataset's")
 
-    parser = argparse.ArgumentParser(prog="tierlake", description=__doc__)
+    parser = ArgumentParser(prog="tierlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(run: Callable[[Call], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(run: Callable[[Call], None], *parents: ArgumentParser) -> ArgumentParser:
         name = run.__name__.removeprefix("_")
         command = commands.add_parser(name, help=run.__doc__, parents=[*parents, settings])
         command.set_defaults(run=run)
         return command
 
-    bronze = add(_bronze, streams)
-    bronze.add_argument("--dead-letters", action="store_true", help="also keep undecodable messages")
-    silver = add(_silver, streams)
-    silver.add_argument("--quarantine", action="store_true", help="also keep rejected rows")
-    silver.add_argument("--future-guard", help="reject events dated this far ahead: '10 minutes'")
-    silver.add_argument("--forget-keys", action="store_true", help="forget ids behind the watermark")
-    add(_upsert, streams)
-    add(_gold, streams)
+    bronze = add(_bronze, streams, recovery)
+    bronze.add_argument("--dead-letters", action="store_true", help="keep undecodable messages")
+    silver = add(_silver, streams, recovery, cleaning)
+    silver.add_argument("--quarantine", action="store_true", help="keep rejected rows")
+    add(_upsert, streams).set_defaults(recover=False)
+    add(_gold, streams, recovery)
+    add(_layers, streams, cleaning)
     add(_refresh)
     add(_rebuild)
     publish = add(_publish)

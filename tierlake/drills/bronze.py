@@ -21,14 +21,6 @@ from tierlake.streaming.supervisor import StreamCrashed, StreamInterrupted
 from tierlake.tables.lake import Lake
 from tierlake.tables.versioned import Ticket
 
-__all__ = [
-    "bronze_checkpoint_loss_replay",
-    "bronze_restart_resume",
-    "bronze_start_offsets",
-    "concurrent_layer_writers",
-    "stream_failure_recovery",
-]
-
 PAUSE_AT = datetime(2025, 3, 31, tzinfo=UTC)
 
 

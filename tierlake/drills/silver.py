@@ -11,18 +11,10 @@ from tierlake.layers.silver import SilverOptions, silver_job
 from tierlake.operators.scans import running_sum, scan
 from tierlake.plans.trips import CLOCK_TOLERANCE, TRIPS
 from tierlake.sources.inputs import read_input
-from tierlake.streaming.job import StreamJob
+from tierlake.streaming.job import RunOptions, StreamJob
 from tierlake.streaming.replay import Replay, replay_by_day
 from tierlake.tables.lake import Lake
 
-__all__ = [
-    "silver_dedup_within_watermark",
-    "silver_future_guard",
-    "silver_late_rows",
-    "silver_restart_resume",
-    "stream_progress_records",
-]
-
 PAUSE_AT = datetime(2025, 3, 27, tzinfo=UTC)
 
 
@@ -57,6 +49,22 @@ def silver_future_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     return _admitted(_day_by_day(spark, source_dir, SilverOptions(future_guard=CLOCK_TOLERANCE)))
 
 
+def silver_watermark_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair silver after its watermark has dropped trips; return each with the run that wrote it.
+
+    Run 1 is :func:`silver_late_rows`. Run 2 abandons that checkpoint and recovers from all of
+    bronze under the future guard. It adds the missing trips, leaves the stored ones alone, and
+    starts a state and a watermark from which the stream can go on.
+    """
+    damaged = _day_by_day(spark, source_dir, SilverOptions())
+    last_damaged = damaged.table.current().version
+    lake = Lake(spark, damaged.lake.data_dir, f"{damaged.lake.checkpoint_dir}_new")
+    job = silver_job(lake, TRIPS, damaged.source, SilverOptions(future_guard=CLOCK_TOLERANCE))
+    job.run(RunOptions(recover=True))
+    written = labelled_by_run(job.table, [last_damaged, job.table.current().version])
+    return written.select("trip_id", "run_no")
+
+
 def silver_dedup_within_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed silver day by day with bounded memory; return how often each trip was written."""
     silver = _day_by_day(spark, source_dir, SilverOptions(forget_keys=True)).table.read()

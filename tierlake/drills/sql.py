@@ -62,6 +62,14 @@ def _eligible_day_by_day(accepted: str) -> str:
 
 ELIGIBLE_ON_TIME = _eligible_day_by_day(IS_VALID)
 
-ELIGIBLE_UNDER_GUARD = _eligible_day_by_day(
-    f"{IS_VALID} AND event_ts_parsed <= ingest_ts + INTERVAL 10 MINUTE"
-)
+_PASSES_GUARD = f"{IS_VALID} AND event_ts_parsed <= ingest_ts + INTERVAL 10 MINUTE"
+
+ELIGIBLE_UNDER_GUARD = _eligible_day_by_day(_PASSES_GUARD)
+
+# Which run writes a trip doesn't depend on the row that it picks.
+RECOVERED_TRIPS = f"""
+SELECT trip_id, min(run_no) AS run_no FROM (
+    SELECT trip_id, 1 AS run_no FROM ({ELIGIBLE_ON_TIME})
+    UNION ALL SELECT trip_id, 2 FROM bronze_trips WHERE {_PASSES_GUARD})
+GROUP BY 1
+"""

@@ -42,13 +42,15 @@ def computed_once(struct: Column) -> Column:
 
 
 def _last_values(damaged_text: Column, schema: StructType) -> Column:
-    """Decode only the last value of each name.
+    """A struct that is null in each field whose last value can't be read.
 
     Where the last value has the wrong type, Spark falls back on an earlier one. Only texts with
     a type error can be affected, so only those pay for this second reading.
     """
     untyped = StructType([StructField(name, VariantType()) for name in schema.names])
-    return F.from_json(F.to_json(F.from_json(damaged_text, untyped)), schema)
+    # A variant would write 1.0 back as 1, which an integer field would then accept.
+    fractional = F.replace(damaged_text, F.lit(".0"), F.lit(".5"))
+    return F.from_json(F.to_json(F.from_json(fractional, untyped)), schema)
 
 
 def object_members(text: Column | str) -> Column:

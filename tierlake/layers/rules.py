@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.flags import names_where
 from tierlake.plans.dataset import Dataset
 
 
-def broken_rules(dataset: Dataset) -> dict[str, Column]:
-    """For each rule, in order, whether a row breaks it."""
-    return {name: F.expr(f"({rule}) is not true") for name, rule in dataset.rules.items()}
+def failed_rules(dataset: Dataset) -> Column:
+    """The names of the rules that a row breaks, in order and joined by commas."""
+    rules = dataset.rules.items()
+    return names_where({name: F.expr(f"({rule}) is not true") for name, rule in rules})
 
 
 def is_valid(dataset: Dataset) -> Column:
@@ -23,5 +25,4 @@ def valid_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
 
 def rejected_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """All other rows, with the names of the rules they break in ``failed_rules``."""
-    names = [F.when(broken, name) for name, broken in broken_rules(dataset).items()]
-    return bronze.where(~is_valid(dataset)).withColumn("failed_rules", F.concat_ws(",", *names))
+    return bronze.where(~is_valid(dataset)).withColumn("failed_rules", failed_rules(dataset))

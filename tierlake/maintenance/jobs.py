@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.numbers import finite_sum, sum_or_zero
 from tierlake.functions.times import hour_of_day, is_on_day, utc_day
 from tierlake.layers.bronze import add_payload_fields, landed_by
-from tierlake.layers.gold import changed_groups, refresh_gold
+from tierlake.layers.gold import refresh_gold
 from tierlake.maintenance.rekey import id_mapping, rekeyed_survivors
 from tierlake.maintenance.revisions import revision_history
 from tierlake.maintenance.upserts import backfill_trips, upsert_job, upsert_trips
@@ -97,11 +97,10 @@ def gold_incremental_refresh(
     lake = lake or Lake.scratch(spark)
     silver = _stored_silver(lake, source_dir)
     refresh_gold(lake, TRIPS)
-    merged = upsert_trips(silver, read_input(spark, source_dir, "bronze_trips")).version
-    refresh_gold(lake, TRIPS)
+    upsert_trips(silver, read_input(spark, source_dir, "bronze_trips"))
+    groups = refresh_gold(lake, TRIPS)
 
     gold = lake.table("gold", TRIPS.name).read()
-    groups = changed_groups(silver, TRIPS, merged - 1, merged)
     affected = groups.select(F.struct("*").alias("affected"))
     marked = gold.join(affected, F.struct(*groups.columns) == F.col("affected"), "left")
     return marked.select(*gold.columns, F.col("affected").isNotNull().alias("refreshed"))

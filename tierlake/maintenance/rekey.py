@@ -1,13 +1,12 @@
 """Moving to trip ids made from instants, under which two spellings of a time are one trip."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.identity import content_id
-from tierlake.operators.lookups import salt
-from tierlake.operators.scans import key_min, key_sum, scan
-from tierlake.operators.skew import has_hot_key
+from tierlake.operators.lookups import Lookup
 from tierlake.plans.trips import TRIPS
+from tierlake.sources.scratch import materialize
 
 INSTANT_IDENTITY = tuple(
     f"{name}_parsed" if name in TRIPS.time_texts else name for name in TRIPS.identity
@@ -15,24 +14,26 @@ INSTANT_IDENTITY = tuple(
 
 
 def id_mapping(trips: DataFrame) -> DataFrame:
-    """Each trip's new id, how many trips share it, and whether this one, the earliest, survives."""
-    renamed = trips.select(
-        "trip_id", "event_ts_parsed", content_id(trips.schema, INSTANT_IDENTITY).alias("new_trip_id")
+    """Each trip's new id, how many trips share it, and whether it survives as the earliest."""
+    renamed = trips.select("trip_id", "event_ts_parsed", _new_id(trips).alias("new_trip_id"))
+    groups = renamed.groupBy("new_trip_id").agg(
+        F.count("*").alias("size"),
+        F.min(F.struct("event_ts_parsed", "trip_id"))["trip_id"].alias("earliest"),
     )
-    merged = scan(
-        renamed,
-        keys=["new_trip_id"],
-        order=["trip_id"],
-        block=salt("trip_id"),
-        only_if=has_hot_key(renamed, "new_trip_id"),
-        earliest=key_min(F.struct("event_ts_parsed", "trip_id")),
-        merged_rows=key_sum(F.lit(1)),
+    shared = Lookup(materialize(groups.where(F.col("size") > 1)), "new_trip_id")
+    return shared.attach(renamed, F.col("new_trip_id"), "group").select(
+        "trip_id",
+        "new_trip_id",
+        F.coalesce(F.col("trip_id") == F.col("group.earliest"), F.lit(True)).alias("survivor"),
+        F.coalesce("group.size", F.lit(1)).alias("merged_rows"),
     )
-    survivor = (F.col("trip_id") == F.col("earliest.trip_id")).alias("survivor")
-    return merged.select("trip_id", "new_trip_id", survivor, "merged_rows")
 
 
 def rekeyed_survivors(trips: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The surviving trips under their new ids. Only the few ids that vanish take part in a join."""
-    survivors = trips.join(mapping.where(~F.col("survivor")), "trip_id", "left_anti")
-    return survivors.withColumn("trip_id", content_id(trips.schema, INSTANT_IDENTITY))
+    """The surviving trips under their new ids. Only the ids that vanish take part in a join."""
+    vanishing = materialize(mapping.where(~F.col("survivor")).select("trip_id"))
+    return trips.join(vanishing, "trip_id", "left_anti").withColumn("trip_id", _new_id(trips))
+
+
+def _new_id(trips: DataFrame) -> Column:
+    return content_id(trips.schema, INSTANT_IDENTITY)

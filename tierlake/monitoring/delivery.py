@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.numbers import sum_or_zero
-from tierlake.functions.times import utc_day
+from tierlake.functions.times import hour_start, micros_between, utc_day
 from tierlake.operators.scans import previous, running_sum, scan
 from tierlake.plans.trips import TRIPS
 from tierlake.sources.broker import POSITION
@@ -106,3 +106,58 @@ def partition_load(messages: DataFrame) -> DataFrame:
     )
     mean_messages = F.avg("messages").over(Window.partitionBy("topic"))
     return partitions.withColumn("load_ratio", F.col("messages") / mean_messages)
+
+
+def ingest_backlog(bronze: DataFrame) -> DataFrame:
+    """Per broker partition and hour: messages sent, messages landed, and those left waiting.
+
+    A message counts once, at its first landing, and as sent no later than that. Messages without
+    a broker timestamp are left out. ``longest_wait_us`` is among those that landed in the hour.
+    """
+    messages = (
+        bronze.groupBy(*POSITION)
+        .agg(F.min("kafka_timestamp").alias("sent_at"), F.min("ingest_ts").alias("landed_at"))
+        .where(F.col("sent_at").isNotNull())
+        .withColumn("sent_at", F.least("sent_at", "landed_at"))
+    )
+    sending = [hour_start("sent_at"), F.lit(None)]
+    landing = [hour_start("landed_at"), micros_between("sent_at", "landed_at")]
+    hours = (
+        messages.select(*_PARTITION, F.stack(F.lit(2), *sending, *landing).alias("hour_start", "wait"))
+        .groupBy(*_PARTITION, "hour_start")
+        .agg(
+            F.count_if(F.col("wait").isNull()).alias("sent"),
+            F.count("wait").alias("landed"),
+            F.max("wait").alias("longest_wait_us"),
+        )
+    )
+    through_hour = Window.partitionBy(*_PARTITION).orderBy("hour_start")
+    return hours.withColumn("backlog", F.sum(F.col("sent") - F.col("landed")).over(through_hour))
+
+
+def key_order(bronze: DataFrame) -> DataFrame:
+    """Per message key, whether the order of offsets is the order of events, as keying promises.
+
+    A message steps back if its event time is before that of the key's previous message in the
+    same partition. A key in several partitions has no order between them. Messages without a key
+    or an event time are left out, and one that landed twice counts once.
+    """
+    messages = (
+        bronze.dropna(subset=["kafka_key", TRIPS.event_time])
+        .groupBy(*POSITION, "kafka_key")
+        .agg(F.min(TRIPS.event_time).alias("happened_at"))
+    )
+    ordered = scan(
+        messages,
+        keys=[*_PARTITION, "kafka_key"],
+        order=["kafka_offset"],
+        block=F.shiftright("kafka_offset", _OFFSET_BLOCK_BITS),
+        before=previous("happened_at"),
+    )
+    step_back = micros_between("happened_at", "before")
+    return ordered.groupBy("kafka_topic", "kafka_key").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("before").isNull()).alias("partitions"),
+        F.count_if(step_back > 0).alias("steps_back"),
+        F.greatest(F.max(step_back), F.lit(0)).alias("longest_step_back_us"),
+    )

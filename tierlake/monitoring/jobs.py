@@ -2,46 +2,72 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.monitoring.delivery import offset_problems, partition_load, repeat_causes
-from tierlake.monitoring.lateness import delay_percentiles, watermark_losses
-from tierlake.monitoring.runs import batch_metrics, run_summaries, slow_spells
+from tierlake.layers.silver import silver_job
+from tierlake.monitoring import delivery, lateness, runs
 from tierlake.monitoring.silences import silence_job
+from tierlake.monitoring.state import state_audit
 from tierlake.plans.trips import CLOCK_TOLERANCE, TRIPS
-from tierlake.sources.inputs import read_input, trip_message_log
+from tierlake.sources.inputs import input_feed, read_input, trip_message_log
 from tierlake.streaming.replay import replay_by_day
 from tierlake.tables.lake import Lake
 
 CANDIDATE_DELAY_MINUTES = (10, 30, 60, 360, 1440, 4320)
+CANDIDATE_WAIT_MINUTES = (0, 10, 60, 360, 1440)
 
 
 def duplicate_delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell where repeats come from: log re-reads, producer retries or trips sent as new events."""
-    return repeat_causes(read_input(spark, source_dir, "bronze_trips"))
+    return delivery.repeat_causes(read_input(spark, source_dir, "bronze_trips"))
 
 
 def offset_gap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the offset ranges that are missing from bronze or landed more than once."""
-    return offset_problems(read_input(spark, source_dir, "bronze_trips"))
+    return delivery.offset_problems(read_input(spark, source_dir, "bronze_trips"))
 
 
 def partition_key_skew(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how unevenly the message keys load the broker partitions."""
-    return partition_load(trip_message_log(spark, source_dir).read())
+    return delivery.partition_load(trip_message_log(spark, source_dir).read())
+
+
+def key_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check for each message key that its events keep their order in the broker log."""
+    return delivery.key_order(read_input(spark, source_dir, "bronze_trips"))
+
+
+def bronze_ingest_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show hour by hour how many messages wait in each broker partition for the bronze stream."""
+    return delivery.ingest_backlog(read_input(spark, source_dir, "bronze_trips"))
 
 
 def ingest_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how long events take to land in bronze, per hour and vendor."""
-    return delay_percentiles(read_input(spark, source_dir, "bronze_trips"), TRIPS, by="vendor_id")
+    bronze = read_input(spark, source_dir, "bronze_trips")
+    return lateness.delay_percentiles(bronze, TRIPS, by="vendor_id")
 
 
 def watermark_delay_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how many rows and whole trips each watermark delay would lose, future dates aside."""
     bronze = read_input(spark, source_dir, "bronze_trips")
     guarded = TRIPS.with_future_guard(CLOCK_TOLERANCE)
-    losses = watermark_losses(bronze, guarded, CANDIDATE_DELAY_MINUTES)
+    losses = lateness.watermark_losses(bronze, guarded, CANDIDATE_DELAY_MINUTES)
     return losses.withColumnsRenamed({"ids": "trips", "lost_ids": "lost_trips"})
 
 
+def gold_restatement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how much of gold late trips would correct, for each wait before publishing an hour."""
+    trips = read_input(spark, source_dir, "trip_history")
+    return lateness.restatements(trips, CANDIDATE_WAIT_MINUTES)
+
+
+def silver_state_audit(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Stream bronze into silver, then check the ids in the stream's state against the table."""
+    bronze = input_feed(spark, source_dir, "bronze_trips")
+    job = silver_job(lake or Lake.scratch(spark), TRIPS, bronze)
+    job.run()
+    return state_audit(job, TRIPS)
+
+
 def stream_vendor_silences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow bronze a day per micro-batch; return the alerts for feeds silent over half an hour."""
     bronze = read_input(spark, source_dir, "bronze_trips")
@@ -53,14 +79,19 @@ def stream_vendor_silences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_log_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the jobs' log lines into batch metrics, and show where the logs skip batches."""
-    return batch_metrics(read_input(spark, source_dir, "run_logs"))
+    return runs.batch_metrics(read_input(spark, source_dir, "run_logs"))
 
 
 def run_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise each stream run from its log: its work, its end and the downtime after it."""
-    return run_summaries(read_input(spark, source_dir, "run_logs"))
+    return runs.run_summaries(read_input(spark, source_dir, "run_logs"))
 
 
 def run_slow_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the stretches in which a stream fell behind its ten-second trigger."""
-    return slow_spells(read_input(spark, source_dir, "run_logs"))
+    return runs.slow_spells(read_input(spark, source_dir, "run_logs"))
+
+
+def run_capacity_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimate from its logged batches how much more load each stream can take."""
+    return runs.capacity(read_input(spark, source_dir, "run_logs"))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.numbers import sum_or_zero
-from tierlake.functions.times import HOUR, MINUTE, hour_start, micros_between, period_number
+from tierlake.functions.numbers import finite, sum_or_zero
+from tierlake.functions.times import HOUR, MINUTE, hour_start, micros_between, period_number, utc_day
 from tierlake.layers.rules import valid_rows
 from tierlake.operators.lookups import Lookup
 from tierlake.operators.quantiles import percentile, ranked_values
@@ -67,3 +67,35 @@ def watermark_losses(bronze: DataFrame, dataset: Dataset, delay_minutes: Sequenc
         for index, minutes in enumerate(delay_minutes)
     ]
     return ids.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def restatements(trips: DataFrame, wait_minutes: Sequence[int]) -> DataFrame:
+    """What gold would get wrong, per event day, if it published an hour so long after its end.
+
+    A trip is late if it was stored only when the wait was over. A figure, one zone's hour, is
+    restated if it has a late trip.
+    """
+    hour = hour_start("event_ts_parsed")
+    stored_after = micros_between(hour, "silver_ingest_ts") - HOUR
+    waits_missed = sum((stored_after >= minutes * MINUTE).cast("int") for minutes in wait_minutes)
+    arrivals = trips.groupBy(hour.alias("hour"), "pu_location_id", waits_missed.alias("missed")).agg(
+        F.count("*").alias("trips"), F.sum(finite("total_amount")).alias("revenue")
+    )
+    waits = F.posexplode(F.lit(sorted(wait_minutes))).alias("wait_no", "wait_minutes")
+    late = F.col("missed") > F.col("wait_no")
+    figures = (
+        arrivals.select("*", waits)
+        .groupBy("hour", "pu_location_id", "wait_minutes")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum(F.when(late, F.col("trips"))).alias("late_trips"),
+            F.sum(F.when(late, F.col("revenue"))).alias("late_revenue"),
+        )
+    )
+    return figures.groupBy(utc_day("hour").alias("event_day"), "wait_minutes").agg(
+        F.count("*").alias("figures"),
+        F.count("late_trips").alias("restated_figures"),
+        F.sum("trips").alias("trips"),
+        sum_or_zero("late_trips").alias("late_trips"),
+        sum_or_zero("late_revenue").alias("late_revenue"),
+    )

@@ -105,6 +105,28 @@ def run_summaries(lines: DataFrame) -> DataFrame:
     return restarts.withColumn("downtime_us", downtime).drop("restarted_at")
 
 
+def capacity(lines: DataFrame, trigger_ms: int = TRIGGER_MS) -> DataFrame:
+    """Per stream, how a batch's time grows with its rows, and how many rows fit into a trigger.
+
+    A least-squares line gives ``fixed_ms`` and ``ms_per_row``; ``explained`` is its share of the
+    variance. ``headroom`` is ``rows_per_trigger`` over the mean batch, so a stream below 1 can't
+    keep up. Both are null where the line doesn't rise or starts above the trigger.
+    """
+    batches = _batch_records(lines).dropna(subset=["query_name", "num_input_rows", "batch_ms"])
+    fits = batches.groupBy("query_name").agg(
+        F.count("*").alias("batches"),
+        F.avg("num_input_rows").alias("mean_rows"),
+        F.regr_intercept("batch_ms", "num_input_rows").alias("fixed_ms"),
+        F.regr_slope("batch_ms", "num_input_rows").alias("ms_per_row"),
+        F.regr_r2("batch_ms", "num_input_rows").alias("explained"),
+    )
+    spare_ms, ms_per_row = trigger_ms - F.col("fixed_ms"), F.col("ms_per_row")
+    fitting = F.when((ms_per_row > 0) & (spare_ms > 0), spare_ms / ms_per_row)
+    return fits.withColumns(
+        {"rows_per_trigger": fitting, "headroom": F.try_divide(fitting, "mean_rows")}
+    )
+
+
 def _batch_records(lines: DataFrame) -> DataFrame:
     is_batch = (F.col("event") == BATCH_EVENT) & F.col("batch_id").isNotNull()
     return log_records(lines).where(is_batch).drop("event", "cause")

@@ -146,3 +146,65 @@ SELECT *, epoch_us(lead(first_at) OVER (PARTITION BY query_name ORDER BY first_a
     - epoch_us(last_at) AS downtime_us
 FROM runs
 """
+
+STREAM_CAPACITY = f"""
+WITH fits AS (
+    SELECT query_name, count(*) AS batches, avg(num_input_rows) AS mean_rows,
+        avg(batch_ms) AS mean_ms, regr_r2(batch_ms, num_input_rows) AS explained,
+        covar_pop(batch_ms, num_input_rows) / nullif(var_pop(num_input_rows), 0) AS ms_per_row
+    FROM ({BATCH_METRICS})
+    WHERE query_name IS NOT NULL AND num_input_rows IS NOT NULL AND batch_ms IS NOT NULL
+    GROUP BY 1
+)
+SELECT query_name, batches, mean_rows, mean_ms - ms_per_row * mean_rows AS fixed_ms, ms_per_row,
+    explained, CASE WHEN ms_per_row > 0 AND fixed_ms < 10000
+        THEN (10000 - fixed_ms) / ms_per_row END AS rows_per_trigger,
+    rows_per_trigger / nullif(mean_rows, 0) AS headroom
+FROM fits
+"""
+
+INGEST_BACKLOG = f"""
+WITH messages AS (
+    SELECT {POSITION}, min(ingest_ts) AS landed_at,
+        least(min(kafka_timestamp), landed_at) AS sent_at,
+        date_trunc('hour', sent_at) AS sent_in, date_trunc('hour', landed_at) AS landed_in
+    FROM bronze_trips GROUP BY {POSITION} HAVING count(kafka_timestamp) > 0
+),
+hours AS (
+    SELECT DISTINCT kafka_topic, kafka_partition, unnest([sent_in, landed_in]) AS hour_start
+    FROM messages
+)
+SELECT kafka_topic, kafka_partition, hour_start, count(*) FILTER (sent_in = hour_start) AS sent,
+    count(*) FILTER (landed_in = hour_start) AS landed,
+    max(epoch_us(landed_at) - epoch_us(sent_at)) FILTER (landed_in = hour_start) AS longest_wait_us,
+    count(*) FILTER (landed_in > hour_start) AS backlog
+FROM hours JOIN messages USING (kafka_topic, kafka_partition)
+WHERE hour_start BETWEEN sent_in AND landed_in GROUP BY 1, 2, 3
+"""
+
+KEY_ORDER = f"""
+WITH messages AS (
+    SELECT {POSITION}, kafka_key, epoch_us(min(event_ts_parsed)) AS happened,
+        lag(happened) OVER (PARTITION BY kafka_topic, kafka_partition, kafka_key
+            ORDER BY kafka_offset) - happened AS step_back
+    FROM bronze_trips WHERE kafka_key IS NOT NULL AND event_ts_parsed IS NOT NULL
+    GROUP BY {POSITION}, kafka_key
+)
+SELECT kafka_topic, kafka_key, count(*) AS messages, count(DISTINCT kafka_partition) AS partitions,
+    count(*) FILTER (step_back > 0) AS steps_back,
+    coalesce(max(step_back) FILTER (step_back > 0), 0) AS longest_step_back_us
+FROM messages GROUP BY 1, 2
+"""
+
+RESTATED_FIGURES = """
+WITH judged AS (
+    SELECT *, date_trunc('hour', event_ts_parsed) AS hour,
+        silver_ingest_ts >= hour + to_minutes(60 + wait_minutes) AS late
+    FROM (SELECT *, unnest([0, 10, 60, 360, 1440]) AS wait_minutes FROM trip_history)
+)
+SELECT hour::DATE AS event_day, wait_minutes, count(DISTINCT (hour, pu_location_id)) AS figures,
+    count(DISTINCT (hour, pu_location_id)) FILTER (late) AS restated_figures, count(*) AS trips,
+    count(*) FILTER (late) AS late_trips,
+    coalesce(sum(total_amount) FILTER (late AND isfinite(total_amount)), 0) AS late_revenue
+FROM judged GROUP BY 1, 2
+"""

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.numbers import finite, sum_or_zero
 from tierlake.functions.times import utc_day
-from tierlake.layers.rules import broken_rules, is_valid
+from tierlake.layers.rules import failed_rules, is_valid
 from tierlake.plans.dataset import Dataset
 from tierlake.plans.trips import TRIPS
 
 
 def rule_summary(bronze: DataFrame, dataset: Dataset, by: str) -> DataFrame:
     """Per ingest day, ``by`` and rule: the rows that break it, and those that break only it."""
-    broken = [F.when(breaks, name) for name, breaks in broken_rules(dataset).items()]
     patterns = bronze.groupBy(
-        utc_day("ingest_ts").alias("ingest_day"), by, F.concat_ws(",", *broken).alias("broken")
+        utc_day("ingest_ts").alias("ingest_day"), by, failed_rules(dataset).alias("broken")
     ).count()
 
     rule, rows = F.col("rule_name"), F.col("count")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tierlake.functions.flags import names_where
 from tierlake.functions.numbers import finite, is_finite, sum_or_zero
 from tierlake.functions.payload import object_members, with_payload
 from tierlake.functions.times import utc_day
+from tierlake.layers.bronze import to_bronze
 from tierlake.plans.dataset import Dataset
 
 DRIFT_THRESHOLD = 0.2
@@ -22,15 +24,15 @@ def field_usage(messages: DataFrame, dataset: Dataset) -> DataFrame:
     """
     texts = messages.select("kafka_timestamp", F.col(dataset.payload_column).cast("string").alias("_text"))
     members = F.col("_members")
-    undecoded = [F.when(F.col(name).isNull(), name) for name in dataset.payload.names]
-    # Producers send few different shapes, so messages are counted by shape before names multiply them.
+    undecoded = names_where({name: F.col(name).isNull() for name in dataset.payload.names})
+    # Producers send few shapes, so messages are counted by shape before names multiply them.
     shapes = (
         with_payload(texts, "_text", dataset.payload)
         .withColumn("_members", object_members("_text"))
         .groupBy(
             members["key"].alias("names"),
             _null_names(members).alias("null_names"),
-            F.concat_ws(",", *undecoded).alias("undecoded"),
+            undecoded.alias("undecoded"),
         )
         .agg(
             F.count("*").alias("messages"),
@@ -65,6 +67,39 @@ def _null_names(members: Column) -> Column:
     return F.filter(members, is_final_null)["key"]
 
 
+def decoding_differences(bronze: DataFrame, dataset: Dataset) -> DataFrame:
+    """Decode bronze's kept text again, and count per ingest day and column what would change.
+
+    Run before a rebuild under a new schema, Spark version or JVM: ``changed_rows`` in the id
+    column would come back as new trips. ``lost_rows`` are the changed ones that become null.
+    """
+    parsed_times = [f"{name}_parsed" for name in dataset.time_texts]
+    derived = ["parse_ok", *dataset.payload.names, dataset.key, *parsed_times]
+    records = bronze.withColumns({"ingest_day": utc_day("ingest_ts"), "_stored": F.struct(*derived)})
+    differs = {name: ~F.col(name).eqNullSafe(F.col("_stored")[name]) for name in derived}
+    patterns = (
+        to_bronze(records.drop(*derived), dataset)
+        .groupBy(
+            "ingest_day",
+            names_where(differs).alias("changed"),
+            names_where({name: F.col(name).isNull() for name in derived}).alias("nulls"),
+        )
+        .count()
+    )
+
+    rows, changed = F.col("count"), F.find_in_set("column_name", "changed") > 0
+    lost = changed & (F.find_in_set("column_name", "nulls") > 0)
+    return (
+        patterns.withColumn("column_name", F.explode(F.lit(derived)))
+        .groupBy("ingest_day", "column_name")
+        .agg(
+            F.sum(rows).alias("checked_rows"),
+            sum_or_zero(F.when(changed, rows)).alias("changed_rows"),
+            sum_or_zero(F.when(lost, rows)).alias("lost_rows"),
+        )
+    )
+
+
 def column_profile(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """Per ingest day and numeric payload field: missing values, and exact facts about the others."""
     numeric = [field.name for field in dataset.payload if isinstance(field.dataType, NumericType)]

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.layers.rules import valid_rows
 from tierlake.layers.silver import silver_job
+from tierlake.plans.schemas import TRIP_COLUMNS
 from tierlake.plans.trips import TRIPS
+from tierlake.quality import drift
 from tierlake.quality.accounting import reconcile, rule_summary
-from tierlake.quality.drift import column_profile, distribution_drift, field_usage
 from tierlake.quality.gate import publish_through_gate
 from tierlake.quality.near_duplicates import near_duplicate_groups
+from tierlake.quality.outages import field_outages
 from tierlake.quality.rejects import dead_letter_job, quarantine_job
+from tierlake.quality.salvage import salvage
 from tierlake.quality.trips import failed_checks, id_collisions
-from tierlake.sources.broker import POSITION
+from tierlake.sources.broker import ENVELOPE, POSITION
 from tierlake.sources.inputs import input_feed, read_input, trip_message_log
 from tierlake.streaming.job import run_together
 from tierlake.tables.lake import Lake
@@ -35,6 +38,15 @@ def dead_letter_messages(spark: SparkSession, source_dir: str, lake: Lake | None
     return job.run().select(*POSITION, "reason", "value_bytes", "value_sha256")
 
 
+def dead_letter_salvage(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Mend the dead letters that can be mended, and store them as bronze rows ready for a merge."""
+    lake = lake or Lake.scratch(spark)
+    letters = dead_letter_job(lake, TRIPS, trip_message_log(spark, source_dir)).run()
+    salvaged = lake.table("salvaged", TRIPS.name)
+    salvaged.overwrite(salvage(letters.select(*ENVELOPE), TRIPS))
+    return salvaged.read().select(*POSITION, "element_no", "repairs", *TRIP_COLUMNS)
+
+
 def quality_gate_publish(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the hourly vendor loads with few invalid rows to silver, and hold back the others."""
     bronze = read_input(spark, source_dir, "bronze_trips")
@@ -54,19 +66,29 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find fields that producers send but the schema lacks, and values that decoding discards."""
-    return field_usage(trip_message_log(spark, source_dir).read(), TRIPS)
+    return drift.field_usage(trip_message_log(spark, source_dir).read(), TRIPS)
+
+
+def bronze_decoding_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the stored bronze values that decoding the kept message text again would change."""
+    return drift.decoding_differences(read_input(spark, source_dir, "bronze_trips"), TRIPS)
+
+
+def field_outage_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the hours in which a vendor kept sending but left a field blank."""
+    return field_outages(read_input(spark, source_dir, "bronze_trips"), TRIPS, by="vendor_id")
 
 
 def bronze_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile each numeric payload column per ingest day."""
-    return column_profile(read_input(spark, source_dir, "bronze_trips"), TRIPS)
+    return drift.column_profile(read_input(spark, source_dir, "bronze_trips"), TRIPS)
 
 
 def distance_distribution_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detect days on which a vendor's distances shift from its history, as when the unit changes."""
     recent = valid_rows(read_input(spark, source_dir, "bronze_trips"), TRIPS)
     history = read_input(spark, source_dir, "trip_history")
-    return distribution_drift(recent, history, "trip_distance", "vendor_id", DISTANCE_BORDERS)
+    return drift.distribution_drift(recent, history, "trip_distance", "vendor_id", DISTANCE_BORDERS)
 
 
 def trip_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.numbers import is_finite
 from tierlake.functions.times import MINUTE, SECOND, floor_div, period_number
 from tierlake.operators.components import connected_components
-from tierlake.operators.lookups import join_spread, salt
+from tierlake.operators.lookups import Lookup, join_spread, salt
 from tierlake.operators.scans import key_min, key_sum, max_before, scan
 from tierlake.plans.trips import ROUTE
 from tierlake.sources.scratch import materialize
@@ -59,18 +59,18 @@ def _with_company(points: DataFrame) -> DataFrame:
 
     Most trips have none, and this sheds them by counting short keys.
     """
-    keys = ["ride_hash", "column"]
-    keyed = points.withColumns({"ride_hash": F.xxhash64("cell.ride"), "column": F.col("cell.column")})
-    column, strip = F.col("column"), F.col("strip")
+    ride, column, strip = F.xxhash64("cell.ride"), F.col("cell.column"), F.col("strip")
     crowded = (
-        keyed.select("ride_hash", F.explode(F.array(column, column + 1)).alias("strip"))
-        .groupBy("ride_hash", "strip")
+        points.select(ride.alias("ride"), F.explode(F.array(column, column + 1)).alias("strip"))
+        .groupBy("ride", "strip")
         .count()
         .where(F.col("count") > 1)
-        .select("ride_hash", F.explode(F.array(strip - 1, strip)).alias("column"))
+        .select("ride", F.explode(F.array(strip - 1, strip)).alias("column"))
+        .select(F.xxhash64("ride", "column").alias("place"))
         .distinct()
     )
-    return join_spread(keyed, crowded, keys).drop(*keys)
+    marked = Lookup(materialize(crowded), "place").attach(points, F.xxhash64(ride, column), "crowd")
+    return marked.where(F.col("crowd").isNotNull()).drop("crowd")
 
 
 def _linked_cells(points: DataFrame) -> DataFrame:

@@ -177,3 +177,25 @@ SELECT trip_id, group_id, group_size,
 FROM (SELECT trip_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY 1)
 JOIN trip_history USING (trip_id)
 """
+
+FIELD_OUTAGES = """
+WITH fields AS (
+    UNPIVOT (
+        SELECT date_trunc('hour', ingest_ts) AS ingest_hour, vendor_id,
+            coalesce(COLUMNS('^(pickup|dropoff)_ts$') = '', true),
+            coalesce(COLUMNS('_(location_id|count|distance|amount|type)$|ratecode') = 0, true)
+        FROM bronze_trips WHERE parse_ok AND vendor_id IS NOT NULL)
+    ON COLUMNS(* EXCLUDE (ingest_hour, vendor_id)) INTO NAME field_name VALUE blank
+),
+hours AS (
+    SELECT ingest_hour, vendor_id, count(*) AS row_count, field_name,
+        count(*) FILTER (blank) AS blank_rows,
+        (sum(blank_rows) OVER feed - blank_rows + 1) / (sum(row_count) OVER feed - row_count + 2)
+            AS usual_share
+    FROM fields GROUP BY ingest_hour, vendor_id, field_name
+    WINDOW feed AS (PARTITION BY vendor_id, field_name)
+)
+SELECT *, (blank_rows - row_count * usual_share)
+    / sqrt(row_count * usual_share * (1 - usual_share)) AS deviations
+FROM hours WHERE blank_rows >= 5 AND blank_rows / row_count - usual_share >= 0.25 AND deviations >= 6
+"""

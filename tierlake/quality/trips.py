@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.flags import names_where
 from tierlake.functions.numbers import finite, is_finite
 from tierlake.functions.times import HOUR, SECOND
 from tierlake.layers.rules import valid_rows
@@ -45,20 +46,27 @@ def id_collisions(bronze: DataFrame) -> DataFrame:
     Either their valid reports disagree, or they have no identity field at all and so gather
     unrelated events.
     """
-    has_identity = F.concat_ws("", *TRIPS.identity) != ""
-    differing = [F.when(_varies(name), name) for name in REVISABLE_FIELDS]
-    trips = (
-        valid_rows(bronze, TRIPS)
+    valid = valid_rows(bronze, TRIPS)
+    lacks_identity = F.concat_ws("", *TRIPS.identity) == ""
+    differing = names_where({name: _varies(name) for name in REVISABLE_FIELDS})
+    reports = (
+        valid.groupBy("trip_id", *REVISABLE_FIELDS)
+        .agg(F.count("*").alias("rows"), F.bool_and(lacks_identity).alias("blank"))
         .groupBy("trip_id")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("event_id").alias("event_ids"),
-            F.count_distinct(F.struct(*REVISABLE_FIELDS)).alias("variants"),
-            F.concat_ws(",", *differing).alias("differing_fields"),
-            F.bool_and(~has_identity).alias("blank_identity"),
+            F.sum("rows").alias("row_count"),
+            F.count("*").alias("variants"),
+            differing.alias("differing_fields"),
+            F.bool_and("blank").alias("blank_identity"),
         )
     )
-    return trips.where((F.col("variants") > 1) | (F.col("blank_identity") & (F.col("event_ids") > 1)))
+    events = valid.groupBy("trip_id").agg(F.count_distinct("event_id").alias("event_ids"))
+    disagree, blank = F.col("variants") > 1, F.col("blank_identity")
+    return (
+        reports.join(events, "trip_id")
+        .where(disagree | (blank & (F.col("event_ids") > 1)))
+        .select("trip_id", "row_count", "event_ids", "variants", "differing_fields", blank)
+    )
 
 
 def _varies(name: str) -> Column:

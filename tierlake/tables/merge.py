@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.sources.scratch import materialized
+from tierlake.sources.scratch import materialize, materialized
 from tierlake.tables.history import Commit, without
 from tierlake.tables.versioned import Change, CommitConflict, Ticket, VersionedTable, source_file
 
@@ -25,26 +25,26 @@ def merge_newer(
     """Insert candidates with new keys, and let the others replace strictly older stored rows.
 
     There may be one candidate per key. Rows written by a merge record ``merge_action``
-    ('inserted' or 'updated') and ``merge_count``, how often their key has been written; in other
-    rows both read as null. The match scans three narrow columns of the table, and only the files
-    that hold a replaced row are rewritten. The merge is one commit, even if it changes no row.
+    ('inserted' or 'updated'), ``merge_count``, how often their key has been written, and
+    ``merge_base``, the commit time of the version merged into; in other rows these read as null.
+    The match scans three narrow columns of the table, and only the files that hold a replaced row
+    are rewritten. The merge is one commit, even if it changes no row.
     """
     if table.has_applied(ticket):
         return None
 
     def attempt(base: Commit, candidates: DataFrame) -> Commit | None:
-        matches = _matches(table.read(base.version), candidates, key, time_column).persist()
-        try:
+        stored = table.read(base.version)
+        with materialized(_matches(stored, candidates, key, time_column)) as matches:
             outdated = matches.where("outdated")
             touched = [row["file"] for row in outdated.select("file").distinct().collect()]
             unchanged = table.read_files(touched, base).join(outdated, key, "left_anti")
-            rows = unchanged.unionByName(_winners(candidates, matches, key), allowMissingColumns=True)
+            winners = _winners(candidates, matches, key, base)
+            rows = unchanged.unionByName(winners, allowMissingColumns=True)
             change = Change("merge", rows, touched, schema=rows.schema, based_on=base.version)
             return table.commit(replace(change, ticket=ticket, note=note))
-        finally:
-            matches.unpersist()
 
-    # Knowing the candidates' real size lets Spark match a small batch without shuffling the table.
+    # Knowing the real sizes lets Spark merge a small batch without shuffling the table.
     with materialized(candidates) as written:
         return _retrying(table, partial(attempt, candidates=written))
 
@@ -58,16 +58,18 @@ def _matches(stored: DataFrame, candidates: DataFrame, key: str, time_column: st
     return located.join(offers, key).select(key, "merges", "file", outdated.alias("outdated"))
 
 
-def _winners(candidates: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+def _winners(candidates: DataFrame, matches: DataFrame, key: str, base: Commit) -> DataFrame:
     """The candidates that change the table."""
     match = F.col("_match")
+    verdicts = matches.select(key, F.struct("merges", "outdated").alias("_match"))
     return (
-        candidates.join(matches.select(key, F.struct("merges", "outdated").alias("_match")), key, "left")
+        candidates.join(verdicts, key, "left")
         .where(match.isNull() | match["outdated"])
         .select(
             *candidates.columns,
             F.when(match.isNull(), "inserted").otherwise("updated").alias("merge_action"),
             (F.coalesce(match["merges"], F.lit(0)) + 1).alias("merge_count"),
+            F.lit(base.committed_at).alias("merge_base"),
         )
     )
 
@@ -99,13 +101,9 @@ def row_changes(
     """How ``columns``, among them the key, differ between two versions of a keyed table.
 
     ``change_type`` is 'insert', 'delete', or the pair 'update_before' and 'update_after'. Null
-    equals null and NaN equals NaN. Files that both versions share aren't read.
+    equals null and NaN equals NaN.
     """
-    old_commit, new_commit = table.history[old_version], table.history[new_version]
-    old_files = table.history.live_files(old_commit)
-    new_files = table.history.live_files(new_commit)
-    before = table.read_files(without(old_files, new_files), old_commit)
-    after = table.read_files(without(new_files, old_files), new_commit)
+    before, after = _possibly_changed(table, key, old_version, new_version)
     pairs = before.select(key, F.struct(*columns).alias("old")).join(
         after.select(key, F.struct(*columns).alias("new")), key, "full"
     )
@@ -120,3 +118,20 @@ def row_changes(
         .where(F.col("row").isNotNull())
         .select("row.*", "change_type")
     )
+
+
+def _possibly_changed(
+    table: VersionedTable, key: str, old_version: int, new_version: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of two versions without the files that they share or the rows that merges copied."""
+    history = table.history
+    old_commit, new_commit = history[old_version], history[new_version]
+    old_files, new_files = history.live_files(old_commit), history.live_files(new_commit)
+    before = table.read_files(without(old_files, new_files), old_commit)
+    after = table.read_files(without(new_files, old_files), new_commit)
+    steps = range(old_version + 1, new_version + 1)
+    if not steps or any(history[version].operation != "merge" for version in steps):
+        return before, after
+    merged = after.where(F.col("merge_base") >= old_commit.committed_at)
+    replaced = materialize(merged.where(F.col("merge_action") == "updated").select(key))
+    return before.join(replaced, key, "left_semi"), merged
