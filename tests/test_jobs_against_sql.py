@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.awkward import write_tables
 from tests.comparing import assert_matches_sql
 from tierlake.drills import bronze as bronze_drills
 from tierlake.drills import silver as silver_drills
@@ -89,3 +90,20 @@ STATEMENTS = {
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(spark, source_dir, job):
     assert_matches_sql(job(spark, source_dir), source_dir, STATEMENTS[job])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        maintenance.silver_upsert_stream,
+        maintenance.silver_time_travel,
+        maintenance.gold_incremental_refresh,
+        bronze_drills.bronze_restart_resume,
+        monitoring.watermark_delay_tuning,
+        monitoring.stream_vendor_silences,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_statement_without_any_rows(spark, tmp_path, job):
+    source_dir = write_tables(tmp_path)
+    assert_matches_sql(job(spark, source_dir), source_dir, STATEMENTS[job])

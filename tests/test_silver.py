@@ -178,3 +178,7 @@ def test_progress_has_one_record_per_day_with_all_its_rows(spark, source_dir):
     labels = {(batch["app"], batch["query_name"], batch["source"]) for batch in batches}
     assert labels == {("tierlake_silver", "silver_taxi_trips", "bronze_taxi_trips")}
     assert all(batch["duration_ms"] >= 0 and batch["processed_rps"] >= 0 for batch in batches)
+
+
+def test_a_stream_without_input_has_an_empty_metrics_table(spark, tmp_path):
+    assert drills.stream_progress_records(spark, write_tables(tmp_path)).isEmpty()

@@ -1,5 +1,6 @@
 """Stored tables: atomic commits, past versions, merges and upkeep."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import NAN, TICK, frame, march, report
-from tests.comparing import assert_matches_sql, records
+from tests.comparing import assert_matches_sql, records, stored_rows
 from tierlake.layers.bronze import add_payload_fields
 from tierlake.layers.gold import hourly, refresh_gold
 from tierlake.maintenance import jobs
@@ -144,8 +145,11 @@ def test_a_large_day_is_compacted_into_several_files(spark, table):
 def test_compaction_job_keeps_all_rows_in_fewer_files(spark, source_dir):
     days = jobs.bronze_compaction(spark, source_dir).cache()
     figures = days.drop("files_before", "files_after")
-    assert_matches_sql(figures, source_dir, maintenance_sql.DAILY_VOLUME)
-    assert all(day.files_after == 1 < day.files_before for day in days.collect())
+    assert_matches_sql(figures, source_dir, maintenance_sql.DAILY_BRONZE_VOLUME)
+    landings = [row["ingest_ts"] for row in stored_rows(source_dir, "bronze_trips")]
+    hours = Counter(day for day, _ in {(landed.date(), landed.hour) for landed in landings})
+    for day in days.collect():
+        assert day["files_after"] == 1 and day["files_before"] >= hours[day["ingest_day"]]
     days.unpersist()
 
 

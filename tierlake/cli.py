@@ -23,6 +23,7 @@ from tierlake.settings import Settings
 from tierlake.sources.feeds import FileFeed
 from tierlake.streaming.job import CheckpointMismatch, StreamJob, run_together
 from tierlake.streaming.supervisor import StreamCrashed, StreamInterrupted
+from tierlake.tables.history import UnknownVersion
 from tierlake.tables.lake import FormatUnavailable, Lake
 from tierlake.tables.upkeep import (
     TARGET_FILE_BYTES,
@@ -41,6 +42,7 @@ _EXPECTED = (
     FormatUnavailable,
     StreamCrashed,
     StreamInterrupted,
+    UnknownVersion,
 )
 
 

@@ -164,10 +164,10 @@ WITH silver AS (
 EVENT_FUNNEL = """
 WITH landed AS (
     SELECT ts, user_id, coalesce(event_type, '') AS event_type,
-        coalesce(try(json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
-            AND (props ->> '$.k')::INTEGER IS NOT NULL), false) AS parsed,
+        coalesce(json_type(object, '$.k') IN ('BIGINT', 'UBIGINT')
+            AND try_cast(object ->> '$.k' AS INTEGER) IS NOT NULL, false) AS parsed,
         parsed AND ts IS NOT NULL AND coalesce(value >= 0, true) AS valid
-    FROM events
+    FROM (SELECT *, try_cast(props AS JSON) AS object FROM events)
 )
 SELECT date_trunc('hour', ts)::TIMESTAMPTZ AS hour_start, event_type, count(*) AS bronze_rows,
     count(*) FILTER (parsed) AS parsed_rows, count(*) FILTER (valid) AS valid_rows,

@@ -20,7 +20,7 @@ from tierlake.sources.inputs import read_input
 from tierlake.streaming.replay import replay_by_day
 from tierlake.tables.history import Commit
 from tierlake.tables.lake import Lake
-from tierlake.tables.merge import row_changes
+from tierlake.tables.merge import row_changes, times_merged
 from tierlake.tables.upkeep import TARGET_FILE_BYTES, compact, delete_before, files_by_day
 from tierlake.tables.versioned import Change, VersionedTable
 
@@ -48,7 +48,8 @@ def silver_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     job = upsert_job(lake, replay.feed)
     replay.play(job, parts=len(replay.pending) // 2)
     replay.play(job)
-    return silver.read().select(*TRIP_COLUMNS, F.coalesce("merge_count", F.lit(0)).alias("writes"))
+    trips = silver.read()
+    return trips.select(*TRIP_COLUMNS, times_merged(trips).alias("writes"))
 
 
 def backfill_trip_events(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:

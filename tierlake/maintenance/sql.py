@@ -148,9 +148,3 @@ SELECT {POSITION}, ingest_ts, trip_id,
     object ->> '$.app_version' AS app_version
 FROM (SELECT *, {readable_object("raw_json")} AS object FROM bronze_trips)
 """
-
-DAILY_VOLUME = """
-SELECT ingest_ts::DATE AS ingest_day, count(*) AS row_count, count(DISTINCT trip_id) AS trip_ids,
-    coalesce(sum(strlen(raw_json)), 0)::BIGINT AS raw_bytes
-FROM bronze_trips GROUP BY 1
-"""

@@ -7,6 +7,7 @@ from threading import Event
 from typing import NamedTuple
 from uuid import UUID
 
+import pyarrow as pa
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -30,9 +31,17 @@ class BatchProgress(NamedTuple):
     late_rows: int
 
 
-PROGRESS_SCHEMA = (
-    "batch_id bigint, started_at timestamp, num_input_rows bigint, input_rps double, "
-    "processed_rps double, duration_ms map<string,bigint>, state_rows bigint, late_rows bigint"
+PROGRESS_SCHEMA = pa.schema(
+    {
+        "batch_id": pa.int64(),
+        "started_at": pa.timestamp("us", "UTC"),
+        "num_input_rows": pa.int64(),
+        "input_rps": pa.float64(),
+        "processed_rps": pa.float64(),
+        "duration_ms": pa.map_(pa.string(), pa.int64()),
+        "state_rows": pa.int64(),
+        "late_rows": pa.int64(),
+    }
 )
 
 

@@ -2,15 +2,17 @@
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.logs import log_event
-from tierlake.streaming.progress import PROGRESS_SCHEMA, ProgressListener
+from tierlake.streaming.progress import PROGRESS_SCHEMA, BatchProgress, ProgressListener
 from tierlake.tables.lake import Table
 
 
@@ -30,6 +32,7 @@ class ProgressMonitor:
         self._metrics = metrics
         self._labels = labels
         self._listener = ProgressListener(labels["query"])
+        metrics.create(self._records([]).schema)
         metrics.spark.streams.addListener(self._listener)
 
     def flush(self, final: bool = False) -> None:
@@ -38,14 +41,18 @@ class ProgressMonitor:
         for batch in batches:
             log_event("stream_batch_completed", **self._labels, **batch._asdict())
         if batches:
-            records = self._metrics.spark.createDataFrame(batches, PROGRESS_SCHEMA).coalesce(1)
-            labels = {name: F.lit(value) for name, value in self._labels.items()}
-            self._metrics.append(records.withColumns(labels))
+            self._metrics.append(self._records(batches))
 
     def close(self) -> None:
         """Stop listening."""
         self._metrics.spark.streams.removeListener(self._listener)
 
+    def _records(self, batches: Sequence[BatchProgress]) -> DataFrame:
+        # Handed over as Arrow, the rows don't have to start Python workers to be read.
+        rows = pa.Table.from_pylist([batch._asdict() for batch in batches], PROGRESS_SCHEMA)
+        labels = {name: F.lit(value) for name, value in self._labels.items()}
+        return self._metrics.spark.createDataFrame(rows).coalesce(1).withColumns(labels)
+
 
 class RunningStream:
     """A started stream. As a context manager it is stopped on leaving the block."""

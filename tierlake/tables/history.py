@@ -21,6 +21,10 @@ Files = dict[str, int]
 """Sizes in bytes by path within the table."""
 
 
+class UnknownVersion(IndexError):
+    """A table has no version of that number, or had none yet at that time."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One version of a table.
@@ -92,7 +96,7 @@ class History:
 
     def __getitem__(self, version: int) -> Commit:
         if not 0 <= version < self._known and not 0 <= version < len(self):
-            raise IndexError(f"{self._folder.path} has no version {version}")
+            raise UnknownVersion(f"{self._folder.path} has no version {version}")
         return Commit(**self._folder.read_json(f"{commit_folder(version)}/_commit.json"))
 
     def latest(self) -> Commit | None:
@@ -103,7 +107,7 @@ class History:
         """The version that was current at a moment."""
         count = bisect_right(self, moment.timestamp(), key=lambda commit: commit.committed_at)
         if not count:
-            raise IndexError(f"{self._folder.path} had no version yet at {moment}")
+            raise UnknownVersion(f"{self._folder.path} had no version yet at {moment}")
         return count - 1
 
     def live_files(self, commit: Commit) -> Files:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.sources.scratch import materialize, materialized
@@ -49,10 +49,15 @@ def merge_newer(
         return _retrying(table, partial(attempt, candidates=written))
 
 
+def times_merged(stored: DataFrame) -> Column:
+    """How often merges have written a stored row's key."""
+    return F.coalesce("merge_count", F.lit(0)) if "merge_count" in stored.columns else F.lit(0)
+
+
 def _matches(stored: DataFrame, candidates: DataFrame, key: str, time_column: str) -> DataFrame:
     """The stored rows that have a candidate: their ``file``, and whether they are ``outdated``."""
-    merges = F.col("merge_count") if "merge_count" in stored.columns else F.lit(0)
-    located = stored.select(key, time_column, merges.alias("merges"), source_file().alias("file"))
+    merges = times_merged(stored).alias("merges")
+    located = stored.select(key, time_column, merges, source_file().alias("file"))
     offers = candidates.select(key, F.col(time_column).alias("offered"))
     outdated = F.coalesce(F.col("offered") > F.col(time_column), F.lit(False))
     return located.join(offers, key).select(key, "merges", "file", outdated.alias("outdated"))
