@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import NAN, TICK, frame, march, report
+from tests.awkward import NAN, TICK, frame, march, report, write_tables
 from tests.comparing import assert_matches_sql, records, stored_rows
 from tierlake.layers.bronze import add_payload_fields
 from tierlake.layers.gold import hourly, refresh_gold
@@ -263,3 +263,11 @@ def test_a_format_with_its_own_commits_is_streamed_to_directly(spark, lake, tabl
     assert Path(first.table.path, "_spark_metadata").is_dir()
     with pytest.raises(ValueError, match="atomically"):
         first.table.overwrite(numbers(spark, 1))
+
+
+def test_days_before_the_gregorian_calendar_are_merged_in_their_turn(spark, tmp_path):
+    ancient = datetime(1000, 1, 1, tzinfo=UTC)
+    rows = [report("new", march(1), march(1)), report("old", ancient, ancient)]
+    source_dir = write_tables(tmp_path, bronze_trips=rows)
+    versions = jobs.silver_time_travel(spark, source_dir)
+    assert_matches_sql(versions, source_dir, maintenance_sql.VERSION_SUMMARIES)

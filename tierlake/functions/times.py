@@ -3,8 +3,6 @@
 Everything works on microseconds since 1970, so no result depends on the session's time zone.
 """
 
-from datetime import UTC, date, datetime, time, timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,10 +51,10 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
-def is_on_day(instant: str, day: date) -> Column:
-    """Whether an instant lies in a UTC date, as a range that a file scan can skip by."""
-    start = datetime.combine(day, time.min, UTC)
-    return (F.col(instant) >= start) & (F.col(instant) < start + timedelta(days=1))
+def is_in_periods(instant: str, first: int, last: int, length: int) -> Column:
+    """Whether an instant lies in a run of numbered periods, as a range that a scan can skip by."""
+    start, end = (period_start(F.lit(number), length) for number in (first, last + 1))
+    return (F.col(instant) >= start) & (F.col(instant) < end)
 
 
 def hour_of_day(instant: Column | str) -> Column:

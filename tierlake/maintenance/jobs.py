@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.numbers import finite_sum, sum_or_zero
-from tierlake.functions.times import hour_of_day, is_on_day, utc_day
+from tierlake.functions.times import DAY, hour_of_day, is_in_periods, period_number, utc_day
 from tierlake.layers.bronze import add_payload_fields, landed_by
 from tierlake.layers.gold import refresh_gold
 from tierlake.maintenance.rekey import id_mapping, rekeyed_survivors
@@ -44,7 +44,8 @@ def silver_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lake = Lake.scratch(spark)
     silver = _stored_silver(lake, source_dir)
-    replay = replay_by_day(read_input(spark, source_dir, "bronze_trips"))
+    bronze = read_input(spark, source_dir, "bronze_trips")
+    replay = replay_by_day(bronze.select(*TRIPS.arrival, "parse_ok", *TRIP_COLUMNS))
     job = upsert_job(lake, replay.feed)
     replay.play(job, parts=len(replay.pending) // 2)
     replay.play(job)
@@ -72,8 +73,9 @@ def silver_time_travel(spark: SparkSession, source_dir: str, restore_version: in
     """Merge bronze day by day, roll back to an earlier version, and summarise every version."""
     silver = _stored_silver(Lake.scratch(spark), source_dir)
     bronze = read_input(spark, source_dir, "bronze_trips")
-    for (day,) in sorted(bronze.select(utc_day("ingest_ts")).distinct().collect()):
-        upsert_trips(silver, bronze.where(is_on_day("ingest_ts", day)), note=day.isoformat())
+    days = bronze.select(period_number("ingest_ts", DAY), utc_day("ingest_ts").cast("string"))
+    for number, day in sorted(days.distinct().collect()):
+        upsert_trips(silver, bronze.where(is_in_periods("ingest_ts", number, number, DAY)), note=day)
     silver.restore(min(restore_version, silver.current().version))
     summaries = [_version_summary(silver, commit) for commit in silver.history]
     return reduce(DataFrame.unionByName, summaries)

@@ -7,7 +7,8 @@ from tierlake.monitoring import delivery, lateness, runs
 from tierlake.monitoring.silences import silence_job
 from tierlake.monitoring.state import state_audit
 from tierlake.plans.trips import CLOCK_TOLERANCE, TRIPS
-from tierlake.sources.inputs import input_feed, read_input, trip_message_log
+from tierlake.sources.broker import ENVELOPE
+from tierlake.sources.inputs import input_feed, read_input
 from tierlake.streaming.replay import replay_by_day
 from tierlake.tables.lake import Lake
 
@@ -27,7 +28,7 @@ def offset_gap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partition_key_skew(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how unevenly the message keys load the broker partitions."""
-    return delivery.partition_load(trip_message_log(spark, source_dir).read())
+    return delivery.partition_load(read_input(spark, source_dir, "trip_messages").toDF(*ENVELOPE))
 
 
 def key_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:

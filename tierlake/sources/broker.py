@@ -25,6 +25,9 @@ ENVELOPE = (*POSITION, "kafka_timestamp", "kafka_key", "raw_json")
 _KAFKA_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 _EARLIEST, _LATEST = -2, -1
 
+# About the least that one task can read of a large Parquet file.
+_ROW_GROUP_BYTES = 64 * 1024 * 1024
+
 Offsets = dict[str, dict[str, int]]
 
 
@@ -96,21 +99,24 @@ class MessageLog:
         first_wanted = _offset_of_partition(start)
         return messages.where(first_wanted.isNull() | (F.col("kafka_offset") >= first_wanted))
 
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path.removesuffix("*"))
+
     def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal out the messages of a log too small to occupy all cores; a large one isn't shuffled.
+        """Deal out the messages of a log that is too small to occupy half of the cores.
 
-        Decoding a message costs many times more than moving it.
+        Decoding a message costs many times more than moving it. A large log isn't shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        stored = self._feed().read()
-        if stored.rdd.getNumPartitions() <= cores and len(stored.inputFiles()) < cores:
+        files, size = self._folder().usage()
+        if max(files, size // _ROW_GROUP_BYTES) < cores / 2:
             return messages.repartition(cores, *POSITION)
         return messages
 
     def end_offsets(self) -> Offsets:
         """The next unused offset of each partition that has messages."""
         ends: Offsets = {}
-        if Folder(self.spark, self.path.removesuffix("*")).exists():
+        if self._folder().exists():
             last = self._feed().read().groupBy("topic", "msg_partition").max("msg_offset")
             for topic, partition, offset in last.collect():
                 ends.setdefault(topic, {})[str(partition)] = offset + 1

@@ -36,6 +36,13 @@ class Folder:
             return []
         return sorted(child for child, _ in self._visible(name))
 
+    def usage(self) -> tuple[int, int]:
+        """How many files there are at any depth, hidden ones included, and their bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._fs.getContentSummary(self._at(""))
+        return summary.getFileCount(), summary.getLength()
+
     def file_sizes(self, name: str = "") -> dict[str, int]:
         """The visible files at any depth of a subfolder, by their path within it."""
         sizes = {}

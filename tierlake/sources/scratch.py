@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlake.session import WRITE_CONF, preferring
 from tierlake.sources.folders import Folder
 
 
@@ -45,5 +46,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with preferring(rows.sparkSession, WRITE_CONF):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tierlake.functions.times import utc_day
+from tierlake.session import WRITE_CONF, preferring
 from tierlake.sources.feeds import FileFeed
 from tierlake.sources.folders import Folder
 from tierlake.sources.scratch import new_scratch
@@ -25,7 +26,8 @@ class Replay:
     def __init__(self, parts: DataFrame, expected: Sequence[str] = ()) -> None:
         spark, rows = parts.sparkSession, parts.drop("part")
         self._folder = Folder(spark, new_scratch(spark, "replay"))
-        parts.write.partitionBy("part").parquet(self._folder / "held")
+        with preferring(spark, WRITE_CONF):
+            parts.write.partitionBy("part").parquet(self._folder / "held")
         found = {name.removeprefix("part=") for name in self._folder.children("held")}
         for name in set(expected) - found:
             rows.limit(0).write.parquet(self._folder / f"held/part={name}")

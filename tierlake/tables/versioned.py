@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from tierlake.functions.times import utc_day
-from tierlake.session import preferring
+from tierlake.session import WRITE_CONF, preferring
 from tierlake.sources.folders import Folder
 from tierlake.tables.history import (
     FULL_LIST_INTERVAL,
@@ -33,13 +33,6 @@ from tierlake.tables.history import (
 # Rows that are new to the table, which streams follow, lie apart from rewritten ones.
 _APPENDED, _REWRITTEN = "appended", "rewritten"
 
-_WRITE_CONF = {
-    # Unlike the default type, this one has statistics, so filters on time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task with rows of a few days writes them side by side instead of sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
-
 _BEFORE_FIRST = Commit(version=-1, operation="create", committed_at=0.0, schema={}, carried={})
 
 
@@ -231,7 +224,7 @@ class VersionedTable:
         if change.split_by is not None:
             layout["file_split"] = change.split_by
         area = _APPENDED if change.operation == "append" else _REWRITTEN
-        with preferring(change.rows.sparkSession, _WRITE_CONF):
+        with preferring(change.rows.sparkSession, WRITE_CONF):
             writer = change.rows.withColumns(layout).write.partitionBy(*layout)
             writer.format(self.file_format).save(self._folder / f"{draft}/{area}")
         sizes = self._folder.file_sizes(f"{draft}/{area}")
