@@ -85,11 +85,24 @@ def test_another_dataset_needs_only_its_name(run, lake, awkward_dir, command):
 
 
 def test_a_named_job_stores_its_report(run, lake, awkward_dir):
-    assert run(f"job gold_hourly_demand {awkward_dir}") == 0
+    assert run(f"job gold_hourly_demand {awkward_dir} --in-lake") == 0
     rows = run_sql(awkward_dir, sql.HOURLY_DEMAND).num_rows
     assert count(lake, "reports", "gold_hourly_demand") == count(lake, "gold") == rows
 
 
+def test_reports_and_live_tables_read_the_lake_itself(run, lake, awkward_dir):
+    assert run(f"rebuild --source-path {awkward_dir}/trip_messages.parquet") == 0
+    assert run("job bronze_asof_snapshot --at 2999-01-01") == run("job gold_hourly_demand") == 0
+    assert count(lake, "reports", "bronze_asof_snapshot") == count(lake, "bronze")
+    assert count(lake, "reports", "gold_hourly_demand") == count(lake, "gold")
+    assert len(lake.versioned("gold", "taxi_trips").history) == 1
+
+    assert run("follow vendor_daily_totals vendor_silences --drain") == 0
+    totals = lake.table("gold", "vendor_daily_totals").read()
+    assert totals.groupBy().sum("trips").first()[0] == count(lake, "silver")
+    assert count(lake, "alerts", "vendor_silences") == 0
+
+
 def test_expected_failures_end_with_a_message_and_a_status(run, tmp_path, capsys):
     write_rows(tmp_path / "log/0.parquet", "trip_messages", [])
     assert run("silver --drain") == 1

@@ -1,6 +1,7 @@
 """The skew-proof operators against their plain, single-machine counterparts."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import product
 from random import Random
@@ -11,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of
+from tierlake.functions.times import HOUR
 from tierlake.operators import scans
 from tierlake.operators.communities import improve_division
 from tierlake.operators.components import connected_components
@@ -18,6 +20,7 @@ from tierlake.operators.kmeans import cluster_histograms
 from tierlake.operators.lookups import Lookup, join_spread
 from tierlake.operators.pagerank import page_rank
 from tierlake.operators.paths import shortest_paths
+from tierlake.operators.pruning import is_in_any_period
 from tierlake.operators.quantiles import exact_percentiles
 from tierlake.operators.skew import has_hot_key
 from tierlake.operators.survivors import first_per_key
@@ -117,6 +120,14 @@ def test_a_lookup_gives_the_same_rows_whatever_its_size(spark, lake, skewed, bro
     assert ("BroadcastExchange" in plan_of(attach(skewed))) is lookup.is_small
 
 
+@pytest.mark.parametrize("hours", [[], [3], [-1, 0, 1], list(range(-90, 90, 3))])
+def test_a_filter_on_periods_is_exact_and_reaches_the_scan(spark, hours):
+    moments = spark.range(-200, 200).select("id", F.timestamp_seconds(F.col("id") * 1800).alias("at"))
+    kept = materialize(moments).where(is_in_any_period("at", hours, HOUR))
+    assert sorted(row["id"] // 2 for row in kept.collect()) == sorted(hours * 2)
+    assert not hours or re.search(r"PushedFilters:.*GreaterThanOrEqual\(at", plan_of(kept))
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, node) for node in range(1001, 1200)]

@@ -30,7 +30,9 @@ from tierlake.sources.feeds import FileFeed
 from tierlake.streaming.job import CheckpointMismatch, RunOptions, StreamJob, run_together
 from tierlake.streaming.replay import BACK_TO_BACK, replay_by_day
 from tierlake.streaming.supervisor import StreamCrashed, StreamInterrupted
+from tierlake.tables.history import file_day
 from tierlake.tables.lake import FormatUnavailable, Lake
+from tierlake.tables.upkeep import delete_before
 
 
 @pytest.fixture
@@ -147,6 +149,18 @@ def test_live_totals_count_a_replayed_batch_once(spark, lake, tmp_path):
     assert [tuple(row)[1:] for row in job.run().collect()] == [(None, 3, 6.0, 2)]
 
 
+def test_live_totals_rewrite_only_the_days_that_a_batch_touches(spark, lake, tmp_path):
+    job = daily_totals_job(lake, FileFeed(spark, str(tmp_path / "trips"), STORED_TRIP))
+    for number, days in enumerate([(1, 2), (2, 3)]):
+        trips = [{"event_ts_parsed": march(day)} for day in days]
+        write_rows(tmp_path / f"trips/{number}.parquet", "trip_history", trips)
+        job.run()
+    assert list(map(file_day, job.table.current().removed)) == ["2025-03-02"]
+    delete_before(job.table, march(2, 12))
+    totals = sorted((row["event_day"].day, row["trips"]) for row in records(job.table.read()))
+    assert totals == [(2, 2), (3, 1)]
+
+
 def test_an_open_alert_closes_after_a_restart(spark, lake):
     signs = [(1, march(1)), (2, march(1, 1)), (1, march(2))]
     rows = [report("t", None, landed, vendor_id=vendor) for vendor, landed in signs]

@@ -14,14 +14,15 @@ from tierlake.layers.bronze import add_payload_fields
 from tierlake.layers.gold import hourly, refresh_gold
 from tierlake.maintenance import jobs
 from tierlake.maintenance import sql as maintenance_sql
-from tierlake.maintenance.upserts import backfill_trips, upsert_trips
+from tierlake.maintenance.upserts import backfill_trips, upsert_job, upsert_trips
 from tierlake.plans.schemas import BRONZE_TRIP, DOUBLE, STORED_TRIP, struct_of
 from tierlake.plans.trips import TRIPS
 from tierlake.streaming.job import StreamJob
+from tierlake.streaming.replay import replay_by_day
 from tierlake.tables import versioned
 from tierlake.tables.history import file_day
 from tierlake.tables.lake import Lake
-from tierlake.tables.merge import merge_newer, row_changes
+from tierlake.tables.merge import fold_patches, merge_newer, row_changes
 from tierlake.tables.upkeep import compact, delete_before, describe_history, obsolete_files
 from tierlake.tables.versioned import Change, CommitConflict, Ticket, VersionedTable
 
@@ -173,7 +174,7 @@ def test_widening_keeps_old_readers_working_and_refuses_clashes(spark, lake):
     assert records(spark.read.schema(BRONZE_TRIP).parquet(*files)) == records(bronze.read(0))
 
 
-def test_a_merge_rewrites_only_files_with_a_replaced_row(spark, table):
+def test_a_merge_replaces_only_strictly_older_rows(spark, table):
     untouched = table.append(keyed(spark, ("a", 1, 1.0), ("b", 1, 1.0))).added
     table.append(keyed(spark, ("c", 1, 1.0), ("d", 1, 1.0)))
     offers = keyed(spark, ("a", 1, 2.0), ("b", 0, 2.0), ("c", 2, None), ("e", 0, 2.0))
@@ -192,6 +193,62 @@ def test_a_merge_rewrites_only_files_with_a_replaced_row(spark, table):
     assert sorted(table.read().collect()) == before
 
 
+def test_merges_write_only_winners_until_their_patches_are_folded(spark, lake, table):
+    untouched = table.append(keyed(spark, ("a", 1, 1.0))).added
+    table.append(keyed(spark, ("b", 1, 1.0), ("c", 1, 1.0)))
+    for time in (2, 3):
+        offers = keyed(spark, ("c", time, None), ("d", time, None))
+        merge = merge_newer(table, offers, "key", "time")
+        assert merge.removed == [] and table.scan_files(merge.added, merge).count() == 2
+    assert table.hidden_rows(merge).count() == 3
+    follower = StreamJob(lake, "copy", "numbers", table)
+    with pytest.raises(ValueError, match="Compact"):
+        follower.run()
+
+    assert fold_patches(table, tolerated_bytes=10**6) is None
+    fold = fold_patches(table)
+    assert set(untouched) < live(table) and fold_patches(table) is None
+    for rows in (table.read(merge.version), table.scan_files(live(table), fold), follower.run()):
+        times = sorted(map(tuple, rows.select("key", "time").collect()))
+        assert times == [("a", 1), ("b", 1), ("c", 3), ("d", 3)]
+    assert row_changes(table, "key", ["key", "time"], merge.version, fold.version).isEmpty()
+    assert row_changes(table, "key", ["key", "time"], 1, fold.version).count() == 3
+    with pytest.raises(ValueError, match="merged by key"):
+        merge_newer(table, offers, "value", "time")
+
+
+@pytest.mark.parametrize("upkeep", ["compact", "expire"])
+def test_upkeep_never_brings_a_replaced_row_back(spark, lake, upkeep):
+    def row(time: int, at: datetime):
+        return keyed(spark, ("a", time, 0.0)).withColumn("at", F.lit(at))
+
+    table = lake.versioned("layer", "moving", day_column="at")
+    table.append(row(1, march(3)))
+    for time in (2, 3):
+        merge_newer(table, row(time, march(1)), "key", "time")
+    if upkeep == "compact":
+        compact(table, ["key"])
+    else:
+        delete_before(table, march(2))
+    times = [row["time"] for row in table.read().collect()]
+    assert times == ([3] if upkeep == "compact" else [])
+
+
+def test_matching_by_pickup_day_and_folding_every_batch_change_no_result(spark, lake):
+    pickups = {"dated": march(1) - TICK, "undated": None, "other": march(20)}
+    rows = [
+        report(trip_id, march(day), march(day), pickup_ts_parsed=pickups[trip_id])
+        for day, trip_ids in enumerate([pickups, ["dated", "undated"], ["dated"]], start=1)
+        for trip_id in trip_ids
+    ]
+    replay = replay_by_day(frame(spark, "bronze_trips", rows))
+    job = upsert_job(lake, replay.feed, by_pickup_day=True, patch_bytes=0)
+    replay.play(job)
+    writes = sorted(map(tuple, job.table.read().select("trip_id", "merge_count").collect()))
+    assert writes == [("dated", 3), ("other", 1), ("undated", 2)]
+    assert [commit.operation for commit in job.table.history].count("fold") == 2
+
+
 def test_a_merge_starts_over_when_another_writer_gets_in(spark, lake, table, monkeypatch):
     table.append(keyed(spark, ("a", 1, 1.0)))
     rivals = [keyed(spark, ("b", 9, 9.0))]

@@ -15,8 +15,11 @@ from tierlake.layers.publishing import to_messages
 from tierlake.layers.silver import SilverOptions, silver_job
 from tierlake.logs import configure_logging
 from tierlake.maintenance.upserts import upsert_job
+from tierlake.marts.live import busy_spell_job, daily_totals_job, sliding_demand_job
+from tierlake.monitoring.silences import silence_job
 from tierlake.plans.dataset import Dataset
 from tierlake.plans.registry import dataset_named
+from tierlake.plans.trips import TRIPS
 from tierlake.quality.rejects import dead_letter_job, quarantine_job
 from tierlake.session import build_session
 from tierlake.settings import Settings
@@ -45,6 +48,14 @@ _EXPECTED = (
     UnknownVersion,
 )
 
+# The streams that keep live tables, by table name, each with the layer that it reads.
+_FOLLOWERS = {
+    "sliding_demand": ("silver", sliding_demand_job),
+    "busy_spells": ("silver", busy_spell_job),
+    "vendor_daily_totals": ("silver", daily_totals_job),
+    "vendor_silences": ("bronze", silence_job),
+}
+
 
 @dataclass(frozen=True)
 class Call:
@@ -85,7 +96,7 @@ def _silver(call: Call) -> None:
 
 def _upsert(call: Call) -> None:
     """Stream bronze trips into silver by merging, so that the latest report wins."""
-    call.stream(upsert_job(call.lake))
+    call.stream(upsert_job(call.lake, by_pickup_day=not call.options.search_all))
 
 
 def _gold(call: Call) -> None:
@@ -100,6 +111,12 @@ def _layers(call: Call) -> None:
     stream_layers(call.lake, call.dataset, source, options, call.silver_options())
 
 
+def _follow(call: Call) -> None:
+    """Keep live tables current from the lake's trips, each as a stream of its own."""
+    chosen = (_FOLLOWERS[name] for name in call.options.names)
+    call.stream(*(job(call.lake, call.lake.table(layer, TRIPS.name)) for layer, job in chosen))
+
+
 def _refresh(call: Call) -> None:
     """Recompute the gold hours that silver's changes affect, in batch."""
     refresh_gold(call.lake, call.dataset)
@@ -148,11 +165,16 @@ def _obsolete(call: Call) -> None:
 
 
 def _job(call: Call) -> None:
-    """Run a named job on a folder of source tables; store its result as reports/<name>."""
+    """Run a named job and store its result as the table reports/<name>."""
     job = named_jobs()[call.options.name]
-    into_lake = {"lake": call.lake} if "lake" in inspect.signature(job).parameters else {}
+    offered = {Lake | None: call.lake if call.options.in_lake else None, datetime: call.options.at}
+    arguments = {
+        name: offered[parameter.annotation]
+        for name, parameter in inspect.signature(job).parameters.items()
+        if offered.get(parameter.annotation) is not None
+    }
     report = call.lake.table("reports", call.options.name)
-    report.overwrite(job(call.lake.spark, call.options.source_dir, **into_lake))
+    report.overwrite(job(call.lake.spark, call.options.source_dir or call.lake.data_dir, **arguments))
     report.read().show()
 
 
@@ -184,6 +206,7 @@ def build_parser() -> ArgumentParser:
     tables.add_argument("--table", help="the table's name, by default the dataset's")
 
     parser = ArgumentParser(prog="tierlake", description=__doc__)
+    parser.set_defaults(recover=False)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(run: Callable[[Call], None], *parents: ArgumentParser) -> ArgumentParser:
@@ -196,9 +219,12 @@ def build_parser() -> ArgumentParser:
     bronze.add_argument("--dead-letters", action="store_true", help="keep undecodable messages")
     silver = add(_silver, streams, recovery, cleaning)
     silver.add_argument("--quarantine", action="store_true", help="keep rejected rows")
-    add(_upsert, streams).set_defaults(recover=False)
+    upsert = add(_upsert, streams)
+    upsert.add_argument("--search-all", action="store_true", help="match beyond the pickup's day")
     add(_gold, streams, recovery)
     add(_layers, streams, cleaning)
+    follow = add(_follow, streams)
+    follow.add_argument("names", nargs="+", choices=_FOLLOWERS, metavar="name", help="%(choices)s")
     add(_refresh)
     add(_rebuild)
     publish = add(_publish)
@@ -211,7 +237,9 @@ def build_parser() -> ArgumentParser:
     add(_obsolete, tables).add_argument("version", type=int)
     job = add(_job)
     job.add_argument("name", choices=sorted(named_jobs()), metavar="name", help="%(choices)s")
-    job.add_argument("source_dir", help="the folder of source tables")
+    job.add_argument("source_dir", nargs="?", help="a folder of source tables, by default the lake")
+    job.add_argument("--at", type=_utc_instant, help="the job's snapshot, cutoff, pause or split")
+    job.add_argument("--in-lake", action="store_true", help="write its tables to the lake itself")
     return parser
 
 

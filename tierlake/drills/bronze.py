@@ -143,9 +143,13 @@ def stream_failure_recovery(
 
 
 def _crash_in_second_batch(job: StreamJob, replay: Replay) -> None:
+    """Give the second batch a last task that fails, so that its write is left half done."""
+
     def write_or_crash(rows: DataFrame, ticket: Ticket) -> None:
         if ticket.sequence > 0:
-            raise RuntimeError("injected fault")
+            fault = F.raise_error("injected fault").cast("string").alias("raw_json")
+            failing = rows.sparkSession.range(1, numPartitions=1).select(fault)
+            rows = rows.unionByName(failing, allowMissingColumns=True)
         job.table.append(rows, ticket)
 
     replay.play(replace(job, write_batch=write_or_crash))

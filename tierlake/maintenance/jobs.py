@@ -20,9 +20,9 @@ from tierlake.sources.inputs import read_input
 from tierlake.streaming.replay import replay_by_day
 from tierlake.tables.history import Commit
 from tierlake.tables.lake import Lake
-from tierlake.tables.merge import row_changes, times_merged
+from tierlake.tables.merge import row_changes
 from tierlake.tables.upkeep import TARGET_FILE_BYTES, compact, delete_before, files_by_day
-from tierlake.tables.versioned import Change, VersionedTable
+from tierlake.tables.versioned import Change, VersionedTable, times_merged
 
 SNAPSHOT_AT = datetime(2025, 3, 27, 12, tzinfo=UTC)
 RETAIN_FROM = datetime(2025, 3, 26, 12, tzinfo=UTC)
@@ -46,9 +46,7 @@ def silver_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = _stored_silver(lake, source_dir)
     bronze = read_input(spark, source_dir, "bronze_trips")
     replay = replay_by_day(bronze.select(*TRIPS.arrival, "parse_ok", *TRIP_COLUMNS))
-    job = upsert_job(lake, replay.feed)
-    replay.play(job, parts=len(replay.pending) // 2)
-    replay.play(job)
+    replay.play_with_restart(upsert_job(lake, replay.feed))
     trips = silver.read()
     return trips.select(*TRIP_COLUMNS, times_merged(trips).alias("writes"))
 

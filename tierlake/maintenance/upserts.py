@@ -15,7 +15,7 @@ from tierlake.sources.feeds import Source
 from tierlake.streaming.job import StreamJob
 from tierlake.tables.history import Commit
 from tierlake.tables.lake import Lake
-from tierlake.tables.merge import insert_missing, merge_newer
+from tierlake.tables.merge import TOLERATED_PATCH_BYTES, fold_patches, insert_missing, merge_newer
 from tierlake.tables.versioned import Ticket, VersionedTable
 
 
@@ -27,28 +27,49 @@ def latest_reports(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def upsert_trips(
-    silver: VersionedTable, bronze: DataFrame, ticket: Ticket | None = None, note: str | None = None
+    silver: VersionedTable,
+    bronze: DataFrame,
+    ticket: Ticket | None = None,
+    note: str | None = None,
+    by_pickup_day: bool = False,
 ) -> Commit | None:
-    """Merge bronze rows into silver, in the columns it has, so that each trip's latest report wins."""
+    """Merge bronze rows into silver, in the columns it has, so that a trip's latest report wins.
+
+    ``by_pickup_day`` looks for a stored trip only on the day of its pickup, so that a merge reads
+    a few days of the table instead of all its ids. That is exact as long as every stored pickup
+    time is the one that went into the trip's id, as it is for rows landed by the bronze job.
+    """
     columns = [name for name in silver.current().columns if name in bronze.columns]
     candidates = stamped(latest_reports(bronze, columns))
-    return merge_newer(silver, candidates, "trip_id", "event_ts_parsed", ticket, note)
+    fixed_time = "pickup_ts_parsed" if by_pickup_day else None
+    return merge_newer(silver, candidates, TRIPS.key, TRIPS.event_time, ticket, note, fixed_time)
 
 
-def upsert_job(lake: Lake, bronze: Source | None = None) -> StreamJob:
-    """The stream that merges each micro-batch of ``bronze``, by default the lake's own, into silver.
+def upsert_job(
+    lake: Lake,
+    bronze: Source | None = None,
+    by_pickup_day: bool = False,
+    patch_bytes: int = TOLERATED_PATCH_BYTES,
+) -> StreamJob:
+    """The stream that merges each batch of ``bronze``, by default the lake's own, into silver.
 
-    The table is its only state, so no report is ever late.
+    The table is its only state, so no report is ever late. Its patches are folded in whenever
+    they have grown beyond ``patch_bytes``.
     """
     silver = lake.versioned("silver", TRIPS.name)
     silver.create(STORED_TRIP)
+
+    def merge_batch(rows: DataFrame, ticket: Ticket) -> None:
+        upsert_trips(silver, rows, ticket, by_pickup_day=by_pickup_day)
+        fold_patches(silver, patch_bytes)
+
     return StreamJob(
         lake,
         layer="silver",
         name=TRIPS.name,
         source=bronze or lake.table("bronze", TRIPS.name),
         labels={"source": f"bronze_{TRIPS.name}"},
-        write_batch=lambda rows, ticket: upsert_trips(silver, rows, ticket),
+        write_batch=merge_batch,
         co_writer="upsert",
     )
 

@@ -89,5 +89,5 @@ def stream_vendor_daily_totals(spark: SparkSession, source_dir: str) -> DataFram
     week = week_start("silver_ingest_ts").alias("part")
     replay = Replay(trips.select("event_ts_parsed", "vendor_id", "total_amount", week))
     job = live.daily_totals_job(Lake.scratch(spark), replay.feed)
-    replay.play(job)
+    replay.play_with_restart(job)
     return job.table.read()

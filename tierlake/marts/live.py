@@ -11,11 +11,15 @@ from tierlake.marts.movement import with_zones
 from tierlake.plans.schemas import DATE, DOUBLE, INT, LONG, struct_of
 from tierlake.plans.trips import TRIPS
 from tierlake.sources.feeds import Source
+from tierlake.sources.scratch import materialized
 from tierlake.streaming.job import StreamJob
 from tierlake.streaming.windows import closed_sessions, closed_windows
+from tierlake.tables.days import update_days
 from tierlake.tables.lake import Lake
 from tierlake.tables.versioned import Ticket
 
+_DAILY_TOTAL = struct_of(event_day=DATE, vendor_id=INT, trips=LONG, revenue=DOUBLE, updates=INT)
+
 
 def sliding_demand_job(
     lake: Lake, trips: Source, length: str = "1 hour", slide: str = "15 minutes"
@@ -61,25 +65,30 @@ def enrichment_job(lake: Lake, trips: Source, zones: DataFrame) -> StreamJob:
 def daily_totals_job(lake: Lake, trips: Source) -> StreamJob:
     """The stream that adds each micro-batch to a table of totals per event day and vendor.
 
-    The table, a few rows a day, is the only state, so a trip corrects its day however late it
-    comes. ``updates`` counts the batches that changed a row.
+    The table is the only state, so a trip corrects its day however late it comes, and a batch
+    rewrites only the days that it has trips for. ``updates`` counts the batches that changed a row.
     """
-    totals = lake.versioned("gold", "vendor_daily_totals")
-    totals.create(struct_of(event_day=DATE, vendor_id=INT, trips=LONG, revenue=DOUBLE, updates=INT))
+    totals = lake.versioned("gold", "vendor_daily_totals", day_column="event_day")
+    totals.create(_DAILY_TOTAL)
 
     def add_batch(rows: DataFrame, ticket: Ticket) -> None:
-        arrived = rows.groupBy(utc_day("event_ts_parsed").alias("event_day"), "vendor_id").agg(
+        sums = rows.groupBy(utc_day(TRIPS.event_time).alias("event_day"), "vendor_id").agg(
             *measure_columns(TRIPS, "trips", "revenue"), F.lit(1).alias("updates")
         )
-        updated = (
-            arrived.unionByName(totals.read())
-            .groupBy("event_day", "vendor_id")
-            .agg(
-                F.sum("trips").alias("trips"),
-                F.sum("revenue").alias("revenue"),
-                F.sum("updates").cast("int").alias("updates"),
-            )
-        )
-        totals.overwrite(updated, ticket, operation="upsert")
+        with materialized(sums) as arrived:
+            days = arrived.select(F.col("event_day").cast("string")).distinct().collect()
+            update_days(totals, {day for (day,) in days}, partial(_added_up, arrived), ticket)
 
     return StreamJob(lake, "gold", "vendor_daily_totals", trips, write_batch=add_batch)
+
+
+def _added_up(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    return (
+        arrived.unionByName(stored)
+        .groupBy("event_day", "vendor_id")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("updates").cast("int").alias("updates"),
+        )
+    )

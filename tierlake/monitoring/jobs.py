@@ -74,7 +74,7 @@ def stream_vendor_silences(spark: SparkSession, source_dir: str) -> DataFrame:
     bronze = read_input(spark, source_dir, "bronze_trips")
     replay = replay_by_day(bronze.select("vendor_id", "ingest_ts"))
     job = silence_job(Lake.scratch(spark), replay.feed)
-    replay.play(job)
+    replay.play_with_restart(job)
     return job.table.read()
 
 

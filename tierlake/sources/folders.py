@@ -103,9 +103,19 @@ class Folder:
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[str]:
         """Make a subfolder with a new, unique name, and remove that subfolder afterwards."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self.make(name)
+        name = self._make_unique(prefix)
         try:
             yield name
         finally:
             self._fs.delete(self._at(name), True)
+
+    def until_exit(self, prefix: str) -> str:
+        """Like :meth:`temporary`, but the new subfolder lasts as long as the application."""
+        name = self._make_unique(prefix)
+        self._fs.deleteOnExit(self._at(name))
+        return name
+
+    def _make_unique(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.make(name)
+        return name

@@ -1,10 +1,17 @@
-"""The tables that the named jobs expect in their source folder, each as ``<name>.parquet``."""
+"""The tables that the named jobs read from their source folder, each as ``<name>.parquet``.
+
+The data folder of a lake is a source folder too: its bronze and silver trips stand in for the
+files ``bronze_trips`` and ``trip_history``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.plans import schemas
+from tierlake.plans.trips import TRIPS
 from tierlake.sources.broker import MessageLog
-from tierlake.sources.feeds import FileFeed
+from tierlake.sources.feeds import FileFeed, Source
+from tierlake.sources.folders import Folder
+from tierlake.tables.versioned import VersionedTable
 
 TRIP_TOPIC = "taxi_trips"
 
@@ -18,17 +25,22 @@ INPUT_SCHEMAS = {
     "events": schemas.APP_EVENT,
 }
 
+_LAYER_OF_INPUT = {"bronze_trips": "bronze", "trip_history": "silver"}
+
 
-def input_feed(spark: SparkSession, source_dir: str, name: str) -> FileFeed:
-    """A source table as a feed, to be read whole or as a stream."""
-    return FileFeed(spark, f"{source_dir}/{name}.parquet", INPUT_SCHEMAS[name])
+def input_feed(spark: SparkSession, source_dir: str, name: str) -> Source:
+    """A source table, to be read whole or as a stream."""
+    file = f"{name}.parquet"
+    if name in _LAYER_OF_INPUT and not Folder(spark, source_dir).exists(file):
+        return VersionedTable(spark, f"{source_dir}/{_LAYER_OF_INPUT[name]}/{TRIPS.name}")
+    return FileFeed(spark, f"{source_dir}/{file}", INPUT_SCHEMAS[name])
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """All rows of a source table."""
-    return input_feed(spark, source_dir, name).read()
+    """All rows of a source table, in its declared columns."""
+    return input_feed(spark, source_dir, name).read().to(INPUT_SCHEMAS[name])
 
 
 def trip_message_log(spark: SparkSession, source_dir: str) -> MessageLog:
     """The broker log of trip messages."""
-    return MessageLog(spark, input_feed(spark, source_dir, "trip_messages").path, TRIP_TOPIC)
+    return MessageLog(spark, f"{source_dir}/trip_messages.parquet", TRIP_TOPIC)

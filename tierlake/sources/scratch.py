@@ -32,9 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and lets the planner
-    choose joins by the real size of the rows instead of an estimate.
+    choose joins by the real size of the rows instead of an estimate. The copy lasts until the
+    application ends.
     """
-    return _written(rows, new_scratch(rows.sparkSession, "step"))
+    root = Folder(rows.sparkSession, scratch_root(rows.sparkSession))
+    return _written(rows, root / f"{root.until_exit('step')}/rows")
 
 
 @contextmanager

@@ -49,6 +49,11 @@ class Replay:
                 self.deliver()
                 running.catch_up()
 
+    def play_with_restart(self, job: StreamJob) -> None:
+        """Like :meth:`play`, but stop halfway and resume from the checkpoint."""
+        self.play(job, parts=len(self.pending) // 2)
+        self.play(job)
+
 
 def replay_by_day(bronze: DataFrame) -> Replay:
     """Bronze rows in one part per UTC day of landing."""

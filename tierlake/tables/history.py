@@ -11,6 +11,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import lru_cache
 
 from tierlake.sources.folders import Folder
 
@@ -31,8 +32,8 @@ class Commit:
 
     Its live files are ``added`` plus ``carried``; where ``carried`` is None, those of the version
     before without ``removed``. ``marks`` holds the last sequence number that each writer has
-    committed so far, ``append_only`` tells that no commit so far did more than append, and
-    ``committed_at`` is in seconds since 1970.
+    committed so far, ``append_only`` tells that no commit so far did more than append, ``key`` is
+    the column that merges match by, and ``committed_at`` is in seconds since 1970.
     """
 
     version: int
@@ -40,6 +41,7 @@ class Commit:
     committed_at: float
     schema: dict
     day_column: str | None = None
+    key: str | None = None
     writer: str | None = None
     note: str | None = None
     marks: dict[str, int] = field(default_factory=dict)
@@ -59,6 +61,11 @@ def without(files: Files, paths: Iterable[str]) -> Files:
     return {path: size for path, size in files.items() if path not in gone}
 
 
+def patches_among(files: Files) -> Files:
+    """The files whose rows replace rows of other files."""
+    return {path: size for path, size in files.items() if "/file_patch=true/" in path}
+
+
 def commit_folder(version: int) -> str:
     """A version's folder. The names sort like the numbers."""
     return f"v{version:010d}"
@@ -81,6 +88,7 @@ class History:
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
         self._known = 0
+        self._load = lru_cache(FULL_LIST_INTERVAL)(self._load)
 
     def __len__(self) -> int:
         """Found by doubling and halving, as listing a long history would be slow."""
@@ -97,6 +105,9 @@ class History:
     def __getitem__(self, version: int) -> Commit:
         if not 0 <= version < self._known and not 0 <= version < len(self):
             raise UnknownVersion(f"{self._folder.path} has no version {version}")
+        return self._load(version)
+
+    def _load(self, version: int) -> Commit:
         return Commit(**self._folder.read_json(f"{commit_folder(version)}/_commit.json"))
 
     def latest(self) -> Commit | None:
@@ -112,9 +123,13 @@ class History:
 
     def live_files(self, commit: Commit) -> Files:
         """The files that make up the table at a commit."""
-        if commit.carried is not None:
-            return commit.carried | commit.added
-        return without(self.live_files(self[commit.version - 1]), commit.removed) | commit.added
+        steps = [commit]
+        while steps[-1].carried is None:
+            steps.append(self[steps[-1].version - 1])
+        files = dict(steps[-1].carried)
+        for step in reversed(steps):
+            files |= step.added
+        return without(files, (path for step in steps for path in step.removed))
 
     def publish(self, draft: str, commit: Commit) -> bool:
         """Turn a draft folder into a version; false if another writer took the number first."""

@@ -1,17 +1,35 @@
-"""Changing a keyed table row by row, and listing such changes afterwards."""
+"""Changing a keyed table row by row, and listing such changes afterwards.
+
+Hashed keys scatter a batch's updates over the table, so rewriting the files that they touch would
+rewrite most of it every time. A merge therefore writes only the rows that win. Those that replace
+a stored row are patches, which readers apply with an anti-join until :func:`fold_patches` rewrites
+the affected files once for many merges.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.sources.scratch import materialize, materialized
-from tierlake.tables.history import Commit, without
-from tierlake.tables.versioned import Change, CommitConflict, Ticket, VersionedTable, source_file
+from tierlake.operators.pruning import on_days_of
+from tierlake.sources.scratch import materialized
+from tierlake.tables.history import Commit, patches_among, without
+from tierlake.tables.versioned import (
+    Change,
+    CommitConflict,
+    Ticket,
+    VersionedTable,
+    source_file,
+    times_merged,
+)
 
 ATTEMPTS = 3
+# Up to about this size of patch files, Spark broadcasts their keys and readers need no shuffle.
+TOLERATED_PATCH_BYTES = 32 * 1024 * 1024
+# Opening a file costs a reader about as much as this many bytes.
+_FILE_OPENING_BYTES = 128 * 1024
 
 
 def merge_newer(
@@ -21,60 +39,47 @@ def merge_newer(
     time_column: str,
     ticket: Ticket | None = None,
     note: str | None = None,
+    fixed_time: str | None = None,
 ) -> Commit | None:
     """Insert candidates with new keys, and let the others replace strictly older stored rows.
 
-    There may be one candidate per key. Rows written by a merge record ``merge_action``
-    ('inserted' or 'updated'), ``merge_count``, how often their key has been written, and
-    ``merge_base``, the commit time of the version merged into; in other rows these read as null.
-    The match scans three narrow columns of the table, and only the files that hold a replaced row
-    are rewritten. The merge is one commit, even if it changes no row.
+    There may be one candidate per key. The merge is one commit, even if it changes no row. Rows
+    that it writes record ``merge_action`` ('inserted' or 'updated'), ``merge_count``, how often
+    their key has been written, and ``merge_source``, the file of the row that they replaced; in
+    other rows these read as null.
+
+    ``fixed_time`` names an instant that is the same in all rows of a key. Stored rows are then
+    looked for only on the days that the candidates have, instead of in the whole table.
     """
     if table.has_applied(ticket):
         return None
 
     def attempt(base: Commit, candidates: DataFrame) -> Commit | None:
         stored = table.read(base.version)
-        with materialized(_matches(stored, candidates, key, time_column)) as matches:
-            outdated = matches.where("outdated")
-            touched = [row["file"] for row in outdated.select("file").distinct().collect()]
-            unchanged = table.read_files(touched, base).join(outdated, key, "left_anti")
-            winners = _winners(candidates, matches, key, base)
-            rows = unchanged.unionByName(winners, allowMissingColumns=True)
-            change = Change("merge", rows, touched, schema=rows.schema, based_on=base.version)
-            return table.commit(replace(change, ticket=ticket, note=note))
-
-    # Knowing the real sizes lets Spark merge a small batch without shuffling the table.
+        searched = on_days_of(stored, candidates, fixed_time) if fixed_time else stored
+        winners = _winners(searched, candidates, key, time_column)
+        schema = stored.unionByName(winners, allowMissingColumns=True).schema
+        change = Change("merge", winners, schema=schema, based_on=base.version, key=key)
+        return table.commit(replace(change, ticket=ticket, note=note))
+
+    # Knowing their real size lets Spark match a small batch without shuffling the table.
     with materialized(candidates) as written:
         return _retrying(table, partial(attempt, candidates=written))
 
 
-def times_merged(stored: DataFrame) -> Column:
-    """How often merges have written a stored row's key."""
-    return F.coalesce("merge_count", F.lit(0)) if "merge_count" in stored.columns else F.lit(0)
-
-
-def _matches(stored: DataFrame, candidates: DataFrame, key: str, time_column: str) -> DataFrame:
-    """The stored rows that have a candidate: their ``file``, and whether they are ``outdated``."""
-    merges = times_merged(stored).alias("merges")
-    located = stored.select(key, time_column, merges, source_file().alias("file"))
-    offers = candidates.select(key, F.col(time_column).alias("offered"))
-    outdated = F.coalesce(F.col("offered") > F.col(time_column), F.lit(False))
-    return located.join(offers, key).select(key, "merges", "file", outdated.alias("outdated"))
-
-
-def _winners(candidates: DataFrame, matches: DataFrame, key: str, base: Commit) -> DataFrame:
+def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: str) -> DataFrame:
     """The candidates that change the table."""
-    match = F.col("_match")
-    verdicts = matches.select(key, F.struct("merges", "outdated").alias("_match"))
+    rival = F.struct(time_column, times_merged(stored).alias("merges"), "_metadata.file_path")
+    rivals = stored.select(key, rival.alias("_rival")).join(candidates, key, "left_semi")
+    is_new = F.col("_rival").isNull()
     return (
-        candidates.join(verdicts, key, "left")
-        .where(match.isNull() | match["outdated"])
+        candidates.join(rivals, key, "left")
+        .where(is_new | (F.col(time_column) > F.col("_rival")[time_column]))
         .select(
             *candidates.columns,
-            F.when(match.isNull(), "inserted").otherwise("updated").alias("merge_action"),
-            (F.coalesce(match["merges"], F.lit(0)) + 1).alias("merge_count"),
-            F.lit(base.committed_at).alias("merge_base"),
+            F.when(is_new, "inserted").otherwise("updated").alias("merge_action"),
+            (F.coalesce("_rival.merges", F.lit(0)) + 1).alias("merge_count"),
+            source_file("_rival.file_path").alias("merge_source"),
         )
     )
 
@@ -90,6 +95,24 @@ def insert_missing(table: VersionedTable, candidates: DataFrame, key: str) -> Da
     return table.read_files(commit.added, commit)
 
 
+def fold_patches(table: VersionedTable, tolerated_bytes: int = 0) -> Commit | None:
+    """Rewrite the patches and the files with rows that they hide, changing no visible row.
+
+    Nothing is committed while the patch files together are within ``tolerated_bytes``.
+    """
+
+    def attempt(base: Commit) -> Commit | None:
+        patches = patches_among(table.history.live_files(base))
+        if sum(patches.values()) + len(patches) * _FILE_OPENING_BYTES <= tolerated_bytes:
+            return None
+        outdated = table.hidden_rows(base).select(source_file()).distinct()
+        files = {*patches, *(path for (path,) in outdated.collect())}
+        rows = table.read_files(files, base)
+        return table.commit(Change("fold", rows, removes=files, based_on=base.version))
+
+    return _retrying(table, attempt)
+
+
 def _retrying(table: VersionedTable, attempt: Callable[[Commit], Commit | None]) -> Commit | None:
     """Work a change out afresh when another writer got in between reading and committing."""
     for _ in range(ATTEMPTS - 1):
@@ -106,9 +129,11 @@ def row_changes(
     """How ``columns``, among them the key, differ between two versions of a keyed table.
 
     ``change_type`` is 'insert', 'delete', or the pair 'update_before' and 'update_after'. Null
-    equals null and NaN equals NaN.
+    equals null and NaN equals NaN. Only the files that the changes involve are read.
     """
-    before, after = _possibly_changed(table, key, old_version, new_version)
+    old_commit, new_commit = table.history[old_version], table.history[new_version]
+    before = _rows_apart(table, key, old_commit, new_commit)
+    after = _rows_apart(table, key, new_commit, old_commit)
     pairs = before.select(key, F.struct(*columns).alias("old")).join(
         after.select(key, F.struct(*columns).alias("new")), key, "full"
     )
@@ -125,18 +150,14 @@ def row_changes(
     )
 
 
-def _possibly_changed(
-    table: VersionedTable, key: str, old_version: int, new_version: int
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of two versions without the files that they share or the rows that merges copied."""
-    history = table.history
-    old_commit, new_commit = history[old_version], history[new_version]
-    old_files, new_files = history.live_files(old_commit), history.live_files(new_commit)
-    before = table.read_files(without(old_files, new_files), old_commit)
-    after = table.read_files(without(new_files, old_files), new_commit)
-    steps = range(old_version + 1, new_version + 1)
-    if not steps or any(history[version].operation != "merge" for version in steps):
-        return before, after
-    merged = after.where(F.col("merge_base") >= old_commit.committed_at)
-    replaced = materialize(merged.where(F.col("merge_action") == "updated").select(key))
-    return before.join(replaced, key, "left_semi"), merged
+def _rows_apart(table: VersionedTable, key: str, own: Commit, other: Commit) -> DataFrame:
+    """The rows of one version that lie in files which another lacks, or that its patches hide."""
+    own_files, other_files = table.history.live_files(own), table.history.live_files(other)
+    rows = table.read_files(without(own_files, other_files), own)
+    patches = patches_among(without(other_files, own_files))
+    if not patches:
+        return rows
+    replacing = table.scan_files(patches, other)
+    sources = {path for (path,) in replacing.select("merge_source").distinct().collect()}
+    shared = table.read_files(sources & own_files.keys() & other_files.keys(), own)
+    return rows.unionByName(shared.join(replacing, key, "left_semi"))

@@ -1,4 +1,7 @@
-"""Compaction and retention. Each is one commit, and appends may go on while they run."""
+"""Compaction and retention. Each is one commit, and appends may go on while they run.
+
+A table with patches from merges has them folded in first, in a commit of its own.
+"""
 
 import math
 from collections import defaultdict
@@ -7,11 +10,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tierlake.functions.times import utc_day
 from tierlake.sources.folders import Folder
-from tierlake.tables.history import Commit, Files, file_day, file_version, without
-from tierlake.tables.versioned import Change, VersionedTable, source_file
+from tierlake.tables.history import Commit, Files, file_day, file_version, patches_among, without
+from tierlake.tables.merge import fold_patches
+from tierlake.tables.versioned import Change, VersionedTable, day_of, source_file
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -33,8 +37,9 @@ def compact(
     tell rows apart: it spreads a day's rows over its files and sorts them there. Days that would
     gain nothing are left alone, and if that is all of them nothing is committed.
     """
-    base = table.current()
-    small = {path: size for path, size in table.history.live_files(base).items() if size < target_bytes}
+    base = _without_patches(table)
+    live = table.history.live_files(base)
+    small = {path: size for path, size in live.items() if size < target_bytes}
     rewritten: list[str] = []
     tasks_of_day, task_count = [], 0
     for day, files in files_by_day(small).items():
@@ -46,28 +51,30 @@ def compact(
     if not rewritten:
         return None
 
-    day = utc_day(base.day_column).cast("string") if base.day_column else F.lit("")
+    rows = table.read_files(rewritten, base)
+    day = day_of(rows, base.day_column).cast("string") if base.day_column else F.lit("")
     tasks = F.create_map(*tasks_of_day)[day]
     task = tasks[0] + F.pmod(F.hash(*row_order), tasks[1])
-    rows = table.read_files(rewritten, base).repartitionById(task_count, task)
-    return table.commit(Change("compact", rows.sortWithinPartitions(*row_order), removes=rewritten))
+    rows = rows.repartitionById(task_count, task).sortWithinPartitions(*row_order)
+    return table.commit(Change("compact", rows, removes=rewritten))
 
 
 def delete_before(table: VersionedTable, cutoff: datetime) -> Commit | None:
     """Delete the rows whose day column is before ``cutoff``; None if there are none.
 
     Earlier days are dropped unread and later days aren't touched, so at most the files of the
-    cutoff's own day are rewritten.
+    cutoff's own day are rewritten. Rows that have only a date stay if it is that day.
     """
-    base = table.current()
-    if base.day_column is None:
+    if table.current().day_column is None:
         raise ValueError(f"{table.path} isn't laid out by day")
+    base = _without_patches(table)
     cutoff_day = cutoff.astimezone(UTC).date().isoformat()
     days = {path: file_day(path) or cutoff_day for path in table.history.live_files(base)}
     expired = [path for path, day in days.items() if day < cutoff_day]
 
-    too_old = F.coalesce(F.col(base.day_column) < cutoff, F.lit(False))
     border = table.read_files([path for path, day in days.items() if day == cutoff_day], base)
+    has_clock = isinstance(border.schema[base.day_column].dataType, TimestampType)
+    too_old = F.lit(has_clock) & F.coalesce(F.col(base.day_column) < cutoff, F.lit(False))
     mixed = [row[0] for row in border.where(too_old).select(source_file()).distinct().collect()]
     if not expired and not mixed:
         return None
@@ -75,6 +82,13 @@ def delete_before(table: VersionedTable, cutoff: datetime) -> Commit | None:
     return table.commit(Change("delete", remainder, removes=expired + mixed))
 
 
+def _without_patches(table: VersionedTable) -> Commit:
+    """A current version whose files can be dropped without bringing a replaced row back."""
+    while patches_among(table.history.live_files(base := table.current())):
+        fold_patches(table)
+    return base
+
+
 def obsolete_files(table: VersionedTable, oldest_version: int) -> list[str]:
     """The data files that no version from ``oldest_version`` onwards needs.
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tierlake.functions.times import utc_day
 from tierlake.session import WRITE_CONF, preferring
@@ -27,6 +27,7 @@ from tierlake.tables.history import (
     History,
     commit_folder,
     file_version,
+    patches_among,
     without,
 )
 
@@ -61,6 +62,8 @@ class Change:
         ticket: identifies the commit among its writer's.
         note: free text for the history.
         split_by: rows that differ in this value go to different files.
+        key: the column that merges match by. Rows whose ``merge_action`` is 'updated' then become
+            patches: each hides the rows with its key and a lower ``merge_count``.
     """
 
     operation: str
@@ -72,16 +75,27 @@ class Change:
     ticket: Ticket | None = None
     note: str | None = None
     split_by: Column | None = None
+    key: str | None = None
 
 
-def source_file() -> Column:
+def source_file(full_path: str = "_metadata.file_path") -> Column:
     """The path, within its table, of the file that a row was read from."""
-    pattern = rf"/(v\d{{10}}/(?:{_APPENDED}|{_REWRITTEN})/.*)"
-    return F.regexp_extract("_metadata.file_path", pattern, 1)
+    return F.regexp_extract(full_path, rf"/(v\d{{10}}/(?:{_APPENDED}|{_REWRITTEN})/.*)", 1)
+
+
+def day_of(rows: DataFrame, day_column: str) -> Column:
+    """The day under which a row is filed: its date, or the UTC day of its instant."""
+    is_date = isinstance(rows.schema[day_column].dataType, DateType)
+    return F.col(day_column) if is_date else utc_day(day_column)
+
+
+def times_merged(stored: DataFrame) -> Column:
+    """How often merges have written a stored row's key."""
+    return F.coalesce("merge_count", F.lit(0)) if "merge_count" in stored.columns else F.lit(0)
 
 
 class VersionedTable:
-    """A table at ``path``. With a ``day_column``, each file holds one UTC day of that instant."""
+    """A table at ``path``. With a ``day_column``, each file holds the rows of one day."""
 
     def __init__(
         self,
@@ -127,7 +141,25 @@ class VersionedTable:
         return self.read_files(self.history.live_files(commit), commit)
 
     def read_files(self, paths: Iterable[str], commit: Commit) -> DataFrame:
-        """Some of the table's files, with the schema that it had at ``commit``."""
+        """The rows in some of the table's files that a reader of ``commit`` sees."""
+        rows = self.scan_files(paths, commit)
+        is_patched = commit.key and patches_among(self.history.live_files(commit))
+        return self._join_patches(rows, commit, "left_anti") if is_patched else rows
+
+    def hidden_rows(self, commit: Commit) -> DataFrame:
+        """The rows that are still in a merged table's files, but that patches have replaced."""
+        rows = self.scan_files(self.history.live_files(commit), commit)
+        return self._join_patches(rows, commit, "left_semi")
+
+    def _join_patches(self, rows: DataFrame, commit: Commit, how: str) -> DataFrame:
+        patches = self.scan_files(patches_among(self.history.live_files(commit)), commit)
+        replaces = (F.col(commit.key) == F.col("_key")) & (times_merged(rows) < F.col("_count"))
+        return rows.join(
+            patches.select(commit.key, "merge_count").toDF("_key", "_count"), replaces, how
+        )
+
+    def scan_files(self, paths: Iterable[str], commit: Commit) -> DataFrame:
+        """All rows of some of the table's files, with the schema that it had at ``commit``."""
         schema = StructType.fromJson(commit.schema)
         reader = self.spark.read.schema(schema).format(self.file_format)
         listers = str(self.spark.sparkContext.defaultParallelism)
@@ -139,9 +171,9 @@ class VersionedTable:
     def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
         """The table as it stood when the stream first started, then every later append.
 
-        Later rewrites, such as compaction, aren't delivered again.
+        Later rewrites, such as compaction, aren't delivered again, and neither are later merges.
         """
-        first = self.history[checkpoint.pinned("starting_version", lambda: self.current().version)]
+        first = self.history[checkpoint.pinned("starting_version", self._version_to_follow)]
         live = self.history.live_files(first)
         rewritten = {commit_folder(file_version(path)) for path in live if _REWRITTEN in path}
         folders = [f"v[0-9]*/{_APPENDED}", *(f"{name}/{_REWRITTEN}" for name in sorted(rewritten))]
@@ -156,6 +188,12 @@ class VersionedTable:
         later = source_file() >= commit_folder(first.version + 1)
         return rows.where(later | source_file().isin(*live))
 
+    def _version_to_follow(self) -> int:
+        current = self.current()
+        if patches_among(self.history.live_files(current)):
+            raise ValueError(f"{self.path} has merged rows. Compact it, or read its row changes.")
+        return current.version
+
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one, so that readers can start before any rows."""
         with suppress(CommitConflict):
@@ -175,7 +213,7 @@ class VersionedTable:
         """Bring back the contents of an earlier version as a new one, without copying data."""
         past = self.history[version]
         files, schema = self.history.live_files(past), StructType.fromJson(past.schema)
-        return self.commit(Change("restore", keeps=files, schema=schema))
+        return self.commit(Change("restore", keeps=files, schema=schema, key=past.key))
 
     def as_sink(self, stream: DataStreamWriter, writer: str, output_mode: str) -> DataStreamWriter:
         """Direct a stream here, with one commit per micro-batch however often it is replayed."""
@@ -211,6 +249,8 @@ class VersionedTable:
             raise CommitConflict(f"{self.path} has moved on from version {change.based_on}")
         if change.removes and not self.history.live_files(latest).keys() >= set(change.removes):
             raise CommitConflict(f"Another writer has rewritten the same files of {self.path}")
+        if change.keeps is None and change.key and latest.key not in (None, change.key):
+            raise ValueError(f"{self.path} is merged by {latest.key}, not by {change.key}")
         if change.rows is not None:
             known = _schema_after(change, latest).fields
             misfits = [field.name for field in _plain(change.rows.schema) if field not in known]
@@ -220,9 +260,11 @@ class VersionedTable:
     def _write(self, change: Change, draft: str, day_column: str | None) -> Files:
         if change.rows is None:
             return {}
-        layout = {"file_day": utc_day(day_column)} if day_column else {}
+        layout = {"file_day": day_of(change.rows, day_column)} if day_column else {}
         if change.split_by is not None:
             layout["file_split"] = change.split_by
+        if change.key is not None:
+            layout["file_patch"] = F.col("merge_action") == "updated"
         area = _APPENDED if change.operation == "append" else _REWRITTEN
         with preferring(change.rows.sparkSession, WRITE_CONF):
             writer = change.rows.withColumns(layout).write.partitionBy(*layout)
@@ -242,6 +284,7 @@ class VersionedTable:
             committed_at=round(max(time.time(), latest.committed_at + 0.001), 6),
             schema=_schema_after(change, latest).jsonValue(),
             day_column=self._day_column or latest.day_column,
+            key=change.key or (latest.key if change.keeps is None else None),
             writer=change.ticket.writer if change.ticket else None,
             note=change.note,
             marks=latest.marks | dict([change.ticket] if change.ticket else []),
