@@ -40,6 +40,7 @@ STATEMENTS = {
     maintenance.silver_change_feed: maintenance_sql.MERGE_CHANGES,
     maintenance.silver_time_travel: maintenance_sql.VERSION_SUMMARIES,
     maintenance.gold_incremental_refresh: maintenance_sql.REFRESHED_DEMAND,
+    maintenance.silver_retraction: maintenance_sql.DEMAND_OF_POSSIBLE_TRIPS,
     maintenance.trip_id_rekey: maintenance_sql.ID_MAPPING,
     maintenance.trip_revision_history: maintenance_sql.TRIP_REVISIONS,
     maintenance.bronze_asof_snapshot: maintenance_sql.BRONZE_SNAPSHOT,
@@ -62,6 +63,8 @@ STATEMENTS = {
     monitoring.partition_key_skew: monitoring_sql.PARTITION_LOAD,
     monitoring.key_order_audit: monitoring_sql.KEY_ORDER,
     monitoring.bronze_ingest_backlog: monitoring_sql.INGEST_BACKLOG,
+    monitoring.broker_replay_ranges: monitoring_sql.REPLAY_RANGES,
+    monitoring.trigger_interval_tuning: monitoring_sql.TRIGGER_COSTS,
     monitoring.ingest_delay_percentiles: monitoring_sql.DELAY_PERCENTILES,
     monitoring.watermark_delay_tuning: monitoring_sql.WATERMARK_LOSSES,
     monitoring.gold_restatement_report: monitoring_sql.RESTATED_FIGURES,

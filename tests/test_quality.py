@@ -6,9 +6,10 @@ Every message here, corrupted or not, is made up for the tests.
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import MINUTE, TICK, frame, march, message, report, write_tables
+from tests.awkward import INF, MINUTE, NAN, TICK, frame, march, message, report, write_tables
 from tests.comparing import assert_matches_sql, records, run_sql, stored_rows
 from tierlake.layers import sql as layers_sql
 from tierlake.layers.bronze import to_bronze
@@ -16,6 +17,7 @@ from tierlake.plans.schemas import BRONZE_TRIP
 from tierlake.plans.trips import TRIPS
 from tierlake.quality import jobs, sql
 from tierlake.quality.drift import decoding_differences
+from tierlake.quality.units import KILOMETRES_PER_MILE
 from tierlake.sources.broker import ENVELOPE
 
 EVENT = {
@@ -135,3 +137,30 @@ def test_near_duplicates_chain_through_a_crowd_and_stop_at_the_tolerance(spark,
     rows = groups.collect()
     assert {(row["group_id"], row["group_size"]) for row in rows} == {("chain 00", 2040)}
     assert [row["trip_id"] for row in rows if row["survivor"]] == ["chain 00"]
+
+
+def test_distances_are_converted_exactly_while_a_vendor_sends_kilometres(spark, tmp_path, lake):
+    in_kilometres = {1: range(0), 2: range(100, 300), 3: range(50, 200), 4: range(10, 20), None: range(0)}
+
+    def trip(vendor: int | None, minute: int, unit: float) -> dict:
+        miles = 1.0 + minute % 7
+        landed = march(1) + minute * MINUTE
+        values = {"vendor_id": vendor, "trip_distance": miles * unit, "fare_amount": 3 + 2.5 * miles}
+        return report(f"{vendor}/{minute}", landed, landed, **values)
+
+    reports = [
+        trip(vendor, minute, KILOMETRES_PER_MILE if minute in minutes else 1)
+        for vendor, minutes in in_kilometres.items()
+        for minute in range(300)
+    ]
+    for row, odd in zip(reports[450:], [None, NAN, INF, 0.0, 1e6]):
+        row["fare_amount"] = odd
+    history = [trip(1, minute, 1) for minute in range(70)]
+    source_dir = write_tables(tmp_path / "source", bronze_trips=reports, trip_history=history)
+
+    repaired = records(jobs.distance_unit_repair(spark, source_dir, lake))
+    converted = {row["trip_id"]: row["trip_distance"] for row in repaired if row["converted"]}
+    expected = {f"{vendor}/{minute}": 1 + minute % 7 for vendor in (2, 3) for minute in in_kilometres[vendor]}
+    assert len(repaired) == len(reports) and converted == pytest.approx(expected)
+    switches = records(lake.table("alerts", "unit_switches").read().orderBy("vendor_id"))
+    assert [row["reverted_at"] for row in switches] == [None, march(1) + 200 * MINUTE]

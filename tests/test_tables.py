@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import NAN, TICK, frame, march, report, write_tables
-from tests.comparing import assert_matches_sql, records, stored_rows
+from tests.comparing import assert_matches_sql, records, run_sql, stored_rows
 from tierlake.layers.bronze import add_payload_fields
 from tierlake.layers.gold import hourly, refresh_gold
 from tierlake.maintenance import jobs
 from tierlake.maintenance import sql as maintenance_sql
+from tierlake.maintenance.retraction import retract
 from tierlake.maintenance.upserts import backfill_trips, upsert_job, upsert_trips
 from tierlake.plans.schemas import BRONZE_TRIP, DOUBLE, STORED_TRIP, struct_of
 from tierlake.plans.trips import TRIPS
@@ -23,7 +24,7 @@ from tierlake.tables import versioned
 from tierlake.tables.history import file_day
 from tierlake.tables.lake import Lake
 from tierlake.tables.merge import fold_patches, merge_newer, row_changes
-from tierlake.tables.upkeep import compact, delete_before, describe_history, obsolete_files
+from tierlake.tables.upkeep import compact, delete_before, delete_keys, describe_history, obsolete_files
 from tierlake.tables.versioned import Change, CommitConflict, Ticket, VersionedTable
 
 
@@ -140,7 +141,37 @@ def test_a_large_day_is_compacted_into_several_files(spark, table):
     table.append(spark.range(40_000, numPartitions=16).withColumn("noise", F.xxhash64("id")))
     total = sum(table.current().added.values())
     compact(table, ["id"], target_bytes=total // 4 + 1)
-    assert len(live(table)) == 4 and ids(table.read()) == list(range(40_000))
+    files = sorted(ids(table.read_files([path], table.current())) for path in live(table))
+    assert len(files) == 4 and [number for file in files for number in file] == list(range(40_000))
+
+
+def test_compacting_merged_silver_drops_the_hidden_rows_and_no_others(spark, awkward_dir):
+    actions = Counter(run_sql(awkward_dir, maintenance_sql.MERGED_TRIPS)["action"].to_pylist())
+    versions = records(jobs.silver_compaction(spark, awkward_dir).orderBy("version_no"))
+    assert [(row["operation"], row["trips"], row["hidden_rows"]) for row in versions[1:]] == [
+        ("merge", actions.total(), actions["updated"]),
+        ("fold", actions.total(), 0),
+        ("compact", actions.total(), 0),
+    ]
+    assert versions[-1]["files"] == 1
+
+
+def test_deleting_by_key_rewrites_only_the_files_with_such_a_row(spark, daily):
+    doomed = spark.createDataFrame([(0,), (0,), (2,), (71,), (99,), (None,)], "id long")
+    assert len(delete_keys(daily, doomed, "id").removed) == 2
+    assert ids(daily.read()) == [1, *range(3, 71)]
+    assert delete_keys(daily, doomed, "id") is None
+
+
+def test_a_retracted_trip_is_kept_once_and_its_earlier_report_stays_gone(spark, lake):
+    silver = lake.versioned("silver", TRIPS.name)
+    silver.append(frame(spark, "trip_history", [report(name, march(1), march(1)) for name in "ab"]))
+    upsert_trips(silver, frame(spark, "bronze_trips", [report("a", march(2), march(2))]))
+    for _ in range(2):
+        retract(lake, TRIPS, spark.createDataFrame([("a",)], "trip_id string"))
+    assert [row["trip_id"] for row in records(silver.read())] == ["b"]
+    [kept] = records(lake.table("retracted", TRIPS.name).read())
+    assert kept["event_ts_parsed"] == march(2)
 
 
 def test_compaction_job_keeps_all_rows_in_fewer_files(spark, source_dir):

@@ -32,6 +32,7 @@ from tierlake.tables.upkeep import (
     TARGET_FILE_BYTES,
     compact,
     delete_before,
+    delete_keys,
     describe_history,
     obsolete_files,
 )
@@ -138,8 +139,8 @@ def _compact(call: Call) -> None:
     """Rewrite a table's small files into large ones."""
     table = call.table()
     columns = table.current().columns
-    arrival = [name for name in call.dataset.arrival if name in columns]
-    compact(table, arrival or columns, call.options.target_bytes)
+    by_time = (*call.dataset.arrival, call.dataset.event_time, call.dataset.key)
+    compact(table, [name for name in by_time if name in columns] or columns, call.options.target_bytes)
 
 
 def _expire(call: Call) -> None:
@@ -147,6 +148,11 @@ def _expire(call: Call) -> None:
     delete_before(call.table(), call.options.cutoff)
 
 
+def _erase(call: Call) -> None:
+    """Delete a table's rows whose id is listed in a Parquet file."""
+    delete_keys(call.table(), call.lake.spark.read.parquet(call.options.ids), call.dataset.key)
+
+
 def _history(call: Call) -> None:
     """List a table's commits."""
     table = call.table()
@@ -232,6 +238,7 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("--format", default="parquet", help="its file format")
     add(_compact, tables).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     add(_expire, tables).add_argument("cutoff", type=_utc_instant, help="ISO 8601, by default UTC")
+    add(_erase, tables).add_argument("ids", help="a file or folder with the dataset's id column")
     add(_history, tables)
     add(_restore, tables).add_argument("version", type=int)
     add(_obsolete, tables).add_argument("version", type=int)

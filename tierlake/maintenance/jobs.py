@@ -11,10 +11,12 @@ from tierlake.functions.times import DAY, hour_of_day, is_in_periods, period_num
 from tierlake.layers.bronze import add_payload_fields, landed_by
 from tierlake.layers.gold import refresh_gold
 from tierlake.maintenance.rekey import id_mapping, rekeyed_survivors
+from tierlake.maintenance.retraction import retract
 from tierlake.maintenance.revisions import revision_history
 from tierlake.maintenance.upserts import backfill_trips, upsert_job, upsert_trips
 from tierlake.plans.schemas import DOUBLE, STRING, TRIP_COLUMNS, struct_of
 from tierlake.plans.trips import TRIPS
+from tierlake.quality.trips import failed_checks
 from tierlake.sources.broker import POSITION
 from tierlake.sources.inputs import read_input
 from tierlake.streaming.replay import replay_by_day
@@ -27,6 +29,7 @@ from tierlake.tables.versioned import Change, VersionedTable, times_merged
 SNAPSHOT_AT = datetime(2025, 3, 27, 12, tzinfo=UTC)
 RETAIN_FROM = datetime(2025, 3, 26, 12, tzinfo=UTC)
 NEW_PAYLOAD_FIELDS = struct_of(congestion_fee=DOUBLE, app_version=STRING)
+RETRACTED_CHECKS = ("non_finite", "too_long", "too_fast")
 
 
 def silver_upsert_latest(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -107,6 +110,43 @@ def gold_incremental_refresh(
     return marked.select(*gold.columns, F.col("affected").isNotNull().alias("refreshed"))
 
 
+def silver_compaction(
+    spark: SparkSession, source_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge bronze into the stored trips and compact the table; report what readers pay at each step.
+
+    ``hidden_rows`` are read only to be dropped again, because a merge has replaced them.
+    """
+    silver = _stored_silver(Lake.scratch(spark), source_dir)
+    upsert_trips(silver, read_input(spark, source_dir, "bronze_trips"))
+    compact(silver, [TRIPS.event_time, TRIPS.key], target_bytes)
+    return reduce(DataFrame.unionByName, [_reading_cost(silver, commit) for commit in silver.history])
+
+
+def _reading_cost(silver: VersionedTable, commit: Commit) -> DataFrame:
+    files = silver.history.live_files(commit)
+    scanned = silver.scan_files(files, commit).agg(F.count("*")).scalar()
+    return silver.read(commit.version).select(
+        F.lit(commit.version).alias("version_no"),
+        F.lit(commit.operation).alias("operation"),
+        F.lit(len(files)).alias("files"),
+        F.lit(sum(files.values())).cast("bigint").alias("file_bytes"),
+        F.count("*").alias("trips"),
+        (scanned - F.count("*")).alias("hidden_rows"),
+    )
+
+
+def silver_retraction(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Take the trips with impossible figures out of silver, and return gold refreshed without them."""
+    lake = lake or Lake.scratch(spark)
+    silver = _stored_silver(lake, source_dir)
+    refresh_gold(lake, TRIPS)
+    failures = failed_checks(silver.read(), read_input(spark, source_dir, "taxi_zones"))
+    retract(lake, TRIPS, failures.where(F.col("check_name").isin(*RETRACTED_CHECKS)))
+    refresh_gold(lake, TRIPS)
+    return lake.table("gold", TRIPS.name).read()
+
+
 def trip_id_rekey(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Migrate silver to ids made from instants; return the stored mapping from old ids to new."""
     lake = lake or Lake.scratch(spark)

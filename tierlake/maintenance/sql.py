@@ -5,14 +5,14 @@ from tierlake.layers.sql import (
     IS_VALID,
     LANDED_EVENTS,
     POSITION,
+    REVISABLE,
     TRIP,
     VALID_BRONZE,
     hourly_demand,
     readable_object,
     trip_id,
 )
-
-REVISABLE = "passenger_count, trip_distance, fare_amount, tip_amount, payment_type, ratecode_id"
+from tierlake.quality.sql import FAILED_CHECKS
 
 # Stored trips have no ingest_ts, and win ties against reports from bronze.
 ALL_REPORTS = f"SELECT {TRIP} FROM trip_history UNION ALL BY NAME {VALID_BRONZE}"
@@ -148,3 +148,10 @@ SELECT {POSITION}, ingest_ts, trip_id,
     object ->> '$.app_version' AS app_version
 FROM (SELECT *, {readable_object("raw_json")} AS object FROM bronze_trips)
 """
+
+DEMAND_OF_POSSIBLE_TRIPS = f"""
+WITH impossible AS (
+    FROM ({FAILED_CHECKS}) WHERE check_name IN ('non_finite', 'too_long', 'too_fast')
+)
+{hourly_demand("trip_history ANTI JOIN impossible USING (trip_id)")}
+"""

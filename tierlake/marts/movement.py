@@ -47,7 +47,7 @@ def route_stats(trips: DataFrame) -> DataFrame:
         F.avg(finite("fare_amount")).alias("mean_fare"),
     )
     durations = exact_percentiles(
-        routed.where(timed), ROUTE, "duration", {"median": 50, "p90": 90}, block_width=MINUTE
+        routed.where(timed), ROUTE, "duration", {"median": 50, "p90": 90}, block_width=4 * SECOND
     )
     return totals.join(durations, list(ROUTE), "left").select(
         *ROUTE,

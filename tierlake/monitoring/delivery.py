@@ -12,7 +12,7 @@ from tierlake.plans.trips import TRIPS
 from tierlake.sources.broker import POSITION
 
 _PARTITION = ["kafka_topic", "kafka_partition"]
-_OFFSET_BLOCK_BITS = 18
+_OFFSET_BLOCK_BITS = 16
 
 
 def repeat_causes(bronze: DataFrame) -> DataFrame:
@@ -135,6 +135,25 @@ def ingest_backlog(bronze: DataFrame) -> DataFrame:
     return hours.withColumn("backlog", F.sum(F.col("sent") - F.col("landed")).over(through_hour))
 
 
+def replay_ranges(bronze: DataFrame) -> DataFrame:
+    """Per event hour and broker partition, the offsets to read again to rebuild that hour.
+
+    A few late messages can stretch a range far beyond its hour, which shows in ``useful_share``:
+    the hour's messages over the offsets in the range. A message that landed twice counts once.
+    """
+    ranges = (
+        bronze.where(F.col(TRIPS.event_time).isNotNull())
+        .groupBy(hour_start(TRIPS.event_time).alias("hour_start"), *_PARTITION)
+        .agg(
+            F.min("kafka_offset").alias("first_offset"),
+            F.max("kafka_offset").alias("last_offset"),
+            F.count_distinct("kafka_offset").alias("messages"),
+        )
+    )
+    offsets = F.col("last_offset").cast("decimal(20,0)") - F.col("first_offset") + 1
+    return ranges.withColumn("useful_share", F.col("messages") / offsets.cast("double"))
+
+
 def key_order(bronze: DataFrame) -> DataFrame:
     """Per message key, whether the order of offsets is the order of events, as keying promises.
 

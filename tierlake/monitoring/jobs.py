@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.layers.silver import silver_job
 from tierlake.monitoring import delivery, lateness, runs
+from tierlake.monitoring.batching import trigger_costs
 from tierlake.monitoring.silences import silence_job
 from tierlake.monitoring.state import state_audit
 from tierlake.plans.trips import CLOCK_TOLERANCE, TRIPS
@@ -14,6 +15,7 @@ from tierlake.tables.lake import Lake
 
 CANDIDATE_DELAY_MINUTES = (10, 30, 60, 360, 1440, 4320)
 CANDIDATE_WAIT_MINUTES = (0, 10, 60, 360, 1440)
+CANDIDATE_TRIGGER_SECONDS = (1, 10, 60, 300, 1800)
 
 
 def duplicate_delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,6 +43,17 @@ def bronze_ingest_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.ingest_backlog(read_input(spark, source_dir, "bronze_trips"))
 
 
+def broker_replay_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the broker offsets that have to be read again to rebuild each hour of events."""
+    return delivery.replay_ranges(read_input(spark, source_dir, "bronze_trips"))
+
+
+def trigger_interval_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show the batch sizes and the waiting time that each trigger interval would give bronze."""
+    messages = read_input(spark, source_dir, "trip_messages").toDF(*ENVELOPE)
+    return trigger_costs(messages, CANDIDATE_TRIGGER_SECONDS)
+
+
 def ingest_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how long events take to land in bronze, per hour and vendor."""
     bronze = read_input(spark, source_dir, "bronze_trips")

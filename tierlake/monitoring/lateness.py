@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.numbers import finite, sum_or_zero
-from tierlake.functions.times import HOUR, MINUTE, hour_start, micros_between, period_number, utc_day
+from tierlake.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    hour_start,
+    micros_between,
+    period_number,
+    utc_day,
+)
 from tierlake.layers.rules import valid_rows
 from tierlake.operators.lookups import Lookup
-from tierlake.operators.quantiles import percentile, ranked_values
+from tierlake.operators.quantiles import exact_percentiles
 from tierlake.operators.scans import max_before, scan
 from tierlake.plans.dataset import Dataset
 from tierlake.sources.scratch import materialize
@@ -18,22 +26,19 @@ from tierlake.sources.scratch import materialize
 def delay_percentiles(bronze: DataFrame, dataset: Dataset, by: str) -> DataFrame:
     """Per ingest hour and ``by``, exact percentiles of the microseconds from event to landing."""
     delays = bronze.where(F.col(dataset.event_time).isNotNull()).select(
-        hour_start("ingest_ts").alias("ingest_hour"),
-        by,
+        F.struct(hour_start("ingest_ts").alias("ingest_hour"), by).alias("group"),
         micros_between(dataset.event_time, "ingest_ts").alias("delay"),
     )
-    keys = ["ingest_hour", by]
-    delay, rows = F.col("delay"), F.col("occurrences")
-    return (
-        ranked_values(delays, keys, "delay", block_width=MINUTE)
-        .groupBy(*keys)
-        .agg(
-            F.sum(rows).alias("row_count"),
-            sum_or_zero(F.when(delay < 0, rows)).alias("future_rows"),
-            sum_or_zero(F.when(delay > HOUR, rows)).alias("over_hour_rows"),
-            *(percentile("delay", percent).alias(f"p{percent}_us") for percent in (50, 95, 99)),
-            F.max(delay).alias("max_us"),
-        )
+    totals = delays.groupBy("group").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("delay") < 0).alias("future_rows"),
+        F.count_if(F.col("delay") > HOUR).alias("over_hour_rows"),
+        F.max("delay").alias("max_us"),
+    )
+    percents = {f"p{percent}_us": percent for percent in (50, 95, 99)}
+    percentiles = exact_percentiles(delays, ["group"], "delay", percents, block_width=SECOND)
+    return totals.join(percentiles, "group").select(
+        "group.*", "row_count", "future_rows", "over_hour_rows", *percents, "max_us"
     )
 
 

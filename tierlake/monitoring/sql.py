@@ -208,3 +208,30 @@ SELECT hour::DATE AS event_day, wait_minutes, count(DISTINCT (hour, pu_location_
     coalesce(sum(total_amount) FILTER (late AND isfinite(total_amount)), 0) AS late_revenue
 FROM judged GROUP BY 1, 2
 """
+
+REPLAY_RANGES = """
+SELECT date_trunc('hour', event_ts_parsed) AS hour_start, kafka_topic, kafka_partition,
+    min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+    count(DISTINCT kafka_offset) AS messages,
+    messages / (last_offset::HUGEINT - first_offset + 1) AS useful_share
+FROM bronze_trips WHERE event_ts_parsed IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TRIGGER_COSTS = """
+WITH waits AS (
+    SELECT *, trigger_seconds::BIGINT * 1000000 AS length,
+        length - (sent % length + length) % length AS wait
+    FROM (
+        SELECT unnest([1, 10, 60, 300, 1800]) AS trigger_seconds, epoch_us(msg_timestamp) AS sent,
+            coalesce(octet_length(msg_value), 0) AS size
+        FROM trip_messages WHERE msg_timestamp IS NOT NULL)
+),
+batches AS (
+    SELECT trigger_seconds, count(*) AS messages, sum(size)::BIGINT AS size, sum(wait) AS wait
+    FROM waits GROUP BY trigger_seconds, sent + waits.wait
+)
+SELECT trigger_seconds, count(*) AS batches, avg(messages) AS mean_rows, max(messages) AS max_rows,
+    avg(size) AS mean_bytes, max(size) AS max_bytes,
+    sum(wait) / sum(messages) / 1e6 AS mean_wait_seconds
+FROM batches GROUP BY 1
+"""

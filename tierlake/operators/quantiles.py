@@ -1,42 +1,50 @@
-"""Exact percentiles without holding a group's values in one place."""
+"""Exact percentiles without sorting, or even shuffling, a group's values.
+
+A first pass counts each key's values in blocks, which tells in which block each percentile lies. A
+second pass counts the single values of those blocks only.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.times import floor_div
-from tierlake.operators.scans import key_sum, running_sum, scan
-
-
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, block_width: int) -> DataFrame:
-    """The distribution of a non-null whole-number column within each key.
-
-    One row per key and distinct value: its ``occurrences``, the key's rows ``at_or_below`` it and
-    the key's ``population``. No task gets more than ``block_width`` values of one key together.
-    """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
-    return scan(
-        counts,
-        keys,
-        order=[value],
-        block=floor_div(F.col(value), block_width),
-        at_or_below=running_sum("occurrences"),
-        population=key_sum("occurrences"),
-    )
-
-
-def percentile(value: str, percent: int) -> Column:
-    """Aggregates :func:`ranked_values` to the least value that covers ``percent`` of the rows."""
-    covers = F.col("at_or_below") * 100 >= F.col("population") * percent
-    return F.min(F.when(covers, F.col(value)))
+from tierlake.operators.lookups import Lookup
+from tierlake.sources.scratch import materialize
 
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], block_width: int
 ) -> DataFrame:
-    """One row per key with the named percentiles of ``value``, by the nearest-rank definition."""
-    ranked = ranked_values(rows, keys, value, block_width)
-    return ranked.groupBy(*keys).agg(
-        *(percentile(value, percent).alias(name) for name, percent in percents.items())
+    """One row per key with the named percentiles of a non-null whole-number column.
+
+    Each is the least value that covers its percent of the key's rows. Null is a key like any
+    other. No task has to order more than ``block_width`` values of one key.
+    """
+    block = F.struct(F.struct(*keys).alias("key"), floor_div(F.col(value), block_width).alias("number"))
+    placed = rows.select(block.alias("block"), value)
+    deciding = Lookup(materialize(_deciding_blocks(placed, percents)), "block")
+    counts = (
+        deciding.attach(placed, F.col("block"), "found")
+        .where(F.col("found").isNotNull())
+        .groupBy("found", value)
+        .count()
     )
+    in_block = Window.partitionBy("found").orderBy(value)
+    ranked = counts.withColumn("rank", F.sum("count").over(in_block))
+    least_values = [
+        F.min(F.when(F.col("rank") >= F.col("found.ranks")[index], F.col(value))).alias(name)
+        for index, name in enumerate(percents)
+    ]
+    return ranked.groupBy("found.block.key").agg(*least_values).select("key.*", *percents)
+
+
+def _deciding_blocks(placed: DataFrame, percents: Mapping[str, int]) -> DataFrame:
+    """The blocks that hold a percentile, with all percentiles' ``ranks`` counted from their start."""
+    same_key, count = Window.partitionBy("block.key"), F.col("count")
+    population = F.sum(count).over(same_key)
+    before = F.sum(count).over(same_key.orderBy("block.number")) - count
+    ranks = [floor_div(population * percent + 99, 100) - before for percent in percents.values()]
+    blocks = placed.groupBy("block").count().withColumn("ranks", F.array(*ranks))
+    return blocks.where(F.exists("ranks", lambda rank: rank.between(1, count))).drop("count")

@@ -14,6 +14,7 @@ from tierlake.quality.outages import field_outages
 from tierlake.quality.rejects import dead_letter_job, quarantine_job
 from tierlake.quality.salvage import salvage
 from tierlake.quality.trips import failed_checks, id_collisions
+from tierlake.quality.units import in_miles, unit_switches
 from tierlake.sources.broker import ENVELOPE, POSITION
 from tierlake.sources.inputs import input_feed, read_input, trip_message_log
 from tierlake.streaming.job import run_together
@@ -91,6 +92,15 @@ def distance_distribution_drift(spark: SparkSession, source_dir: str) -> DataFra
     return drift.distribution_drift(recent, history, "trip_distance", "vendor_id", DISTANCE_BORDERS)
 
 
+def distance_unit_repair(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store when each vendor switched to kilometres, and return every valid report in miles."""
+    reports = valid_rows(read_input(spark, source_dir, "bronze_trips"), TRIPS)
+    switches = (lake or Lake.scratch(spark)).table("alerts", "unit_switches")
+    switches.overwrite(unit_switches(reports, read_input(spark, source_dir, "trip_history")))
+    repaired = in_miles(reports, switches.read())
+    return repaired.select(*POSITION, "ingest_ts", "trip_id", "vendor_id", "trip_distance", "converted")
+
+
 def trip_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find trip ids that hide disagreeing reports or unrelated events."""
     return id_collisions(read_input(spark, source_dir, "bronze_trips"))

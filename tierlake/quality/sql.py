@@ -8,9 +8,9 @@ from tierlake.layers.sql import (
     MESSAGE_MEMBERS,
     PAYLOAD,
     POSITION,
+    REVISABLE,
     VALID_BRONZE,
 )
-from tierlake.maintenance.sql import REVISABLE
 
 QUARANTINED_ROWS = f"""
 SELECT {POSITION}, ingest_ts, trip_id, raw_json, array_to_string({FAILED_RULES}, ',') AS failed_rules

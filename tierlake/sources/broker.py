@@ -160,7 +160,7 @@ class MessageLog:
                 routed,
                 keys=["kafka_partition"],
                 order=["sent_no"],
-                block=F.shiftright("sent_no", 18),
+                block=F.shiftright("sent_no", 16),
                 place=running_sum(F.lit(1)),
             )
             records = numbered.select(

@@ -25,6 +25,7 @@ from tierlake.tables.versioned import (
     times_merged,
 )
 
+MERGE_COLUMNS = ("merge_action", "merge_count", "merge_source")
 ATTEMPTS = 3
 # Up to about this size of patch files, Spark broadcasts their keys and readers need no shuffle.
 TOLERATED_PATCH_BYTES = 32 * 1024 * 1024

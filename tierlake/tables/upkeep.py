@@ -1,17 +1,20 @@
-"""Compaction and retention. Each is one commit, and appends may go on while they run.
+"""Compaction and deletion. Each is one commit, and appends may go on while they run.
 
 A table with patches from merges has them folded in first, in a commit of its own.
 """
 
+import json
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from tierlake.operators.lookups import Lookup
 from tierlake.sources.folders import Folder
 from tierlake.tables.history import Commit, Files, file_day, file_version, patches_among, without
 from tierlake.tables.merge import fold_patches
@@ -34,29 +37,51 @@ def compact(
     """Rewrite each day's undersized files into as few as hold them at ``target_bytes`` each.
 
     Each new file is written by a task of its own, however large the day. ``row_order`` should
-    tell rows apart: it spreads a day's rows over its files and sorts them there. Days that would
-    gain nothing are left alone, and if that is all of them nothing is committed.
+    tell rows apart and begin with what readers filter by: rows are sorted by it, and in a table
+    without days each file gets a range of it. Days that would gain nothing are left alone, and if
+    that is all of them nothing is committed.
     """
     base = _without_patches(table)
     live = table.history.live_files(base)
-    small = {path: size for path, size in live.items() if size < target_bytes}
-    rewritten: list[str] = []
-    tasks_of_day, task_count = [], 0
-    for day, files in files_by_day(small).items():
-        needed = math.ceil(sum(files.values()) / target_bytes)
-        if needed < len(files):
-            rewritten += files
-            tasks_of_day += [F.lit(day or ""), F.array(F.lit(task_count), F.lit(needed))]
-            task_count += needed
-    if not rewritten:
+    small = files_by_day({path: size for path, size in live.items() if size < target_bytes})
+    needed = {day: math.ceil(sum(files.values()) / target_bytes) for day, files in small.items()}
+    needed = {day: count for day, count in needed.items() if count < len(small[day])}
+    if not needed:
         return None
 
+    rewritten = [path for day in needed for path in small[day]]
     rows = table.read_files(rewritten, base)
-    day = day_of(rows, base.day_column).cast("string") if base.day_column else F.lit("")
-    tasks = F.create_map(*tasks_of_day)[day]
-    task = tasks[0] + F.pmod(F.hash(*row_order), tasks[1])
-    rows = rows.repartitionById(task_count, task).sortWithinPartitions(*row_order)
-    return table.commit(Change("compact", rows, removes=rewritten))
+    if base.day_column is None:
+        rows = rows.repartitionByRange(needed[None], *row_order)
+    else:
+        task = _task_within_day(day_of(rows, base.day_column), needed, F.hash(*row_order))
+        rows = rows.repartitionById(sum(needed.values()), task)
+    return table.commit(Change("compact", rows.sortWithinPartitions(*row_order), removes=rewritten))
+
+
+def _task_within_day(day: Column, tasks_of_day: Mapping[str, int], lot: Column) -> Column:
+    """Give each day a run of task numbers of its own, and draw one of them for each row."""
+    firsts = accumulate(tasks_of_day.values(), initial=0)
+    runs = {name: [first, count] for (name, count), first in zip(tasks_of_day.items(), firsts)}
+    run = F.from_json(F.lit(json.dumps(runs)), "map<string,array<int>>")[day.cast("string")]
+    return run[0] + F.pmod(lot, run[1])
+
+
+def delete_keys(table: VersionedTable, keys: DataFrame, key: str) -> Commit | None:
+    """Delete the rows that have one of the ``keys``; None if there are none.
+
+    The search reads only the key column, and only the files with such a row are rewritten.
+    """
+    base = _without_patches(table)
+    doomed = Lookup(keys.select(key).distinct(), key)
+    located = table.read(base.version).select(key, F.col("_metadata.file_path").alias("file"))
+    found = doomed.attach(located, F.col(key), "_doomed").where(F.col("_doomed").isNotNull())
+    files = [path for (path,) in found.select(source_file("file")).distinct().collect()]
+    if not files:
+        return None
+    marked = doomed.attach(table.read_files(files, base), F.col(key), "_doomed")
+    remainder = marked.where(F.col("_doomed").isNull()).drop("_doomed")
+    return table.commit(Change("delete", remainder, removes=files))
 
 
 def delete_before(table: VersionedTable, cutoff: datetime) -> Commit | None:

@@ -46,7 +46,7 @@ def travel_times(trips: DataFrame) -> DataFrame:
     timed = trips.select(*ROUTE, floor_div(duration_micros(), SECOND)).toDF("src", "dst", "seconds")
     timed = timed.where((F.col("src") != F.col("dst")) & (F.col("seconds") >= 1))
     legs = materialize(
-        exact_percentiles(timed, ["src", "dst"], "seconds", {"length": 50}, block_width=1 << 16)
+        exact_percentiles(timed, ["src", "dst"], "seconds", {"length": 50}, block_width=60)
     )
     direct = legs.withColumnRenamed("length", "direct_seconds")
     paths = shortest_paths(legs).join(direct, ["src", "dst"], "left")
