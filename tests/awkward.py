@@ -83,7 +83,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
 
 
 def _moment(rng: Random, days: list[int]) -> datetime:
-    on_grid = march(rng.choice(days), rng.choice([0, 11, 12, 23]), rng.choice([0, 0, 10, 20, 30, 50]))
+    on_grid = march(
+        rng.choice(days), rng.choice([0, 11, 12, 23]), rng.choice([0, 0, 10, 20, 30, 50])
+    )
     return on_grid + rng.choice([0, 0, 0, 1, -1, 999]) * TICK
 
 
@@ -136,13 +138,23 @@ def _bronze(rng: Random, history: list[dict]) -> list[dict]:
             [
                 ("hot", landed - lag),
                 (f"n{rng.randrange(150)}", landed - lag),
-                (stored["trip_id"], stored["event_ts_parsed"] + rng.choice([-1, 0, 0, 1, 2]) * TICK),
+                (
+                    stored["trip_id"],
+                    stored["event_ts_parsed"] + rng.choice([-1, 0, 0, 1, 2]) * TICK,
+                ),
             ]
         )
         row = _trip(rng, event_time, dirt=0.04)
         if rng.random() < 0.03:
-            trip_id, row = "blank", {"event_id": row["event_id"], "pickup_ts": rng.choice(["", None])}
-        position = (rng.choice(["a", "b"]), rng.randrange(2), rng.choice([0, 2**18 - 30]) + rng.randrange(90))
+            trip_id, row = "blank", {
+                "event_id": row["event_id"],
+                "pickup_ts": rng.choice(["", None]),
+            }
+        position = (
+            rng.choice(["a", "b"]),
+            rng.randrange(2),
+            rng.choice([0, 2**18 - 30]) + rng.randrange(90),
+        )
         rows[landed, position] = {
             **row,
             **dict(zip(("kafka_topic", "kafka_partition", "kafka_offset"), position)),
@@ -231,7 +243,9 @@ def _logs(rng: Random) -> list[dict]:
             }
             text = json.dumps(record)
             line = rng.choice([text] * 20 + ["", "WARN slow", text[:-1], f"{text} x", f"[{text}]"])
-            rows += [{"run_id": run_id, "line_no": line_no, "log_text": line}] * rng.choice([1, 1, 2])
+            rows += [{"run_id": run_id, "line_no": line_no, "log_text": line}] * rng.choice(
+                [1, 1, 2]
+            )
     return rows
 
 

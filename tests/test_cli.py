@@ -1,5 +1,8 @@
 """The command line, from settings to stored tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.awkward import write_rows
@@ -44,6 +47,8 @@ def test_options_win_over_the_environment_and_folders_are_required():
 
 def test_every_named_job_says_what_it_is_for():
     assert all(job.__doc__ for job in named_jobs().values())
+    listing = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \| [A-Z]", listing, re.MULTILINE)) == set(named_jobs())
 
 
 def test_from_published_events_to_gold_and_upkeep(run, lake, awkward_dir, tmp_path, capsys):

@@ -41,13 +41,22 @@ DECODINGS = [
     ('{"vendor_id": 1, "trip": {"event_id": "e"}}', {"vendor_id": 1}),
     ('{"event_id": "", "event_ts": " "}', {"event_id": "", "event_ts": " "}),
     ("{'event_id': 'e', 'event_ts': 't'} and more", FOUND),
-    ('{"event_id": 12, "event_ts": {"a": [1, true]}}', {"event_id": "12", "event_ts": '{"a":[1,true]}'}),
+    (
+        '{"event_id": 12, "event_ts": {"a": [1, true]}}',
+        {"event_id": "12", "event_ts": '{"a":[1,true]}'},
+    ),
     (f'{{{REQUIRED}, "vendor_id": 1.0, "payment_type": "1", "ratecode_id": 3000000000}}', FOUND),
-    (f'{{{REQUIRED}, "vendor_id": [1], "tip_amount": "2", "fare_amount": 3}}', FOUND | {"fare_amount": 3}),
+    (
+        f'{{{REQUIRED}, "vendor_id": [1], "tip_amount": "2", "fare_amount": 3}}',
+        FOUND | {"fare_amount": 3},
+    ),
     (f'{{{REQUIRED}, "tip_amount": "-Infinity"}}', FOUND | {"tip_amount": -INF}),
     (f'{{{REQUIRED}, "vendor_id": 1, "vendor_id": 2}}', FOUND | {"vendor_id": 2}),
     (f'{{{REQUIRED}, "vendor_id": 1, "vendor_id": "two"}}', FOUND),
-    (f'{{{REQUIRED}, "vendor_id": 1, "vendor_id": 1.0, "tip_amount": 1.0}}', FOUND | {"tip_amount": 1}),
+    (
+        f'{{{REQUIRED}, "vendor_id": 1, "vendor_id": 1.0, "tip_amount": 1.0}}',
+        FOUND | {"tip_amount": 1},
+    ),
     (f'{{{REQUIRED}, "event_ts": null}}', {"event_id": "e"}),
 ]
 

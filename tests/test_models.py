@@ -13,8 +13,9 @@ from tierlake.models.forecast import forecast_week
 from tierlake.models.linear import load_model
 from tierlake.sources.inputs import read_input
 
-PRICED = "isfinite(trip_distance) AND trip_distance > 0 AND isfinite(fare_amount) AND fare_amount > 0"
-TIMED = "isfinite(trip_distance) AND trip_distance > 0 AND dropoff_ts_parsed > pickup_ts_parsed"
+MEASURED = "isfinite(trip_distance) AND trip_distance > 0"
+PRICED = f"{MEASURED} AND isfinite(fare_amount) AND fare_amount > 0"
+TIMED = f"{MEASURED} AND dropoff_ts_parsed > pickup_ts_parsed"
 TIP_KNOWN = "isfinite(tip_amount)"
 
 
@@ -63,7 +64,9 @@ def test_the_forecast_holds_up_against_each_zones_mean(spark, request, folder, a
     forecast = jobs.demand_forecast(spark, source_dir).toArrow().to_pandas()
     trips = run_sql(source_dir, "FROM trip_history").to_pandas()
     zones = run_sql(source_dir, "FROM taxi_zones").num_rows
-    assert len(forecast.drop_duplicates(["location_id", "hour_start"])) == len(forecast) == zones * 168
+    assert len(forecast.drop_duplicates(["location_id", "hour_start"])) == len(
+        forecast
+    ) == zones * 168
 
     actual = trips.groupby(["pu_location_id", trips.event_ts_parsed.dt.floor("h")]).size()
     cells = pd.MultiIndex.from_frame(forecast[["location_id", "hour_start"]])

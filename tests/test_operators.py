@@ -98,7 +98,9 @@ def test_first_per_key_keeps_whole_rows(skewed):
 
 
 def test_a_spread_join_equals_a_plain_one(spark, skewed):
-    entries = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "key string, n int")
+    entries = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "key string, n int"
+    )
     spread = join_spread(skewed, entries, ["key"], "left")
     assert as_counter(spread) == as_counter(skewed.join(entries, "key", "left"))
 
@@ -122,7 +124,9 @@ def test_a_lookup_gives_the_same_rows_whatever_its_size(spark, lake, skewed, bro
 
 @pytest.mark.parametrize("hours", [[], [3], [-1, 0, 1], list(range(-90, 90, 3))])
 def test_a_filter_on_periods_is_exact_and_reaches_the_scan(spark, hours):
-    moments = spark.range(-200, 200).select("id", F.timestamp_seconds(F.col("id") * 1800).alias("at"))
+    moments = spark.range(-200, 200).select(
+        "id", F.timestamp_seconds(F.col("id") * 1800).alias("at")
+    )
     kept = materialize(moments).where(is_in_any_period("at", hours, HOUR))
     assert sorted(row["id"] // 2 for row in kept.collect()) == sorted(hours * 2)
     assert not hours or re.search(r"PushedFilters:.*GreaterThanOrEqual\(at", plan_of(kept))
@@ -175,7 +179,9 @@ def test_communities_find_loosely_joined_cliques(spark):
     links = [(a, b, 3) for clique in cliques for a, b in product(clique, clique) if a != b]
     links += [(4, 5, 1), (5, 4, 1), (9, 10, 1), (10, 9, 1)]
     alone = spark.range(15).select(F.col("id").alias("node"), F.col("id").alias("community"))
-    division = improve_division(spark.createDataFrame(links, "src long, dst long, weight long"), alone)
+    division = improve_division(
+        spark.createDataFrame(links, "src long, dst long, weight long"), alone
+    )
     members = defaultdict(set)
     for node, community in division.collect():
         members[community].add(node)

@@ -56,13 +56,17 @@ def test_landing_needs_no_shuffle_and_parses_sound_messages_once(spark, sample_d
     messages = read_input(spark, sample_dir, "trip_messages").toDF(*ENVELOPE)
     plan = plan_of(to_bronze(messages, TRIPS))
     assert "Exchange" not in operators(plan)
-    assert len(re.findall(r"AS _decoded#", plan)) == len(re.findall(r", raw_json#\d+, Some", plan)) == 1
+    assert len(re.findall(r"AS _decoded#", plan)) == len(
+        re.findall(r", raw_json#\d+, Some", plan)
+    ) == 1
 
 
 def test_validation_and_snapshots_filter_in_the_scan(spark, sample_dir):
     pushed = re.search("PushedFilters: (.*)", plan_of(layers.silver_validate(spark, sample_dir)))[1]
     assert "parse_ok" in pushed and "IsNotNull(event_ts_parsed)" in pushed
-    assert "LessThanOrEqual(ingest_ts" in plan_of(maintenance.bronze_asof_snapshot(spark, sample_dir))
+    assert "LessThanOrEqual(ingest_ts" in plan_of(
+        maintenance.bronze_asof_snapshot(spark, sample_dir)
+    )
 
 
 def test_gold_and_survivors_are_reduced_before_their_only_shuffle(spark, sample_dir):

@@ -52,7 +52,9 @@ def test_salvage_restores_the_true_trip_or_nothing(spark, tmp_path):
     hopeless = [None, "", "keepalive", b"\xff", "[]", "{}", '{"event_ts": "2025"}', cut_in_total]
     values = [*mendable, *hopeless, TEXT]
     messages = [message(offset, value) for offset, value in enumerate(values)]
-    salvaged = records(jobs.dead_letter_salvage(spark, write_tables(tmp_path, trip_messages=messages)))
+    salvaged = records(
+        jobs.dead_letter_salvage(spark, write_tables(tmp_path, trip_messages=messages))
+    )
 
     found = sorted((row["kafka_offset"], row["element_no"], row["repairs"]) for row in salvaged)
     assert found == [(no, *each) for no, mends in enumerate(mendable.values()) for each in mends]
@@ -81,7 +83,10 @@ def test_the_decoding_audit_counts_changed_and_lost_values(spark):
         {"vendor_id": F.lit(3), "payment_type": F.lit(None).cast("int")}
     )
     audit = decoding_differences(tampered, TRIPS).where("changed_rows > 0").drop("ingest_day")
-    assert sorted(map(tuple, audit.collect())) == [("payment_type", 3, 2, 0), ("vendor_id", 3, 3, 1)]
+    assert sorted(map(tuple, audit.collect())) == [
+        ("payment_type", 3, 2, 0),
+        ("vendor_id", 3, 3, 1),
+    ]
 
 
 def test_an_outage_is_reported_and_a_lone_blank_or_a_habit_is_not(spark, tmp_path):
@@ -89,7 +94,9 @@ def test_an_outage_is_reported_and_a_lone_blank_or_a_habit_is_not(spark, tmp_pat
         return {3: [None, 0][number % 2], 5: 1 if number else None}.get(hour, 1)
 
     rows = [
-        report("t", None, march(1, hour), vendor_id=vendor, passenger_count=passengers(hour, number))
+        report(
+            "t", None, march(1, hour), vendor_id=vendor, passenger_count=passengers(hour, number)
+        )
         for vendor, hours in {1: range(24), 2: [0, 1], None: range(24)}.items()
         for hour in hours
         for number in range(20)
@@ -105,7 +112,9 @@ def test_an_outage_is_reported_and_a_lone_blank_or_a_habit_is_not(spark, tmp_pat
 def test_quarantine_and_silver_share_out_bronze_even_after_a_restart(spark, awkward_dir, lake):
     for _ in range(2):
         jobs.quality_quarantine(spark, awkward_dir, lake)
-    quarantine, silver = (lake.table(layer, TRIPS.name).read() for layer in ("quarantine", "silver"))
+    quarantine, silver = (
+        lake.table(layer, TRIPS.name).read() for layer in ("quarantine", "silver")
+    )
     valid_ids = run_sql(awkward_dir, layers_sql.VALID_BRONZE)["trip_id"].to_pylist()
     assert quarantine.columns == [*BRONZE_TRIP.names, "failed_rules"]
     assert quarantine.count() + len(valid_ids) == len(stored_rows(awkward_dir, "bronze_trips"))
@@ -140,12 +149,22 @@ def test_near_duplicates_chain_through_a_crowd_and_stop_at_the_tolerance(spark,
 
 
 def test_distances_are_converted_exactly_while_a_vendor_sends_kilometres(spark, tmp_path, lake):
-    in_kilometres = {1: range(0), 2: range(100, 300), 3: range(50, 200), 4: range(10, 20), None: range(0)}
+    in_kilometres = {
+        1: range(0),
+        2: range(100, 300),
+        3: range(50, 200),
+        4: range(10, 20),
+        None: range(0),
+    }
 
     def trip(vendor: int | None, minute: int, unit: float) -> dict:
         miles = 1.0 + minute % 7
         landed = march(1) + minute * MINUTE
-        values = {"vendor_id": vendor, "trip_distance": miles * unit, "fare_amount": 3 + 2.5 * miles}
+        values = {
+            "vendor_id": vendor,
+            "trip_distance": miles * unit,
+            "fare_amount": 3 + 2.5 * miles,
+        }
         return report(f"{vendor}/{minute}", landed, landed, **values)
 
     reports = [
@@ -160,7 +179,11 @@ def test_distances_are_converted_exactly_while_a_vendor_sends_kilometres(spark,
 
     repaired = records(jobs.distance_unit_repair(spark, source_dir, lake))
     converted = {row["trip_id"]: row["trip_distance"] for row in repaired if row["converted"]}
-    expected = {f"{vendor}/{minute}": 1 + minute % 7 for vendor in (2, 3) for minute in in_kilometres[vendor]}
+    expected = {
+        f"{vendor}/{minute}": 1 + minute % 7
+        for vendor in (2, 3)
+        for minute in in_kilometres[vendor]
+    }
     assert len(repaired) == len(reports) and converted == pytest.approx(expected)
     switches = records(lake.table("alerts", "unit_switches").read().orderBy("vendor_id"))
     assert [row["reverted_at"] for row in switches] == [None, march(1) + 200 * MINUTE]

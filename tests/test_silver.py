@@ -174,7 +174,9 @@ def test_progress_has_one_record_per_day_with_all_its_rows(spark, source_dir):
     days = Counter(row["ingest_ts"].date() for row in stored_rows(source_dir, "bronze_trips"))
     assert [batch["num_input_rows"] for batch in batches] == [days[day] for day in sorted(days)]
     assert [batch["batch_no"] for batch in batches] == list(range(len(days)))
-    assert sorted({batch["batch_id"] for batch in batches}) == [each["batch_id"] for each in batches]
+    assert sorted({batch["batch_id"] for batch in batches}) == [
+        each["batch_id"] for each in batches
+    ]
     labels = {(batch["app"], batch["query_name"], batch["source"]) for batch in batches}
     assert labels == {("tierlake_silver", "silver_taxi_trips", "bronze_taxi_trips")}
     assert all(batch["duration_ms"] >= 0 and batch["processed_rps"] >= 0 for batch in batches)

@@ -5,6 +5,7 @@ The messages and the faults here are made up for the tests.
 
 import json
 import logging
+from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
 
@@ -23,7 +24,8 @@ from tierlake.layers.silver import silver_job
 from tierlake.marts.live import daily_totals_job
 from tierlake.monitoring.runs import run_summaries
 from tierlake.monitoring.silences import silence_job
-from tierlake.plans.schemas import BRONZE_TRIP, STORED_TRIP
+from tierlake.plans.dataset import Dataset
+from tierlake.plans.schemas import BRONZE_TRIP, DOUBLE, STORED_TRIP, STRING, struct_of
 from tierlake.plans.trips import TRIPS
 from tierlake.sources.broker import POSITION, MessageLog
 from tierlake.sources.feeds import FileFeed
@@ -50,7 +52,11 @@ def bronze(spark, lake, log_dir) -> StreamJob:
 def arrive(log_dir: Path, offsets: range) -> None:
     """Add a file of valid messages, each a trip of its own in the hour of its offset."""
     events = (
-        {"event_id": "e", "event_ts": march(1, no).isoformat(), "total_amount": no} for no in offsets
+        {
+            "event_id": "e",
+            "event_ts": march(1, no).isoformat(),
+            "total_amount": no,
+        } for no in offsets
     )
     rows = [message(offset, json.dumps(event)) for offset, event in zip(offsets, events)]
     write_rows(log_dir / f"{offsets[0]}.parquet", "trip_messages", rows)
@@ -265,3 +271,37 @@ def test_three_streams_give_the_closed_hours_of_their_silver(spark, awkward_dir,
     gold, closed = (rows.withColumn("revenue", F.round("revenue", 4)) for rows in (gold, closed))
     assert gold.count() == closed.count() > 0
     assert gold.exceptAll(closed).isEmpty()
+
+
+def test_streams_that_run_side_by_side_pass_new_messages_on(bronze, log_dir):
+    lake = bronze.lake
+    chain = [bronze, silver_job(lake, TRIPS), gold_job(lake, TRIPS)]
+    with ExitStack() as started:
+        streams = [started.enter_context(job.start(RunOptions("1 second"))) for job in chain]
+        arrive(log_dir.with_name("pending"), range(3, 5))
+        log_dir.with_name("pending").joinpath("3.parquet").rename(log_dir / "3.parquet")
+        for stream in streams:
+            stream.catch_up()
+    assert [job.table.read().count() for job in chain] == [5, 5, 3]
+
+
+def test_a_dataset_described_by_a_user_goes_through_all_layers(spark, lake, tmp_path):
+    readings = Dataset(
+        name="readings",
+        payload=struct_of(meter=STRING, read_at=STRING, kwh=DOUBLE),
+        required=("meter", "read_at"),
+        key="reading_id",
+        identity=("meter", "read_at"),
+        time_texts=("read_at",),
+        event_time="read_at_parsed",
+        rules={"parse_ok": "parse_ok", "time": "read_at_parsed is not null", "kwh": "kwh >= 0"},
+        dimensions={"meter": "meter"},
+        measures={"kwh": "sum(kwh)"},
+    )
+    sent = [("2025-03-01 0:10", 1), ("2025-03-01 0:10", 1), ("2025-03-01 0:20", 2)]
+    sent += [("2025-03-01 0:30", -5), ("soon", 7), ("2025-03-02", 9)]
+    values = [json.dumps({"meter": "m", "read_at": time, "kwh": kwh}) for time, kwh in sent]
+    rows = [message(offset, value) for offset, value in enumerate(values)]
+    write_rows(tmp_path / "log/0.parquet", "trip_messages", rows)
+    gold = stream_layers(lake, readings, MessageLog(spark, str(tmp_path / "log"), "readings"))
+    assert records(gold) == [{"hour_start": march(1), "meter": "m", "kwh": 3.0}]

@@ -24,7 +24,13 @@ from tierlake.tables import versioned
 from tierlake.tables.history import file_day
 from tierlake.tables.lake import Lake
 from tierlake.tables.merge import fold_patches, merge_newer, row_changes
-from tierlake.tables.upkeep import compact, delete_before, delete_keys, describe_history, obsolete_files
+from tierlake.tables.upkeep import (
+    compact,
+    delete_before,
+    delete_keys,
+    describe_history,
+    obsolete_files,
+)
 from tierlake.tables.versioned import Change, CommitConflict, Ticket, VersionedTable
 
 

@@ -66,9 +66,13 @@ def test_service_areas_are_at_least_as_modular_as_districts(spark, source_dir):
     ends = Counter(zone for route in routes.elements() for zone in route)
 
     def modularity(division: dict) -> float:
-        inside = sum(trips for (src, dst), trips in routes.items() if division[src] == division[dst])
+        inside = sum(
+            trips for (src, dst), trips in routes.items() if division[src] == division[dst]
+        )
         volumes = Counter(division[zone] for zone in ends.elements())
-        return inside / routes.total() - sum((each / ends.total()) ** 2 for each in volumes.values())
+        return inside / routes.total() - sum(
+            (each / ends.total()) ** 2 for each in volumes.values()
+        )
 
     rows = jobs.zone_service_areas(spark, source_dir).collect()
     areas = {row["location_id"]: row["area_id"] for row in rows}

@@ -21,7 +21,7 @@ PAUSE_AT = datetime(2025, 3, 27, tzinfo=UTC)
 def silver_restart_resume(
     spark: SparkSession, source_dir: str, pause_at: datetime = PAUSE_AT
 ) -> DataFrame:
-    """Stop the silver stream at a pause and restart it; return each trip with the run that wrote it.
+    """Stop the silver stream and restart it; return each trip with the run that wrote it.
 
     Run 2 gets the seen ids and the watermark from the checkpoint, so it drops repeats of run 1's
     trips and rows that were already late when run 1 stopped.

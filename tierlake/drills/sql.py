@@ -48,7 +48,8 @@ QUALIFY run_no = min(run_no) OVER (PARTITION BY trip_id)
 def _eligible_day_by_day(accepted: str) -> str:
     return f"""
     WITH batched AS (
-        SELECT *, ingest_ts::DATE AS ingest_day, dense_rank() OVER (ORDER BY ingest_ts::DATE) AS batch
+        SELECT *, ingest_ts::DATE AS ingest_day,
+            dense_rank() OVER (ORDER BY ingest_ts::DATE) AS batch
         FROM bronze_trips
     ),
     accepted AS (SELECT * FROM batched WHERE {accepted}),

@@ -14,7 +14,9 @@ DAY = 24 * HOUR
 # The readable shapes of a time text, with a zone and without one. Spark's cast alone would also
 # take a clock time without a date (as today), signed years and five- or six-digit numbers.
 _WITH_ZONE = r"^\s*\d{4}-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?(?:\.\d+)? ?[A-Z+-]\S*\s*\z"
-_WITHOUT_ZONE = r"^\s*\d{4}(?:-\d\d?(?:-\d\d?(?:[T ]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?)?)?)?\s*\z"
+_WITHOUT_ZONE = (
+    r"^\s*\d{4}(?:-\d\d?(?:-\d\d?(?:[T ]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?)?)?)?\s*\z"
+)
 
 
 def parse_instant(text: Column) -> Column:

@@ -24,7 +24,9 @@ def decode(records: DataFrame, dataset: Dataset) -> DataFrame:
     Binary columns become UTF-8 text, with U+FFFD in place of invalid bytes.
     """
     binary = [field.name for field in records.schema if isinstance(field.dataType, BinaryType)]
-    texts = records.withColumns({name: F.make_valid_utf8(F.col(name).cast("string")) for name in binary})
+    texts = records.withColumns(
+        {name: F.make_valid_utf8(F.col(name).cast("string")) for name in binary}
+    )
     parse_ok = F.lit(True)
     for name in dataset.required:
         parse_ok &= F.col(name).isNotNull()
@@ -73,7 +75,9 @@ def landed_by(bronze: DataFrame, moment: datetime) -> DataFrame:
     return bronze.where(F.col("ingest_ts") <= moment)
 
 
-def add_payload_fields(table: VersionedTable, dataset: Dataset, fields: StructType) -> Commit | None:
+def add_payload_fields(
+    table: VersionedTable, dataset: Dataset, fields: StructType
+) -> Commit | None:
     """Widen a bronze table by new payload fields, filled for all rows from their kept text.
 
     The old columns stay as they are, so readers with the old schema go on working. A field named

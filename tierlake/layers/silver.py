@@ -44,7 +44,9 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("silver_ingest_ts", F.current_timestamp())
 
 
-def clean_stream(bronze: DataFrame, dataset: Dataset, options: SilverOptions = STANDARD) -> DataFrame:
+def clean_stream(
+    bronze: DataFrame, dataset: Dataset, options: SilverOptions = STANDARD
+) -> DataFrame:
     """Validate, apply the watermark, then drop repeats.
 
     In this order an invalid row can neither move the watermark nor displace a valid one.

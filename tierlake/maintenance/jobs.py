@@ -32,7 +32,9 @@ NEW_PAYLOAD_FIELDS = struct_of(congestion_fee=DOUBLE, app_version=STRING)
 RETRACTED_CHECKS = ("non_finite", "too_long", "too_fast")
 
 
-def silver_upsert_latest(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def silver_upsert_latest(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Merge bronze into the stored trips; return each with 'inserted', 'updated' or 'kept'."""
     silver = _stored_silver(lake or Lake.scratch(spark), source_dir)
     upsert_trips(silver, read_input(spark, source_dir, "bronze_trips"))
@@ -54,10 +56,14 @@ def silver_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips.select(*TRIP_COLUMNS, times_merged(trips).alias("writes"))
 
 
-def backfill_trip_events(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def backfill_trip_events(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Add the exported trips that aren't stored yet to silver, and return them."""
     silver = _stored_silver(lake or Lake.scratch(spark), source_dir)
-    return backfill_trips(silver, read_input(spark, source_dir, "trip_events")).select(*TRIP_COLUMNS)
+    return backfill_trips(silver, read_input(spark, source_dir, "trip_events")).select(
+        *TRIP_COLUMNS
+    )
 
 
 def silver_change_feed(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -76,7 +82,9 @@ def silver_time_travel(spark: SparkSession, source_dir: str, restore_version: in
     bronze = read_input(spark, source_dir, "bronze_trips")
     days = bronze.select(period_number("ingest_ts", DAY), utc_day("ingest_ts").cast("string"))
     for number, day in sorted(days.distinct().collect()):
-        upsert_trips(silver, bronze.where(is_in_periods("ingest_ts", number, number, DAY)), note=day)
+        upsert_trips(
+            silver, bronze.where(is_in_periods("ingest_ts", number, number, DAY)), note=day
+        )
     silver.restore(min(restore_version, silver.current().version))
     summaries = [_version_summary(silver, commit) for commit in silver.history]
     return reduce(DataFrame.unionByName, summaries)
@@ -113,14 +121,16 @@ def gold_incremental_refresh(
 def silver_compaction(
     spark: SparkSession, source_dir: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Merge bronze into the stored trips and compact the table; report what readers pay at each step.
+    """Merge bronze into silver and compact it; report what a reader pays for at each version.
 
     ``hidden_rows`` are read only to be dropped again, because a merge has replaced them.
     """
     silver = _stored_silver(Lake.scratch(spark), source_dir)
     upsert_trips(silver, read_input(spark, source_dir, "bronze_trips"))
     compact(silver, [TRIPS.event_time, TRIPS.key], target_bytes)
-    return reduce(DataFrame.unionByName, [_reading_cost(silver, commit) for commit in silver.history])
+    return reduce(
+        DataFrame.unionByName, [_reading_cost(silver, commit) for commit in silver.history]
+    )
 
 
 def _reading_cost(silver: VersionedTable, commit: Commit) -> DataFrame:
@@ -137,7 +147,7 @@ def _reading_cost(silver: VersionedTable, commit: Commit) -> DataFrame:
 
 
 def silver_retraction(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Take the trips with impossible figures out of silver, and return gold refreshed without them."""
+    """Take trips with impossible figures out of silver, and return gold refreshed without them."""
     lake = lake or Lake.scratch(spark)
     silver = _stored_silver(lake, source_dir)
     refresh_gold(lake, TRIPS)
@@ -193,7 +203,9 @@ def bronze_compaction(
 def _file_count(table: VersionedTable) -> Column:
     """How many data files the table has now for a row's ``ingest_day``."""
     days = files_by_day(table.history.live_files(table.current()))
-    counts = F.create_map(*(F.lit(part) for day, files in days.items() for part in (day, len(files))))
+    counts = F.create_map(
+        *(F.lit(part) for day, files in days.items() for part in (day, len(files)))
+    )
     return counts.cast("map<date,bigint>")[F.col("ingest_day")]
 
 

@@ -84,7 +84,9 @@ def surges(trips: DataFrame) -> DataFrame:
     The table's first week only serves as a baseline.
     """
     recording_began = trips.agg(F.min(F.unix_micros("silver_ingest_ts"))).scalar()
-    same_clock_hour = Window.partitionBy("pu_location_id", F.pmod("hour", F.lit(24))).orderBy("hour")
+    same_clock_hour = Window.partitionBy(
+        "pu_location_id", F.pmod("hour", F.lit(24))
+    ).orderBy("hour")
     prior = F.sum("trips").over(same_clock_hour.rangeBetween(-HOURS_PER_WEEK, -1))
     count, prior_count = F.col("trips"), F.col("prior_trips")
     return (

@@ -58,7 +58,9 @@ def gold_peak_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
     return movement.peak_concurrency(read_input(spark, source_dir, "trip_history"))
 
 
-def stream_sliding_demand(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def stream_sliding_demand(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Stream each zone's demand over the past hour, every quarter of an hour, into a table."""
     trips = input_feed(spark, source_dir, "trip_history")
     return live.sliding_demand_job(lake or Lake.scratch(spark), trips).run()
@@ -72,13 +74,19 @@ def stream_zone_busy_spells(
     return live.busy_spell_job(lake or Lake.scratch(spark), trips).run()
 
 
-def stream_zone_enrichment(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def stream_zone_enrichment(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Stream trips into a table with zone names and districts; return each trip's two ends."""
     trips = input_feed(spark, source_dir, "trip_history")
     zones = read_input(spark, source_dir, "taxi_zones")
     enriched = live.enrichment_job(lake or Lake.scratch(spark), trips, zones).run()
     ends = [
-        f"{end}_{field}" for end in ("pu", "do") for field in ("location_id", "zone_name", "district")
+        f"{end}_{field}" for end in ("pu", "do") for field in (
+            "location_id",
+            "zone_name",
+            "district",
+        )
     ]
     return enriched.select("trip_id", "event_ts_parsed", *ends)
 

@@ -65,7 +65,9 @@ def net_flow(trips: DataFrame) -> DataFrame:
     pickup = [F.col("pu_location_id"), hour_start("pickup_ts_parsed"), F.lit(-1)]
     dropoff = [F.col("do_location_id"), hour_start("dropoff_ts_parsed"), F.lit(1)]
     hours = (
-        trips.select(F.stack(F.lit(2), *pickup, *dropoff).alias("location_id", "hour_start", "cabs"))
+        trips.select(
+            F.stack(F.lit(2), *pickup, *dropoff).alias("location_id", "hour_start", "cabs")
+        )
         .dropna()
         .groupBy("location_id", "hour_start")
         .agg(

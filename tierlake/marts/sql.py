@@ -18,13 +18,15 @@ earlier AS (
 SELECT location_id, hour_start, coalesce(sum(n) FILTER (ago = 0), 0)::BIGINT AS trips,
     coalesce(sum(n) FILTER (ago < 24), 0)::BIGINT AS trips_24h,
     coalesce(sum(n) FILTER (ago = 168), 0)::BIGINT AS trips_week_before
-FROM (SELECT location_id, unnest((SELECT list(hour_start) FROM hours)) AS hour_start FROM taxi_zones)
+FROM (
+    SELECT location_id, unnest((SELECT list(hour_start) FROM hours)) AS hour_start FROM taxi_zones)
 LEFT JOIN earlier USING (location_id, hour_start) GROUP BY 1, 2
 """
 
 WEEKLY_PROFILE = f"""
 WITH observed AS (
-    SELECT isodow(event_ts_parsed) AS weekday, count(DISTINCT event_ts_parsed::DATE) AS observed_days
+    SELECT isodow(event_ts_parsed) AS weekday,
+        count(DISTINCT event_ts_parsed::DATE) AS observed_days
     FROM trip_history GROUP BY 1
 )
 SELECT pu_location_id, weekday::INTEGER AS weekday, hour(hour_start)::INTEGER AS hour_of_day,
@@ -109,10 +111,12 @@ WITH ends AS (
     UNION ALL
     SELECT do_location_id, dropoff_ts_parsed, false FROM trip_history
 )
-SELECT *, sum(net_flow) OVER (PARTITION BY location_id, hour_start::DATE ORDER BY hour_start)::BIGINT
+SELECT *,
+    sum(net_flow) OVER (PARTITION BY location_id, hour_start::DATE ORDER BY hour_start)::BIGINT
     AS day_balance
 FROM (
-    SELECT location_id, date_trunc('hour', moment) AS hour_start, count(*) FILTER (pickup) AS pickups,
+    SELECT location_id, date_trunc('hour', moment) AS hour_start,
+        count(*) FILTER (pickup) AS pickups,
         count(*) FILTER (NOT pickup) AS dropoffs, dropoffs - pickups AS net_flow
     FROM ends WHERE location_id IS NOT NULL AND moment IS NOT NULL GROUP BY 1, 2)
 """

@@ -41,12 +41,16 @@ def _signals() -> dict[str, Signal]:
     seconds = duration_micros() / SECOND
     return {
         "distance_for_route": Signal(log_miles, trait("route", *ROUTE), 0.15),
-        "pace_for_time": Signal(F.log1p(seconds) - log_miles, time_of_week("pickup_ts_parsed"), 0.15),
+        "pace_for_time": Signal(
+            F.log1p(seconds) - log_miles, time_of_week("pickup_ts_parsed"), 0.15
+        ),
         "fare_for_distance": Signal(
             F.log1p(fare) - log_miles, trait("tariff", "ratecode_id", distance_band), 0.1
         ),
         "tip_for_fare": Signal(F.try_divide(tip, fare + 1), trait("payment", "payment_type"), 0.1),
-        "extras_in_total": Signal(F.col("total_amount") - fare - tip, trait("vendor", "vendor_id"), 0.5),
+        "extras_in_total": Signal(
+            F.col("total_amount") - fare - tip, trait("vendor", "vendor_id"), 0.5
+        ),
     }
 
 
@@ -56,7 +60,9 @@ def peer_norms(trips: DataFrame) -> DataFrame:
     Readings are first counted in a few thousand fixed bins, which bounds the work per group.
     """
     readings = [
-        F.struct(F.lit(name).alias("signal"), signal.peers.alias("peers"), signal.value.alias("value"))
+        F.struct(
+            F.lit(name).alias("signal"), signal.peers.alias("peers"), signal.value.alias("value")
+        )
         for name, signal in _signals().items()
     ]
     bin_no = F.floor(clip(F.col("value"), -_BINNED_RANGE, _BINNED_RANGE) / _BIN_WIDTH + 0.5)
@@ -91,7 +97,9 @@ def anomaly_scores(trips: DataFrame, norms: DataFrame) -> DataFrame:
     for name, signal in signals.items():
         trips = lookup.attach(trips, signal.peers, name)
         median, spread = (
-            F.coalesce(F.col(name)[figure], F.lit(overall[name][figure] if name in overall else 0.0))
+            F.coalesce(
+                F.col(name)[figure], F.lit(overall[name][figure] if name in overall else 0.0)
+            )
             for figure in ("median", "spread")
         )
         deviation = (signal.value - median) / F.greatest(spread, F.lit(signal.least_spread))
@@ -99,7 +107,9 @@ def anomaly_scores(trips: DataFrame, norms: DataFrame) -> DataFrame:
         deviations.append(F.coalesce(bounded, F.lit(0.0)).alias(name))
 
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in signals))
-    largest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in signals))
+    largest = F.greatest(
+        *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in signals)
+    )
     return trips.select("trip_id", *deviations).select(
         "trip_id",
         score.alias("anomaly_score"),

@@ -25,7 +25,9 @@ def forecast_week(trips: DataFrame, zones: DataFrame, origin: datetime) -> DataF
     Only trips from before the origin are read.
     """
     event_time = F.col("event_ts_parsed")
-    history = trips.where((event_time >= origin - timedelta(weeks=HISTORY_WEEKS)) & (event_time < origin))
+    history = trips.where(
+        (event_time >= origin - timedelta(weeks=HISTORY_WEEKS)) & (event_time < origin)
+    )
     counts = history.groupBy(
         F.col("pu_location_id").alias("location_id"), _slot(event_time).alias("slot")
     ).count()
@@ -39,13 +41,19 @@ def forecast_week(trips: DataFrame, zones: DataFrame, origin: datetime) -> DataF
     weekly_hours = F.when(F.col("slot") < 24, 5).otherwise(2)
     even_share = weekly_hours / HOURS_PER_WEEK
     city_total = by_zone.agg(F.sum("count")).scalar()
-    city = _totals(by_zone, "slot").select("slot", _blend(city_total, even_share).alias("city_share"))
+    city = _totals(by_zone, "slot").select(
+        "slot", _blend(city_total, even_share).alias("city_share")
+    )
     kinds = _totals(by_zone, "kind", "slot").join(city, "slot")
-    kinds = kinds.select("kind", "slot", _blend(_total("kind"), F.col("city_share")).alias("kind_share"))
+    kinds = kinds.select(
+        "kind", "slot", _blend(_total("kind"), F.col("city_share")).alias("kind_share")
+    )
 
     volume = _total("location_id")
     rate = volume * _blend(volume, F.col("kind_share")) / (weekly_hours * HISTORY_WEEKS)
-    rates = by_zone.join(kinds, ["kind", "slot"]).select("location_id", "slot", rate.alias("forecast_trips"))
+    rates = by_zone.join(kinds, ["kind", "slot"]).select(
+        "location_id", "slot", rate.alias("forecast_trips")
+    )
 
     first_hour = period_number(F.lit(origin), HOUR)
     hour_start = period_start(F.col("hour"), HOUR)

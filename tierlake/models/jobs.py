@@ -17,7 +17,10 @@ TRAIN_BEFORE = datetime(2025, 3, 17, tzinfo=UTC)
 
 
 def fare_model(
-    spark: SparkSession, source_dir: str, lake: Lake | None = None, split_at: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    source_dir: str,
+    lake: Lake | None = None,
+    split_at: datetime = TRAIN_BEFORE,
 ) -> DataFrame:
     """Store a model of fares, and set each later trip's expected fare beside the one charged."""
     lake = lake or Lake.scratch(spark)
@@ -29,7 +32,10 @@ def fare_model(
 
 
 def trip_duration_model(
-    spark: SparkSession, source_dir: str, lake: Lake | None = None, split_at: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    source_dir: str,
+    lake: Lake | None = None,
+    split_at: datetime = TRAIN_BEFORE,
 ) -> DataFrame:
     """Store a model of durations, and stream the later trips through it into a table."""
     lake = lake or Lake.scratch(spark)
@@ -45,7 +51,10 @@ def trip_duration_model(
 
 
 def tip_classifier(
-    spark: SparkSession, source_dir: str, lake: Lake | None = None, split_at: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    source_dir: str,
+    lake: Lake | None = None,
+    split_at: datetime = TRAIN_BEFORE,
 ) -> DataFrame:
     """Store a model of tipping, and set each later trip's chance of a tip beside the outcome."""
     lake = lake or Lake.scratch(spark)
@@ -57,7 +66,10 @@ def tip_classifier(
 
 
 def demand_forecast(
-    spark: SparkSession, source_dir: str, lake: Lake | None = None, split_at: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    source_dir: str,
+    lake: Lake | None = None,
+    split_at: datetime = TRAIN_BEFORE,
 ) -> DataFrame:
     """Write a week's hourly forecast for every zone to gold, and set it beside what happened."""
     trips = read_input(spark, source_dir, "trip_history")
@@ -66,7 +78,9 @@ def demand_forecast(
     return beside_actuals(forecast.read(), trips.where(~_before(split_at)))
 
 
-def trip_anomaly_scores(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def trip_anomaly_scores(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store what is normal among like trips, and score every trip by how far it is from that."""
     trips = read_input(spark, source_dir, "trip_history")
     norms = (lake or Lake.scratch(spark)).table("models", "peer_norms")

@@ -30,7 +30,7 @@ def with_inputs(rows: DataFrame, traits: list[Column], numbers: list[Column]) ->
 
 
 def fit_robust_regression(examples: DataFrame) -> PipelineModel:
-    """Least squares, refitted with less weight on rows far off the last fit. Each fit is one pass."""
+    """Least squares, refitted with less weight on rows far off the last fit; one pass a fit."""
     with _encoded(examples, neutral_labels=[0.0]) as (encoder, rows, shrinkage):
         solver = LinearRegression(
             solver="normal", weightCol="weight", regParam=shrinkage, standardization=False
@@ -38,7 +38,9 @@ def fit_robust_regression(examples: DataFrame) -> PipelineModel:
         fitted = solver.fit(rows)
         for scale in RESIDUAL_SCALES:
             miss = (F.col("label") - F.col("prediction")) / scale
-            reweighted = fitted.transform(rows).withColumn("weight", F.col("weight") / (1 + miss * miss))
+            reweighted = fitted.transform(rows).withColumn(
+                "weight", F.col("weight") / (1 + miss * miss)
+            )
             fitted = solver.fit(reweighted.drop("prediction"))
         return PipelineModel([*encoder.stages, fitted])
 

@@ -84,7 +84,10 @@ def _duration_inputs(trips: DataFrame) -> DataFrame:
             trait("weekend", is_weekend("pickup_ts_parsed")),
             time_of_week("pickup_ts_parsed"),
         ],
-        numbers=[*log_curve(F.col("trip_distance"), DISTANCE_KNOTS), *daily_waves("pickup_ts_parsed")],
+        numbers=[
+            *log_curve(F.col("trip_distance"), DISTANCE_KNOTS),
+            *daily_waves("pickup_ts_parsed"),
+        ],
     )
 
 

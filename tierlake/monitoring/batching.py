@@ -1,4 +1,4 @@
-"""What a stream's trigger interval costs: waiting time if it is long, small files if it is short."""
+"""What a trigger interval costs: waiting time if it is long, small files if it is short."""
 
 from collections.abc import Sequence
 

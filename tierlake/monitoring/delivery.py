@@ -27,7 +27,9 @@ def repeat_causes(bronze: DataFrame) -> DataFrame:
     has_event_id = F.coalesce(F.col("event_id") != "", F.lit(False))
 
     def firsts(rows: DataFrame, mark: str, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.min("row").alias("row")).select("row", F.lit(1).alias(mark))
+        return rows.groupBy(*keys).agg(F.min("row").alias("row")).select(
+            "row", F.lit(1).alias(mark)
+        )
 
     marks = [
         parsed.select("row", F.when(~has_event_id, 1).alias("new_event")),
@@ -123,7 +125,9 @@ def ingest_backlog(bronze: DataFrame) -> DataFrame:
     sending = [hour_start("sent_at"), F.lit(None)]
     landing = [hour_start("landed_at"), micros_between("sent_at", "landed_at")]
     hours = (
-        messages.select(*_PARTITION, F.stack(F.lit(2), *sending, *landing).alias("hour_start", "wait"))
+        messages.select(
+            *_PARTITION, F.stack(F.lit(2), *sending, *landing).alias("hour_start", "wait")
+        )
         .groupBy(*_PARTITION, "hour_start")
         .agg(
             F.count_if(F.col("wait").isNull()).alias("sent"),

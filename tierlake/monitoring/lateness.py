@@ -42,7 +42,9 @@ def delay_percentiles(bronze: DataFrame, dataset: Dataset, by: str) -> DataFrame
     )
 
 
-def watermark_losses(bronze: DataFrame, dataset: Dataset, delay_minutes: Sequence[int]) -> DataFrame:
+def watermark_losses(
+    bronze: DataFrame, dataset: Dataset, delay_minutes: Sequence[int]
+) -> DataFrame:
     """For each candidate watermark delay, the valid rows and the whole ids that it would lose.
 
     A row is late if its event time is the delay or more behind the front: the newest event time
@@ -83,9 +85,9 @@ def restatements(trips: DataFrame, wait_minutes: Sequence[int]) -> DataFrame:
     hour = hour_start("event_ts_parsed")
     stored_after = micros_between(hour, "silver_ingest_ts") - HOUR
     waits_missed = sum((stored_after >= minutes * MINUTE).cast("int") for minutes in wait_minutes)
-    arrivals = trips.groupBy(hour.alias("hour"), "pu_location_id", waits_missed.alias("missed")).agg(
-        F.count("*").alias("trips"), F.sum(finite("total_amount")).alias("revenue")
-    )
+    arrivals = trips.groupBy(
+        hour.alias("hour"), "pu_location_id", waits_missed.alias("missed")
+    ).agg(F.count("*").alias("trips"), F.sum(finite("total_amount")).alias("revenue"))
     waits = F.posexplode(F.lit(sorted(wait_minutes))).alias("wait_no", "wait_minutes")
     late = F.col("missed") > F.col("wait_no")
     figures = (

@@ -30,7 +30,9 @@ def log_records(lines: DataFrame) -> DataFrame:
     """The lines that are one complete JSON object, as columns. Lines shipped twice count once."""
     # Spark ignores text after an object. Inside a wrapper, such text makes the whole unreadable.
     wrapped = F.concat(F.lit('{"record":'), "log_text", F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"record {_RECORD}, complete boolean", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(
+        wrapped, f"record {_RECORD}, complete boolean", {"allowSingleQuotes": "false"}
+    )
     return (
         lines.select("run_id", "line_no", computed_once(parsed))
         .where(F.col("complete") & F.col("record").isNotNull())
@@ -84,7 +86,9 @@ def run_summaries(lines: DataFrame) -> DataFrame:
     records = log_records(lines).dropna(subset=["query_name", "logged_at"])
     event = F.col("event")
     outcome = F.coalesce(*(F.when(event == name, outcome) for name, outcome in OUTCOMES.items()))
-    closing = F.max(F.when(outcome.isNotNull(), F.struct("line_no", outcome.alias("outcome"), "cause")))
+    closing = F.max(
+        F.when(outcome.isNotNull(), F.struct("line_no", outcome.alias("outcome"), "cause"))
+    )
     runs = records.groupBy("run_id").agg(
         F.min_by("query_name", "line_no").alias("query_name"),
         F.min("logged_at").alias("first_at"),

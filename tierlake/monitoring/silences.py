@@ -52,7 +52,9 @@ def silences(spans: DataFrame, pause: int) -> DataFrame:
     resumed_at = F.lead("first_sign").over(Window.partitionBy("vendor_id").orderBy("first_sign"))
     return (
         spans.where(F.col("vendor_id").isNotNull())
-        .select("vendor_id", F.col("last_sign").alias("silent_from"), resumed_at.alias("resumed_at"))
+        .select(
+            "vendor_id", F.col("last_sign").alias("silent_from"), resumed_at.alias("resumed_at")
+        )
         .where(micros_between("silent_from", F.coalesce("resumed_at", now)) > pause)
     )
 

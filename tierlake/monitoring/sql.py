@@ -77,7 +77,8 @@ judged AS (
     FROM (SELECT unnest([10, 30, 60, 360, 1440, 4320]) AS delay_minutes) LEFT JOIN reports ON true
 )
 SELECT delay_minutes, count(trip_id) AS row_count, count(*) FILTER (late) AS late_rows,
-    count(DISTINCT trip_id) AS trips, trips - count(DISTINCT trip_id) FILTER (NOT late) AS lost_trips
+    count(DISTINCT trip_id) AS trips,
+    trips - count(DISTINCT trip_id) FILTER (NOT late) AS lost_trips
 FROM judged GROUP BY 1
 """
 

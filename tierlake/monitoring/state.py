@@ -10,7 +10,9 @@ from tierlake.streaming.job import StreamJob
 def remembered_ids(job: StreamJob, key: str) -> DataFrame:
     """The keys in a deduplicating stream's last checkpoint, each with its ``state_partition``."""
     state = job.lake.spark.read.format("statestore").load(job.checkpoint.path)
-    return state.select(F.col("partition_id").alias("state_partition"), F.col("key")[key].alias(key))
+    return state.select(
+        F.col("partition_id").alias("state_partition"), F.col("key")[key].alias(key)
+    )
 
 
 def state_audit(job: StreamJob, dataset: Dataset) -> DataFrame:

@@ -38,7 +38,9 @@ def improve_division(links: DataFrame, division: DataFrame) -> DataFrame:
     division, _ = _move_nodes(links, division, total)
     while True:
         merged = materialize(_contract(links, division))
-        apart = merged.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
+        apart = merged.select(
+            F.col("src").alias("node"), F.col("src").alias("community")
+        ).distinct()
         unions, gained = _move_nodes(merged, apart, total)
         if not gained:
             return division
@@ -52,7 +54,9 @@ def _move_nodes(links: DataFrame, division: DataFrame, total: int) -> tuple[Data
     first_score, one_in, attempt = score, 1, 0
     while promised > SMALLEST_GAIN * total**2 * one_in:
         attempt += 1
-        moves = (F.col("gain") > 0) & (F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(one_in)) == 0)
+        moves = (F.col("gain") > 0) & (
+            F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(one_in)) == 0
+        )
         moved = F.when(moves, F.col("target")).otherwise(F.col("community")).alias("community")
         trial = _assess(links, best.select("node", moved), total)
         if trial[1] > score:
@@ -77,7 +81,10 @@ def _assess(links: DataFrame, division: DataFrame, total: int) -> tuple[DataFram
     nodes = (
         ties.join(division, "node")
         .groupBy("node", "community")
-        .agg(F.sum("tie").alias("degree"), sum_or_zero(F.when(at_home, F.col("tie"))).alias("home_tie"))
+        .agg(
+            F.sum("tie").alias("degree"),
+            sum_or_zero(F.when(at_home, F.col("tie"))).alias("home_tie"),
+        )
         .join(volumes.toDF("community", "home_volume"), "community")
     )
 
@@ -98,7 +105,9 @@ def _assess(links: DataFrame, division: DataFrame, total: int) -> tuple[DataFram
         .groupBy("node", "community", share.alias("share"))
         .agg(choice["target"].alias("target"), choice["gain"].alias("gain"))
     )
-    score, promised = moves.agg(sum_or_zero("share"), sum_or_zero(F.greatest("gain", F.lit(0)))).first()
+    score, promised = moves.agg(
+        sum_or_zero("share"), sum_or_zero(F.greatest("gain", F.lit(0)))
+    ).first()
     return moves, int(score), int(promised)
 
 

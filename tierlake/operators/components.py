@@ -36,7 +36,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader"))
         for end in ("src", "dst")
     ]
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("offer"))
+    offers = edges.select(
+        F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("offer")
+    )
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("component"))
 
 

@@ -46,7 +46,9 @@ def _assigned(histograms: DataFrame, centres: tuple[Centre, ...]) -> DataFrame:
     nearest = F.array_min("_squared")
     return (
         histograms.withColumn("_squared", F.transform(table, squared_distance))
-        .withColumns({"cluster": F.array_position("_squared", nearest), "distance": F.sqrt(nearest)})
+        .withColumns(
+            {"cluster": F.array_position("_squared", nearest), "distance": F.sqrt(nearest)}
+        )
         .drop("_squared")
     )
 

@@ -35,7 +35,9 @@ class Lookup:
     the join is a salted shuffle. Both ways work for streams.
     """
 
-    def __init__(self, entries: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> None:
+    def __init__(
+        self, entries: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
+    ) -> None:
         self._entries = entries
         self._key = key
         size = entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

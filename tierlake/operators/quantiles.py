@@ -22,7 +22,9 @@ def exact_percentiles(
     Each is the least value that covers its percent of the key's rows. Null is a key like any
     other. No task has to order more than ``block_width`` values of one key.
     """
-    block = F.struct(F.struct(*keys).alias("key"), floor_div(F.col(value), block_width).alias("number"))
+    block = F.struct(
+        F.struct(*keys).alias("key"), floor_div(F.col(value), block_width).alias("number")
+    )
     placed = rows.select(block.alias("block"), value)
     deciding = Lookup(materialize(_deciding_blocks(placed, percents)), "block")
     counts = (
@@ -41,7 +43,7 @@ def exact_percentiles(
 
 
 def _deciding_blocks(placed: DataFrame, percents: Mapping[str, int]) -> DataFrame:
-    """The blocks that hold a percentile, with all percentiles' ``ranks`` counted from their start."""
+    """The blocks that hold a percentile, with the percentiles' ``ranks`` from the block's start."""
     same_key, count = Window.partitionBy("block.key"), F.col("count")
     population = F.sum(count).over(same_key)
     before = F.sum(count).over(same_key.orderBy("block.number")) - count

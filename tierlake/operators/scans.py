@@ -57,7 +57,9 @@ def scan(
     ).withColumn("_hash", F.xxhash64("_block"))
     same_block = ["_hash", "_block"]
     over_rows = Window.partitionBy(*same_block).orderBy(*order)
-    over_blocks = Window.partitionBy(F.xxhash64("_block.key"), "_block.key").orderBy("_block.number")
+    over_blocks = Window.partitionBy(F.xxhash64("_block.key"), "_block.key").orderBy(
+        "_block.number"
+    )
 
     carries = (
         blocked.where(is_cut)
@@ -110,7 +112,9 @@ def max_before(value: Column | str) -> Step:
     return Step(
         summary=lambda order: F.max(value),
         carry=lambda summary, blocks: F.max(summary).over(blocks.rowsBetween(*_EARLIER)),
-        finish=lambda carry, rows: F.greatest(F.max(value).over(rows.rowsBetween(*_EARLIER)), carry),
+        finish=lambda carry, rows: F.greatest(
+            F.max(value).over(rows.rowsBetween(*_EARLIER)), carry
+        ),
     )
 
 

@@ -37,7 +37,9 @@ TRIPS = Dataset(
     measures={
         "trips": "count(*)",
         "passengers": "coalesce(sum(passenger_count), 0)",
-        "revenue": "coalesce(sum(total_amount) filter (where abs(total_amount) < double('inf')), 0)",
+        "revenue": (
+            "coalesce(sum(total_amount) filter (where abs(total_amount) < double('inf')), 0)"
+        ),
     },
 )
 

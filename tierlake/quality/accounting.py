@@ -45,7 +45,9 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
     ranked = tallies.join(silver.select("trip_id", F.lit(True).alias("stored")), "trip_id", "left")
     ranked = ranked.withColumn(
-        "arrived_first", F.row_number().over(Window.partitionBy("trip_id").orderBy("first_row")) == 1
+        "arrived_first", F.row_number().over(
+            Window.partitionBy("trip_id").orderBy("first_row")
+        ) == 1
     )
 
     rows, valid = F.col("rows"), F.col("trip_id").isNotNull()

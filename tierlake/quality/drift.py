@@ -22,7 +22,9 @@ def field_usage(messages: DataFrame, dataset: Dataset) -> DataFrame:
     It counts the messages that have the name, those where it is null and those where decoding
     discards its value, and tells when it was first and last seen.
     """
-    texts = messages.select("kafka_timestamp", F.col(dataset.payload_column).cast("string").alias("_text"))
+    texts = messages.select(
+        "kafka_timestamp", F.col(dataset.payload_column).cast("string").alias("_text")
+    )
     members = F.col("_members")
     undecoded = names_where({name: F.col(name).isNull() for name in dataset.payload.names})
     # Producers send few shapes, so messages are counted by shape before names multiply them.
@@ -75,7 +77,9 @@ def decoding_differences(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """
     parsed_times = [f"{name}_parsed" for name in dataset.time_texts]
     derived = ["parse_ok", *dataset.payload.names, dataset.key, *parsed_times]
-    records = bronze.withColumns({"ingest_day": utc_day("ingest_ts"), "_stored": F.struct(*derived)})
+    records = bronze.withColumns(
+        {"ingest_day": utc_day("ingest_ts"), "_stored": F.struct(*derived)}
+    )
     differs = {name: ~F.col(name).eqNullSafe(F.col("_stored")[name]) for name in derived}
     patterns = (
         to_bronze(records.drop(*derived), dataset)
@@ -101,11 +105,13 @@ def decoding_differences(bronze: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def column_profile(bronze: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per ingest day and numeric payload field: missing values, and exact facts about the others."""
+    """Per ingest day and numeric payload field: missing values, and exact facts on the rest."""
     numeric = [field.name for field in dataset.payload if isinstance(field.dataType, NumericType)]
     frequencies = (
         bronze.select(
-            utc_day("ingest_ts").alias("ingest_day"), *(F.col(name).cast("double") for name in numeric)
+            utc_day("ingest_ts").alias("ingest_day"), *(
+                F.col(name).cast("double") for name in numeric
+            )
         )
         .unpivot("ingest_day", numeric, "column_name", "value")
         .groupBy("ingest_day", "column_name", "value")
@@ -136,7 +142,9 @@ def distribution_drift(
     bin_no = sum((F.col(column) >= border).cast("int") for border in borders)
 
     def shares(rows: DataFrame, side: str, *keys: Column | str) -> DataFrame:
-        smoothed = [(F.count_if(bin_no == no) + 0.5) / (F.count("*") + len(bins) / 2) for no in bins]
+        smoothed = [
+            (F.count_if(bin_no == no) + 0.5) / (F.count("*") + len(bins) / 2) for no in bins
+        ]
         return (
             rows.where(F.col(by).isNotNull() & is_finite(column))
             .groupBy(*keys)

@@ -35,7 +35,9 @@ def publish_through_gate(
     Silver gets the first valid row to arrive for each trip. Returns the audit with the number of
     silver rows that came from each load.
     """
-    audit, holding, silver = (lake.table(layer, TRIPS.name) for layer in ("audit", "held", "silver"))
+    audit, holding, silver = (
+        lake.table(layer, TRIPS.name) for layer in ("audit", "held", "silver")
+    )
     audit.overwrite(audit_loads(bronze, max_invalid_percent))
     verdicts = Lookup(audit.read().select("load", "published"), "load")
     judged = verdicts.attach(bronze, _load(), "verdict")

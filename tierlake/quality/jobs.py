@@ -24,7 +24,7 @@ DISTANCE_BORDERS = (1, 2, 3, 5, 8)
 
 
 def quality_quarantine(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Stream bronze into silver and quarantine; return the rejected rows and the rules they broke."""
+    """Stream bronze into silver and quarantine; return the rejected rows with their faults."""
     lake = lake or Lake.scratch(spark)
     bronze = input_feed(spark, source_dir, "bronze_trips")
     quarantine = quarantine_job(lake, TRIPS, bronze)
@@ -33,13 +33,17 @@ def quality_quarantine(spark: SparkSession, source_dir: str, lake: Lake | None =
     return rejected.select(*POSITION, "ingest_ts", "trip_id", "raw_json", "failed_rules")
 
 
-def dead_letter_messages(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def dead_letter_messages(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Stream undecodable messages into a dead-letter table; return each one's reason and digest."""
     job = dead_letter_job(lake or Lake.scratch(spark), TRIPS, trip_message_log(spark, source_dir))
     return job.run().select(*POSITION, "reason", "value_bytes", "value_sha256")
 
 
-def dead_letter_salvage(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def dead_letter_salvage(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Mend the dead letters that can be mended, and store them as bronze rows ready for a merge."""
     lake = lake or Lake.scratch(spark)
     letters = dead_letter_job(lake, TRIPS, trip_message_log(spark, source_dir)).run()
@@ -48,7 +52,9 @@ def dead_letter_salvage(spark: SparkSession, source_dir: str, lake: Lake | None
     return salvaged.read().select(*POSITION, "element_no", "repairs", *TRIP_COLUMNS)
 
 
-def quality_gate_publish(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def quality_gate_publish(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Publish the hourly vendor loads with few invalid rows to silver, and hold back the others."""
     bronze = read_input(spark, source_dir, "bronze_trips")
     return publish_through_gate(lake or Lake.scratch(spark), bronze)
@@ -86,19 +92,23 @@ def bronze_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distance_distribution_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Detect days on which a vendor's distances shift from its history, as when the unit changes."""
+    """Detect days when a vendor's distances shift from its history, as after a change of unit."""
     recent = valid_rows(read_input(spark, source_dir, "bronze_trips"), TRIPS)
     history = read_input(spark, source_dir, "trip_history")
     return drift.distribution_drift(recent, history, "trip_distance", "vendor_id", DISTANCE_BORDERS)
 
 
-def distance_unit_repair(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def distance_unit_repair(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store when each vendor switched to kilometres, and return every valid report in miles."""
     reports = valid_rows(read_input(spark, source_dir, "bronze_trips"), TRIPS)
     switches = (lake or Lake.scratch(spark)).table("alerts", "unit_switches")
     switches.overwrite(unit_switches(reports, read_input(spark, source_dir, "trip_history")))
     repaired = in_miles(reports, switches.read())
-    return repaired.select(*POSITION, "ingest_ts", "trip_id", "vendor_id", "trip_distance", "converted")
+    return repaired.select(
+        *POSITION, "ingest_ts", "trip_id", "vendor_id", "trip_distance", "converted"
+    )
 
 
 def trip_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:

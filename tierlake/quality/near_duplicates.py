@@ -23,7 +23,7 @@ _STEPS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
 
 def near_duplicate_groups(trips: DataFrame, tolerance: int = MINUTE) -> DataFrame:
-    """The trips that chains of links join into groups, with the earliest as each group's survivor."""
+    """The trips that chains of links join into groups, with the earliest of each as survivor."""
     points = materialize(_with_company(_grid_points(trips, tolerance)))
     components = connected_components(_linked_cells(points)).withColumnRenamed("node", "cell")
     members = join_spread(points, components, ["cell"], "left").select(
@@ -39,7 +39,9 @@ def near_duplicate_groups(trips: DataFrame, tolerance: int = MINUTE) -> DataFram
         earliest=key_min(F.struct("event_ts_parsed", "trip_id")),
     )
     survivor = (F.col("trip_id") == F.col("earliest.trip_id")).alias("survivor")
-    return groups.where(F.col("group_size") > 1).select("trip_id", "group_id", "group_size", survivor)
+    return groups.where(F.col("group_size") > 1).select(
+        "trip_id", "group_id", "group_size", survivor
+    )
 
 
 def _grid_points(trips: DataFrame, tolerance: int) -> DataFrame:
@@ -51,7 +53,9 @@ def _grid_points(trips: DataFrame, tolerance: int) -> DataFrame:
     column, row = (period_number(time, tolerance) for time in times)
     x, y = (F.pmod(F.unix_micros(time), F.lit(tolerance)) for time in times)
     cell = F.struct(ride.alias("ride"), column.alias("column"), row.alias("row"))
-    return linkable.select("trip_id", "event_ts_parsed", cell.alias("cell"), x.alias("x"), y.alias("y"))
+    return linkable.select(
+        "trip_id", "event_ts_parsed", cell.alias("cell"), x.alias("x"), y.alias("y")
+    )
 
 
 def _with_company(points: DataFrame) -> DataFrame:

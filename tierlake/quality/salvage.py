@@ -36,7 +36,9 @@ def salvage(records: DataFrame, dataset: Dataset) -> DataFrame:
     for repair, new_text in mended.items():
         repairs = F.concat_ws(",", F.nullif("repairs", F.lit("")), F.when(new_text != text, repair))
         rows = rows.withColumns({"repairs": repairs, dataset.payload_column: new_text})
-    return to_bronze(rows.select(*records.columns, "element_no", "repairs"), dataset).where("parse_ok")
+    return to_bronze(rows.select(*records.columns, "element_no", "repairs"), dataset).where(
+        "parse_ok"
+    )
 
 
 def _recased(text: Column, dataset: Dataset) -> Column:

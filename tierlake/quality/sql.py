@@ -13,7 +13,8 @@ from tierlake.layers.sql import (
 )
 
 QUARANTINED_ROWS = f"""
-SELECT {POSITION}, ingest_ts, trip_id, raw_json, array_to_string({FAILED_RULES}, ',') AS failed_rules
+SELECT {POSITION}, ingest_ts, trip_id, raw_json,
+    array_to_string({FAILED_RULES}, ',') AS failed_rules
 FROM bronze_trips WHERE NOT {IS_VALID}
 """
 
@@ -197,5 +198,6 @@ hours AS (
 )
 SELECT *, (blank_rows - row_count * usual_share)
     / sqrt(row_count * usual_share * (1 - usual_share)) AS deviations
-FROM hours WHERE blank_rows >= 5 AND blank_rows / row_count - usual_share >= 0.25 AND deviations >= 6
+FROM hours
+WHERE blank_rows >= 5 AND blank_rows / row_count - usual_share >= 0.25 AND deviations >= 6
 """

@@ -30,7 +30,9 @@ def failed_checks(trips: DataFrame, zones: DataFrame) -> DataFrame:
     fewest_seconds = finite("trip_distance") * FEWEST_SECONDS_PER_MILE
     checks = {
         "unknown_pickup_zone": F.col("pu_location_id").isNotNull() & F.col("pickup_zone").isNull(),
-        "unknown_dropoff_zone": F.col("do_location_id").isNotNull() & F.col("dropoff_zone").isNull(),
+        "unknown_dropoff_zone": F.col("do_location_id").isNotNull() & F.col(
+            "dropoff_zone"
+        ).isNull(),
         "non_finite": ~all_finite,
         "total_mismatch": ~extras.between(*EXTRAS_RANGE),
         "too_long": duration > LONGEST_TRIP,

@@ -49,7 +49,7 @@ def unit_switches(reports: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def in_miles(reports: DataFrame, switches: DataFrame) -> DataFrame:
-    """Convert the distances that landed during their vendor's switch, and mark them ``converted``."""
+    """Convert distances that landed during their vendor's switch, and mark them ``converted``."""
     landed, distance = F.col("ingest_ts"), F.col("trip_distance")
     began = F.coalesce(landed >= F.col("switch.switched_at"), F.lit(False))
     during = began & F.coalesce(landed < F.col("switch.reverted_at"), F.lit(True))

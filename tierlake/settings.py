@@ -34,7 +34,9 @@ class Settings:
     brokers: str = _setting("Kafka bootstrap servers", "localhost:9092")
     topic: str | None = _setting("the topic, by default the dataset's name", None)
     starting_offsets: str = _setting("earliest, latest, or JSON by topic and partition", "earliest")
-    kafka_options: Mapping[str, str] | None = _setting("JSON of connector options", None, json.loads)
+    kafka_options: Mapping[str, str] | None = _setting(
+        "JSON of connector options", None, json.loads
+    )
     max_batch_bytes: int | None = _setting("most bytes of files to a micro-batch", None, int)
 
     trigger: str = _setting("time between micro-batches; empty for none", "10 seconds")
@@ -66,7 +68,9 @@ class Settings:
         topic = self.topic or self.dataset
         if self.source_path:
             return MessageLog(spark, self.source_path, topic, self.starting_offsets)
-        return KafkaTopic(spark, self.brokers, topic, self.starting_offsets, self.kafka_options or {})
+        return KafkaTopic(
+            spark, self.brokers, topic, self.starting_offsets, self.kafka_options or {}
+        )
 
     def source(self, spark: SparkSession, dataset: Dataset) -> Source:
         """What bronze reads: the broker, or files if the dataset has records of its own shape."""

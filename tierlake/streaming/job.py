@@ -99,7 +99,7 @@ class StreamJob:
 
     @property
     def writer_id(self) -> str:
-        """Signs the job's commits. A new checkpoint numbers its batches anew, so it gets a new id."""
+        """Signs the job's commits. A new checkpoint numbers batches anew, so it gets a new id."""
         return self.checkpoint.pinned("writer", lambda: f"{self.query_name}/{uuid.uuid4().hex}")
 
     @property
@@ -214,6 +214,8 @@ def _start_query(
     tuning = {
         **_STATE_CONF,
         "spark.sql.shuffle.partitions": str(partitions),
+        # Each trigger lists the source's folders, by default with a task for every one of them.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(counts_state),
     }
     idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(options.idle_batches)}

@@ -43,7 +43,7 @@ class Replay:
     def play(
         self, job: StreamJob, parts: int | None = None, progress_seconds: float | None = None
     ) -> None:
-        """Run a job that reads :attr:`feed` over the next ``parts``, by default all, and stop it."""
+        """Run a job on :attr:`feed` for the next ``parts``, by default all, and stop it."""
         with job.start(replace(BACK_TO_BACK, progress_seconds=progress_seconds)) as running:
             for _ in self.pending[:parts]:
                 self.deliver()

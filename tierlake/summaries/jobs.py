@@ -17,7 +17,9 @@ HEAVY_ROUTE_ONE_IN = 500
 TRIPS_PER_ZONE = 20
 
 
-def approx_distinct_trips(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def approx_distinct_trips(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store id sketches per hour, and estimate distinct trips and events from them at any grain."""
     sketches = (lake or Lake.scratch(spark)).table("summaries", "hourly_ids")
     sketches.overwrite(hourly_id_sketches(read_input(spark, source_dir, "bronze_trips")))
@@ -42,7 +44,9 @@ def approx_heavy_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     return routes.withColumnsRenamed({"count": "approx_trips", "total": "all_trips"})
 
 
-def approx_replay_filter(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+def approx_replay_filter(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store a Bloom filter of silver's trip ids, and screen bronze's ids against it alone.
 
     Only ids marked ``maybe_stored`` need an exact lookup. The filter's size is kept as the note
@@ -51,11 +55,15 @@ def approx_replay_filter(spark: SparkSession, source_dir: str, lake: Lake | None
     stored = read_input(spark, source_dir, "trip_history")
     blocks = blocks_for(stored.count())
     summary = (lake or Lake.scratch(spark)).versioned("summaries", "stored_trip_ids")
-    summary.commit(Change("build", build_filter(stored, "trip_id", blocks), keeps={}, note=str(blocks)))
+    summary.commit(
+        Change("build", build_filter(stored, "trip_id", blocks), keeps={}, note=str(blocks))
+    )
 
     bronze = read_input(spark, source_dir, "bronze_trips")
     incoming = bronze.groupBy("trip_id").agg(F.count("*").alias("row_count"))
-    return probe_filter(incoming, "trip_id", summary.read(), int(summary.current().note), "maybe_stored")
+    return probe_filter(
+        incoming, "trip_id", summary.read(), int(summary.current().note), "maybe_stored"
+    )
 
 
 def sample_trips_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 LARGEST_SAMPLE = 1000
 
 
-def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, stratum: str, key: str, size: int, seed: int = 0
+) -> DataFrame:
     """Up to ``size`` keys from each stratum, with ``draw_no`` and the ``weight`` they stand for.
 
     The keys with the least hashes are drawn, so the draw depends neither on row order nor on

@@ -33,7 +33,9 @@ def distinct_ids(sketches: DataFrame) -> DataFrame:
 
     figures = [sum_or_zero("row_count").alias("row_count"), estimate("trips"), estimate("events")]
     day_start = period_start(period_number("hour_start", DAY), DAY)
-    hours = sketches.groupBy(F.lit("hour").alias("grain"), F.col("hour_start").alias("period_start"))
+    hours = sketches.groupBy(
+        F.lit("hour").alias("grain"), F.col("hour_start").alias("period_start")
+    )
     days = sketches.groupBy(F.lit("day"), day_start)
     overall = sketches.select(F.lit("all"), F.lit(None).cast("timestamp"), *figures)
     return hours.agg(*figures).union(days.agg(*figures)).union(overall)

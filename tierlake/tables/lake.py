@@ -43,7 +43,9 @@ class Lake:
     def versioned(self, layer: str, name: str, day_column: str | None = None) -> VersionedTable:
         """Like :meth:`table`, for jobs that work on a table's files and versions."""
         if self.table_format not in FILE_FORMATS:
-            raise ValueError(f"Merge and maintain {self.table_format} tables with their own commands")
+            raise ValueError(
+                f"Merge and maintain {self.table_format} tables with their own commands"
+            )
         path = f"{self.data_dir}/{layer}/{name}"
         return VersionedTable(self.spark, path, self.table_format, day_column)
 

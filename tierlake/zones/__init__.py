@@ -1 +1 @@
-"""The city as a network of zones: where cabs end up, how long they need, which zones go together."""
+"""The city as a network of zones: where cabs end up, how long they need, what goes together."""

@@ -69,7 +69,11 @@ def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
         return linked.select(F.col("location_id").alias("node"), label.alias("community"))
 
     start = divided_by(F.xxhash64("district", F.when(F.isnull("district"), F.col("location_id"))))
-    options = [improve_division(links, start), divided_by(F.xxhash64("district")), divided_by(F.lit(0))]
+    options = [
+        improve_division(links, start),
+        divided_by(F.xxhash64("district")),
+        divided_by(F.lit(0)),
+    ]
     best = max(options, key=lambda division: modularity(links, division))
 
     names = best.groupBy("community").agg(F.min("node").alias("area_id"))

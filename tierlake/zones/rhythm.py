@@ -20,7 +20,9 @@ def rhythm_clusters(trips: DataFrame, k: int = 4) -> DataFrame:
         .count()
     )
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.coalesce(by_hour[hour], F.lit(0)))
+    counts = F.transform(
+        F.sequence(F.lit(0), F.lit(23)), lambda hour: F.coalesce(by_hour[hour], F.lit(0))
+    )
     histograms = materialize(
         hourly.groupBy("pu_location_id").agg(counts.alias("counts"), F.sum("count").alias("weight"))
     )
