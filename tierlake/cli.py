@@ -158,7 +158,8 @@ def _erase(call: Call) -> None:
 def _history(call: Call) -> None:
     """List a table's commits."""
     table = call.table()
-    describe_history(table).show(len(table.history), truncate=False)
+    commits = table.current().version + 1
+    describe_history(table).show(commits, truncate=False)
 
 
 def _restore(call: Call) -> None:
