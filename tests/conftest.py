@@ -17,8 +17,11 @@ def shared_session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSe
     conf = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Tests run much code a few times, which the quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tests run much code a few times, which the quick compiler and collector serve best.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms2g "
+            "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

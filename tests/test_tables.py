@@ -4,6 +4,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -321,6 +322,32 @@ def test_row_changes_span_merges_restores_and_copies_of_merged_tables(spark, lak
     assert changes(copy, 0, 1) == b_changed
 
 
+def test_any_mix_of_changes_agrees_with_a_dictionary(spark, table):
+    rng = Random(6)
+    versions = [dict.fromkeys("abcdef", 0)]
+    table.append(keyed(spark, *((key, 0, 0.0) for key in versions[0])).repartition(3))
+    for step in "merge merge restore merge delete merge compact merge restore merge".split():
+        rows = dict(versions[-1])
+        if step == "merge":
+            offers = {key: rng.randrange(2 * len(versions)) for key in rng.sample("abcdefgh", 5)}
+            merge_newer(table, keyed(spark, *((*at, 0.0) for at in offers.items())), "key", "time")
+            rows |= {key: time for key, time in offers.items() if time > rows.get(key, -1)}
+        elif step == "restore":
+            rows = versions[table.restore(len(versions) // 2).version // 2]
+        elif step == "delete":
+            delete_keys(table, keyed(spark, ("a", rows.pop("a"), 0.0)), "key")
+        else:
+            compact(table, ["key"])
+        # A fold, which may come first, changes no row.
+        versions += [versions[-1]] * (len(table.history) - len(versions) - 1) + [rows]
+
+    for number, rows in enumerate(versions):
+        assert sorted(table.read(number).select("key", "time").collect()) == sorted(rows.items())
+    for old, new in (rng.sample(range(len(versions)), 2) for _ in range(8)):
+        changes = row_changes(table, "key", ["key", "time"], old, new).select("key", "time")
+        assert sorted(changes.collect()) == sorted(versions[old].items() ^ versions[new].items())
+
+
 def test_a_second_backfill_adds_nothing(spark, lake):
     silver = lake.versioned("silver", TRIPS.name)
     silver.create(STORED_TRIP)

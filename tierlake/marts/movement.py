@@ -87,17 +87,16 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     two rows, and the running sum is the number under way.
     """
     ends = F.stack(F.lit(2), "pickup_ts_parsed", F.lit(1), "dropoff_ts_parsed", F.lit(-1))
-    moments = (
-        trips.where(duration_micros() > 0)
-        .select("vendor_id", ends.alias("moment", "change"))
-        .groupBy("vendor_id", "moment")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("pickups"))
+    changes = trips.where(duration_micros() > 0).select("vendor_id", ends.alias("moment", "change"))
+    moments = changes.groupBy("vendor_id", "moment").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("pickups")
     )
     levels = scan(
         moments,
         keys=["vendor_id"],
         order=["moment"],
         block=period_number("moment", MINUTE),
+        summarise=changes,
         under_way=running_sum("change"),
     )
     return (

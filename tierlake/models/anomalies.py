@@ -7,7 +7,7 @@ deciles, which the outliers being looked for can't distort.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierlake.functions.numbers import clip, is_finite
@@ -90,30 +90,33 @@ def anomaly_scores(trips: DataFrame, norms: DataFrame) -> DataFrame:
 
     A signal that a trip lacks the figures for is 0. ``trips`` may be a stream.
     """
-    lookup = Lookup(norms, "peers")
     signals = _signals()
+    lookup = Lookup(norms.select("peers", "median", "spread"), "peers")
     overall = {row["peers"]: row for row in norms.where(F.col("peers").isin(*signals)).collect()}
-    deviations = []
     for name, signal in signals.items():
-        trips = lookup.attach(trips, signal.peers, name)
-        median, spread = (
-            F.coalesce(
-                F.col(name)[figure], F.lit(overall[name][figure] if name in overall else 0.0)
-            )
-            for figure in ("median", "spread")
-        )
-        deviation = (signal.value - median) / F.greatest(spread, F.lit(signal.least_spread))
-        bounded = clip(deviation, -MOST_DEVIATIONS, MOST_DEVIATIONS)
-        deviations.append(F.coalesce(bounded, F.lit(0.0)).alias(name))
+        normed = lookup.attach(trips, signal.peers, "_norm")
+        trips = normed.withColumn(name, _deviation(signal, overall.get(name))).drop("_norm")
 
-    score = F.sqrt(sum(F.col(name) * F.col(name) for name in signals))
-    largest = F.greatest(
-        *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in signals)
+    bounded = {name: clip(F.col(name), -MOST_DEVIATIONS, MOST_DEVIATIONS) for name in signals}
+    deviations = trips.select(
+        "trip_id", *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in bounded.items())
     )
-    return trips.select("trip_id", *deviations).select(
+    score = F.sqrt(sum(F.col(name) * F.col(name) for name in signals))
+    largest = F.greatest(*map(F.abs, signals))
+    main_signal = F.coalesce(*(F.when(F.abs(name) == largest, name) for name in signals))
+    return deviations.select(
         "trip_id",
         score.alias("anomaly_score"),
         (score >= REVIEW_THRESHOLD).alias("needs_review"),
-        largest["name"].alias("main_signal"),
+        main_signal.alias("main_signal"),
         *signals,
     )
+
+
+def _deviation(signal: Signal, overall: Row | None) -> Column:
+    """How many spreads a reading is from the median of its peers, or else of all trips."""
+    median, spread = (
+        F.coalesce(F.col("_norm")[figure], F.lit(overall[figure] if overall else 0.0))
+        for figure in ("median", "spread")
+    )
+    return (signal.value - median) / F.greatest(spread, F.lit(signal.least_spread))

@@ -65,7 +65,7 @@ def offset_problems(bronze: DataFrame) -> DataFrame:
     landings = bronze.groupBy(*POSITION).count()
 
     missing = (
-        scan(landings, **along_partition, offset_before=previous(offset))
+        scan(landings, **along_partition, summarise=bronze, offset_before=previous(offset))
         .where(offset - 1 > F.col("offset_before"))
         .select(*_PARTITION, *_run(F.col("offset_before") + 1, offset - 1, "missing", F.lit(0)))
     )

@@ -11,7 +11,7 @@ division is ``(node, community)``. Scores are exact, so every run gives the same
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.numbers import sum_or_zero
@@ -71,38 +71,20 @@ def _assess(links: DataFrame, division: DataFrame, total: int) -> tuple[DataFram
 
     Modularity and gains are multiplied by the square of ``total``, which makes them whole.
     """
-    ties = (
-        links.join(division.toDF("dst", "target"), "dst")
-        .groupBy(F.col("src").alias("node"), "target")
-        .agg(F.sum("weight").alias("tie"))
-    )
-    volumes = ties.groupBy("target").agg(F.sum("tie").alias("volume"))
-    at_home = F.col("target") == F.col("community")
-    nodes = (
-        ties.join(division, "node")
-        .groupBy("node", "community")
-        .agg(
-            F.sum("tie").alias("degree"),
-            sum_or_zero(F.when(at_home, F.col("tie"))).alias("home_tie"),
-        )
-        .join(volumes.toDF("community", "home_volume"), "community")
-    )
-
-    degree, volume, home_volume = F.col("degree"), F.col("volume"), F.col("home_volume")
+    degree, volume, home = F.col("degree"), F.col("volume"), F.col("home")
     gain = 2 * (
-        _product(F.col("tie") - F.col("home_tie"), F.lit(total))
-        - _product(degree, volume - home_volume + degree)
+        _product(F.col("tie") - home["tie"], F.lit(total))
+        - _product(degree, volume - home["volume"] + degree)
     )
     # Two lone nodes would swap places for ever, so a lone node only joins something greater.
-    allowed = (degree < home_volume) | (
-        F.array(volume, F.col("target")) > F.array(home_volume, F.col("community"))
+    allowed = (degree < home["volume"]) | (
+        F.array(volume, F.col("target")) > F.array(home["volume"], home["target"])
     )
-    choice = F.max(F.when(~at_home & allowed, F.struct(gain.alias("gain"), "target")))
-    share = _product("home_tie", F.lit(total)) - _product(degree, home_volume)
+    choice = F.max(F.when(~F.col("at_home") & allowed, F.struct(gain.alias("gain"), "target")))
+    share = _product(home["tie"], F.lit(total)) - _product(degree, home["volume"])
     moves = materialize(
-        ties.join(volumes, "target")
-        .join(nodes, "node")
-        .groupBy("node", "community", share.alias("share"))
+        _ties(links, division)
+        .groupBy("node", home["target"].alias("community"), share.alias("share"))
         .agg(choice["target"].alias("target"), choice["gain"].alias("gain"))
     )
     score, promised = moves.agg(
@@ -111,6 +93,25 @@ def _assess(links: DataFrame, division: DataFrame, total: int) -> tuple[DataFram
     return moves, int(score), int(promised)
 
 
+def _ties(links: DataFrame, division: DataFrame) -> DataFrame:
+    """One row per node and ``target``: a community that it has links to, or its own.
+
+    ``tie`` is the weight between the two, ``degree`` all weight of the node and ``volume`` all of
+    the community. ``home`` repeats the figures of the node's own community.
+    """
+    linked = links.toDF("node", "dst", "weight").join(division.toDF("dst", "target"), "dst")
+    homes = division.toDF("node", "target")
+    ties = (
+        linked.unionByName(homes, allowMissingColumns=True)
+        .groupBy("node", "target")
+        .agg(sum_or_zero("weight").alias("tie"), F.bool_or(F.isnull("dst")).alias("at_home"))
+        .withColumn("volume", F.sum("tie").over(Window.partitionBy("target")))
+    )
+    of_node = Window.partitionBy("node")
+    home = F.max(F.when(F.col("at_home"), F.struct("target", "tie", "volume")))
+    return ties.withColumns({"degree": F.sum("tie").over(of_node), "home": home.over(of_node)})
+
+
 def _contract(links: DataFrame, division: DataFrame) -> DataFrame:
     """The graph whose nodes are the communities."""
     return (

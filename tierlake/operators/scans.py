@@ -37,6 +37,7 @@ def scan(
     order: Sequence[str],
     block: Column,
     only_if: Column | None = None,
+    summarise: DataFrame | None = None,
     **steps: Step,
 ) -> DataFrame:
     """Add one column per named step, computed over each key's rows in ``order``.
@@ -47,28 +48,31 @@ def scan(
 
     Where most keys are tiny, the summaries would be as many as the rows. ``only_if``, a condition
     on the key, then limits the cutting to the keys that need it.
+
+    Where ``rows`` are an aggregate whose input gives the same summaries, pass that input as
+    ``summarise``. It is then reduced to blocks without the aggregate's shuffle.
     """
     is_cut = F.lit(True) if only_if is None else only_if
     # A struct compares nulls as equal, which lets the join and the window share one shuffle. The
     # hash in front of it gives their sorts a plain number to compare first.
     key = F.struct(*keys) if keys else F.lit(0)
-    blocked = rows.withColumn(
-        "_block", F.struct(key.alias("key"), F.when(is_cut, block).alias("number"))
-    ).withColumn("_hash", F.xxhash64("_block"))
-    same_block = ["_hash", "_block"]
+    place = F.struct(key.alias("key"), F.when(is_cut, block).alias("number"))
+    same_block = {"_hash": F.xxhash64(place), "_block": place}
     over_rows = Window.partitionBy(*same_block).orderBy(*order)
-    over_blocks = Window.partitionBy(F.xxhash64("_block.key"), "_block.key").orderBy(
-        "_block.number"
-    )
+    same_key = Window.partitionBy(F.xxhash64("_block.key"), "_block.key")
+    over_blocks = same_key.orderBy("_block.number")
 
     carries = (
-        blocked.where(is_cut)
+        (rows if summarise is None else summarise)
+        .withColumns(same_block)
+        .where(is_cut)
         .groupBy(*same_block)
         .agg(*(step.summary(F.struct(*order)).alias(name) for name, step in steps.items()))
         .withColumns({name: step.carry(F.col(name), over_blocks) for name, step in steps.items()})
     )
     return (
-        blocked.join(carries, same_block, "left")
+        rows.withColumns(same_block)
+        .join(carries, list(same_block), "left")
         .withColumns({name: step.finish(F.col(name), over_rows) for name, step in steps.items()})
         .drop(*same_block)
     )
