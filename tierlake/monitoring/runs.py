@@ -7,6 +7,7 @@ from tierlake.functions.numbers import sum_or_zero
 from tierlake.functions.payload import computed_once
 from tierlake.functions.times import HOUR, micros_between, parse_instant, period_number
 from tierlake.operators.scans import Step, following, max_before, previous, scan
+from tierlake.sources.scratch import materialize
 
 TRIGGER_MS = 10_000
 SHORTEST_SLOW_SPELL = 3
@@ -64,8 +65,12 @@ def batch_metrics(lines: DataFrame) -> DataFrame:
 def slow_spells(lines: DataFrame, trigger_ms: int = TRIGGER_MS) -> DataFrame:
     """The stretches of a run in which batch after batch outlasted the trigger."""
     slow = F.coalesce(F.col("batch_ms") > trigger_ms, F.lit(False))
+    # Written out, the lines are parsed once for both passes of the scan.
+    timings = materialize(
+        _batch_records(lines).select("run_id", "line_no", "num_input_rows", "batch_ms")
+    )
     # The slow batches of one spell have the same last timely batch before them.
-    batches = _along_run(_batch_records(lines), spell=max_before(F.when(~slow, F.col("line_no"))))
+    batches = _along_run(timings, spell=max_before(F.when(~slow, F.col("line_no"))))
     spells = (
         batches.where(slow)
         .groupBy("run_id", "spell")

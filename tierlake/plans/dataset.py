@@ -1,5 +1,6 @@
 """Everything that the bronze, silver and gold jobs need to know about one dataset."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -56,6 +57,11 @@ class Dataset:
         """The bronze columns that identify a landed row and put rows in order of arrival."""
         return ("ingest_ts", *self.position)
 
+    def bears_on_gold(self, column: str) -> bool:
+        """Whether gold may depend on a column, because its event time or an expression names it."""
+        used = " ".join([self.event_time, *self.dimensions.values(), *self.measures.values()])
+        return bool(re.search(rf"(?<!\w){re.escape(column)}(?!\w)", used, re.IGNORECASE))
+
     def with_future_guard(self, tolerance: str) -> "Dataset":
         """Also reject events dated more than ``tolerance``, such as '10 minutes', after landing.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.numbers import finite
 from tierlake.functions.times import MINUTE, period_number, period_start
 from tierlake.operators.lookups import Lookup
+from tierlake.sources.scratch import materialize
 
 KILOMETRES_PER_MILE = 1.609344
 # Even if one sound report in four votes wrongly, a lead this large has odds of 1 in 3^30.
@@ -66,7 +67,7 @@ def _votes_by_minute(reports: DataFrame, history: DataFrame) -> DataFrame:
     voters = reports.where(priced & F.col("vendor_id").isNotNull())
     is_long = F.col("trip_distance") > F.col("usual.miles") * math.sqrt(KILOMETRES_PER_MILE)
     return (
-        Lookup(usual, "band")
+        Lookup(materialize(usual), "band")
         .attach(voters, _fare_band(), "usual")
         .where(F.col("usual").isNotNull())
         .groupBy("vendor_id", period_number("ingest_ts", MINUTE).alias("minute"))
