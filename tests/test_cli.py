@@ -74,12 +74,16 @@ def test_from_published_events_to_gold_and_upkeep(run, lake, awkward_dir, tmp_pa
     assert "|restore" in printed and "/v0000000001/appended/" in printed
 
 
-def test_upserts_follow_the_bronze_stream(run, lake, awkward_dir):
+def test_upserts_follow_the_bronze_stream_and_can_be_erased(run, lake, awkward_dir, tmp_path):
     assert run(f"bronze --drain --source-path {awkward_dir}/trip_messages.parquet") == 0
     assert run("upsert --drain") == 0
     valid_ids = run_sql(awkward_dir, sql.VALID_MESSAGES)["trip_id"].to_pylist()
     assert count(lake, "silver") == len(set(valid_ids))
 
+    write_rows(tmp_path / "ids.parquet", "trip_history", [{"trip_id": valid_ids[0]}])
+    assert run(f"erase silver {tmp_path}/ids.parquet") == run("compact silver") == 0
+    assert count(lake, "silver") == len(set(valid_ids)) - 1
+
 
 @pytest.mark.parametrize("command", ["layers --drain", "rebuild"])
 def test_another_dataset_needs_only_its_name(run, lake, awkward_dir, command):

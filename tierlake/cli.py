@@ -140,9 +140,8 @@ def _compact(call: Call) -> None:
     table = call.table()
     columns = table.current().columns
     by_time = (*call.dataset.arrival, call.dataset.event_time, call.dataset.key)
-    compact(
-        table, [name for name in by_time if name in columns] or columns, call.options.target_bytes
-    )
+    row_order = [name for name in by_time if name in columns] or columns
+    compact(table, row_order, call.options.target_bytes)
 
 
 def _expire(call: Call) -> None:
@@ -183,9 +182,8 @@ def _job(call: Call) -> None:
         if offered.get(parameter.annotation) is not None
     }
     report = call.lake.table("reports", call.options.name)
-    report.overwrite(
-        job(call.lake.spark, call.options.source_dir or call.lake.data_dir, **arguments)
-    )
+    source_dir = call.options.source_dir or call.lake.data_dir
+    report.overwrite(job(call.lake.spark, source_dir, **arguments))
     report.read().show()
 
 

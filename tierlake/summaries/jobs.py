@@ -55,15 +55,13 @@ def approx_replay_filter(
     stored = read_input(spark, source_dir, "trip_history")
     blocks = blocks_for(stored.count())
     summary = (lake or Lake.scratch(spark)).versioned("summaries", "stored_trip_ids")
-    summary.commit(
-        Change("build", build_filter(stored, "trip_id", blocks), keeps={}, note=str(blocks))
-    )
+    bits = build_filter(stored, "trip_id", blocks)
+    summary.commit(Change("build", bits, keeps={}, note=str(blocks)))
 
     bronze = read_input(spark, source_dir, "bronze_trips")
     incoming = bronze.groupBy("trip_id").agg(F.count("*").alias("row_count"))
-    return probe_filter(
-        incoming, "trip_id", summary.read(), int(summary.current().note), "maybe_stored"
-    )
+    stored_blocks = int(summary.current().note)
+    return probe_filter(incoming, "trip_id", summary.read(), stored_blocks, "maybe_stored")
 
 
 def sample_trips_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
