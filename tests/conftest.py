@@ -25,7 +25,6 @@ def shared_session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSe
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tierlake_tests", "OFF", conf)
     yield session

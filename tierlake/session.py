@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The progress bar would run into the job's log lines, which are read back as JSON.
+    "spark.ui.showConsoleProgress": "false",
     # Recording the call site of every column expression takes longer than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
