@@ -68,9 +68,12 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._fs.create(self._at(name), True)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -28,6 +28,12 @@ def new_scratch(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_until_exit(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    root = Folder(spark, scratch_root(spark))
+    return root / root.until_exit(purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
@@ -35,8 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     choose joins by the real size of the rows instead of an estimate. The copy lasts until the
     application ends.
     """
-    root = Folder(rows.sparkSession, scratch_root(rows.sparkSession))
-    return _written(rows, root / f"{root.until_exit('step')}/rows")
+    return _written(rows, f"{scratch_until_exit(rows.sparkSession, 'step')}/rows")
 
 
 @contextmanager
