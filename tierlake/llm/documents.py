@@ -23,17 +23,25 @@ BROADCAST_IDS = 1_000_000
 Batches = Iterator[pa.RecordBatch]
 
 
-def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
-    """``doc_id`` and the given columns, one row per id.
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id``. Rows without an id all stay.
 
-    Rows without an id are left out. Of rows that share an id, the greatest stays. The ids are
-    checked first, so a table without repeats isn't shuffled.
+    Of rows that share an id, the one with the greatest ``text``, and then ``source``, stays. The
+    ids are checked first, so a table without repeats isn't shuffled.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), *columns).where(F.col("doc_id").isNotNull())
-    if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return rows
-    greatest = F.max(F.struct(*columns)).alias("row")
-    return rows.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
+    has_id = F.col("doc_id").isNotNull()
+    by_id = docs.where(has_id).groupBy("doc_id")
+    if by_id.count().where(F.col("count") > 1).isEmpty():
+        return docs
+    order = F.struct(*(name for name in ("text", "source") if name in docs.columns))
+    greatest = by_id.agg(F.max_by(F.struct("*"), order).alias("row"))
+    return greatest.select("row.*").union(docs.where(~has_id))
+
+
+def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id`` and the given columns of :func:`one_row_per_id`, for the rows with an id."""
+    rows = docs.select(F.col("doc_id").cast("long"), *columns)
+    return one_row_per_id(rows.where(F.col("doc_id").isNotNull()))
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.documents import distinct_documents
+from tierlake.llm.documents import distinct_documents, one_row_per_id
 from tierlake.operators.lookups import Lookup
 from tierlake.operators.scans import running_sum, scan
 from tierlake.sources.scratch import materialize
@@ -37,8 +37,8 @@ class Mix:
 
     Attributes:
         quotas: ``shard``, ``source`` and ``blocks``, its whole number of blocks there.
-        pieces: ``doc_id``, ``epoch``, ``shard``, ``first_word`` and ``n_words``: each stretch of a
-            document that a shard takes.
+        pieces: ``doc_id``, ``epoch``, ``shard``, ``first_word``, ``n_words`` and ``is_whole``: each
+            stretch of a document that a shard takes.
         documents: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``, the
             words that the mix takes of the document, repeats counted.
     """
@@ -78,8 +78,8 @@ def mix_sources(
     or empty text has size 0. Rows without an id are left out, and a repeated id counts once.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    measured = docs.select("doc_id", size.alias("size"), _source_key())
-    sized = materialize(distinct_documents(measured, "size", "key"))
+    texts = distinct_documents(docs, "text", "source")
+    sized = materialize(texts.select("doc_id", size.alias("size"), _source_key()))
     weighed = weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
     sources = materialize(
         sized.groupBy("key")
@@ -103,7 +103,9 @@ def mix_sources(
     return Mix(
         quotas=seats.groupBy("shard", "key.source").agg(F.count("*").alias("blocks")),
         pieces=pieces.groupBy("doc_id", "epoch", "shard").agg(
-            F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words")
+            F.min("first_word").alias("first_word"),
+            F.sum("n_words").alias("n_words"),
+            (F.sum("n_words") == F.max("size")).alias("is_whole"),
         ),
         documents=placed.join(taken, "doc_id", "left")
         .select("doc_id", "key.source", "size", "source_size", "target", "taken")
@@ -113,21 +115,15 @@ def mix_sources(
 
 
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix itself: each of its pieces with its ``source`` and its words as ``text``.
+    """The mix itself: each piece, its words as ``text``, and its row as the struct ``document``.
 
     A document that is taken whole keeps its text exactly. It is cut only where a quota ends.
     """
-    size = F.regexp_count("text", F.lit(WORD))
-    measured = docs.select("doc_id", size.alias("size"), _source_key(), "text")
-    texts = distinct_documents(measured, "size", "key", "text")
+    rows = one_row_per_id(docs).select("doc_id", "text", F.struct("*").alias("document"))
     words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
     stretch = F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int"))
-    is_whole = F.col("n_words") == F.col("size")
-    return mix.pieces.join(texts, "doc_id").select(
-        *mix.pieces.columns,
-        "key.source",
-        F.when(is_whole, F.col("text")).otherwise(F.array_join(stretch, "")).alias("text"),
-    )
+    text = F.when(F.col("is_whole"), F.col("text")).otherwise(F.array_join(stretch, ""))
+    return mix.pieces.join(rows, "doc_id").withColumn("text", text)
 
 
 def _source_key() -> Column:
@@ -203,6 +199,7 @@ def _pieces(placed: DataFrame, seats: DataFrame, block_words: int, max_epochs: i
             "doc_id",
             "epoch",
             "shard",
+            "size",
             (lower - start).alias("first_word"),
             (upper - lower).alias("n_words"),
         )
