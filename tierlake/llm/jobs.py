@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.boilerplate import remove_boilerplate
 from tierlake.llm.decontamination import find_contamination
+from tierlake.llm.jaccard import near_duplicate_classes
+from tierlake.llm.language_model import score_texts, train_language_model
+from tierlake.llm.license_templates import COMMON_NAMES, TEMPLATES
+from tierlake.llm.licenses import scan_licenses
 from tierlake.llm.mixing import cyclic_weights, mix_sources
 from tierlake.llm.personal_data import find_personal_data
+from tierlake.llm.search import build_index, search
 from tierlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 TOXIC_FROM = 0.5
 
 _FOLDS = 5
 _TOXICITY_TEST_FOLD = 0
+_LANGUAGE_MODEL_TEST_FOLD = 1
+_QUERY_ONE_IN = 100
 _PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -39,6 +46,11 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the documents that share 80 percent of their five-word shingles."""
+    return near_duplicate_classes(read_table(spark, source_dir, "documents"))
+
+
 def texts_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without the lines that five or more sources carry."""
     cleaned = remove_boilerplate(read_table(spark, source_dir, "documents"))
@@ -52,6 +64,45 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def license_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's licenses. The ``base`` columns count only the three commonest names.
+
+    ``score`` is the best coverage of any template, 0 without a match.
+    """
+    common = [TEMPLATES.index(name) for name in COMMON_NAMES]
+    base = F.filter("matches", lambda match: match["template"].isin(common))
+
+    def labels_of(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return scan_licenses(read_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels_of(base).alias("base_labels"),
+        labels_of(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
+        F.to_json("matches").alias("matches"),
+    )
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document under a trigram model of four fifths of them, and under its unigrams."""
+    docs, held_out = read_table(spark, source_dir, "documents"), _in_fold(_LANGUAGE_MODEL_TEST_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's personal data, with counts and a digest of the four commonest kinds."""
     found = find_personal_data(read_table(spark, source_dir, "documents"))
@@ -71,6 +122,13 @@ def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the whole corpus for the text of every hundredth id."""
+    docs = read_table(spark, source_dir, "documents")
+    queries = docs.select(F.col("doc_id").alias("query_id"), "text")
+    return search(build_index(docs), queries.where(F.col("query_id") % _QUERY_ONE_IN == 0))
+
+
 def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document quotes the benchmark, where, and a digest of the items quoted."""
     docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
