@@ -31,6 +31,8 @@ SPACERS = " .-_~"
 LOOKALIKE_COST = 2.0
 SPACER_COST = 0.5
 REPEAT_COST = 1.0
+# The corpus has disguises too. What looks like one counts only this much towards the model.
+SUSPECT_WEIGHT = 0.01
 
 # The model's symbols: a word border, the 26 letters, any digit and any non-ASCII character.
 _BORDER, _DIGIT, _FOREIGN = 0, 27, 28
@@ -76,7 +78,10 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     )
     counts = np.zeros((_SYMBOLS,) * _ORDER)
     counts.flat[counted["gram"].to_numpy()] = counted["count"].to_numpy()
-    return -np.log(_witten_bell(_within_words(counts))).astype(np.float32).ravel()
+    costs = -np.log(_witten_bell(_within_words(counts) * _trust()))
+    # However many characters stand between two words, they are one border.
+    costs[(_BORDER,) * _ORDER] = 0
+    return costs.astype(np.float32).ravel()
 
 
 def _count_grams(blocks: Batches) -> Batches:
@@ -99,9 +104,19 @@ def _within_words(counts: np.ndarray) -> np.ndarray:
     second = second * (third != _BORDER)
     folded = np.zeros_like(counts)
     np.add.at(folded, (first * (second != _BORDER), second, third, symbol), counts)
+    folded[(_BORDER,) * _ORDER] = 0
     return folded
 
 
+def _trust() -> np.ndarray:
+    """The weight of each gram, which is low where a digit meets a letter or a letter is tripled."""
+    _, second, third, symbol = np.indices((_SYMBOLS,) * _ORDER, sparse=True)
+    is_letter = np.isin(np.arange(_SYMBOLS), list(_LETTERS.translate(_SYMBOL_OF)))
+    mixed = is_letter[third] & (symbol == _DIGIT) | (third == _DIGIT) & is_letter[symbol]
+    tripled = is_letter[symbol] & (second == symbol) & (third == symbol)
+    return np.where(mixed | tripled, SUSPECT_WEIGHT, 1.0)
+
+
 def _witten_bell(counts: np.ndarray) -> np.ndarray:
     lower = _witten_bell(counts.sum(axis=0)) if counts.ndim > 1 else 1 / _SYMBOLS
     kinds = (counts > 0).sum(axis=-1, keepdims=True).clip(min=1)

@@ -1,12 +1,13 @@
 """Scoring documents for toxicity after their disguises have been undone.
 
-The classifier is a noisy OR over the terms of the restored text, which are its words and their
-stems: each term has a chance of making a document toxic by itself. One insult therefore weighs the
-same in a long text as in a short one. The terms and their chances are learnt from labels.
+The classifier is a logistic regression on the terms of the restored text, which are its words and
+their stems, and on its length. Only terms that the labels clearly tie to toxicity take part, and
+their weights can't be negative, so no harmless word outweighs an insult.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,18 @@ from pyspark.sql import functions as F
 from tierlake.llm.arrays import owners_of, run_starts, to_lists
 from tierlake.llm.deobfuscation import Restorer, fit_character_model
 from tierlake.llm.documents import Batches, map_text_blocks
-from tierlake.llm.words import Separators, split_words
+from tierlake.llm.words import Separators, Words, split_words
 from tierlake.sources.scratch import materialized
 
 MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 20_000
 STEM_BYTES = (4, 5)
 
-# The sparse prior: a term stays only if it explains more than so many toxic documents.
-_PRIOR_DOCUMENTS = 0.5
-_FIT_STEPS = 200
+# The log-likelihood ratio by which a term's documents must be more toxic than all.
+MIN_EVIDENCE = 6.0
+
+_SHRINKAGE = 0.03
+_FIT_STEPS, _STEP_SIZE = 300, 0.15
 
 
 @dataclass(frozen=True)
@@ -35,14 +38,30 @@ class ToxicityModel:
     """A character model for decoding, and a classifier for what it decodes.
 
     Attributes:
-        chances: for each hash in ``terms``, the probability that it makes a document toxic.
-        leak: the probability that a document without any of the terms is toxic.
+        terms: the hashes of the words and stems that count.
+        weights: one per term, one for the logarithm of the number of words, and the intercept.
     """
 
     character_costs: np.ndarray
     terms: np.ndarray
-    chances: np.ndarray
-    leak: float
+    weights: np.ndarray
+
+
+class _Evidence(NamedTuple):
+    """Each pair of a text's row and a term that it holds, once, and the words of each text."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    words: np.ndarray
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """Logarithms of the lengths, 0 for a text of a usual few hundred words."""
+        return np.log((self.words + 30) / 300)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        of_terms = np.bincount(self.rows, weights[self.terms], len(self.words))
+        return np.exp(-np.logaddexp(0, -(of_terms + weights[-2] * self.lengths + weights[-1])))
 
 
 def fit_toxicity(
@@ -72,19 +91,20 @@ def fit_toxicity(
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     once_each = sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     restore = partial(_restored_examples, costs=shared_costs)
-    with materialized(map_text_blocks(once_each, restore, "toxic boolean, text string")) as texts:
+    restored = map_text_blocks(once_each, restore, "toxic boolean, text string")
+    with materialized(restored) as texts:
         terms = _suspect_terms(texts, max_terms)
-        listed = partial(_terms_present, terms=terms)
-        examples = map_text_blocks(texts, listed, "toxic boolean, terms array<int>").toArrow()
-    chances, leak = _fit_noisy_or(examples, len(terms))
-    return ToxicityModel(costs, terms[chances > 0], chances[chances > 0], leak)
+        ordered = texts.withColumn("place", F.xxhash64("text", "toxic"))
+        schema = "place long, toxic boolean, words long, terms array<int>"
+        examples = map_text_blocks(ordered, partial(_examples, terms=terms), schema).toArrow()
+    return ToxicityModel(costs, terms, _fit_weights(examples.sort_by("place"), len(terms)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``n_terms``, the model's terms in the restored text.
 
     Every row gets a row, repeated rows and null ids included, and nothing is shuffled. Texts are
-    read whole. A null or empty text scores the model's ``leak``.
+    read whole. A null text scores like an empty one, which has no terms.
     """
     score = partial(_scores, shared=docs.sparkSession.sparkContext.broadcast(model))
     rows = docs.select(F.col("doc_id").cast("long"), "text")
@@ -95,35 +115,34 @@ def _scores(blocks: Batches, shared: Broadcast) -> Batches:
     model = shared.value
     restorer = Restorer(model.character_costs)
     for block in blocks:
-        rows, terms = _matches(restorer.restore(block["text"]), model.terms)
+        evidence = _evidence(restorer.restore(block["text"]), model.terms)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
-                "score": _noisy_or(rows, model.chances[terms], model.leak, len(block)),
-                "n_terms": np.bincount(rows, minlength=len(block)),
+                "score": evidence.scores(model.weights),
+                "n_terms": np.bincount(evidence.rows, minlength=len(block)),
             }
         )
 
 
-def _noisy_or(rows: np.ndarray, chances: np.ndarray, leak: float, count: int) -> np.ndarray:
-    return -np.expm1(np.bincount(rows, np.log1p(-chances), count) + np.log1p(-leak))
-
-
-def _fit_noisy_or(examples: pa.Table, term_count: int) -> tuple[np.ndarray, float]:
-    """Expectation maximisation. Terms that only accompany better ones lose their credit."""
-    toxic = examples["toxic"].to_numpy()
+def _fit_weights(examples: pa.Table, term_count: int) -> np.ndarray:
+    """Minimise the penalised log loss with Adam. Terms may only accuse, and length only excuse."""
     rows = owners_of(pc.list_value_length(examples["terms"]).to_numpy())
-    terms = pc.list_flatten(examples["terms"]).to_numpy()
-    holders = np.bincount(terms, minlength=term_count)
-    rows, terms = rows[toxic[rows]], terms[toxic[rows]]
-    chances, leak = holders / (2 * holders.max(initial=1)), 0.01
-    for _ in range(_FIT_STEPS):
-        likelihood = _noisy_or(rows, chances[terms], leak, len(toxic))
-        credit = np.bincount(terms, chances[terms] / likelihood[rows], term_count)
-        chances = (credit - _PRIOR_DOCUMENTS).clip(min=0) / (holders + _PRIOR_DOCUMENTS)
-        leak = ((leak / likelihood[toxic]).sum() + 0.01) / (len(toxic) + 1)
-    # Rounding hides the order in which the examples were added up.
-    return chances.round(9), round(float(leak), 12)
+    terms, toxic = pc.list_flatten(examples["terms"]).to_numpy(), examples["toxic"].to_numpy()
+    evidence = _Evidence(rows, terms, examples["words"].to_numpy())
+    # Without examples, a document is taken to be clean at odds of about 20 to 1.
+    prior = np.append(np.zeros(term_count + 1), -3.0)
+    shrinkage = np.append(np.full(term_count, _SHRINKAGE), [1.0, _SHRINKAGE])
+    weights, mean, square = prior.copy(), 0.0, 0.0
+    for step in range(1, _FIT_STEPS + 1):
+        errors = evidence.scores(weights) - toxic
+        of_terms = np.bincount(terms, errors[rows], term_count)
+        gradient = np.append(of_terms, [errors @ evidence.lengths, errors.sum()])
+        gradient += shrinkage * (weights - prior)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        weights -= _STEP_SIZE * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.99**step) + 1e-12)
+        weights[:term_count], weights[-2] = weights[:term_count].clip(min=0), min(weights[-2], 0)
+    return weights
 
 
 def _restored_examples(blocks: Batches, costs: Broadcast) -> Batches:
@@ -133,13 +152,19 @@ def _restored_examples(blocks: Batches, costs: Broadcast) -> Batches:
 
 
 def _suspect_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms of at least two toxic examples, and of more toxic than clean ones."""
+    """The terms of more toxic than clean examples, where chance hardly explains that."""
+    all_toxic, everything = examples.agg(F.count_if("toxic"), F.count("*")).first()
+    rate, toxic, clean = (all_toxic + 1) / (everything + 2), F.col("toxic"), F.col("clean")
+    evidence = sum(
+        F.coalesce(seen * F.log(seen / (share * (toxic + clean))), F.lit(0.0))
+        for seen, share in ((toxic, rate), (clean, 1 - rate))
+    )
     suspects = (
         map_text_blocks(examples, _count_terms, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= 2) & (F.col("toxic") > F.col("clean")))
-        .orderBy(F.col("clean") - F.col("toxic"), "term")
+        .where((toxic > clean) & (evidence >= MIN_EVIDENCE))
+        .orderBy(evidence.desc(), "term")
         .limit(max_terms)
     )
     return suspects.toArrow()["term"].to_numpy()
@@ -147,7 +172,7 @@ def _suspect_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 def _count_terms(blocks: Batches) -> Batches:
     for block in blocks:
-        rows, hashes = _terms(block["text"])
+        rows, hashes = _terms(split_words(block["text"], Separators.NOT_ALPHANUMERIC))
         encoded = pc.dictionary_encode(hashes)
         rows, terms = _distinct_pairs(rows, encoded.indices.to_numpy())
         is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[rows]
@@ -158,16 +183,17 @@ def _count_terms(blocks: Batches) -> Batches:
         yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "clean": clean})
 
 
-def _terms_present(blocks: Batches, terms: np.ndarray) -> Batches:
+def _examples(blocks: Batches, terms: np.ndarray) -> Batches:
     for block in blocks:
-        rows, found = _matches(block["text"], terms)
+        rows, found, words = _evidence(block["text"], terms)
         listed = to_lists(found.astype(np.int32), np.searchsorted(rows, np.arange(len(block) + 1)))
-        yield pa.record_batch({"toxic": block["toxic"], "terms": listed})
+        yield pa.record_batch(
+            {"place": block["place"], "toxic": block["toxic"], "words": words, "terms": listed}
+        )
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every word, and of every stem that is shorter than its word."""
-    words = split_words(texts, Separators.NOT_ALPHANUMERIC)
     rows, hashes = [owners_of(words.counts)], [words.hashes()]
     for size in STEM_BYTES:
         has_stem = words.lengths > size
@@ -177,11 +203,11 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
-def _matches(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a row and the index of a term that it holds, once."""
-    rows, hashes = _terms(texts)
+def _evidence(texts: pa.Array, terms: np.ndarray) -> _Evidence:
+    words = split_words(texts, Separators.NOT_ALPHANUMERIC)
+    rows, hashes = _terms(words)
     places = pc.index_in(hashes, pa.array(terms, pa.int64())).fill_null(-1).to_numpy()
-    return _distinct_pairs(rows[places >= 0], places[places >= 0])
+    return _Evidence(*_distinct_pairs(rows[places >= 0], places[places >= 0]), words.counts)
 
 
 def _distinct_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
