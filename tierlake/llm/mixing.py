@@ -194,7 +194,8 @@ def _pieces(placed: DataFrame, seats: DataFrame, block_words: int, max_epochs: i
         placed.where(F.col("size") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", F.explode(blocks))
-        .join(seats, ["key", "block"])
+        # Seats compress so well that their size on disk would get too many of them broadcast.
+        .join(seats.hint("merge"), ["key", "block"])
         .select(
             "doc_id",
             "epoch",
