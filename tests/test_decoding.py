@@ -58,6 +58,15 @@ DECODINGS = [
         FOUND | {"tip_amount": 1},
     ),
     (f'{{{REQUIRED}, "event_ts": null}}', {"event_id": "e"}),
+    (f'{{{REQUIRED}, "tip_amount": "+INF", "fare_amount": "-INF"}}', FOUND),
+    (
+        f'{{{REQUIRED}, "tip_amount": "+Infinity", "fare_amount": Infinity, "total_amount": 2}}',
+        FOUND | {"fare_amount": INF, "total_amount": 2},
+    ),
+    (
+        '{"event_id": {"a": 1, "a": 2}, "event_ts": "t", "vendor_id": "x", "tip_amount": 1}',
+        {"event_id": '{"a":1,"a":2}', "event_ts": "t", "tip_amount": 1},
+    ),
 ]
 
 
@@ -83,6 +92,7 @@ INSTANTS = {
     **dict.fromkeys([None, "", "now", "epoch", "1741253561", "123456", "2024/07/05", "-2024"]),
     **dict.fromkeys(["2024-13-01", "2024-02-30", "2024-07-05 24:00:00", "10:30:00", "T10:30"]),
     **dict.fromkeys(["2024-07-05+00:00", "10:30:00+00:00", "2024-07-05 09:05:01 Nowhere"]),
+    **dict.fromkeys(["2024-07-05T09:05:01.+00:00", "2024-07-05T09:05:01.+01:00"]),
 }
 
 

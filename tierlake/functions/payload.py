@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, VariantType
 
 _DAMAGE = "_damaged_text"
 _KEEP_DAMAGE = {"columnNameOfCorruptRecord": _DAMAGE}
+# Spellings that Spark takes for infinities beside "Infinity" and "-Infinity".
+_LOOSE_INFINITIES = ("+INF", "-INF", "+Infinity")
 
 
 def with_payload(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
@@ -20,15 +22,22 @@ def with_payload(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
         raise ValueError(f"Payload fields clash with existing columns: {', '.join(clashes)}")
 
     flagged = StructType([*schema.fields, StructField(_DAMAGE, StringType())])
-    decoded, last = F.col("_decoded"), F.col("_last")
-    fields = [
-        F.when(last.isNull() | last[name].isNotNull(), decoded[name]).alias(name)
-        for name in schema.names
-    ]
+    decoded, last, spelt = F.col("_decoded"), F.col("_last"), F.col("_spelt")
+    doubles = [field.name for field in schema if field.dataType == DoubleType()]
+
+    def checked(field: StructField) -> Column:
+        if field.dataType == StringType():
+            return decoded[field.name]
+        is_sound = last.isNull() | last[field.name].isNotNull()
+        if field.name in doubles:
+            is_sound &= spelt.isNull() | ~spelt[field.name].isin(*_LOOSE_INFINITIES)
+        return F.when(is_sound, decoded[field.name])
+
     return (
         rows.withColumn("_decoded", F.from_json(text, flagged, _KEEP_DAMAGE))
         .withColumn("_last", _last_values(decoded[_DAMAGE], schema))
-        .select(*rows.columns, *fields)
+        .withColumn("_spelt", _spellings(F.col(text), decoded, doubles))
+        .select(*rows.columns, *(checked(field).alias(field.name) for field in schema))
     )
 
 
@@ -47,12 +56,20 @@ def _last_values(damaged_text: Column, schema: StructType) -> Column:
     Where the last value has the wrong type, Spark falls back on an earlier one. Only texts with
     a type error can be affected, so only those pay for this second reading.
     """
-    untyped = StructType([StructField(name, VariantType()) for name in schema.names])
+    typed = [field.name for field in schema if field.dataType != StringType()]
+    untyped = StructType([StructField(name, VariantType()) for name in typed])
     # A variant would write 1.0 back as 1, which an integer field would then accept.
     fractional = F.replace(damaged_text, F.lit(".0"), F.lit(".5"))
     return F.from_json(F.to_json(F.from_json(fractional, untyped)), schema)
 
 
+def _spellings(text: Column, decoded: Column, doubles: list[str]) -> Column:
+    """The double fields as they are spelt. Only a text with an infinity is read again for that."""
+    sizes = F.array(*(F.abs(decoded[name]) for name in doubles)).cast("array<double>")
+    as_texts = StructType([StructField(name, StringType()) for name in doubles])
+    return F.from_json(F.when(F.array_contains(sizes, float("inf")), text), as_texts)
+
+
 def object_members(text: Column | str) -> Column:
     """The top-level (key, value) pairs of a JSON object, in order; null if it is unreadable."""
     return F.map_entries(F.from_json(text, "map<string,string>"))

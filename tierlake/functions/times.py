@@ -22,10 +22,8 @@ _WITHOUT_ZONE = (
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text as an instant: UTC unless it names a zone, null if it is unreadable."""
     since_1970 = text.try_cast("timestamp_ntz") - F.lit("1970").cast("timestamp_ntz")
-    usual_shape = text.endswith("+00:00") & (F.substring(text, 5, 1) == "-")
-    return F.when(usual_shape | text.rlike(_WITH_ZONE), text.try_cast("timestamp")).when(
-        text.rlike(_WITHOUT_ZONE), F.timestamp_seconds(since_1970.cast("decimal(18,6)"))
-    )
+    zoned, in_utc = text.try_cast("timestamp"), F.timestamp_seconds(since_1970.cast("decimal(18,6)"))
+    return F.when(text.rlike(_WITH_ZONE), zoned).when(text.rlike(_WITHOUT_ZONE), in_utc)
 
 
 def floor_div(number: Column, divisor: int) -> Column:
@@ -78,3 +76,9 @@ def week_start(instant: Column | str) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)
+
+
+def interval_micros(interval: str) -> str:
+    """SQL for the microseconds in an interval such as '10 minutes'."""
+    seconds = f"cast(cast(interval {interval} as interval second) as decimal(18, 6))"
+    return f"bigint({seconds} * {SECOND})"

@@ -29,13 +29,15 @@ _RECORD = (
 
 def log_records(lines: DataFrame) -> DataFrame:
     """The lines that are one complete JSON object, as columns. Lines shipped twice count once."""
-    # Spark ignores text after an object. Inside a wrapper, such text makes the whole unreadable.
+    # Spark ignores text after an object. Inside a wrapper, such text makes the whole unreadable,
+    # or else gives the wrapper further keys.
     wrapped = F.concat(F.lit('{"record":'), "log_text", F.lit(',"complete":true}'))
     parsed = F.from_json(
         wrapped, f"record {_RECORD}, complete boolean", {"allowSingleQuotes": "false"}
     )
     return (
-        lines.select("run_id", "line_no", computed_once(parsed))
+        lines.where(F.size(F.json_object_keys(wrapped)) == 2)
+        .select("run_id", "line_no", computed_once(parsed))
         .where(F.col("complete") & F.col("record").isNotNull())
         .select(
             "run_id",
