@@ -64,9 +64,8 @@ def test_the_forecast_holds_up_against_each_zones_mean(spark, request, folder, a
     forecast = jobs.demand_forecast(spark, source_dir).toArrow().to_pandas()
     trips = run_sql(source_dir, "FROM trip_history").to_pandas()
     zones = run_sql(source_dir, "FROM taxi_zones").num_rows
-    assert len(forecast.drop_duplicates(["location_id", "hour_start"])) == len(
-        forecast
-    ) == zones * 168
+    assert len(forecast) == zones * 168
+    assert not forecast.duplicated(["location_id", "hour_start"]).any()
 
     actual = trips.groupby(["pu_location_id", trips.event_ts_parsed.dt.floor("h")]).size()
     cells = pd.MultiIndex.from_frame(forecast[["location_id", "hour_start"]])
@@ -77,6 +76,23 @@ def test_the_forecast_holds_up_against_each_zones_mean(spark, request, folder, a
     assert errors.mean() <= allowed * ((means - forecast.trips) ** 2).mean()
 
 
+def test_rare_payment_types_get_tip_chances_of_their_own(spark):
+    payments = [1] * 455 + [2] * 455 + [3] * 45 + [4] * 45
+    rows = [{"payment_type": payment, "tip_amount": payment % 2} for payment in payments]
+    trips = frame(spark, "trip_history", rows)
+    scored = trip_models.predict_tips(trip_models.fit_tips(trips), trips).collect()
+    assert all(abs(row["tip_probability"] - row["tip_amount"]) < 0.03 for row in scored)
+
+
+@pytest.mark.parametrize("days", [range(-20, 1), range(10, 17), range(-60, 17)])
+def test_a_steady_rate_is_forecast_from_any_span_of_history(spark, days):
+    times = [march(day, hour) for day in days for hour in range(24)] * 3 + [march(-400)]
+    rows = [{"pu_location_id": 1, "event_ts_parsed": time} for time in times]
+    zones = frame(spark, "taxi_zones", [{"location_id": 1}])
+    forecast = forecast_week(frame(spark, "trip_history", rows), zones, march(17)).collect()
+    assert [row["forecast_trips"] for row in forecast] == pytest.approx([3] * 168, rel=0.01)
+
+
 def test_later_trips_never_change_a_forecast(spark, awkward_dir):
     trips, zones = (read_input(spark, awkward_dir, name) for name in ("trip_history", "taxi_zones"))
     earlier = trips.where(F.col("event_ts_parsed") < march(17))

@@ -16,10 +16,10 @@ from tierlake.models.features import time_of_week, trait
 from tierlake.operators.lookups import Lookup
 from tierlake.plans.trips import ROUTE, duration_micros
 
-# With fewer peers than this, a trip is compared with all trips.
-FEWEST_PEERS = 30
-# No signal counts for more deviations than this, which is what NaN and infinite figures get.
-MOST_DEVIATIONS = 50.0
+# The yardstick of all trips counts as much as that of so many peers.
+BORROWED_PEERS = 15
+# Beyond so many deviations a signal grows only with their logarithm. NaN counts as infinite.
+PLAIN_DEVIATIONS = 50.0
 REVIEW_THRESHOLD = 6.0
 # The distance between the outer deciles of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2.563
@@ -81,7 +81,6 @@ def peer_norms(trips: DataFrame) -> DataFrame:
             deciles[1].alias("median"),
             ((deciles[2] - deciles[0]) / _DECILE_RANGE).alias("spread"),
         )
-        .where((F.col("trips") >= FEWEST_PEERS) | (F.col("peers") == F.col("signal")))
     )
 
 
@@ -91,13 +90,13 @@ def anomaly_scores(trips: DataFrame, norms: DataFrame) -> DataFrame:
     A signal that a trip lacks the figures for is 0. ``trips`` may be a stream.
     """
     signals = _signals()
-    lookup = Lookup(norms.select("peers", "median", "spread"), "peers")
+    lookup = Lookup(norms.select("peers", "trips", "median", "spread"), "peers")
     overall = {row["peers"]: row for row in norms.where(F.col("peers").isin(*signals)).collect()}
     for name, signal in signals.items():
         normed = lookup.attach(trips, signal.peers, "_norm")
         trips = normed.withColumn(name, _deviation(signal, overall.get(name))).drop("_norm")
 
-    bounded = {name: clip(F.col(name), -MOST_DEVIATIONS, MOST_DEVIATIONS) for name in signals}
+    bounded = {name: _damped(F.col(name)) for name in signals}
     deviations = trips.select(
         "trip_id", *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in bounded.items())
     )
@@ -114,9 +113,18 @@ def anomaly_scores(trips: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _deviation(signal: Signal, overall: Row | None) -> Column:
-    """How many spreads a reading is from the median of its peers, or else of all trips."""
-    median, spread = (
-        F.coalesce(F.col("_norm")[figure], F.lit(overall[figure] if overall else 0.0))
-        for figure in ("median", "spread")
-    )
-    return (signal.value - median) / F.greatest(spread, F.lit(signal.least_spread))
+    """How many spreads a reading is from the median of its peers, blended with that of all trips."""
+    trust = F.col("_norm.trips") / (F.col("_norm.trips") + BORROWED_PEERS)
+
+    def blended(figure: str) -> Column:
+        common = F.lit(overall[figure] if overall else 0.0)
+        return F.coalesce(common + trust * (F.col("_norm")[figure] - common), common)
+
+    spread = F.greatest(blended("spread"), F.lit(signal.least_spread))
+    return (signal.value - blended("median")) / spread
+
+
+def _damped(deviation: Column) -> Column:
+    """A finite value that is nearly the deviation while that is small, and keeps its order."""
+    scaled = clip(deviation, -1e100, 1e100) / PLAIN_DEVIATIONS
+    return PLAIN_DEVIATIONS * F.signum(scaled) * F.asinh(F.abs(scaled))

@@ -1,20 +1,22 @@
 """Forecasting each zone's hourly demand for the week ahead.
 
-A zone's recent volume is spread over the hours of weekdays and weekends. Few trips say little
-about that rhythm, so a zone borrows from the zones of its kind, a kind from the whole city, and
-the city from an even spread, each in proportion to how little data it has.
+Every earlier trip counts, the more the later it is. A zone's volume is spread over the hours of
+weekdays and weekends. Few trips say little about that rhythm, so a zone borrows from the zones of
+its kind, a kind from the whole city, and the city from an even spread, each in proportion to how
+little data it has.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.times import HOUR, hour_of_day, is_weekend, period_number, period_start
+from tierlake.functions.times import DAY, HOUR, hour_of_day, is_weekend, period_number, period_start
 from tierlake.marts.demand import HOURS_PER_WEEK, zone_hours
 from tierlake.sources.scratch import materialize
 
-HISTORY_WEEKS = 2
+# A trip counts half as much as one that is so many days newer.
+HALF_LIFE_DAYS = 14
 # The borrowed rhythm counts as much as this many trips of one's own.
 BORROWED_TRIPS = 300
 
@@ -25,12 +27,23 @@ def forecast_week(trips: DataFrame, zones: DataFrame, origin: datetime) -> DataF
     Only trips from before the origin are read.
     """
     event_time = F.col("event_ts_parsed")
-    history = trips.where(
-        (event_time >= origin - timedelta(weeks=HISTORY_WEEKS)) & (event_time < origin)
+    daily = materialize(
+        trips.where(event_time < origin)
+        .groupBy(
+            F.col("pu_location_id").alias("location_id"),
+            _slot(event_time).alias("slot"),
+            period_number(event_time, DAY).alias("day"),
+        )
+        .count()
+    )
+    weight = F.pow(0.5, (period_number(F.lit(origin), DAY) - F.col("day")) / HALF_LIFE_DAYS)
+    weekdays, weekend_days = _days_observed(daily, weight)
+    # Counts are restated as if the days observed had made up whole weeks.
+    weeks = max(weekdays + weekend_days, 1) / 7
+    balance = F.when(F.col("slot") < 24, 5 / max(weekdays, 0.5)).otherwise(2 / max(weekend_days, 0.5))
+    counts = daily.groupBy("location_id", "slot").agg(
+        F.sum(F.col("count") * weight * balance * weeks).alias("count")
     )
-    counts = history.groupBy(
-        F.col("pu_location_id").alias("location_id"), _slot(event_time).alias("slot")
-    ).count()
     grid = zones.select(
         "location_id",
         F.struct("zone_kind").alias("kind"),
@@ -50,9 +63,9 @@ def forecast_week(trips: DataFrame, zones: DataFrame, origin: datetime) -> DataF
     )
 
     volume = _total("location_id")
-    rate = volume * _blend(volume, F.col("kind_share")) / (weekly_hours * HISTORY_WEEKS)
+    rate = volume * _blend(volume, F.col("kind_share")) / (weekly_hours * weeks)
     rates = by_zone.join(kinds, ["kind", "slot"]).select(
-        "location_id", "slot", rate.alias("forecast_trips")
+        "location_id", "slot", F.round(rate, 9).alias("forecast_trips")
     )
 
     first_hour = period_number(F.lit(origin), HOUR)
@@ -76,6 +89,20 @@ def beside_actuals(forecast: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def _days_observed(daily: DataFrame, weight: Column) -> tuple[float, float]:
+    """The weight of the weekdays, and of the days at weekends, that the history covers.
+
+    A day with under half the trips of the typical trip's day, such as one that only stray or late
+    events date from, counts in proportion.
+    """
+    days = _totals(daily.withColumn("is_weekday", F.col("slot") < 24), "day", "is_weekday")
+    trips = F.col("count").cast("double")
+    typical = days.agg(F.sum(trips * trips) / F.sum(trips)).first()[0] or 1
+    covered = weight * F.least(2 * trips / typical, F.lit(1.0))
+    observed = dict(days.groupBy("is_weekday").agg(F.sum(covered)).collect())
+    return observed.get(True, 0.0), observed.get(False, 0.0)
+
+
 def _slot(instant: Column) -> Column:
     """0 to 23 for the hours of a weekday, 24 to 47 for those of a day at the weekend."""
     return hour_of_day(instant) + 24 * is_weekend(instant).cast("int")

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from tierlake.sources.folders import Folder
 from tierlake.tables.lake import Lake
 
-# Rarer traits, like unseen ones, have no effect. The limit keeps the normal equations small.
-FEWEST_TRAIT_ROWS = 50
-MOST_TRAITS = 2000
 # Each coefficient is drawn towards zero as if by this many rows.
 SHRINKAGE_ROWS = 2.0
+# What a row of rare outcome weighs in a logistic fit, against a row in least squares.
+_LOGISTIC_ROW_WEIGHT = 0.05
 # The residuals at which a row counts half, from one refit to the next.
 RESIDUAL_SCALES = (0.5, 0.2)
 
@@ -30,11 +29,12 @@ def with_inputs(rows: DataFrame, traits: list[Column], numbers: list[Column]) ->
 
 
 def fit_robust_regression(examples: DataFrame) -> PipelineModel:
-    """Least squares, refitted with less weight on rows far off the last fit; one pass a fit."""
+    """Least squares, refitted with less weight on rows far off the last fit.
+
+    With up to a few thousand traits a fit is one pass; beyond that Spark iterates.
+    """
     with _encoded(examples, neutral_labels=[0.0]) as (encoder, rows, shrinkage):
-        solver = LinearRegression(
-            solver="normal", weightCol="weight", regParam=shrinkage, standardization=False
-        )
+        solver = LinearRegression(weightCol="weight", regParam=shrinkage, standardization=False)
         fitted = solver.fit(rows)
         for scale in RESIDUAL_SCALES:
             miss = (F.col("label") - F.col("prediction")) / scale
@@ -48,8 +48,9 @@ def fit_robust_regression(examples: DataFrame) -> PipelineModel:
 def fit_classifier(examples: DataFrame) -> PipelineModel:
     """Logistic regression on a label of 0 or 1."""
     with _encoded(examples, neutral_labels=[0.0, 1.0]) as (encoder, rows, shrinkage):
+        penalty = shrinkage * _LOGISTIC_ROW_WEIGHT
         solver = LogisticRegression(
-            weightCol="weight", regParam=shrinkage, standardization=False, tol=1e-4
+            weightCol="weight", regParam=penalty, standardization=False, tol=1e-4
         )
         return PipelineModel([*encoder.stages, solver.fit(rows)])
 
@@ -71,9 +72,8 @@ def _encoded(
         F.lit(0.001),
     )
     weighted = examples.select("traits", *numbers, "label", F.lit(1.0).alias("weight")).union(prior)
-    traits = CountVectorizer(
-        inputCol="traits", outputCol="trait_vector", minDF=FEWEST_TRAIT_ROWS, vocabSize=MOST_TRAITS
-    )
+    # Every trait gets a coefficient, however rare it is; shrinkage keeps those of few rows small.
+    traits = CountVectorizer(inputCol="traits", outputCol="trait_vector", vocabSize=2**31 - 1)
     features = VectorAssembler(inputCols=["trait_vector", *numbers], outputCol="features")
     encoder = Pipeline(stages=[traits, features]).fit(weighted)
     rows = encoder.transform(weighted).select("features", "label", "weight").persist()
