@@ -155,6 +155,8 @@ def test_distances_are_converted_exactly_while_a_vendor_sends_kilometres(spark,
         3: range(50, 200),
         4: range(10, 20),
         None: range(0),
+        5: [*range(0, 50), *range(240, 300)],
+        6: [*range(40, 140), *range(175, 260)],
     }
 
     def trip(vendor: int | None, minute: int, unit: float) -> dict:
@@ -181,9 +183,10 @@ def test_distances_are_converted_exactly_while_a_vendor_sends_kilometres(spark,
     converted = {row["trip_id"]: row["trip_distance"] for row in repaired if row["converted"]}
     expected = {
         f"{vendor}/{minute}": 1 + minute % 7
-        for vendor in (2, 3)
+        for vendor in (2, 3, 5, 6)
         for minute in in_kilometres[vendor]
     }
     assert len(repaired) == len(reports) and converted == pytest.approx(expected)
-    switches = records(lake.table("alerts", "unit_switches").read().orderBy("vendor_id"))
-    assert [row["reverted_at"] for row in switches] == [None, march(1) + 200 * MINUTE]
+    switches = lake.table("alerts", "unit_switches").read().orderBy("vendor_id", "switched_at")
+    ends = [minute and march(1) + minute * MINUTE for minute in (None, 200, 50, None, 140, 260)]
+    assert [row["reverted_at"] for row in records(switches)] == ends

@@ -1,13 +1,13 @@
 """Finding when a vendor's feed reported kilometres for miles, and undoing that.
 
 A fare tells roughly how far a trip went, whatever unit its distance is in. So each report votes
-for the unit that brings it closer to the usual distance for its fare, and a vendor's switch is the
-stretch of time in which kilometres lead by the most votes.
+for the unit that brings it closer to the usual distance for its fare. A vendor has changed its unit
+whenever the other one builds up a decisive lead, and the change is dated to where that lead began.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.numbers import finite
@@ -21,42 +21,59 @@ DECISIVE_LEAD = 30
 
 
 def unit_switches(reports: DataFrame, history: DataFrame) -> DataFrame:
-    """Per vendor that switched: ``switched_at``, ``reverted_at`` and the ``lead`` of kilometres.
+    """Every stretch in which a vendor sent kilometres: ``switched_at`` and ``reverted_at``.
 
     The times are landing times, to the minute. ``reverted_at`` is null until miles have led
-    decisively again. ``history`` must be in miles. Only a vendor's clearest stretch is reported.
+    decisively again. ``history`` must be in miles. Votes are added up per minute first, so the
+    calendar bounds a vendor's series however many reports it has.
     """
-    in_order = Window.partitionBy("vendor_id").orderBy("minute")
-    level, minute = F.col("level"), F.col("minute")
-    trough = F.max(F.struct((F.col("votes") - level).alias("depth"), minute)).over(in_order)
-    stretches = (
+    series = F.array_sort(F.collect_list(F.struct("minute", "votes")))
+    nought = F.lit(0).cast("long")
+    start = _tally(F.array().cast("array<long>"), nought, nought)
+    changes = F.aggregate(series, start, _counted)["changes"].alias("changes")
+    return (
         _votes_by_minute(reports, history)
-        .withColumn("level", F.sum("votes").over(in_order))
+        .groupBy("vendor_id")
+        .agg(changes)
+        .select("*", F.posexplode("changes").alias("place", "minute"))
+        .where(F.col("place") % 2 == 0)
         .select(
             "vendor_id",
-            (level + trough["depth"]).alias("lead"),
-            period_start(trough["minute"], MINUTE).alias("switched_at"),
-            period_start(minute + 1, MINUTE).alias("until"),
-            (level - F.sum("votes").over(Window.partitionBy("vendor_id"))).alias("lost_since"),
+            period_start(F.col("minute"), MINUTE).alias("switched_at"),
+            period_start(F.get("changes", F.col("place") + 1), MINUTE).alias("reverted_at"),
         )
     )
-    best = F.max(F.struct("lead", "until", "switched_at", "lost_since"))
-    switches = stretches.groupBy("vendor_id").agg(
-        best["switched_at"].alias("switched_at"),
-        F.when(best["lost_since"] >= DECISIVE_LEAD, best["until"]).alias("reverted_at"),
-        best["lead"].alias("lead"),
-    )
-    return switches.where(F.col("lead") >= DECISIVE_LEAD)
 
 
 def in_miles(reports: DataFrame, switches: DataFrame) -> DataFrame:
-    """Convert distances that landed during their vendor's switch, and mark them ``converted``."""
+    """Convert distances that landed during a switch of their vendor, and mark them ``converted``."""
     landed, distance = F.col("ingest_ts"), F.col("trip_distance")
-    began = F.coalesce(landed >= F.col("switch.switched_at"), F.lit(False))
-    during = began & F.coalesce(landed < F.col("switch.reverted_at"), F.lit(True))
+
+    def covers(switch: Column) -> Column:
+        has_reverted = F.coalesce(landed >= switch["reverted_at"], F.lit(False))
+        return (landed >= switch["switched_at"]) & ~has_reverted
+
+    stretches = F.collect_list(F.struct("switched_at", "reverted_at")).alias("stretches")
+    by_vendor = Lookup(switches.groupBy("vendor_id").agg(stretches), "vendor_id")
+    during = F.coalesce(F.exists("vendor.stretches", covers), F.lit(False))
     miles = F.when(during, distance / KILOMETRES_PER_MILE).otherwise(distance)
-    matched = Lookup(switches, "vendor_id").attach(reports, F.col("vendor_id"), "switch")
-    return matched.withColumns({"trip_distance": miles, "converted": during}).drop("switch")
+    matched = by_vendor.attach(reports, F.col("vendor_id"), "vendor")
+    return matched.withColumns({"trip_distance": miles, "converted": during}).drop("vendor")
+
+
+def _tally(changes: Column, lead: Column, since: Column) -> Column:
+    """The minutes of a vendor's changes so far, and the other unit's lead and its first minute."""
+    return F.struct(changes.alias("changes"), lead.alias("lead"), since.alias("since"))
+
+
+def _counted(tally: Column, step: Column) -> Column:
+    """The tally after one more minute's votes. A lead that is used up starts anew."""
+    changes, nought = tally["changes"], F.lit(0).cast("long")
+    for_other_unit = F.when(F.size(changes) % 2 == 0, step["votes"]).otherwise(-step["votes"])
+    lead = F.greatest(tally["lead"] + for_other_unit, nought)
+    since = F.when(tally["lead"] == 0, step["minute"]).otherwise(tally["since"])
+    changed = _tally(F.array_append(changes, since), nought, since)
+    return F.when(lead >= DECISIVE_LEAD, changed).otherwise(_tally(changes, lead, since))
 
 
 def _votes_by_minute(reports: DataFrame, history: DataFrame) -> DataFrame:
