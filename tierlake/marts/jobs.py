@@ -81,13 +81,8 @@ def stream_zone_enrichment(
     trips = input_feed(spark, source_dir, "trip_history")
     zones = read_input(spark, source_dir, "taxi_zones")
     enriched = live.enrichment_job(lake or Lake.scratch(spark), trips, zones).run()
-    ends = [
-        f"{end}_{field}" for end in ("pu", "do") for field in (
-            "location_id",
-            "zone_name",
-            "district",
-        )
-    ]
+    fields = ("location_id", "zone_name", "district")
+    ends = [f"{end}_{field}" for end in ("pu", "do") for field in fields]
     return enriched.select("trip_id", "event_ts_parsed", *ends)
 
 

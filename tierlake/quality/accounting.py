@@ -44,11 +44,8 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.min(first_row).alias("first_row"))
     )
     ranked = tallies.join(silver.select("trip_id", F.lit(True).alias("stored")), "trip_id", "left")
-    ranked = ranked.withColumn(
-        "arrived_first", F.row_number().over(
-            Window.partitionBy("trip_id").orderBy("first_row")
-        ) == 1
-    )
+    by_arrival = Window.partitionBy("trip_id").orderBy("first_row")
+    ranked = ranked.withColumn("arrived_first", F.row_number().over(by_arrival) == 1)
 
     rows, valid = F.col("rows"), F.col("trip_id").isNotNull()
     unseen = valid & F.col("stored").isNull()

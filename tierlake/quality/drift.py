@@ -107,12 +107,9 @@ def decoding_differences(bronze: DataFrame, dataset: Dataset) -> DataFrame:
 def column_profile(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """Per ingest day and numeric payload field: missing values, and exact facts on the rest."""
     numeric = [field.name for field in dataset.payload if isinstance(field.dataType, NumericType)]
+    as_doubles = [F.col(name).cast("double") for name in numeric]
     frequencies = (
-        bronze.select(
-            utc_day("ingest_ts").alias("ingest_day"), *(
-                F.col(name).cast("double") for name in numeric
-            )
-        )
+        bronze.select(utc_day("ingest_ts").alias("ingest_day"), *as_doubles)
         .unpivot("ingest_day", numeric, "column_name", "value")
         .groupBy("ingest_day", "column_name", "value")
         .count()

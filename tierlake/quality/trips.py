@@ -29,10 +29,8 @@ def failed_checks(trips: DataFrame, zones: DataFrame) -> DataFrame:
     extras = finite("total_amount") - finite("fare_amount") - finite("tip_amount")
     fewest_seconds = finite("trip_distance") * FEWEST_SECONDS_PER_MILE
     checks = {
-        "unknown_pickup_zone": F.col("pu_location_id").isNotNull() & F.col("pickup_zone").isNull(),
-        "unknown_dropoff_zone": F.col("do_location_id").isNotNull() & F.col(
-            "dropoff_zone"
-        ).isNull(),
+        "unknown_pickup_zone": F.isnotnull("pu_location_id") & F.isnull("pickup_zone"),
+        "unknown_dropoff_zone": F.isnotnull("do_location_id") & F.isnull("dropoff_zone"),
         "non_finite": ~all_finite,
         "total_mismatch": ~extras.between(*EXTRAS_RANGE),
         "too_long": duration > LONGEST_TRIP,
