@@ -27,11 +27,15 @@ def exact_percentiles(
     )
     placed = rows.select(block.alias("block"), value)
     deciding = Lookup(materialize(_deciding_blocks(placed, percents)), "block")
+    # Ahead of a shuffled join equal values are counted first, as no salt would tell them apart.
+    tallies = placed.withColumn("count", F.lit(1))
+    if not deciding.is_small:
+        tallies = placed.groupBy("block", value).count()
     counts = (
-        deciding.attach(placed, F.col("block"), "found")
+        deciding.attach(tallies, F.col("block"), "found")
         .where(F.col("found").isNotNull())
         .groupBy("found", value)
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     in_block = Window.partitionBy("found").orderBy(value)
     ranked = counts.withColumn("rank", F.sum("count").over(in_block))
