@@ -60,7 +60,7 @@ def test_from_published_events_to_gold_and_upkeep(run, lake, awkward_dir, tmp_pa
     for _ in range(2):
         assert run(f"publish {awkward_dir}/trip_events.parquet {log}") == 0
         assert run(f"bronze --drain --dead-letters {log}") == 0
-    assert run("silver --drain --quarantine") == run("refresh") == 0
+    assert run("silver --drain --quarantine --no-thinning") == run("refresh") == 0
     assert (count(lake, "bronze"), count(lake, "dead_letter")) == (2 * events.num_rows, 0)
     assert count(lake, "quarantine") == 2 * (events.num_rows - valid.num_rows)
     assert count(lake, "silver") == trips
@@ -71,7 +71,7 @@ def test_from_published_events_to_gold_and_upkeep(run, lake, awkward_dir, tmp_pa
     assert run("restore bronze 3") == run("history bronze") == run("obsolete bronze 3") == 0
     assert count(lake, "bronze") == 2 * events.num_rows
     printed = capsys.readouterr().out
-    assert "|restore" in printed and "/v0000000001/appended/" in printed
+    assert "|restore" in printed and "/v0000000001/rows/" in printed
 
 
 def test_upserts_follow_the_bronze_stream_and_can_be_erased(run, lake, awkward_dir, tmp_path):

@@ -14,8 +14,7 @@ from tierlake.marts import jobs as marts
 from tierlake.monitoring import jobs as monitoring
 from tierlake.plans.trips import TRIPS
 from tierlake.quality import jobs as quality
-from tierlake.sources.broker import ENVELOPE
-from tierlake.sources.inputs import read_input
+from tierlake.sources.inputs import read_input, trip_message_log
 from tierlake.summaries import jobs as summaries
 
 REPORTS = [
@@ -53,20 +52,19 @@ def test_reports_stay_in_the_jvm_pair_nothing_up_and_skip_the_message_text(spark
 
 
 def test_landing_needs_no_shuffle_and_parses_sound_messages_once(spark, sample_dir):
-    messages = read_input(spark, sample_dir, "trip_messages").toDF(*ENVELOPE)
-    plan = plan_of(to_bronze(messages, TRIPS))
+    assert "Exchange" not in operators(plan_of(layers.decode_trip_payload(spark, sample_dir)))
+    plan = plan_of(to_bronze(trip_message_log(spark, sample_dir).read(), TRIPS))
     assert "Exchange" not in operators(plan)
-    assert len(re.findall(r"AS _decoded#", plan)) == len(
-        re.findall(r", raw_json#\d+, Some", plan)
-    ) == 1
+    assert plan.count("AS _decoded#") == len(re.findall(r", raw_json#\d+, Some", plan)) == 1
 
 
 def test_validation_and_snapshots_filter_in_the_scan(spark, sample_dir):
     pushed = re.search("PushedFilters: (.*)", plan_of(layers.silver_validate(spark, sample_dir)))[1]
     assert "parse_ok" in pushed and "IsNotNull(event_ts_parsed)" in pushed
-    assert "LessThanOrEqual(ingest_ts" in plan_of(
-        maintenance.bronze_asof_snapshot(spark, sample_dir)
-    )
+    for name in ("fare_amount", "tip_amount", "total_amount", "trip_distance", "passenger_count"):
+        assert f"Or(IsNull({name})," in pushed
+    snapshot = plan_of(maintenance.bronze_asof_snapshot(spark, sample_dir))
+    assert "LessThanOrEqual(ingest_ts" in snapshot
 
 
 def test_gold_and_survivors_are_reduced_before_their_only_shuffle(spark, sample_dir):

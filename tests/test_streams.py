@@ -18,18 +18,25 @@ from tierlake.drills import bronze as drills
 from tierlake.drills import sql as drills_sql
 from tierlake.layers import jobs, sql
 from tierlake.layers.bronze import bronze_job
-from tierlake.layers.gold import gold_job, hourly
+from tierlake.layers.gold import gold_job
 from tierlake.layers.medallion import stream_layers
+from tierlake.layers.rules import valid_rows
 from tierlake.layers.silver import silver_job
 from tierlake.marts.live import daily_totals_job
-from tierlake.monitoring.runs import run_summaries
+from tierlake.monitoring.runs import log_records, run_summaries
 from tierlake.monitoring.silences import silence_job
 from tierlake.plans.dataset import Dataset
 from tierlake.plans.schemas import BRONZE_TRIP, DOUBLE, STORED_TRIP, STRING, struct_of
 from tierlake.plans.trips import TRIPS
 from tierlake.sources.broker import POSITION, MessageLog
 from tierlake.sources.feeds import FileFeed
-from tierlake.streaming.job import CheckpointMismatch, RunOptions, StreamJob, run_together
+from tierlake.streaming.job import (
+    CheckpointMismatch,
+    RunOptions,
+    StreamJob,
+    UnsafeOptions,
+    run_together,
+)
 from tierlake.streaming.replay import BACK_TO_BACK, replay_by_day
 from tierlake.streaming.supervisor import StreamCrashed, StreamInterrupted
 from tierlake.tables.history import file_day
@@ -52,11 +59,7 @@ def bronze(spark, lake, log_dir) -> StreamJob:
 def arrive(log_dir: Path, offsets: range) -> None:
     """Add a file of valid messages, each a trip of its own in the hour of its offset."""
     events = (
-        {
-            "event_id": "e",
-            "event_ts": march(1, no).isoformat(),
-            "total_amount": no,
-        } for no in offsets
+        {"event_id": "e", "event_ts": march(1, no).isoformat(), "total_amount": no} for no in offsets
     )
     rows = [message(offset, json.dumps(event)) for offset, event in zip(offsets, events)]
     write_rows(log_dir / f"{offsets[0]}.parquet", "trip_messages", rows)
@@ -263,14 +266,45 @@ def test_gold_keeps_open_hours_for_the_next_run_and_survives_a_lost_checkpoint(b
     assert closed_hours(gold.run()) == [(0, 1), (1, 1), (2, 1)]
 
 
-def test_three_streams_give_the_closed_hours_of_their_silver(spark, awkward_dir, lake):
-    gold = jobs.medallion_streams(spark, awkward_dir, lake)
-    silver = lake.table("silver", TRIPS.name).read()
-    newest = silver.agg(F.max("event_ts_parsed")).scalar()
-    closed = hourly(silver, TRIPS).where(F.col("hour_start") + F.expr("interval 2 hours") <= newest)
-    gold, closed = (rows.withColumn("revenue", F.round("revenue", 4)) for rows in (gold, closed))
-    assert gold.count() == closed.count() > 0
-    assert gold.exceptAll(closed).isEmpty()
+def test_a_backlog_fed_in_two_runs_loses_no_trip_to_events_dated_after_sending(spark, lake, tmp_path):
+    def send(name: str, hours: range, strays: list[tuple]) -> None:
+        timed = [(march(1, hour), march(1, hour)) for hour in hours] + strays
+        rows = [
+            message(hours[0] * 10 + no, json.dumps({"event_id": "e", **dict.fromkeys(times, str(at))}))
+            | {"msg_timestamp": sent}
+            for no, (at, sent) in enumerate(timed)
+        ]
+        write_rows(tmp_path / f"trip_messages.parquet/{name}.parquet", "trip_messages", rows)
+
+    times = ("event_ts", "pickup_ts")
+    # These lie ahead of their sending but behind today. One has no broker time, like a sound one.
+    send("first", range(4), [(march(40), march(1)), (march(50), None), (march(1, 2, 30), None)])
+    jobs.medallion_streams(spark, str(tmp_path), lake)
+    send("second", range(4, 8), [])
+    gold = records(jobs.medallion_streams(spark, str(tmp_path), lake))
+    assert lake.table("silver", TRIPS.name).read().count() == 9
+    closed = {march(1, hour): 1 + (hour == 2) for hour in range(6)}
+    assert {row["hour_start"]: row["trips"] for row in gold} == closed
+
+
+def test_the_future_guard_counts_real_minutes_across_a_clock_change(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    rows = [report(str(minute), march(30, 1, minute), march(30, 0, 58)) for minute in (2, 8, 9)]
+    accepted = valid_rows(frame(spark, "bronze_trips", rows), TRIPS.with_future_guard("10 minutes"))
+    assert sorted(row["trip_id"] for row in accepted.collect()) == ["2", "8"]
+
+
+def test_streams_with_a_watermark_refuse_to_have_their_batches_cut(bronze):
+    stream_layers(bronze.lake, TRIPS, bronze.source)
+    for job in (silver_job(bronze.lake, TRIPS), gold_job(bronze.lake, TRIPS)):
+        with pytest.raises(UnsafeOptions, match="watermark"):
+            job.run(RunOptions(drain=True, max_batch_bytes=1))
+
+
+def test_only_whole_objects_are_log_records(spark):
+    texts = ['{"batch_id": 1}', '{"batch_id": 2} and more', '{"batch_id": 3}, "x": 1']
+    lines = [{"run_id": 1, "line_no": no, "log_text": text} for no, text in enumerate(texts)]
+    assert [row["batch_id"] for row in log_records(frame(spark, "run_logs", lines)).collect()] == [1]
 
 
 def test_streams_that_run_side_by_side_pass_new_messages_on(bronze, log_dir):

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import NAN, TICK, frame, march, report, write_tables
-from tests.comparing import assert_matches_sql, records, run_sql, stored_rows
+from tests.comparing import assert_matches_sql, plan_of, records, run_sql, stored_rows
 from tierlake.layers.bronze import add_payload_fields
 from tierlake.layers.gold import hourly, refresh_gold
+from tierlake.layers.silver import replace_silver
 from tierlake.maintenance import jobs
 from tierlake.maintenance import sql as maintenance_sql
 from tierlake.maintenance.retraction import retract
@@ -24,7 +25,7 @@ from tierlake.streaming.replay import replay_by_day
 from tierlake.tables import versioned
 from tierlake.tables.history import file_day
 from tierlake.tables.lake import Lake
-from tierlake.tables.merge import fold_patches, merge_newer, row_changes
+from tierlake.tables.merge import merge_newer, row_changes
 from tierlake.tables.upkeep import (
     compact,
     delete_before,
@@ -152,15 +153,10 @@ def test_a_large_day_is_compacted_into_several_files(spark, table):
     assert len(files) == 4 and [number for file in files for number in file] == list(range(40_000))
 
 
-def test_compacting_merged_silver_drops_the_hidden_rows_and_no_others(spark, awkward_dir):
-    actions = Counter(run_sql(awkward_dir, maintenance_sql.MERGED_TRIPS)["action"].to_pylist())
-    versions = records(jobs.silver_compaction(spark, awkward_dir).orderBy("version_no"))
-    assert [(row["operation"], row["trips"], row["hidden_rows"]) for row in versions[1:]] == [
-        ("merge", actions.total(), actions["updated"]),
-        ("fold", actions.total(), 0),
-        ("compact", actions.total(), 0),
-    ]
-    assert versions[-1]["files"] == 1
+def test_compacting_merged_silver_leaves_one_file_a_day_and_all_trips(spark, awkward_dir):
+    times = run_sql(awkward_dir, maintenance_sql.MERGED_TRIPS)["event_ts_parsed"].to_pylist()
+    last = records(jobs.silver_compaction(spark, awkward_dir).orderBy("version_no"))[-1]
+    assert (last["trips"], last["files"]) == (len(times), len({time.date() for time in times}))
 
 
 def test_deleting_by_key_rewrites_only_the_files_with_such_a_row(spark, daily):
@@ -231,28 +227,23 @@ def test_a_merge_replaces_only_strictly_older_rows(spark, table):
     assert sorted(table.read().collect()) == before
 
 
-def test_merges_write_only_winners_until_their_patches_are_folded(spark, lake, table):
-    untouched = table.append(keyed(spark, ("a", 1, 1.0))).added
-    table.append(keyed(spark, ("b", 1, 1.0), ("c", 1, 1.0)))
-    for time in (2, 3):
-        offers = keyed(spark, ("c", time, None), ("d", time, None))
-        merge = merge_newer(table, offers, "key", "time")
-        assert merge.removed == [] and table.scan_files(merge.added, merge).count() == 2
-    assert table.hidden_rows(merge).count() == 3
-    follower = StreamJob(lake, "copy", "numbers", table)
-    with pytest.raises(ValueError, match="Compact"):
-        follower.run()
-
-    assert fold_patches(table, tolerated_bytes=10**6) is None
-    fold = fold_patches(table)
-    assert set(untouched) < live(table) and fold_patches(table) is None
-    for rows in (table.read(merge.version), table.scan_files(live(table), fold), follower.run()):
-        times = sorted(map(tuple, rows.select("key", "time").collect()))
-        assert times == [("a", 1), ("b", 1), ("c", 3), ("d", 3)]
-    assert row_changes(table, "key", ["key", "time"], merge.version, fold.version).isEmpty()
-    assert row_changes(table, "key", ["key", "time"], 1, fold.version).count() == 3
-    with pytest.raises(ValueError, match="merged by key"):
-        merge_newer(table, offers, "value", "time")
+def test_a_merge_rewrites_and_a_refresh_opens_only_the_days_affected(spark, lake):
+    stored = [report(f"{day}/{no}", march(day, no), march(day)) for day in (1, 2, 3) for no in (0, 1)]
+    silver = replace_silver(lake, TRIPS, frame(spark, "trip_history", stored).repartition(4))
+    refresh_gold(lake, TRIPS)
+    merge = upsert_trips(silver, frame(spark, "bronze_trips", [report("1/0", march(4), march(5))]))
+    assert list(map(file_day, merge.removed)) == ["2025-03-01"]
+    assert sorted(map(file_day, merge.added)) == ["2025-03-01", "2025-03-04"]
+
+    expected = sorted(hourly(silver.read(), TRIPS).collect())
+    for path in live(silver) - merge.added.keys():
+        Path(silver.path, path).write_text("corrupted on purpose, so that opening it would fail")
+    refresh_gold(lake, TRIPS)
+    assert sorted(lake.table("gold", TRIPS.name).read().collect()) == expected
+
+
+def test_all_versions_are_summarised_from_one_scan(spark, awkward_dir):
+    assert plan_of(jobs.silver_time_travel(spark, awkward_dir)).count(") Scan parquet") == 1
 
 
 @pytest.mark.parametrize("upkeep", ["compact", "expire"])
@@ -272,7 +263,7 @@ def test_upkeep_never_brings_a_replaced_row_back(spark, lake, upkeep):
     assert times == ([3] if upkeep == "compact" else [])
 
 
-def test_matching_by_pickup_day_and_folding_every_batch_change_no_result(spark, lake):
+def test_matching_by_pickup_day_changes_no_result(spark, lake):
     pickups = {"dated": march(1) - TICK, "undated": None, "other": march(20)}
     rows = [
         report(trip_id, march(day), march(day), pickup_ts_parsed=pickups[trip_id])
@@ -280,11 +271,10 @@ def test_matching_by_pickup_day_and_folding_every_batch_change_no_result(spark,
         for trip_id in trip_ids
     ]
     replay = replay_by_day(frame(spark, "bronze_trips", rows))
-    job = upsert_job(lake, replay.feed, by_pickup_day=True, patch_bytes=0)
+    job = upsert_job(lake, replay.feed, by_pickup_day=True)
     replay.play(job)
     writes = sorted(map(tuple, job.table.read().select("trip_id", "merge_count").collect()))
     assert writes == [("dated", 3), ("other", 1), ("undated", 2)]
-    assert [commit.operation for commit in job.table.history].count("fold") == 2
 
 
 def test_a_merge_starts_over_when_another_writer_gets_in(spark, lake, table, monkeypatch):
@@ -338,8 +328,8 @@ def test_any_mix_of_changes_agrees_with_a_dictionary(spark, table):
             delete_keys(table, keyed(spark, ("a", rows.pop("a"), 0.0)), "key")
         else:
             compact(table, ["key"])
-        # A fold, which may come first, changes no row.
-        versions += [versions[-1]] * (len(table.history) - len(versions) - 1) + [rows]
+        # A compaction with nothing to gain commits nothing.
+        versions += [rows] * (len(table.history) - len(versions))
 
     for number, rows in enumerate(versions):
         assert sorted(table.read(number).select("key", "time").collect()) == sorted(rows.items())

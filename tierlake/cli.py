@@ -2,7 +2,7 @@
 
 import inspect
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
@@ -24,8 +24,16 @@ from tierlake.quality.rejects import dead_letter_job, quarantine_job
 from tierlake.session import build_session
 from tierlake.settings import Settings
 from tierlake.sources.feeds import FileFeed
-from tierlake.streaming.job import CheckpointMismatch, StreamJob, run_together
+from tierlake.streaming.job import (
+    CheckpointMismatch,
+    RunOptions,
+    StreamJob,
+    UnsafeOptions,
+    run_together,
+)
 from tierlake.streaming.supervisor import StreamCrashed, StreamInterrupted
+from tierlake.tables.delta import DeltaTable
+from tierlake.tables.following import SourceChanged
 from tierlake.tables.history import UnknownVersion
 from tierlake.tables.lake import FormatUnavailable, Lake
 from tierlake.tables.upkeep import (
@@ -44,9 +52,11 @@ _EXPECTED = (
     CommitConflict,
     FileNotFoundError,
     FormatUnavailable,
+    SourceChanged,
     StreamCrashed,
     StreamInterrupted,
     UnknownVersion,
+    UnsafeOptions,
 )
 
 # The streams that keep live tables, by table name, each with the layer that it reads.
@@ -67,14 +77,24 @@ class Call:
     dataset: Dataset
     lake: Lake
 
+    def run_options(self) -> RunOptions:
+        options = self.options
+        return self.settings.run_options(options.drain, options.recover, options.skip_changes)
+
     def stream(self, *jobs: StreamJob) -> None:
-        run_together(jobs, self.settings.run_options(self.options.drain, self.options.recover))
+        run_together(jobs, self.run_options())
 
     def silver_options(self) -> SilverOptions:
-        return SilverOptions(self.options.forget_keys, self.options.future_guard)
+        options = self.options
+        return SilverOptions(options.forget_keys, options.future_guard, thin_first=options.thinning)
 
-    def table(self) -> VersionedTable:
-        return self.lake.versioned(self.options.layer, self.options.table or self.dataset.name)
+    def table(self) -> VersionedTable | DeltaTable:
+        layer, name = self.options.layer, self.options.table or self.dataset.name
+        if self.lake.table_format != "delta":
+            return self.lake.versioned(layer, name)
+        # Delta doesn't record which column its day partitions were made from.
+        days = {"bronze": "ingest_ts", "silver": self.dataset.event_time, "gold": "hour_start"}
+        return self.lake.table(layer, name, days.get(layer) if name == self.dataset.name else None)
 
 
 def _bronze(call: Call) -> None:
@@ -108,8 +128,7 @@ def _gold(call: Call) -> None:
 def _layers(call: Call) -> None:
     """Run the bronze, silver and gold streams in one application."""
     source = call.settings.source(call.lake.spark, call.dataset)
-    options = call.settings.run_options(call.options.drain)
-    stream_layers(call.lake, call.dataset, source, options, call.silver_options())
+    stream_layers(call.lake, call.dataset, source, call.run_options(), call.silver_options())
 
 
 def _follow(call: Call) -> None:
@@ -137,7 +156,8 @@ def _publish(call: Call) -> None:
 
 def _compact(call: Call) -> None:
     """Rewrite a table's small files into large ones."""
-    table = call.table()
+    if isinstance(table := call.table(), DeltaTable):
+        return table.compact()
     columns = table.current().columns
     by_time = (*call.dataset.arrival, call.dataset.event_time, call.dataset.key)
     row_order = [name for name in by_time if name in columns] or columns
@@ -146,19 +166,24 @@ def _compact(call: Call) -> None:
 
 def _expire(call: Call) -> None:
     """Delete a table's rows from before a cutoff."""
-    delete_before(call.table(), call.options.cutoff)
+    if isinstance(table := call.table(), DeltaTable):
+        return table.delete_before(call.options.cutoff)
+    delete_before(table, call.options.cutoff)
 
 
 def _erase(call: Call) -> None:
     """Delete a table's rows whose id is listed in a Parquet file."""
-    delete_keys(call.table(), call.lake.spark.read.parquet(call.options.ids), call.dataset.key)
+    ids = call.lake.spark.read.parquet(call.options.ids)
+    if isinstance(table := call.table(), DeltaTable):
+        return table.delete_keys(ids, call.dataset.key)
+    delete_keys(table, ids, call.dataset.key)
 
 
 def _history(call: Call) -> None:
     """List a table's commits."""
     table = call.table()
-    commits = table.current().version + 1
-    describe_history(table).show(commits, truncate=False)
+    commits = table.describe_history() if isinstance(table, DeltaTable) else describe_history(table)
+    commits.show(commits.count(), truncate=False)
 
 
 def _restore(call: Call) -> None:
@@ -167,8 +192,12 @@ def _restore(call: Call) -> None:
 
 
 def _obsolete(call: Call) -> None:
-    """List the files of a table that only versions before a given one need."""
-    for path in obsolete_files(call.table(), call.options.version):
+    """List the files that only versions before a given one need; Delta goes by age instead."""
+    if isinstance(table := call.table(), DeltaTable):
+        paths = (row[0] for row in table.obsolete_files().toLocalIterator())
+    else:
+        paths = obsolete_files(table, call.options.version)
+    for path in paths:
         print(path)
 
 
@@ -202,6 +231,7 @@ def build_parser() -> ArgumentParser:
 
     streams = ArgumentParser(add_help=False)
     streams.add_argument("--drain", action="store_true", help="end once the input is used up")
+    streams.add_argument("--skip-changes", action="store_true", help="follow only appends")
 
     recovery = ArgumentParser(add_help=False)
     recovery.add_argument("--recover", action="store_true", help="catch up from a new checkpoint")
@@ -209,6 +239,8 @@ def build_parser() -> ArgumentParser:
     cleaning = ArgumentParser(add_help=False)
     cleaning.add_argument("--future-guard", help="reject events this far ahead: '10 minutes'")
     cleaning.add_argument("--forget-keys", action="store_true", help="forget ids once they are old")
+    thinning_help = "drop repeats in each task first, in Python, to spread a hot id"
+    cleaning.add_argument("--thinning", action=BooleanOptionalAction, default=True, help=thinning_help)
 
     tables = ArgumentParser(add_help=False)
     tables.add_argument("layer", help="the table's layer, such as bronze")
@@ -264,7 +296,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     configure_logging(settings.log_level)
     app_name = f"tierlake_{options.command}"
-    spark = build_session(app_name, settings.spark_log_level, settings.spark_conf)
+    spark = build_session(app_name, settings.spark_log_level, settings.session_conf())
     try:
         options.run(Call(options, settings, dataset, settings.lake(spark)))
     except _EXPECTED as error:

@@ -17,6 +17,8 @@ from tierlake.tables.lake import Lake
 
 PAUSE_AT = datetime(2025, 3, 27, tzinfo=UTC)
 
+_GUARDED_BY_LANDING = SilverOptions(future_guard=CLOCK_TOLERANCE, guard_clock="ingest_ts")
+
 
 def silver_restart_resume(
     spark: SparkSession, source_dir: str, pause_at: datetime = PAUSE_AT
@@ -46,7 +48,7 @@ def silver_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_future_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Like :func:`silver_late_rows`, but future-dated events can't push the watermark ahead."""
-    return _admitted(_day_by_day(spark, source_dir, SilverOptions(future_guard=CLOCK_TOLERANCE)))
+    return _admitted(_day_by_day(spark, source_dir, _GUARDED_BY_LANDING))
 
 
 def silver_watermark_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def silver_watermark_recovery(spark: SparkSession, source_dir: str) -> DataFrame
     damaged = _day_by_day(spark, source_dir, SilverOptions())
     last_damaged = damaged.table.current().version
     lake = Lake(spark, damaged.lake.data_dir, f"{damaged.lake.checkpoint_dir}_new")
-    job = silver_job(lake, TRIPS, damaged.source, SilverOptions(future_guard=CLOCK_TOLERANCE))
+    job = silver_job(lake, TRIPS, damaged.source, _GUARDED_BY_LANDING)
     job.run(RunOptions(recover=True))
     written = labelled_by_run(job.table, [last_damaged, job.table.current().version])
     return written.select("trip_id", "run_no")

@@ -19,8 +19,8 @@ def is_valid(dataset: Dataset) -> Column:
 
 
 def valid_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
-    """The rows that break no rule."""
-    return bronze.where(is_valid(dataset))
+    """The rows that break no rule. The rules filter as they are, so that they reach the scan."""
+    return bronze.where(" and ".join(f"({rule})" for rule in dataset.rules.values()) or "true")
 
 
 def rejected_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:

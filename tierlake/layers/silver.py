@@ -1,4 +1,4 @@
-"""Silver: the valid rows of bronze, one per content id."""
+"""Silver: the valid rows of bronze, one per content id, laid out by the day of their events."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +12,8 @@ from tierlake.plans.dataset import Dataset
 from tierlake.sources.feeds import Source
 from tierlake.streaming.job import StreamJob, not_stored
 from tierlake.streaming.repeats import drop_repeats, thin_repeats
-from tierlake.tables.lake import Lake
+from tierlake.tables.days import gathered_by_day
+from tierlake.tables.lake import Lake, Table
 
 
 @dataclass(frozen=True)
@@ -22,23 +23,39 @@ class SilverOptions:
     Attributes:
         forget_keys: bound the state by forgetting ids that the watermark has passed, at the price
             of letting distant repeats through. Fixed for the life of a checkpoint.
-        future_guard: reject events dated more than this interval after they landed.
+        future_guard: reject events dated more than this interval after the dataset's clock.
+        guard_clock: an expression for the guard to use instead of that clock.
         thin_first: drop repeats within each task before the shuffle, which keeps a hot id from
             overloading one task. It may be switched between runs.
     """
 
     forget_keys: bool = False
     future_guard: str | None = None
+    guard_clock: str | None = None
     thin_first: bool = True
 
     def applied_to(self, dataset: Dataset) -> Dataset:
         """The dataset with all the rules that silver checks under these options."""
-        return dataset.with_future_guard(self.future_guard) if self.future_guard else dataset
+        if self.future_guard is None:
+            return dataset
+        return dataset.with_future_guard(self.future_guard, self.guard_clock)
 
 
 STANDARD = SilverOptions()
 
 
+def silver_table(lake: Lake, dataset: Dataset) -> Table:
+    """The dataset's silver table, to be written to."""
+    return lake.table("silver", dataset.name, day_column=dataset.event_time)
+
+
+def replace_silver(lake: Lake, dataset: Dataset, rows: DataFrame) -> Table:
+    """Make ``rows`` the whole content of the dataset's silver table, in few files a day."""
+    silver = silver_table(lake, dataset)
+    silver.overwrite(gathered_by_day(rows, dataset.event_time))
+    return silver
+
+
 def stamped(rows: DataFrame) -> DataFrame:
     """Add ``silver_ingest_ts``, the processing time."""
     return rows.withColumn("silver_ingest_ts", F.current_timestamp())
@@ -71,6 +88,7 @@ def silver_job(
         source=bronze or lake.table("bronze", dataset.name),
         transform=clean,
         labels={"source": f"bronze_{dataset.name}"},
+        day_column=dataset.event_time,
         # Stored ids are left out only after cleaning, so that the new state learns them too.
         recovery=lambda rows, stored: not_stored(clean(rows), stored, [dataset.key]),
     )

@@ -1,8 +1,8 @@
 """Named jobs that load a source table into a lake, maintain it there and report the outcome."""
 
 from datetime import UTC, datetime
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +10,7 @@ from tierlake.functions.numbers import finite_sum, sum_or_zero
 from tierlake.functions.times import DAY, hour_of_day, is_in_periods, period_number, utc_day
 from tierlake.layers.bronze import add_payload_fields, landed_by
 from tierlake.layers.gold import refresh_gold
+from tierlake.layers.silver import replace_silver
 from tierlake.maintenance.rekey import id_mapping, rekeyed_survivors
 from tierlake.maintenance.retraction import retract
 from tierlake.maintenance.revisions import revision_history
@@ -20,17 +21,27 @@ from tierlake.quality.trips import failed_checks
 from tierlake.sources.broker import POSITION
 from tierlake.sources.inputs import read_input
 from tierlake.streaming.replay import replay_by_day
-from tierlake.tables.history import Commit
+from tierlake.tables.days import gathered_by_day
 from tierlake.tables.lake import Lake
-from tierlake.tables.merge import row_changes
+from tierlake.tables.merge import row_changes, times_merged
 from tierlake.tables.upkeep import TARGET_FILE_BYTES, compact, delete_before, files_by_day
-from tierlake.tables.versioned import Change, VersionedTable, times_merged
+from tierlake.tables.versioned import Change, VersionedTable, source_file
 
 SNAPSHOT_AT = datetime(2025, 3, 27, 12, tzinfo=UTC)
 RETAIN_FROM = datetime(2025, 3, 26, 12, tzinfo=UTC)
 NEW_PAYLOAD_FIELDS = struct_of(congestion_fee=DOUBLE, app_version=STRING)
 RETRACTED_CHECKS = ("non_finite", "too_long", "too_fast")
 
+_VERSION_FILE = pa.schema(
+    {
+        "version_no": pa.int32(),
+        "operation": pa.string(),
+        "note": pa.string(),
+        "file": pa.string(),
+        "file_bytes": pa.int64(),
+    }
+)
+
 
 def silver_upsert_latest(
     spark: SparkSession, source_dir: str, lake: Lake | None = None
@@ -86,20 +97,34 @@ def silver_time_travel(spark: SparkSession, source_dir: str, restore_version: in
             silver, bronze.where(is_in_periods("ingest_ts", number, number, DAY)), note=day
         )
     silver.restore(min(restore_version, silver.current().version))
-    summaries = [_version_summary(silver, commit) for commit in silver.history]
-    return reduce(DataFrame.unionByName, summaries)
-
-
-def _version_summary(silver: VersionedTable, commit: Commit) -> DataFrame:
-    return silver.read(commit.version).select(
-        F.lit(commit.version).alias("version_no"),
-        F.lit(commit.operation).alias("operation"),
-        F.lit(commit.note).cast("date").alias("ingest_day"),
+    per_file = _files_of_versions(
+        silver,
         F.count("*").alias("trips"),
-        sum_or_zero("passenger_count").alias("passengers"),
+        F.sum("passenger_count").alias("passengers"),
         finite_sum("tip_amount").alias("tips"),
         F.max("event_ts_parsed").alias("latest_event_ts"),
     )
+    ingest_day = F.col("note").cast("date").alias("ingest_day")
+    return per_file.groupBy("version_no", "operation", ingest_day).agg(
+        *(sum_or_zero(name).alias(name) for name in ("trips", "passengers", "tips")),
+        F.max("latest_event_ts").alias("latest_event_ts"),
+    )
+
+
+def _files_of_versions(table: VersionedTable, *measures: Column) -> DataFrame:
+    """Each version's files with their ``measures``. A file is read once, whatever its versions.
+
+    A version without files has one row of nulls.
+    """
+    listed = [
+        dict(zip(_VERSION_FILE.names, (commit.version, commit.operation, commit.note, *file)))
+        for commit in table.history
+        for file in table.history.live_files(commit).items() or [()]
+    ]
+    rows = table.read_files({entry["file"] for entry in listed if "file" in entry}, table.current())
+    per_file = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*measures)
+    versions = table.spark.createDataFrame(pa.Table.from_pylist(listed, _VERSION_FILE))
+    return versions.join(per_file.withColumn("file", source_file("file")), "file", "left")
 
 
 def gold_incremental_refresh(
@@ -121,28 +146,14 @@ def gold_incremental_refresh(
 def silver_compaction(
     spark: SparkSession, source_dir: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Merge bronze into silver and compact it; report what a reader pays for at each version.
-
-    ``hidden_rows`` are read only to be dropped again, because a merge has replaced them.
-    """
+    """Merge bronze into silver and compact each day; report every version's files and trips."""
     silver = _stored_silver(Lake.scratch(spark), source_dir)
     upsert_trips(silver, read_input(spark, source_dir, "bronze_trips"))
     compact(silver, [TRIPS.event_time, TRIPS.key], target_bytes)
-    return reduce(
-        DataFrame.unionByName, [_reading_cost(silver, commit) for commit in silver.history]
-    )
-
-
-def _reading_cost(silver: VersionedTable, commit: Commit) -> DataFrame:
-    files = silver.history.live_files(commit)
-    scanned = silver.scan_files(files, commit).agg(F.count("*")).scalar()
-    return silver.read(commit.version).select(
-        F.lit(commit.version).alias("version_no"),
-        F.lit(commit.operation).alias("operation"),
-        F.lit(len(files)).alias("files"),
-        F.lit(sum(files.values())).cast("bigint").alias("file_bytes"),
-        F.count("*").alias("trips"),
-        (scanned - F.count("*")).alias("hidden_rows"),
+    per_file = _files_of_versions(silver, F.count("*").alias("trips"))
+    return per_file.groupBy("version_no", "operation").agg(
+        F.count("file").alias("files"),
+        *(sum_or_zero(name).alias(name) for name in ("file_bytes", "trips")),
     )
 
 
@@ -163,7 +174,7 @@ def trip_id_rekey(spark: SparkSession, source_dir: str, lake: Lake | None = None
     trips = read_input(spark, source_dir, "trip_history")
     mapping = lake.table("id_mapping", TRIPS.name)
     mapping.overwrite(id_mapping(trips))
-    lake.table("silver", TRIPS.name).overwrite(rekeyed_survivors(trips, mapping.read()))
+    replace_silver(lake, TRIPS, rekeyed_survivors(trips, mapping.read()))
     return mapping.read()
 
 
@@ -240,6 +251,7 @@ def bronze_schema_evolution(
 
 
 def _stored_silver(lake: Lake, source_dir: str) -> VersionedTable:
-    silver = lake.versioned("silver", TRIPS.name)
-    silver.overwrite(read_input(lake.spark, source_dir, "trip_history"), operation="load")
+    silver = lake.versioned("silver", TRIPS.name, day_column=TRIPS.event_time)
+    trips = read_input(lake.spark, source_dir, "trip_history")
+    silver.overwrite(gathered_by_day(trips, TRIPS.event_time), operation="load")
     return silver

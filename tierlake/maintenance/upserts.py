@@ -1,21 +1,23 @@
 """Bringing new reports of trips into a stored silver table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.layers.bronze import with_key, with_parsed_times
 from tierlake.layers.rules import valid_rows
-from tierlake.layers.silver import stamped
+from tierlake.layers.silver import silver_table, stamped
 from tierlake.operators.survivors import first_per_key
 from tierlake.plans.schemas import STORED_TRIP, TRIP_COLUMNS
 from tierlake.plans.trips import TRIPS
 from tierlake.sources.feeds import Source
 from tierlake.streaming.job import StreamJob
+from tierlake.tables.delta import DeltaTable
 from tierlake.tables.history import Commit
 from tierlake.tables.lake import Lake
-from tierlake.tables.merge import TOLERATED_PATCH_BYTES, fold_patches, insert_missing, merge_newer
+from tierlake.tables.merge import insert_missing, merge_newer
 from tierlake.tables.versioned import Ticket, VersionedTable
 
 
@@ -27,7 +29,7 @@ def latest_reports(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def upsert_trips(
-    silver: VersionedTable,
+    silver: VersionedTable | DeltaTable,
     bronze: DataFrame,
     ticket: Ticket | None = None,
     note: str | None = None,
@@ -39,37 +41,29 @@ def upsert_trips(
     a few days of the table instead of all its ids. That is exact as long as every stored pickup
     time is the one that went into the trip's id, as it is for rows landed by the bronze job.
     """
-    columns = [name for name in silver.current().columns if name in bronze.columns]
-    candidates = stamped(latest_reports(bronze, columns))
+    is_delta = isinstance(silver, DeltaTable)
+    stored = silver.read().columns if is_delta else silver.current().columns
+    candidates = stamped(latest_reports(bronze, [name for name in stored if name in bronze.columns]))
+    if is_delta:
+        return silver.merge_newer(candidates, TRIPS.key, TRIPS.event_time)
     fixed_time = "pickup_ts_parsed" if by_pickup_day else None
     return merge_newer(silver, candidates, TRIPS.key, TRIPS.event_time, ticket, note, fixed_time)
 
 
-def upsert_job(
-    lake: Lake,
-    bronze: Source | None = None,
-    by_pickup_day: bool = False,
-    patch_bytes: int = TOLERATED_PATCH_BYTES,
-) -> StreamJob:
+def upsert_job(lake: Lake, bronze: Source | None = None, by_pickup_day: bool = False) -> StreamJob:
     """The stream that merges each batch of ``bronze``, by default the lake's own, into silver.
 
-    The table is its only state, so no report is ever late. Its patches are folded in whenever
-    they have grown beyond ``patch_bytes``.
+    The table is its only state, so no report is ever late.
     """
-    silver = lake.versioned("silver", TRIPS.name)
+    silver = silver_table(lake, TRIPS)
     silver.create(STORED_TRIP)
-
-    def merge_batch(rows: DataFrame, ticket: Ticket) -> None:
-        upsert_trips(silver, rows, ticket, by_pickup_day=by_pickup_day)
-        fold_patches(silver, patch_bytes)
-
     return StreamJob(
         lake,
         layer="silver",
         name=TRIPS.name,
         source=bronze or lake.table("bronze", TRIPS.name),
         labels={"source": f"bronze_{TRIPS.name}"},
-        write_batch=merge_batch,
+        write_batch=partial(upsert_trips, silver, by_pickup_day=by_pickup_day),
         co_writer="upsert",
     )
 

@@ -63,7 +63,7 @@ def ingest_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def watermark_delay_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how many rows and whole trips each watermark delay would lose, future dates aside."""
     bronze = read_input(spark, source_dir, "bronze_trips")
-    guarded = TRIPS.with_future_guard(CLOCK_TOLERANCE)
+    guarded = TRIPS.with_future_guard(CLOCK_TOLERANCE, clock="ingest_ts")
     losses = lateness.watermark_losses(bronze, guarded, CANDIDATE_DELAY_MINUTES)
     return losses.withColumnsRenamed({"ids": "trips", "lost_ids": "lost_trips"})
 

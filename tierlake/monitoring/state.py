@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.times import interval_micros, micros_between
 from tierlake.plans.dataset import Dataset
 from tierlake.streaming.job import StreamJob
 
@@ -23,14 +24,14 @@ def state_audit(job: StreamJob, dataset: Dataset) -> DataFrame:
     newest row that forgetting keys would free them. A row without a partition counts the stored
     ids that the state lacks, whose repeats would get through.
     """
-    event_time, lateness = F.col(dataset.event_time), F.expr(f"interval {dataset.lateness}")
+    event_time, lateness = F.col(dataset.event_time), F.expr(interval_micros(dataset.lateness))
     stored = job.table.read().select(dataset.key, event_time)
     newest = stored.agg(F.max(event_time)).scalar()
     remembered = F.col("state_partition").isNotNull()
     return (
         remembered_ids(job, dataset.key)
         .join(stored, dataset.key, "full")
-        .withColumn("releasable", remembered & (newest - event_time >= 2 * lateness))
+        .withColumn("releasable", remembered & (micros_between(event_time, newest) >= 2 * lateness))
         .groupBy("state_partition")
         .agg(
             F.count("*").alias("ids"),

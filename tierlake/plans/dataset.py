@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
+from tierlake.functions.times import interval_micros
 from tierlake.sources.broker import POSITION
 
 
@@ -29,6 +30,7 @@ class Dataset:
         payload_column: the source column with the JSON text.
         position: the source columns that identify one delivered record.
         message_key: the broker key under which an event is published.
+        clock: an instant by which a row was surely on its way, for the guard against future events.
     """
 
     name: str
@@ -46,6 +48,7 @@ class Dataset:
     payload_column: str = "raw_json"
     position: tuple[str, ...] = POSITION
     message_key: str = "null"
+    clock: str = "ingest_ts"
 
     def __post_init__(self) -> None:
         unknown = [name for name in self.required if name not in self.payload.names]
@@ -62,13 +65,14 @@ class Dataset:
         used = " ".join([self.event_time, *self.dimensions.values(), *self.measures.values()])
         return bool(re.search(rf"(?<!\w){re.escape(column)}(?!\w)", used, re.IGNORECASE))
 
-    def with_future_guard(self, tolerance: str) -> "Dataset":
-        """Also reject events dated more than ``tolerance``, such as '10 minutes', after landing.
+    def with_future_guard(self, tolerance: str, clock: str | None = None) -> "Dataset":
+        """Also reject events dated more than ``tolerance``, such as '10 minutes', after the clock.
 
         A single event from the far future would otherwise move a stream's watermark there, and
-        every later row would be dropped as late.
+        every later row would be dropped as late. ``clock`` replaces the dataset's own.
         """
-        rule = f"{self.event_time} - ingest_ts <= interval {tolerance}"
+        ahead = f"unix_micros({self.event_time}) - unix_micros({clock or self.clock})"
+        rule = f"{ahead} <= {interval_micros(tolerance)}"
         return replace(self, rules={**self.rules, "not_future": rule})
 
     def with_fields(self, fields: StructType) -> "Dataset":

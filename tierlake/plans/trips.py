@@ -21,16 +21,21 @@ TRIPS = Dataset(
     ),
     time_texts=("event_ts", "pickup_ts", "dropoff_ts"),
     event_time="event_ts_parsed",
+    # A backlog lands long after it was sent. Without a broker time, the landing has to do.
+    clock="least(ingest_ts, kafka_timestamp)",
     # A missing optional value breaks no rule, and neither does NaN.
     rules={
         "parse_ok": "parse_ok",
         "event_ts": "event_ts_parsed is not null",
-        "time_order": "(pickup_ts_parsed <= dropoff_ts_parsed) is not false",
-        "fare": "(fare_amount >= 0) is not false",
-        "tip": "(tip_amount >= 0) is not false",
-        "total": "(total_amount >= 0) is not false",
-        "distance": "(trip_distance >= 0) is not false",
-        "passengers": "(passenger_count > 0) is not false",
+        "time_order": (
+            "pickup_ts_parsed is null or dropoff_ts_parsed is null "
+            "or pickup_ts_parsed <= dropoff_ts_parsed"
+        ),
+        "fare": "fare_amount is null or fare_amount >= 0",
+        "tip": "tip_amount is null or tip_amount >= 0",
+        "total": "total_amount is null or total_amount >= 0",
+        "distance": "trip_distance is null or trip_distance >= 0",
+        "passengers": "passenger_count is null or passenger_count > 0",
     },
     message_key="concat('pu:', pu_location_id)",
     dimensions={"pu_location_id": "pu_location_id"},

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.times import hour_start
 from tierlake.layers.rules import is_valid, valid_rows
-from tierlake.layers.silver import stamped
+from tierlake.layers.silver import replace_silver, stamped
 from tierlake.operators.lookups import Lookup
 from tierlake.operators.survivors import first_per_key
 from tierlake.plans.trips import TRIPS
@@ -35,16 +35,14 @@ def publish_through_gate(
     Silver gets the first valid row to arrive for each trip. Returns the audit with the number of
     silver rows that came from each load.
     """
-    audit, holding, silver = (
-        lake.table(layer, TRIPS.name) for layer in ("audit", "held", "silver")
-    )
+    audit, holding = (lake.table(layer, TRIPS.name) for layer in ("audit", "held"))
     audit.overwrite(audit_loads(bronze, max_invalid_percent))
     verdicts = Lookup(audit.read().select("load", "published"), "load")
     judged = verdicts.attach(bronze, _load(), "verdict")
 
     holding.overwrite(judged.where(~F.col("verdict.published")).drop("verdict"))
     passed = valid_rows(judged.where("verdict.published").drop("verdict"), TRIPS)
-    silver.overwrite(stamped(first_per_key(passed, ["trip_id"], TRIPS.arrival)))
+    silver = replace_silver(lake, TRIPS, stamped(first_per_key(passed, ["trip_id"], TRIPS.arrival)))
 
     contributions = silver.read().groupBy(_load()).count()
     return (

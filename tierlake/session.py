@@ -1,7 +1,9 @@
 """Spark sessions and the settings that this library prefers in them."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,8 @@ _SESSION_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the call site of every column expression takes longer than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Tables are read by naming their files, and a job to look up a few hundred costs more than that.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
 WRITE_CONF = {
@@ -21,6 +25,10 @@ WRITE_CONF = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# How many blocks rely on each preferred setting, by session and key.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(
     app_name: str, log_level: str = "WARN", conf: Mapping[str, str] | None = None
@@ -36,22 +44,24 @@ def build_session(
 
 
 @contextmanager
-def requiring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, and then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
+def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Make, for the length of a block, those of the SQL settings that the session has left unset.
+
+    Blocks in several threads may overlap: the first makes a setting and the last takes it back.
+    """
+    session, held = spark._jsparkSession.sessionUUID(), []
     try:
+        with _holders_lock:
+            for key, value in conf.items():
+                if _holders[session, key] or spark.conf.get(key, None) is None:
+                    spark.conf.set(key, value)
+                    _holders[session, key] += 1
+                    held.append(key)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def preferring(spark: SparkSession, conf: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like :func:`requiring`, but settings that the session has made itself stay as they are."""
-    unset = {key: value for key, value in conf.items() if spark.conf.get(key, None) is None}
-    return requiring(spark, unset)
+        with _holders_lock:
+            for key in held:
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
+                    spark.conf.unset(key)

@@ -12,6 +12,7 @@ from tierlake.plans.dataset import Dataset
 from tierlake.sources.broker import Broker, KafkaTopic, MessageLog
 from tierlake.sources.feeds import FileFeed, Source
 from tierlake.streaming.job import RunOptions
+from tierlake.tables.delta import DELTA_CONF
 from tierlake.tables.lake import Lake
 
 ENVIRONMENT_PREFIX = "TIERLAKE_"
@@ -60,6 +61,10 @@ class Settings:
                 raise ValueError(f"Set {variable} or --{setting.name.replace('_', '-')}")
         return cls(**values)
 
+    def session_conf(self) -> dict[str, str]:
+        """The Spark settings that the table format needs, and those that were asked for."""
+        return {**(DELTA_CONF if self.table_format == "delta" else {}), **(self.spark_conf or {})}
+
     def lake(self, spark: SparkSession) -> Lake:
         return Lake(spark, self.data_dir, self.checkpoint_dir, self.table_format)
 
@@ -80,12 +85,15 @@ class Settings:
             raise ValueError(f"Dataset {dataset.name} is read from files; set --source-path")
         return FileFeed(spark, self.source_path, dataset.record_schema)
 
-    def run_options(self, drain: bool = False, recover: bool = False) -> RunOptions:
+    def run_options(
+        self, drain: bool = False, recover: bool = False, skip_changes: bool = False
+    ) -> RunOptions:
         return RunOptions(
             trigger=self.trigger or None,
             drain=drain,
             output_mode=self.output_mode,
             progress_seconds=self.progress_seconds,
             max_batch_bytes=self.max_batch_bytes,
+            skip_changes=skip_changes,
             recover=recover,
         )

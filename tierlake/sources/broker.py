@@ -25,9 +25,6 @@ ENVELOPE = (*POSITION, "kafka_timestamp", "kafka_key", "raw_json")
 _KAFKA_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 _EARLIEST, _LATEST = -2, -1
 
-# About the least that one task can read of a large Parquet file.
-_ROW_GROUP_BYTES = 64 * 1024 * 1024
-
 Offsets = dict[str, dict[str, int]]
 
 
@@ -89,10 +86,10 @@ class MessageLog:
         return FileFeed(self.spark, self.path, MESSAGE_LOG)
 
     def read(self) -> DataFrame:
-        return self._spread(self._feed().read().toDF(*ENVELOPE))
+        return self._feed().read().toDF(*ENVELOPE)
 
     def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
-        messages = self._spread(self._feed().stream(reader, checkpoint).toDF(*ENVELOPE))
+        messages = self._feed().stream(reader, checkpoint).toDF(*ENVELOPE)
         start = checkpoint.pinned("starting_offsets", self._resolve_start)
         if not start:
             return messages
@@ -102,17 +99,6 @@ class MessageLog:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path.removesuffix("*"))
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal out the messages of a log that is too small to occupy half of the cores.
-
-        Decoding a message costs many times more than moving it. A large log isn't shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = self._folder().usage()
-        if max(files, size // _ROW_GROUP_BYTES) < cores / 2:
-            return messages.repartition(cores, *POSITION)
-        return messages
-
     def end_offsets(self) -> Offsets:
         """The next unused offset of each partition that has messages."""
         ends: Offsets = {}

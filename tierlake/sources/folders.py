@@ -36,12 +36,9 @@ class Folder:
             return []
         return sorted(child for child, _ in self._visible(name))
 
-    def usage(self) -> tuple[int, int]:
-        """How many files there are at any depth, hidden ones included, and their bytes."""
-        if not self.exists():
-            return 0, 0
-        summary = self._fs.getContentSummary(self._at(""))
-        return summary.getFileCount(), summary.getLength()
+    def uri(self) -> str:
+        """The folder's full address, with special characters escaped."""
+        return self._fs.makeQualified(self._at("")).toUri().toString().rstrip("/")
 
     def file_sizes(self, name: str = "") -> dict[str, int]:
         """The visible files at any depth of a subfolder, by their path within it."""
@@ -77,6 +74,15 @@ class Folder:
         finally:
             stream.close()
 
+    def publish(self, name: str, content: bytes) -> Callable[[], None]:
+        """Make a new file appear whole, and return a function that removes it again."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft, content)
+        self.make(name.rpartition("/")[0])
+        if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
+            raise OSError(f"Could not create {self / name}")
+        return lambda: self._fs.delete(self._at(name), False)
+
     def pinned(self, name: str, choose: Callable[[], Any]) -> Any:
         """The value kept under ``name``. It is chosen on first use and then never changes."""
         file = f"{name}.json"

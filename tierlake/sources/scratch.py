@@ -23,11 +23,6 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/tierlake-{context.applicationId}"
 
 
-def new_scratch(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def scratch_until_exit(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder, which is removed when the application ends."""
     root = Folder(spark, scratch_root(spark))

@@ -1,5 +1,6 @@
 """A stream from a source into a table of the lake, with its name and checkpoint by convention."""
 
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierlake.logs import log_event
-from tierlake.session import preferring, requiring
+from tierlake.session import WRITE_CONF, preferring
 from tierlake.sources.feeds import Source
 from tierlake.sources.folders import Folder
 from tierlake.streaming.supervisor import ProgressMonitor, RunningStream
+from tierlake.tables.following import TableFollower, last_planned_batch
 from tierlake.tables.lake import Lake, Table
-from tierlake.tables.versioned import Ticket
+from tierlake.tables.versioned import Ticket, VersionedTable
 
 _STATE_CONF = {
     # State lives on the executors' disks instead of their heaps and is saved change by change.
@@ -27,6 +29,12 @@ _STATE_CONF = {
     # Each task merges its own part of a hot key's sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_one_start_at_a_time = threading.Lock()
+
+
+class UnsafeOptions(ValueError):
+    """The run options would make this stream lose rows."""
 
 
 class CheckpointMismatch(RuntimeError):
@@ -42,7 +50,11 @@ class RunOptions:
         drain: end once the input that is there at the start is used up, whatever the trigger.
         output_mode: Spark's output mode.
         progress_seconds: how often batch records are logged and stored; None or 0 for never.
-        max_batch_bytes: cuts a backlog of files into micro-batches of about this size.
+        max_batch_bytes: cuts a backlog of files into micro-batches of about this size. Files have
+            no order in event time, so a stream with a watermark refuses it, as it would take the
+            later batches for late. A stream that follows a table takes it only to drain.
+        skip_changes: pass over merges, deletions and overwrites in a followed table. Otherwise
+            they end the stream with an error, since it can't deliver them.
         idle_batches: run a batch without input after the watermark has moved, to act on it.
         recover: after a lost checkpoint, replay the source into the used table without the rows
             that it has, and end. That is a single commit, so it can't be left half done. Later
@@ -54,6 +66,7 @@ class RunOptions:
     output_mode: str = "append"
     progress_seconds: float | None = None
     max_batch_bytes: int | None = None
+    skip_changes: bool = False
     idle_batches: bool = True
     recover: bool = False
 
@@ -122,11 +135,14 @@ class StreamJob:
         self.lake.check_writable()
         table, checkpoint, writer_id = self.table, self.checkpoint, self.writer_id
         self._check_checkpoint(table, checkpoint, writer_id, options.recover)
+        follower = self._follower(checkpoint, options)
+        rows = self._rows(table, checkpoint, options)
+        if options.max_batch_bytes and _has_watermark(rows):
+            raise UnsafeOptions(f"{self.query_name} has a watermark; smaller batches would drop rows")
         app = f"tierlake_{self.layer}"
-        places = {"table_path": table.path, "checkpoint_path": checkpoint.path}
-        log_event(f"{self.layer}_starting", app=app, **places, **self.labels)
+        log_event(f"{self.layer}_starting", app=app, **self._start_record(options))
 
-        writer = self._sink(self._rows(table, checkpoint, options), table, writer_id, options)
+        writer = self._sink(rows, table, writer_id, options).outputMode(options.output_mode)
         writer = writer.queryName(self.query_name).option("checkpointLocation", checkpoint.path)
         if options.recover:
             writer = writer.trigger(once=True)
@@ -143,14 +159,37 @@ class StreamJob:
                 on_failure.callback(monitor.close)
             query = _start_query(self.lake.spark, writer, options)
             on_failure.pop_all()
-        return RunningStream(query, labels, monitor, options.drain or options.recover)
+        ends_by_itself = options.drain or options.recover
+        feed = follower.advance if follower and not ends_by_itself else None
+        return RunningStream(query, labels, monitor, ends_by_itself, feed)
+
+    def _follower(self, checkpoint: Folder, options: RunOptions) -> TableFollower | None:
+        if not isinstance(self.source, VersionedTable):
+            return None
+        is_throttled = bool(options.max_batch_bytes)
+        if is_throttled and not options.drain:
+            raise UnsafeOptions(f"{self.query_name} follows a table; cut its batches only to drain")
+        return TableFollower(self.source, checkpoint, is_throttled, options.skip_changes)
+
+    def _start_record(self, options: RunOptions) -> dict[str, object]:
+        if brokers := getattr(self.source, "brokers", None):
+            origin = {"brokers": brokers}
+        else:
+            origin = {"source_path": getattr(self.source, "path", None)}
+        return {
+            **origin,
+            "table_path": self.table.path,
+            "checkpoint_path": self.checkpoint.path,
+            "trigger": None if options.drain or options.recover else options.trigger,
+            "progress_seconds": options.progress_seconds,
+            **self.labels,
+        }
 
     def _check_checkpoint(
         self, table: Table, checkpoint: Folder, writer_id: str, recover: bool
     ) -> None:
-        planned = [int(name) for name in checkpoint.children("offsets") if name.isdigit()]
         committed = table.last_sequence(writer_id)
-        if committed is not None and committed > max(planned, default=-1):
+        if committed is not None and committed > last_planned_batch(checkpoint):
             raise CheckpointMismatch(
                 f"{checkpoint.path} is behind {table.path}. Recover with a new checkpoint folder."
             )
@@ -165,6 +204,9 @@ class StreamJob:
         reader = self.lake.spark.readStream
         if options.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", options.max_batch_bytes)
+        if options.skip_changes:
+            # This is Delta's name for it. Other sources ignore the option.
+            reader = reader.option("skipChangeCommits", True)
         rows = self.source.stream(reader, checkpoint)
         if options.progress_seconds:
             # Keeps filters out of the scan, where they would hide rows from the input count.
@@ -178,11 +220,10 @@ class StreamJob:
     def _sink(
         self, rows: DataFrame, table: Table, writer_id: str, options: RunOptions
     ) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode(options.output_mode)
         if self.write_batch is None:
             table.create(rows.schema)
-            return table.as_sink(writer, writer_id, options.output_mode)
-        return writer.foreachBatch(
+            return table.as_sink(rows, writer_id, options.output_mode)
+        return rows.writeStream.foreachBatch(
             lambda batch, batch_id: self.write_batch(batch, Ticket(writer_id, batch_id))
         )
 
@@ -200,6 +241,10 @@ def run_together(jobs: Sequence[StreamJob], options: RunOptions = DRAIN) -> None
             ended.result()
 
 
+def _has_watermark(rows: DataFrame) -> bool:
+    return "EventTimeWatermark" in rows._jdf.queryExecution().analyzed().toString()
+
+
 def _start_query(
     spark: SparkSession, writer: DataStreamWriter, options: RunOptions
 ) -> StreamingQuery:
@@ -213,11 +258,17 @@ def _start_query(
     counts_state = bool(options.progress_seconds)
     tuning = {
         **_STATE_CONF,
+        **WRITE_CONF,
         "spark.sql.shuffle.partitions": str(partitions),
-        # Each trigger lists the source's folders, by default with a task for every one of them.
+        # A trigger looks up its files, by default with a task for every one of them.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(counts_state),
     }
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(options.idle_batches)}
-    with preferring(spark, tuning), requiring(spark, idle_batches):
-        return writer.start()
+    with _one_start_at_a_time, preferring(spark, tuning):
+        # Only a starting stream reads this setting, so the lock keeps the change from all others.
+        usual = spark.conf.get(_IDLE_BATCHES)
+        spark.conf.set(_IDLE_BATCHES, options.idle_batches)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_IDLE_BATCHES, usual)

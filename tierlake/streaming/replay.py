@@ -9,7 +9,7 @@ from tierlake.functions.times import utc_day
 from tierlake.session import WRITE_CONF, preferring
 from tierlake.sources.feeds import FileFeed
 from tierlake.sources.folders import Folder
-from tierlake.sources.scratch import new_scratch
+from tierlake.sources.scratch import scratch_until_exit
 from tierlake.streaming.job import RunOptions, StreamJob
 
 BACK_TO_BACK = RunOptions(trigger=None, idle_batches=False)
@@ -25,7 +25,7 @@ class Replay:
 
     def __init__(self, parts: DataFrame, expected: Sequence[str] = ()) -> None:
         spark, rows = parts.sparkSession, parts.drop("part")
-        self._folder = Folder(spark, new_scratch(spark, "replay"))
+        self._folder = Folder(spark, scratch_until_exit(spark, "replay"))
         with preferring(spark, WRITE_CONF):
             parts.write.partitionBy("part").parquet(self._folder / "held")
         found = {name.removeprefix("part=") for name in self._folder.children("held")}

@@ -2,7 +2,8 @@
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tierlake.logs import log_event
 from tierlake.streaming.progress import PROGRESS_SCHEMA, BatchProgress, ProgressListener
 from tierlake.tables.lake import Table
 
+FEED_SECONDS = 0.5
+
 
 class StreamCrashed(RuntimeError):
     """A stream ended with an error, which is the ``__cause__`` of this one."""
@@ -55,7 +58,11 @@ class ProgressMonitor:
 
 
 class RunningStream:
-    """A started stream. As a context manager it is stopped on leaving the block."""
+    """A started stream. As a context manager it is stopped on leaving the block.
+
+    ``feed``, if given, is called again and again to offer the stream new input. An error in it
+    ends the stream.
+    """
 
     def __init__(
         self,
@@ -63,13 +70,18 @@ class RunningStream:
         labels: Mapping[str, str],
         monitor: ProgressMonitor | None,
         ends_by_itself: bool,
+        feed: Callable[[], None] | None = None,
     ) -> None:
         self.query = query
         self._labels = labels
         self._monitor = monitor
         self._end_expected = ends_by_itself or monitor is None
         self._reported = False
+        self._feed = feed
+        self._feed_error: Exception | None = None
         log_event("stream_started", **labels)
+        if feed:
+            threading.Thread(target=self._keep_feeding, daemon=True).start()
 
     def __enter__(self) -> "RunningStream":
         return self
@@ -93,6 +105,8 @@ class RunningStream:
 
     def catch_up(self) -> None:
         """Block until all input that has arrived is committed; raises like :meth:`wait`."""
+        if self._feed:
+            self._feed_once()
         with suppress(StreamingQueryException):
             self.query.processAllAvailable()
         if self.query.exception() or not self.query.isActive:
@@ -105,6 +119,18 @@ class RunningStream:
             self.query.stop()
         self._report_end()
 
+    def _keep_feeding(self) -> None:
+        with suppress(StreamingQueryException):
+            while not self.query.awaitTermination(FEED_SECONDS):
+                self._feed_once()
+
+    def _feed_once(self) -> None:
+        try:
+            self._feed()
+        except Exception as error:
+            self._feed_error = error
+            self.query.stop()
+
     def _report_end(self) -> None:
         if self._reported:
             return
@@ -112,7 +138,7 @@ class RunningStream:
         if self._monitor:
             self._monitor.flush(final=True)
             self._monitor.close()
-        error = self.query.exception()
+        error = self._feed_error or self.query.exception()
         if error is not None:
             log_event("stream_failed", logging.CRITICAL, **self._labels, error=_describe(error))
             raise StreamCrashed(_describe(error)) from error
@@ -122,7 +148,7 @@ class RunningStream:
         log_event("stream_terminated_cleanly", **self._labels)
 
 
-def _describe(error: StreamingQueryException) -> str:
+def _describe(error: Exception) -> str:
     """The error without Spark's dump of the plan, after a first line with its root cause."""
     text = str(error).partition("=== Streaming Query ===")[0].strip()
     root = error

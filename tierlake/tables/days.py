@@ -4,12 +4,14 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-from tierlake.tables.history import Commit, file_day
+from tierlake.tables.history import Commit
 from tierlake.tables.versioned import Change, Ticket, VersionedTable, day_of
 
 
-def gathered_by_day(rows: DataFrame, day_column: str) -> DataFrame:
+def gathered_by_day(rows: DataFrame, day_column: str | None) -> DataFrame:
     """Gather each day's rows so that it gets few files; Spark splits a day that is too large."""
+    if day_column is None:
+        return rows
     return rows.withColumn("_day", day_of(rows, day_column)).hint("rebalance", "_day").drop("_day")
 
 
@@ -21,6 +23,6 @@ def update_days(
 ) -> Commit | None:
     """Replace the rows of ``days``, given in ISO form, by ``update`` of them, in one commit."""
     base = table.current()
-    files = [path for path in table.history.live_files(base) if file_day(path) in days]
+    files = table.files_of_days(days, base)
     rows = gathered_by_day(update(table.read_files(files, base)), base.day_column)
     return table.commit(Change("update", rows, removes=files, based_on=base.version, ticket=ticket))

@@ -32,8 +32,7 @@ class Commit:
 
     Its live files are ``added`` plus ``carried``; where ``carried`` is None, those of the version
     before without ``removed``. ``marks`` holds the last sequence number that each writer has
-    committed so far, ``append_only`` tells that no commit so far did more than append, ``key`` is
-    the column that merges match by, and ``committed_at`` is in seconds since 1970.
+    committed so far, and ``committed_at`` is in seconds since 1970.
     """
 
     version: int
@@ -41,11 +40,10 @@ class Commit:
     committed_at: float
     schema: dict
     day_column: str | None = None
-    key: str | None = None
     writer: str | None = None
     note: str | None = None
     marks: dict[str, int] = field(default_factory=dict)
-    append_only: bool = True
+    changes_files: bool = True
     added: Files = field(default_factory=dict)
     removed: list[str] = field(default_factory=list)
     carried: Files | None = None
@@ -61,11 +59,6 @@ def without(files: Files, paths: Iterable[str]) -> Files:
     return {path: size for path, size in files.items() if path not in gone}
 
 
-def patches_among(files: Files) -> Files:
-    """The files whose rows replace rows of other files."""
-    return {path: size for path, size in files.items() if "/file_patch=true/" in path}
-
-
 def commit_folder(version: int) -> str:
     """A version's folder. The names sort like the numbers."""
     return f"v{version:010d}"

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from tierlake.sources.folders import Folder
-from tierlake.sources.scratch import new_scratch
+from tierlake.sources.scratch import scratch_until_exit
+from tierlake.tables.delta import DELTA_CONF, DeltaTable
 from tierlake.tables.native import NativeTable
 from tierlake.tables.versioned import VersionedTable
 
@@ -13,7 +14,7 @@ FILE_FORMATS = ("parquet", "orc")
 
 
 class FormatUnavailable(RuntimeError):
-    """The lake's table format can't be written in this session."""
+    """The lake's table format can't be written in this session, or doesn't suit a job."""
 
 
 class Lake:
@@ -31,21 +32,22 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the session's shared working space."""
-        root = new_scratch(spark, "lake")
+        root = scratch_until_exit(spark, "lake")
         return cls(spark, f"{root}/data", f"{root}/checkpoints")
 
     def table(self, layer: str, name: str, day_column: str | None = None) -> Table:
         """A table of the lake. It needn't exist yet."""
         if self.table_format in FILE_FORMATS:
             return self.versioned(layer, name, day_column)
-        return NativeTable(self.spark, f"{self.data_dir}/{layer}/{name}", self.table_format)
+        path = f"{self.data_dir}/{layer}/{name}"
+        if self.table_format == "delta":
+            return DeltaTable(self.spark, path, day_column)
+        return NativeTable(self.spark, path, self.table_format, day_column)
 
     def versioned(self, layer: str, name: str, day_column: str | None = None) -> VersionedTable:
         """Like :meth:`table`, for jobs that work on a table's files and versions."""
         if self.table_format not in FILE_FORMATS:
-            raise ValueError(
-                f"Merge and maintain {self.table_format} tables with their own commands"
-            )
+            raise FormatUnavailable(f"This job needs one of {FILE_FORMATS}, not {self.table_format}")
         path = f"{self.data_dir}/{layer}/{name}"
         return VersionedTable(self.spark, path, self.table_format, day_column)
 
@@ -63,8 +65,10 @@ class Lake:
                 row = self.spark.range(1, numPartitions=1)
                 row.write.format(self.table_format).save(data / f"{trial}/table")
         except Exception as error:
+            needed = DELTA_CONF if self.table_format == "delta" else {}
             raise FormatUnavailable(
                 f"Can't write format '{self.table_format}' in {self.data_dir}. "
                 "Check that its connector is on the class path and that the folder is writable."
+                + "".join(f" The session needs {key}={value}." for key, value in needed.items())
             ) from error
         self._writable = True

@@ -1,36 +1,29 @@
 """Changing a keyed table row by row, and listing such changes afterwards.
 
-Hashed keys scatter a batch's updates over the table, so rewriting the files that they touch would
-rewrite most of it every time. A merge therefore writes only the rows that win. Those that replace
-a stored row are patches, which readers apply with an anti-join until :func:`fold_patches` rewrites
-the affected files once for many merges.
+A merge rewrites only the files that hold a row which it replaces. In a table that is laid out by
+day, updates to recent rows therefore leave all earlier days alone.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.pruning import on_days_of
 from tierlake.sources.scratch import materialized
-from tierlake.tables.history import Commit, patches_among, without
-from tierlake.tables.versioned import (
-    Change,
-    CommitConflict,
-    Ticket,
-    VersionedTable,
-    source_file,
-    times_merged,
-)
-
-MERGE_COLUMNS = ("merge_action", "merge_count", "merge_source")
+from tierlake.tables.days import gathered_by_day
+from tierlake.tables.history import Commit, without
+from tierlake.tables.versioned import Change, CommitConflict, Ticket, VersionedTable, source_file
+
+MERGE_COLUMNS = ("merge_action", "merge_count")
 ATTEMPTS = 3
-# Up to about this size of patch files, Spark broadcasts their keys and readers need no shuffle.
-TOLERATED_PATCH_BYTES = 32 * 1024 * 1024
-# Opening a file costs a reader about as much as this many bytes.
-_FILE_OPENING_BYTES = 128 * 1024
+
+
+def times_merged(stored: DataFrame) -> Column:
+    """How often merges have written a stored row's key."""
+    return F.coalesce("merge_count", F.lit(0)) if "merge_count" in stored.columns else F.lit(0)
 
 
 def merge_newer(
@@ -45,9 +38,8 @@ def merge_newer(
     """Insert candidates with new keys, and let the others replace strictly older stored rows.
 
     There may be one candidate per key. The merge is one commit, even if it changes no row. Rows
-    that it writes record ``merge_action`` ('inserted' or 'updated'), ``merge_count``, how often
-    their key has been written, and ``merge_source``, the file of the row that they replaced; in
-    other rows these read as null.
+    that it writes record ``merge_action`` ('inserted' or 'updated') and ``merge_count``, how often
+    their key has been written; in other rows these read as null.
 
     ``fixed_time`` names an instant that is the same in all rows of a key. Stored rows are then
     looked for only on the days that the candidates have, instead of in the whole table.
@@ -58,10 +50,12 @@ def merge_newer(
     def attempt(base: Commit, candidates: DataFrame) -> Commit | None:
         stored = table.read(base.version)
         searched = on_days_of(stored, candidates, fixed_time) if fixed_time else stored
-        winners = _winners(searched, candidates, key, time_column)
-        schema = stored.unionByName(winners, allowMissingColumns=True).schema
-        change = Change("merge", winners, schema=schema, based_on=base.version, key=key)
-        return table.commit(replace(change, ticket=ticket, note=note))
+        with materialized(_winners(searched, candidates, key, time_column)) as winners:
+            files = [path for (path,) in winners.select("_file").dropna().distinct().collect()]
+            kept = table.read_files(files, base).join(winners, key, "left_anti")
+            rows = kept.select(*stored.columns).unionByName(winners.drop("_file"), True)
+            change = Change("merge", gathered_by_day(rows, base.day_column), files, schema=rows.schema)
+            return table.commit(replace(change, based_on=base.version, ticket=ticket, note=note))
 
     # Knowing their real size lets Spark match a small batch without shuffling the table.
     with materialized(candidates) as written:
@@ -69,7 +63,7 @@ def merge_newer(
 
 
 def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: str) -> DataFrame:
-    """The candidates that change the table."""
+    """The candidates that change the table, each with the ``_file`` of the row it replaces."""
     rival = F.struct(time_column, times_merged(stored).alias("merges"), "_metadata.file_path")
     rivals = stored.select(key, rival.alias("_rival")).join(candidates, key, "left_semi")
     is_new = F.col("_rival").isNull()
@@ -80,7 +74,7 @@ def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: st
             *candidates.columns,
             F.when(is_new, "inserted").otherwise("updated").alias("merge_action"),
             (F.coalesce("_rival.merges", F.lit(0)) + 1).alias("merge_count"),
-            source_file("_rival.file_path").alias("merge_source"),
+            source_file("_rival.file_path").alias("_file"),
         )
     )
 
@@ -90,30 +84,13 @@ def insert_missing(table: VersionedTable, candidates: DataFrame, key: str) -> Da
 
     def attempt(base: Commit) -> Commit | None:
         missing = candidates.join(table.read(base.version), key, "left_anti")
-        return table.commit(Change("append", missing, based_on=base.version))
+        rows = gathered_by_day(missing, base.day_column)
+        return table.commit(Change("append", rows, based_on=base.version))
 
     commit = _retrying(table, attempt)
     return table.read_files(commit.added, commit)
 
 
-def fold_patches(table: VersionedTable, tolerated_bytes: int = 0) -> Commit | None:
-    """Rewrite the patches and the files with rows that they hide, changing no visible row.
-
-    Nothing is committed while the patch files together are within ``tolerated_bytes``.
-    """
-
-    def attempt(base: Commit) -> Commit | None:
-        patches = patches_among(table.history.live_files(base))
-        if sum(patches.values()) + len(patches) * _FILE_OPENING_BYTES <= tolerated_bytes:
-            return None
-        outdated = table.hidden_rows(base).select(source_file()).distinct()
-        files = {*patches, *(path for (path,) in outdated.collect())}
-        rows = table.read_files(files, base)
-        return table.commit(Change("fold", rows, removes=files, based_on=base.version))
-
-    return _retrying(table, attempt)
-
-
 def _retrying(table: VersionedTable, attempt: Callable[[Commit], Commit | None]) -> Commit | None:
     """Work a change out afresh when another writer got in between reading and committing."""
     for _ in range(ATTEMPTS - 1):
@@ -133,8 +110,8 @@ def row_changes(
     equals null and NaN equals NaN. Only the files that the changes involve are read.
     """
     old_commit, new_commit = table.history[old_version], table.history[new_version]
-    before = _rows_apart(table, key, old_commit, new_commit)
-    after = _rows_apart(table, key, new_commit, old_commit)
+    before = _rows_apart(table, old_commit, new_commit)
+    after = _rows_apart(table, new_commit, old_commit)
     pairs = before.select(key, F.struct(*columns).alias("old")).join(
         after.select(key, F.struct(*columns).alias("new")), key, "full"
     )
@@ -151,14 +128,7 @@ def row_changes(
     )
 
 
-def _rows_apart(table: VersionedTable, key: str, own: Commit, other: Commit) -> DataFrame:
-    """The rows of one version that lie in files which another lacks, or that its patches hide."""
-    own_files, other_files = table.history.live_files(own), table.history.live_files(other)
-    rows = table.read_files(without(own_files, other_files), own)
-    patches = patches_among(without(other_files, own_files))
-    if not patches:
-        return rows
-    replacing = table.scan_files(patches, other)
-    sources = {path for (path,) in replacing.select("merge_source").distinct().collect()}
-    shared = table.read_files(sources & own_files.keys() & other_files.keys(), own)
-    return rows.unionByName(shared.join(replacing, key, "left_semi"))
+def _rows_apart(table: VersionedTable, own: Commit, other: Commit) -> DataFrame:
+    """The rows of one version that lie in files which another lacks."""
+    files = without(table.history.live_files(own), table.history.live_files(other))
+    return table.read_files(files, own)

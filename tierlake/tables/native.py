@@ -1,4 +1,4 @@
-"""Tables whose format manages commits itself, such as Delta."""
+"""Tables whose format manages commits itself."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -6,20 +6,23 @@ from pyspark.sql.types import StructType
 
 from tierlake.session import preferring
 from tierlake.sources.folders import Folder
-from tierlake.tables.versioned import Ticket
+from tierlake.tables.versioned import DAY_FOLDER, Ticket, day_of
 
 
 class NativeTable:
     """A table read and written through Spark's own source and sink for ``table_format``.
 
-    The layer jobs run on it unchanged. Merging, compaction and time travel are left to the
-    format's own commands.
+    The layer jobs run on it unchanged. With a ``day_column`` it is partitioned by that column's day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table_format: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, table_format: str, day_column: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.table_format = table_format
+        self.day_column = day_column
+        self._partitions = [DAY_FOLDER] if day_column else []
 
     def in_use(self, by_query: str | None = None) -> bool:
         """Whether anything has been written. Which stream wrote it isn't known."""
@@ -32,27 +35,27 @@ class NativeTable:
         """Nothing to do: the first write creates the table."""
 
     def read(self) -> DataFrame:
-        return self.spark.read.format(self.table_format).load(self.path)
+        return self.spark.read.load(self.path, self.table_format).drop(DAY_FOLDER)
 
     def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
         with preferring(self.spark, {"spark.sql.streaming.schemaInference": "true"}):
-            return reader.format(self.table_format).load(self.path)
+            return reader.load(self.path, self.table_format).drop(DAY_FOLDER)
 
     def append(self, rows: DataFrame, ticket: Ticket | None = None) -> None:
         self._writer(rows, ticket).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame, ticket: Ticket | None = None) -> None:
-        """Replace all rows by a new version. Formats that would delete files are refused."""
-        if self.table_format != "delta":
-            raise ValueError(f"Format {self.table_format} can't replace a table atomically")
-        self._writer(rows, ticket).mode("overwrite").option("overwriteSchema", True).save(self.path)
+        """Refused, since the format would delete its files before it has the new ones."""
+        raise ValueError(f"Format {self.table_format} can't replace a table atomically")
 
-    def as_sink(self, stream: DataStreamWriter, writer: str, output_mode: str) -> DataStreamWriter:
+    def as_sink(self, rows: DataFrame, writer: str, output_mode: str) -> DataStreamWriter:
         """Direct a stream here."""
+        stream = self.laid_out(rows).writeStream.partitionBy(*self._partitions)
         return stream.format(self.table_format).option("path", self.path)
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's partition column, which readers don't get to see."""
+        return rows.withColumns({name: day_of(rows, self.day_column) for name in self._partitions})
+
     def _writer(self, rows: DataFrame, ticket: Ticket | None) -> DataFrameWriter:
-        writer = rows.write.format(self.table_format)
-        if ticket is None:
-            return writer
-        return writer.options(txnAppId=ticket.writer, txnVersion=ticket.sequence)
+        return self.laid_out(rows).write.format(self.table_format).partitionBy(*self._partitions)

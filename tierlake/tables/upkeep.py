@@ -1,7 +1,4 @@
-"""Compaction and deletion. Each is one commit, and appends may go on while they run.
-
-A table with patches from merges has them folded in first, in a commit of its own.
-"""
+"""Compaction and deletion. Each is one commit, and appends may go on while they run."""
 
 import json
 import math
@@ -16,8 +13,7 @@ from pyspark.sql.types import TimestampType
 
 from tierlake.operators.lookups import Lookup
 from tierlake.sources.folders import Folder
-from tierlake.tables.history import Commit, Files, file_day, file_version, patches_among, without
-from tierlake.tables.merge import fold_patches
+from tierlake.tables.history import Commit, Files, file_day, file_version, without
 from tierlake.tables.versioned import Change, VersionedTable, day_of, source_file
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -41,7 +37,7 @@ def compact(
     without days each file gets a range of it. Days that would gain nothing are left alone, and if
     that is all of them nothing is committed.
     """
-    base = _without_patches(table)
+    base = table.current()
     live = table.history.live_files(base)
     small = files_by_day({path: size for path, size in live.items() if size < target_bytes})
     needed = {day: math.ceil(sum(files.values()) / target_bytes) for day, files in small.items()}
@@ -67,19 +63,19 @@ def _task_within_day(day: Column, tasks_of_day: Mapping[str, int], lot: Column)
     return run[0] + F.pmod(lot, run[1])
 
 
-def delete_keys(table: VersionedTable, keys: DataFrame, key: str) -> Commit | None:
-    """Delete the rows that have one of the ``keys``; None if there are none.
+def delete_keys(table: VersionedTable, keys: DataFrame, *columns: str) -> Commit | None:
+    """Delete the rows that equal one of ``keys`` in the given columns; None if there are none.
 
-    The search reads only the key column, and only the files with such a row are rewritten.
+    The search reads only those columns, and only the files with such a row are rewritten.
     """
-    base = _without_patches(table)
-    doomed = Lookup(keys.select(key).distinct(), key)
-    located = table.read(base.version).select(key, F.col("_metadata.file_path").alias("file"))
-    found = doomed.attach(located, F.col(key), "_doomed").where(F.col("_doomed").isNotNull())
+    base, key = table.current(), F.struct(*columns)
+    doomed = Lookup(keys.dropna(subset=columns).select(key.alias("key")).distinct(), "key")
+    located = table.read(base.version).select(*columns, F.col("_metadata.file_path").alias("file"))
+    found = doomed.attach(located, key, "_doomed").where(F.col("_doomed").isNotNull())
     files = [path for (path,) in found.select(source_file("file")).distinct().collect()]
     if not files:
         return None
-    marked = doomed.attach(table.read_files(files, base), F.col(key), "_doomed")
+    marked = doomed.attach(table.read_files(files, base), key, "_doomed")
     remainder = marked.where(F.col("_doomed").isNull()).drop("_doomed")
     return table.commit(Change("delete", remainder, removes=files))
 
@@ -90,9 +86,9 @@ def delete_before(table: VersionedTable, cutoff: datetime) -> Commit | None:
     Earlier days are dropped unread and later days aren't touched, so at most the files of the
     cutoff's own day are rewritten. Rows that have only a date stay if it is that day.
     """
-    if table.current().day_column is None:
+    base = table.current()
+    if base.day_column is None:
         raise ValueError(f"{table.path} isn't laid out by day")
-    base = _without_patches(table)
     cutoff_day = cutoff.astimezone(UTC).date().isoformat()
     days = {path: file_day(path) or cutoff_day for path in table.history.live_files(base)}
     expired = [path for path, day in days.items() if day < cutoff_day]
@@ -104,14 +100,7 @@ def delete_before(table: VersionedTable, cutoff: datetime) -> Commit | None:
     if not expired and not mixed:
         return None
     remainder = table.read_files(mixed, base).where(~too_old) if mixed else None
-    return table.commit(Change("delete", remainder, removes=expired + mixed))
-
-
-def _without_patches(table: VersionedTable) -> Commit:
-    """A current version whose files can be dropped without bringing a replaced row back."""
-    while patches_among(table.history.live_files(base := table.current())):
-        fold_patches(table)
-    return base
+    return table.commit(Change("expire", remainder, removes=expired + mixed))
 
 
 def obsolete_files(table: VersionedTable, oldest_version: int) -> list[str]:
@@ -142,7 +131,7 @@ def describe_history(table: VersionedTable) -> DataFrame:
             sum(commit.added.values()),
             len(commit.removed),
         )
-        for commit in table.history
+        for commit in map(table.history.__getitem__, range(table.current().version + 1))
     ]
     return table.spark.createDataFrame(
         rows,

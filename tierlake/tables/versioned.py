@@ -26,13 +26,13 @@ from tierlake.tables.history import (
     Files,
     History,
     commit_folder,
-    file_version,
-    patches_among,
+    file_day,
     without,
 )
 
-# Rows that are new to the table, which streams follow, lie apart from rewritten ones.
-_APPENDED, _REWRITTEN = "appended", "rewritten"
+DAY_FOLDER = "file_day"
+# The folder in a stream's checkpoint through which it is offered a table's files.
+INBOX = "inbox"
 
 _BEFORE_FIRST = Commit(version=-1, operation="create", committed_at=0.0, schema={}, carried={})
 
@@ -62,8 +62,6 @@ class Change:
         ticket: identifies the commit among its writer's.
         note: free text for the history.
         split_by: rows that differ in this value go to different files.
-        key: the column that merges match by. Rows whose ``merge_action`` is 'updated' then become
-            patches: each hides the rows with its key and a lower ``merge_count``.
     """
 
     operation: str
@@ -75,12 +73,11 @@ class Change:
     ticket: Ticket | None = None
     note: str | None = None
     split_by: Column | None = None
-    key: str | None = None
 
 
 def source_file(full_path: str = "_metadata.file_path") -> Column:
     """The path, within its table, of the file that a row was read from."""
-    return F.regexp_extract(full_path, rf"/(v\d{{10}}/(?:{_APPENDED}|{_REWRITTEN})/.*)", 1)
+    return F.regexp_extract(full_path, r"/(v\d{10}/rows/.*)", 1)
 
 
 def day_of(rows: DataFrame, day_column: str) -> Column:
@@ -89,11 +86,6 @@ def day_of(rows: DataFrame, day_column: str) -> Column:
     return F.col(day_column) if is_date else utc_day(day_column)
 
 
-def times_merged(stored: DataFrame) -> Column:
-    """How often merges have written a stored row's key."""
-    return F.coalesce("merge_count", F.lit(0)) if "merge_count" in stored.columns else F.lit(0)
-
-
 class VersionedTable:
     """A table at ``path``. With a ``day_column``, each file holds the rows of one day."""
 
@@ -141,58 +133,19 @@ class VersionedTable:
         return self.read_files(self.history.live_files(commit), commit)
 
     def read_files(self, paths: Iterable[str], commit: Commit) -> DataFrame:
-        """The rows in some of the table's files that a reader of ``commit`` sees."""
-        rows = self.scan_files(paths, commit)
-        is_patched = commit.key and patches_among(self.history.live_files(commit))
-        return self._join_patches(rows, commit, "left_anti") if is_patched else rows
-
-    def hidden_rows(self, commit: Commit) -> DataFrame:
-        """The rows that are still in a merged table's files, but that patches have replaced."""
-        rows = self.scan_files(self.history.live_files(commit), commit)
-        return self._join_patches(rows, commit, "left_semi")
-
-    def _join_patches(self, rows: DataFrame, commit: Commit, how: str) -> DataFrame:
-        patches = self.scan_files(patches_among(self.history.live_files(commit)), commit)
-        replaces = (F.col(commit.key) == F.col("_key")) & (times_merged(rows) < F.col("_count"))
-        return rows.join(
-            patches.select(commit.key, "merge_count").toDF("_key", "_count"), replaces, how
-        )
+        """The rows of some of the table's files, with the schema that it had at ``commit``."""
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        return reader.load([self._folder / path for path in paths], self.file_format)
 
-    def scan_files(self, paths: Iterable[str], commit: Commit) -> DataFrame:
-        """All rows of some of the table's files, with the schema that it had at ``commit``."""
-        schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.schema(schema).format(self.file_format)
-        listers = str(self.spark.sparkContext.defaultParallelism)
-        with preferring(
-            self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}
-        ):
-            return reader.load([self._folder / path for path in paths])
+    def files_of_days(self, days: Collection[str], commit: Commit) -> list[str]:
+        """The live files that may hold rows of the given days, in ISO form, of the day column."""
+        wanted = {*days, None}
+        return [path for path in self.history.live_files(commit) if file_day(path) in wanted]
 
     def stream(self, reader: DataStreamReader, checkpoint: Folder) -> DataFrame:
-        """The table as it stood when the stream first started, then every later append.
-
-        Later rewrites, such as compaction, aren't delivered again, and neither are later merges.
-        """
-        first = self.history[checkpoint.pinned("starting_version", self._version_to_follow)]
-        live = self.history.live_files(first)
-        rewritten = {commit_folder(file_version(path)) for path in live if _REWRITTEN in path}
-        folders = [f"v[0-9]*/{_APPENDED}", *(f"{name}/{_REWRITTEN}" for name in sorted(rewritten))]
-        rows = reader.load(
-            self._folder / f"{{{','.join(folders)}}}",
-            format=self.file_format,
-            schema=StructType.fromJson(self.current().schema),
-            recursiveFileLookup=True,
-        )
-        if first.append_only:
-            return rows
-        later = source_file() >= commit_folder(first.version + 1)
-        return rows.where(later | source_file().isin(*live))
-
-    def _version_to_follow(self) -> int:
-        current = self.current()
-        if patches_among(self.history.live_files(current)):
-            raise ValueError(f"{self.path} has merged rows. Compact it, or read its row changes.")
-        return current.version
+        """The rows of the files that a follower of the table offers in the stream's checkpoint."""
+        schema = StructType.fromJson(self.current().schema)
+        return reader.load(checkpoint / INBOX, self.file_format, schema, recursiveFileLookup=True)
 
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one, so that readers can start before any rows."""
@@ -213,9 +166,9 @@ class VersionedTable:
         """Bring back the contents of an earlier version as a new one, without copying data."""
         past = self.history[version]
         files, schema = self.history.live_files(past), StructType.fromJson(past.schema)
-        return self.commit(Change("restore", keeps=files, schema=schema, key=past.key))
+        return self.commit(Change("restore", keeps=files, schema=schema))
 
-    def as_sink(self, stream: DataStreamWriter, writer: str, output_mode: str) -> DataStreamWriter:
+    def as_sink(self, stream: DataFrame, writer: str, output_mode: str) -> DataStreamWriter:
         """Direct a stream here, with one commit per micro-batch however often it is replayed."""
         write = {"append": self.append, "complete": self.overwrite}.get(output_mode)
         if write is None:
@@ -226,7 +179,7 @@ class VersionedTable:
                 # The table has this batch already, but the stream's state and watermark don't.
                 rows.write.format("noop").mode("append").save()
 
-        return stream.foreachBatch(write_once)
+        return stream.writeStream.foreachBatch(write_once)
 
     def commit(self, change: Change) -> Commit | None:
         """Apply a change as one new version; None if its ticket had been applied before."""
@@ -249,8 +202,6 @@ class VersionedTable:
             raise CommitConflict(f"{self.path} has moved on from version {change.based_on}")
         if change.removes and not self.history.live_files(latest).keys() >= set(change.removes):
             raise CommitConflict(f"Another writer has rewritten the same files of {self.path}")
-        if change.keeps is None and change.key and latest.key not in (None, change.key):
-            raise ValueError(f"{self.path} is merged by {latest.key}, not by {change.key}")
         if change.rows is not None:
             known = _schema_after(change, latest).fields
             misfits = [field.name for field in _plain(change.rows.schema) if field not in known]
@@ -260,17 +211,14 @@ class VersionedTable:
     def _write(self, change: Change, draft: str, day_column: str | None) -> Files:
         if change.rows is None:
             return {}
-        layout = {"file_day": day_of(change.rows, day_column)} if day_column else {}
+        layout = {DAY_FOLDER: day_of(change.rows, day_column)} if day_column else {}
         if change.split_by is not None:
             layout["file_split"] = change.split_by
-        if change.key is not None:
-            layout["file_patch"] = F.col("merge_action") == "updated"
-        area = _APPENDED if change.operation == "append" else _REWRITTEN
         with preferring(change.rows.sparkSession, WRITE_CONF):
             writer = change.rows.withColumns(layout).write.partitionBy(*layout)
-            writer.format(self.file_format).save(self._folder / f"{draft}/{area}")
-        sizes = self._folder.file_sizes(f"{draft}/{area}")
-        return {f"{area}/{path}": size for path, size in sizes.items()}
+            writer.format(self.file_format).save(self._folder / f"{draft}/rows")
+        sizes = self._folder.file_sizes(f"{draft}/rows")
+        return {f"rows/{path}": size for path, size in sizes.items()}
 
     def _describe(self, change: Change, written: Files, latest: Commit) -> Commit:
         version = latest.version + 1
@@ -284,11 +232,10 @@ class VersionedTable:
             committed_at=round(max(time.time(), latest.committed_at + 0.001), 6),
             schema=_schema_after(change, latest).jsonValue(),
             day_column=self._day_column or latest.day_column,
-            key=change.key or (latest.key if change.keeps is None else None),
             writer=change.ticket.writer if change.ticket else None,
             note=change.note,
             marks=latest.marks | dict([change.ticket] if change.ticket else []),
-            append_only=latest.append_only and change.operation in ("create", "append"),
+            changes_files=bool(written or change.removes) or change.keeps is not None,
             added={f"{commit_folder(version)}/{path}": size for path, size in written.items()},
             removed=sorted(change.removes),
             carried=carried,
