@@ -146,10 +146,8 @@ def _bronze(rng: Random, history: list[dict]) -> list[dict]:
         )
         row = _trip(rng, event_time, dirt=0.04)
         if rng.random() < 0.03:
-            trip_id, row = "blank", {
-                "event_id": row["event_id"],
-                "pickup_ts": rng.choice(["", None]),
-            }
+            trip_id = "blank"
+            row = {"event_id": row["event_id"], "pickup_ts": rng.choice(["", None])}
         position = (
             rng.choice(["a", "b"]),
             rng.randrange(2),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.awkward import write_tables
+from tests.awkward import march, write_tables
 from tests.comparing import assert_matches_sql
 from tierlake.drills import bronze as bronze_drills
 from tierlake.drills import silver as silver_drills
@@ -41,12 +41,14 @@ STATEMENTS = {
     maintenance.silver_time_travel: maintenance_sql.VERSION_SUMMARIES,
     maintenance.gold_incremental_refresh: maintenance_sql.REFRESHED_DEMAND,
     maintenance.silver_retraction: maintenance_sql.DEMAND_OF_POSSIBLE_TRIPS,
+    maintenance.medallion_erasure: maintenance_sql.ERASED_HOURS,
     maintenance.trip_id_rekey: maintenance_sql.ID_MAPPING,
     maintenance.trip_revision_history: maintenance_sql.TRIP_REVISIONS,
     maintenance.bronze_asof_snapshot: maintenance_sql.BRONZE_SNAPSHOT,
     maintenance.bronze_retention: maintenance_sql.RETAINED_DAYS,
     maintenance.bronze_schema_evolution: maintenance_sql.NEW_FIELD_VALUES,
     quality.quality_quarantine: quality_sql.QUARANTINED_ROWS,
+    quality.quarantine_release: quality_sql.RELEASE_OUTCOMES,
     quality.dead_letter_messages: quality_sql.DEAD_LETTERS,
     quality.quality_gate_publish: quality_sql.GATED_LOADS,
     quality.quality_rule_summary: quality_sql.RULE_SUMMARY,
@@ -82,6 +84,7 @@ STATEMENTS = {
     marts.gold_route_stats: marts_sql.ROUTE_STATS,
     marts.gold_zone_net_flow: marts_sql.NET_FLOW,
     marts.gold_peak_concurrency: marts_sql.PEAK_CONCURRENCY,
+    marts.gold_next_pickup_wait: marts_sql.NEXT_PICKUP_WAITS,
     marts.stream_sliding_demand: marts_sql.SLIDING_DEMAND,
     marts.stream_zone_busy_spells: marts_sql.BUSY_SPELLS,
     marts.stream_zone_enrichment: marts_sql.ENRICHED_TRIPS,
@@ -110,3 +113,15 @@ def test_job_matches_its_statement(spark, source_dir, job):
 def test_job_matches_its_statement_without_any_rows(spark, tmp_path, job):
     source_dir = write_tables(tmp_path)
     assert_matches_sql(job(spark, source_dir), source_dir, STATEMENTS[job])
+
+
+def test_a_dropoff_waits_neither_for_its_own_pickup_nor_for_one_at_that_instant(spark, tmp_path):
+    def trip(pickup: int, dropoff: int) -> dict:
+        stand = {"vendor_id": 1, "pu_location_id": 1, "do_location_id": 1}
+        times = {"pickup_ts_parsed": march(1, pickup), "dropoff_ts_parsed": march(1, dropoff)}
+        return {"trip_id": f"{pickup} to {dropoff}", **stand, **times}
+
+    trips = [trip(5, 0), trip(9, 5), trip(20, 10), trip(20, 23)]
+    source_dir = write_tables(tmp_path, trip_history=trips)
+    waits = marts.gold_next_pickup_wait(spark, source_dir)
+    assert_matches_sql(waits, source_dir, marts_sql.NEXT_PICKUP_WAITS)

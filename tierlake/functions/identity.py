@@ -1,5 +1,6 @@
 """Content ids: equal for equal identity fields, on every run and every JVM."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def content_id(schema: StructType, fields: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws(SEPARATOR, *parts), 256)
 
 
+def blank_id(fields: Sequence[str]) -> str:
+    """The content id that all rows share whose named fields are null or empty."""
+    return hashlib.sha256(SEPARATOR.join("" for _ in fields).encode()).hexdigest()
+
+
 def _as_text(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, TimestampType):

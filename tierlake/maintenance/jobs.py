@@ -7,10 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.numbers import finite_sum, sum_or_zero
-from tierlake.functions.times import DAY, hour_of_day, is_in_periods, period_number, utc_day
+from tierlake.functions.times import (
+    DAY,
+    hour_of_day,
+    hour_start,
+    is_in_periods,
+    period_number,
+    utc_day,
+)
 from tierlake.layers.bronze import add_payload_fields, landed_by
 from tierlake.layers.gold import refresh_gold
 from tierlake.layers.silver import replace_silver
+from tierlake.maintenance.erasure import LAYERS, erase
 from tierlake.maintenance.rekey import id_mapping, rekeyed_survivors
 from tierlake.maintenance.retraction import retract
 from tierlake.maintenance.revisions import revision_history
@@ -20,6 +28,7 @@ from tierlake.plans.trips import TRIPS
 from tierlake.quality.trips import failed_checks
 from tierlake.sources.broker import POSITION
 from tierlake.sources.inputs import read_input
+from tierlake.sources.scratch import materialize
 from tierlake.streaming.replay import replay_by_day
 from tierlake.tables.days import gathered_by_day
 from tierlake.tables.lake import Lake
@@ -29,6 +38,7 @@ from tierlake.tables.versioned import Change, VersionedTable, source_file
 
 SNAPSHOT_AT = datetime(2025, 3, 27, 12, tzinfo=UTC)
 RETAIN_FROM = datetime(2025, 3, 26, 12, tzinfo=UTC)
+REQUESTS_BEFORE = datetime(2025, 4, 1, tzinfo=UTC)
 NEW_PAYLOAD_FIELDS = struct_of(congestion_fee=DOUBLE, app_version=STRING)
 RETRACTED_CHECKS = ("non_finite", "too_long", "too_fast")
 
@@ -168,6 +178,39 @@ def silver_retraction(spark: SparkSession, source_dir: str, lake: Lake | None =
     return lake.table("gold", TRIPS.name).read()
 
 
+def medallion_erasure(
+    spark: SparkSession, source_dir: str, requested_before: datetime = REQUESTS_BEFORE
+) -> DataFrame:
+    """Erase the requested trips and events from all layers; report what went and stayed per hour."""
+    lake = Lake.scratch(spark)
+    bronze = lake.table("bronze", TRIPS.name, day_column="ingest_ts")
+    bronze.append(read_input(spark, source_dir, "bronze_trips"))
+    _stored_silver(lake, source_dir)
+    refresh_gold(lake, TRIPS)
+    before = materialize(_volume_by_hour(lake).withColumnRenamed("kept", "stored").drop("passengers"))
+
+    is_due = (F.col("action") == "erase") & (F.col("requested_at") < requested_before)
+    erase(lake, read_input(spark, source_dir, "deletion_requests").where(is_due))
+    both = before.join(_volume_by_hour(lake), ["layer", "hour_start"], "left").fillna(0)
+    erased = (F.col("stored") - F.col("kept")).alias("erased")
+    return both.select("layer", "hour_start", "kept", erased, "passengers")
+
+
+def _volume_by_hour(lake: Lake) -> DataFrame:
+    """The rows, or in gold the trips, and the passengers that each layer holds per hour."""
+    bronze, silver, gold = (
+        lake.table(layer, TRIPS.name).read().withColumn("layer", F.lit(layer)) for layer in LAYERS
+    )
+    rows = (
+        gold.select("layer", "hour_start", "trips", "passengers")
+        .union(bronze.select("layer", hour_start("ingest_ts"), F.lit(1), "passenger_count"))
+        .union(silver.select("layer", hour_start(TRIPS.event_time), F.lit(1), "passenger_count"))
+    )
+    return rows.groupBy("layer", "hour_start").agg(
+        F.sum("trips").alias("kept"), sum_or_zero("passengers").alias("passengers")
+    )
+
+
 def trip_id_rekey(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Migrate silver to ids made from instants; return the stored mapping from old ids to new."""
     lake = lake or Lake.scratch(spark)

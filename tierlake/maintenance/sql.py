@@ -155,3 +155,29 @@ WITH impossible AS (
 )
 {hourly_demand("trip_history ANTI JOIN impossible USING (trip_id)")}
 """
+
+ERASED_HOURS = """
+WITH due AS (FROM deletion_requests WHERE action = 'erase' AND requested_at < '2025-04-01'),
+stored AS (
+    SELECT 'bronze' AS layer, ingest_ts AS moment, trip_id, passenger_count,
+        if(event_id IS NULL, string_split(raw_json, '"')[2:-2], [event_id]) AS mentions
+    FROM bronze_trips
+    UNION ALL
+    SELECT unnest(['silver', 'gold']), event_ts_parsed, trip_id, passenger_count, [event_id]
+    FROM trip_history
+),
+marked AS (
+    SELECT *, coalesce(
+        list_has_any(mentions, (SELECT list(event_id) FROM due WHERE event_id <> '')), false) AS hit
+    FROM stored
+),
+doomed AS (
+    FROM (SELECT trip_id FROM due UNION SELECT trip_id FROM marked WHERE hit)
+    WHERE trip_id NOT IN ('', sha256(repeat('|', 10)))
+),
+judged AS (SELECT *, hit OR trip_id IN (FROM doomed) AS gone FROM marked)
+SELECT layer, date_trunc('hour', moment) AS hour_start, count(*) FILTER (NOT gone) AS kept,
+    count(*) FILTER (gone) AS erased,
+    coalesce(sum(passenger_count) FILTER (NOT gone), 0)::BIGINT AS passengers
+FROM judged GROUP BY layer, hour_start
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.functions.times import week_start
 from tierlake.marts import demand, live, movement
 from tierlake.marts.revenue import revenue_rollup
+from tierlake.marts.waits import next_pickup_waits
 from tierlake.sources.inputs import input_feed, read_input
 from tierlake.streaming.replay import Replay
 from tierlake.tables.lake import Lake
@@ -58,6 +59,11 @@ def gold_peak_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
     return movement.peak_concurrency(read_input(spark, source_dir, "trip_history"))
 
 
+def gold_next_pickup_wait(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show by zone and time of day how long it is from a dropoff to the vendor's next pickup."""
+    return next_pickup_waits(read_input(spark, source_dir, "trip_history"))
+
+
 def stream_sliding_demand(
     spark: SparkSession, source_dir: str, lake: Lake | None = None
 ) -> DataFrame:

@@ -165,3 +165,18 @@ SELECT event_ts_parsed::DATE AS event_day, vendor_id, count(*) AS trips, {REVENU
     count(DISTINCT date_trunc('week', silver_ingest_ts))::INTEGER AS updates
 FROM trip_history GROUP BY 1, 2
 """
+
+NEXT_PICKUP_WAITS = f"""
+WITH waits AS (
+    SELECT do_location_id, hour(dropoff_ts_parsed)::INT AS hour_of_day,
+        (SELECT min(epoch_us(other.pickup_ts_parsed)) FROM trip_history AS other
+        WHERE other.vendor_id = trip.vendor_id AND other.pu_location_id = trip.do_location_id
+            AND other.pickup_ts_parsed > trip.dropoff_ts_parsed AND other.trip_id <> trip.trip_id
+        ) - epoch_us(dropoff_ts_parsed) AS wait
+    FROM trip_history AS trip
+    WHERE vendor_id IS NOT NULL AND do_location_id IS NOT NULL AND dropoff_ts_parsed IS NOT NULL
+)
+SELECT do_location_id, hour_of_day, count(*) AS dropoffs, count(wait) AS followed,
+    {nearest_rank("wait", 50)} AS median_wait_us, {nearest_rank("wait", 90)} AS p90_wait_us
+FROM waits GROUP BY do_location_id, hour_of_day
+"""

@@ -83,3 +83,7 @@ LOG_LINE = struct_of(run_id=LONG, line_no=LONG, log_text=STRING)
 APP_EVENT = struct_of(
     event_id=LONG, ts=TIMESTAMP, user_id=LONG, event_type=STRING, value=DOUBLE, props=STRING
 )
+
+DELETION_REQUEST = struct_of(
+    request_id=LONG, requested_at=TIMESTAMP, action=STRING, trip_id=STRING, event_id=STRING
+)

@@ -1,9 +1,13 @@
 """Named data quality jobs over the tables in a source folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierlake.layers.rules import valid_rows
-from tierlake.layers.silver import silver_job
+from tierlake.layers.rules import rejected_rows, valid_rows
+from tierlake.layers.silver import earliest_reports, replace_silver, silver_job, stamped
+from tierlake.operators.lookups import join_spread
 from tierlake.plans.schemas import TRIP_COLUMNS
 from tierlake.plans.trips import TRIPS
 from tierlake.quality import drift
@@ -12,6 +16,7 @@ from tierlake.quality.gate import publish_through_gate
 from tierlake.quality.near_duplicates import near_duplicate_groups
 from tierlake.quality.outages import field_outages
 from tierlake.quality.rejects import dead_letter_job, quarantine_job
+from tierlake.quality.release import release
 from tierlake.quality.salvage import salvage
 from tierlake.quality.trips import failed_checks, id_collisions
 from tierlake.quality.units import in_miles, unit_switches
@@ -21,6 +26,7 @@ from tierlake.streaming.job import run_together
 from tierlake.tables.lake import Lake
 
 DISTANCE_BORDERS = (1, 2, 3, 5, 8)
+NO_PASSENGERS_MEANS_UNKNOWN = {"passenger_count": "nullif(passenger_count, 0)"}
 
 
 def quality_quarantine(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -33,6 +39,20 @@ def quality_quarantine(spark: SparkSession, source_dir: str, lake: Lake | None =
     return rejected.select(*POSITION, "ingest_ts", "trip_id", "raw_json", "failed_rules")
 
 
+def quarantine_release(
+    spark: SparkSession, source_dir: str, correction: Mapping[str, str] = NO_PASSENGERS_MEANS_UNKNOWN
+) -> DataFrame:
+    """Correct the quarantined rows and release the sound ones to silver; return each one's fate."""
+    lake, bronze = Lake.scratch(spark), read_input(spark, source_dir, "bronze_trips")
+    silver = replace_silver(lake, TRIPS, stamped(earliest_reports(bronze, TRIPS)))
+    lake.table("quarantine", TRIPS.name).append(rejected_rows(bronze, TRIPS))
+    fates = release(lake, TRIPS, correction)
+    stored = silver.read().groupBy("trip_id").agg(F.count("*").alias("silver_rows"))
+    columns = [*POSITION, "ingest_ts", "trip_id", "outcome", "failed_rules"]
+    counted = join_spread(fates.select(*columns), stored, ["trip_id"], "left")
+    return counted.select(*columns, F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"))
+
+
 def dead_letter_messages(
     spark: SparkSession, source_dir: str, lake: Lake | None = None
 ) -> DataFrame:

@@ -18,6 +18,24 @@ SELECT {POSITION}, ingest_ts, trip_id, raw_json,
 FROM bronze_trips WHERE NOT {IS_VALID}
 """
 
+RELEASE_OUTCOMES = f"""
+WITH stored AS (SELECT trip_id FROM bronze_trips WHERE {IS_VALID}),
+corrected AS (
+    SELECT * REPLACE (nullif(passenger_count, 0) AS passenger_count)
+    FROM bronze_trips WHERE NOT {IS_VALID}
+)
+SELECT {POSITION}, ingest_ts, trip_id,
+    CASE WHEN NOT {IS_VALID} THEN 'held'
+        WHEN trip_id IN (FROM stored)
+            OR row_number() OVER (PARTITION BY trip_id, {IS_VALID} ORDER BY {ARRIVAL}) > 1
+        THEN 'duplicate'
+        ELSE 'released' END AS outcome,
+    array_to_string({FAILED_RULES}, ',') AS failed_rules,
+    (trip_id IN (FROM stored) OR bool_or({IS_VALID}) OVER (PARTITION BY trip_id))::BIGINT
+        AS silver_rows
+FROM corrected
+"""
+
 DEAD_LETTERS = rf"""
 SELECT {POSITION},
     CASE WHEN msg_value IS NULL THEN 'no_value'

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The drafts that this process has made, and the names under which it has published them.
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder on shared storage. Names passed to its methods are relative to it."""
@@ -107,15 +110,26 @@ class Folder:
             return False
         if not renamed and not self.exists(target):
             raise OSError(f"Could not rename {self / source} to {self / target}")
+        if renamed and self / source in _made_here:
+            _made_here.add(self / target)
         return renamed
 
+    def remove_own(self, name: str) -> bool:
+        """Remove a file if it lies in a subfolder that this process made; tell whether it does."""
+        is_own = self / name.partition("/")[0] in _made_here and ".." not in name
+        if is_own:
+            self._fs.delete(self._at(name), False)
+        return is_own
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[str]:
         """Make a subfolder with a new, unique name, and remove that subfolder afterwards."""
         name = self._make_unique(prefix)
+        _made_here.add(self / name)
         try:
             yield name
         finally:
+            _made_here.discard(self / name)
             self._fs.delete(self._at(name), True)
 
     def until_exit(self, prefix: str) -> str:

@@ -22,6 +22,7 @@ INPUT_SCHEMAS = {
     "trip_history": schemas.STORED_TRIP,
     "taxi_zones": schemas.ZONE,
     "run_logs": schemas.LOG_LINE,
+    "deletion_requests": schemas.DELETION_REQUEST,
     "events": schemas.APP_EVENT,
 }
 

@@ -106,8 +106,8 @@ def delete_before(table: VersionedTable, cutoff: datetime) -> Commit | None:
 def obsolete_files(table: VersionedTable, oldest_version: int) -> list[str]:
     """The data files that no version from ``oldest_version`` onwards needs.
 
-    The library never removes them; this list is for whoever owns the storage. Streams that
-    follow the table must have passed that version first.
+    This list is for whoever owns the storage. Streams that follow the table must have passed that
+    version before the files go.
     """
     history = table.history
     stored = Folder(table.spark, table.path).file_sizes()
@@ -118,6 +118,16 @@ def obsolete_files(table: VersionedTable, oldest_version: int) -> list[str]:
     return [f"{table.path}/{path}" for path in sorted(files)]
 
 
+def purge(table: VersionedTable) -> list[str]:
+    """Give up all past versions, so that deleted rows are gone for good.
+
+    Only files that this run wrote itself are removed. Those of earlier runs are returned, for
+    whoever owns the storage to remove.
+    """
+    folder, obsolete = Folder(table.spark, table.path), obsolete_files(table, table.current().version)
+    return [path for path in obsolete if not folder.remove_own(path.removeprefix(f"{table.path}/"))]
+
+
 def describe_history(table: VersionedTable) -> DataFrame:
     """One row per commit: what it did, when, by whom, and how many files and bytes it moved."""
     rows = [

@@ -2,7 +2,7 @@
 
 Spark reads and writes all data. This module only records which files belong to which version,
 which is what merges, compaction and concurrent writers need where no table format is installed.
-No committed file is ever changed or removed.
+No commit ever changes or removes a file.
 """
 
 import time
