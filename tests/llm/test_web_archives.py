@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import table
+from tierlake.llm.__main__ import main
 from tierlake.llm.revisits import canonical_url, resolve_revisits, with_payloads
 from tierlake.llm.warc import parse_archives, read_archives
 
@@ -16,7 +17,8 @@ PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
 
 
 def record(name, url, second, status=200, headers="", body=b"", extra=""):
-    kind = f"revisit\r\nWARC-Profile: {PROFILES}server-not-modified" if status == 304 else "response"
+    revisit = f"revisit\r\nWARC-Profile: {PROFILES}server-not-modified"
+    kind = revisit if status == 304 else "response"
     date = "soon" if second is None else datetime.fromtimestamp(second, UTC).isoformat()
     block = f"HTTP/1.1 {status} X\r\n{headers}\r\n".encode() + body
     head = (
@@ -33,7 +35,8 @@ def parsed(spark, archives):
 
 def test_plain_and_gzipped_files_round_trip(spark, tmp_path):
     bodies = {"a": b"", "b": b"\xff\r\n\r\nWARC/1.1\r\n", "c": bytes(range(256)) * 50_000}
-    records = [record(name, "<u>", 5, 200, "X-A: 1\r\n 2\r\n", body) for name, body in bodies.items()]
+    folded = "X-A: 1\r\n 2\r\n"
+    records = [record(name, "<u>", 5, 200, folded, body) for name, body in bodies.items()]
     (tmp_path / "one.warc").write_bytes(b"".join(records))
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     rows = read_archives(spark, str(tmp_path)).withColumn("at", F.unix_seconds("captured_at"))
@@ -85,8 +88,8 @@ def test_resolution_equals_brute_force(spark, hot_rows):
     ]
     tags = {name: rng.choice("xxxy") for name, *_ in fetches}
     archives = [
-        record(name, f"http://{host}/#{name}", second, status, f"ETag: {tags[name]}\r\n", host.encode())
-        for name, host, second, status in fetches
+        record(name, f"http://{host}/#{name}", at, status, f"ETag: {tags[name]}\r\n", host.encode())
+        for name, host, at, status in fetches
     ]
     expected = []
     for name, host, second, status in fetches:
@@ -100,7 +103,8 @@ def test_resolution_equals_brute_force(spark, hot_rows):
     clashes = dict.fromkeys(["url", "outcome", "stored", "salt", "is_revisit"], F.lit("clash"))
     records = parsed(spark, archives + archives[:50]).withColumns(clashes)
     found = with_payloads(resolve_revisits(records, hot_rows), records, hot_rows)
-    assert sorted(found.select("record_id", "outcome", "original_id", "payload").collect()) == expected
+    outcomes = found.select("record_id", "outcome", "original_id", "payload")
+    assert sorted(outcomes.collect()) == expected
 
 
 def test_validators_and_unusable_records(spark):
@@ -117,7 +121,7 @@ def test_validators_and_unusable_records(spark):
     ] + [
         record("part", "cut", 1, extra="WARC-Truncated: length\r\n") + record("cut", "cut", 2, 304),
         record("undated", "bare", None, 304) + record("nowhere", "", 2, 304),
-        record("other", "bare", 2, 304).replace(b"server-not-modified", b"identical-payload-digest"),
+        record("other", "bare", 2, 304).replace(b"server-not-modified", b"another-profile"),
     ]
     found = resolve_revisits(parsed(spark, archives)).select("record_id", "outcome")
     unusable = {"cut": "no_earlier_response", "undated": "invalid", "nowhere": "invalid"}
@@ -140,3 +144,12 @@ def test_only_permitted_headers_replace_stored_ones(spark):
 def test_no_archives_give_no_revisits(spark):
     records = parsed(spark, [])
     assert with_payloads(resolve_revisits(records), records).isEmpty()
+
+
+def test_the_command_line_resolves_revisits_across_files(spark, tmp_path):
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives/monday.warc").write_bytes(record("a", "u", 1, body=b"page"))
+    (tmp_path / "archives/tuesday.warc").write_bytes(record("b", "u", 2, 304))
+    main(["resolved_revisits", str(tmp_path), str(tmp_path / "result")])
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert result.select("record_id", "payload").collect() == [("b", b"page")]

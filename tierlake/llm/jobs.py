@@ -11,8 +11,10 @@ from tierlake.llm.license_templates import COMMON_NAMES, TEMPLATES
 from tierlake.llm.licenses import scan_licenses
 from tierlake.llm.mixing import cyclic_weights, mix_sources
 from tierlake.llm.personal_data import find_personal_data
+from tierlake.llm.revisits import resolve_revisits, with_payloads
 from tierlake.llm.search import build_index, search
 from tierlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tierlake.llm.warc import read_archives
 
 TOXIC_FROM = 0.5
 
@@ -122,6 +124,12 @@ def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def resolved_revisits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The page behind each not-modified revisit in the WARC files under ``archives``."""
+    records = read_archives(spark, f"{source_dir}/archives")
+    return with_payloads(resolve_revisits(records), records)
+
+
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best BM25 matches in the whole corpus for the text of every hundredth id."""
     docs = read_table(spark, source_dir, "documents")
