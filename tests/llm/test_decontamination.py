@@ -27,14 +27,16 @@ def test_searches_equal_scanning(text, patterns):
         pattern = patterns[start:].partition("0")[0]
         shared = [len(commonprefix([text[n:], pattern])) for n in range(len(text))]
         assert length == max(shared) == shared[place]
-        assert sorted(index.order[first:last]) == [n for n in range(len(text)) if shared[n] == length]
+        everywhere = [n for n in range(len(text)) if shared[n] == length]
+        assert sorted(index.order[first:last]) == everywhere
 
 
 @pytest.fixture(scope="module")
 def corpus():
     rng = random.Random(13)
     items = [(n, prose(rng, rng.randint(3, 40))) for n in range(1, 25)]
-    items += [(100, items[0][1]), items[1], (None, "no id"), (25, None), (26, "?!"), (27, "la " * 12)]
+    items += [(100, items[0][1]), items[1], (None, "no id")]
+    items += [(25, None), (26, "?!"), (27, "la " * 12)]
 
     def quotation():
         words = (rng.choice(items)[1] or "").upper().split()
@@ -68,7 +70,8 @@ def test_contamination_equals_brute_force(spark, corpus, sizes):
     assert len(found) == len(texts)
     for doc_id, row in found.items():
         hit = [word for span in row.spans for word in range(span.start, span.end)]
-        assert (row.n_words, hit, row.item_ids, row.longest_match) == brute_force(texts[doc_id], items)
+        expected = brute_force(texts[doc_id], items)
+        assert (row.n_words, hit, row.item_ids, row.longest_match) == expected
         assert row.n_hit == len(hit)
 
 
@@ -83,7 +86,8 @@ def test_each_item_gets_its_longest_match_over_all_shards(spark):
     docs = documents(spark, ["x b c d", "x y c d e f z", "e f g", "p q"])
     benchmark = table(spark, [(1, "a b c d e f g"), (2, "p q r")], ITEM)
     (match,) = longest_matches(docs, benchmark, min_words=3, shard_bytes=1).collect()
-    assert match.asDict() == {"item_id": "1", "n_words": 4, "item_word": 2, "doc_id": 1, "doc_word": 2}
+    assert (match.item_id, match.item_word, match.n_words) == ("1", 2, 4)
+    assert (match.doc_id, match.doc_word) == (1, 2)
 
 
 def test_empty_tables(spark):

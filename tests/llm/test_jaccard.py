@@ -32,7 +32,7 @@ def texts():
     originals = [prose(rng, rng.randint(3, 150)) + f" {common}" * (n % 2) for n in range(30)]
     copies = [edited(rng, rng.choice(originals), rng.randint(0, 4)) for _ in range(120)]
     crowd = [edited(rng, originals[1], rng.randint(0, 2)) for _ in range(80)]
-    chain = itertools.accumulate(range(15), lambda it, _: edited(rng, it, 1), initial=prose(rng, 70))
+    chain = itertools.accumulate([1] * 15, lambda it, n: edited(rng, it, n), initial=prose(rng, 70))
     # Exactly at the threshold, and just under it.
     border = [" ".join(f"w{n}" for n in range(count)) for count in (44, 54, 67)]
     return [*originals, *copies, *crowd, *chain, *border, *ODD_TEXTS, *ODD_TEXTS, "la " * 5]

@@ -26,7 +26,8 @@ def test_every_place_of_a_name_is_found(spark):
             if words[place : place + len(name.split())] == plain_words(name)
         ]
         for match in matches:
-            assert plain_words(text[match.start : match.end]) == words[match.first_word : match.end_word]
+            matched = words[match.first_word : match.end_word]
+            assert plain_words(text[match.start : match.end]) == matched
 
 
 def test_neighbouring_diagonals_join_an_edited_notice_into_one_span(spark):

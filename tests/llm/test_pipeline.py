@@ -41,7 +41,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, plante
     for (_, stage), dropped in zip(STAGES, drops):
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        assert {row.doc_id for row in kept.collect()} == {r.doc_id for r in docs.collect()} - dropped
+        before, after = ({row.doc_id for row in rows.collect()} for rows in (docs, kept))
+        assert after == before - dropped
         docs = kept
     rows = docs.collect()
     assert len({row.doc_id for row in rows}) == len(rows)

@@ -97,7 +97,8 @@ def test_without_rows_nothing_is_toxic(spark):
 
 def test_held_out_labels_are_predicted(spark, large_sample_dir):
     labels = jobs.read_table(spark, large_sample_dir, "labels")
-    held_out = jobs.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
+    scores = jobs.toxicity_scores(spark, large_sample_dir)
+    held_out = scores.where("held_out").join(labels, "doc_id")
     caught, flagged, toxic = held_out.agg(
         F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")
     ).first()

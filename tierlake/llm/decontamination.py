@@ -165,7 +165,8 @@ def _hits(search: _Search, window: int) -> pa.RecordBatch:
     places, widths, items = _window_occurrences(search, window)
     rows, every_row = docs.locate(places)[0], np.arange(len(docs.counts) + 1)
 
-    open_windows = np.bincount(places, minlength=size) - np.bincount(places + widths, minlength=size)
+    open_windows = np.bincount(places, minlength=size)
+    open_windows -= np.bincount(places + widths, minlength=size)
     edges = np.flatnonzero(np.diff(open_windows.cumsum() > 0, prepend=False))
     span_rows, span_starts = docs.locate(edges[0::2])
     span_ends = span_starts + edges[1::2] - edges[0::2]

@@ -10,10 +10,9 @@ import numpy as np
 
 from tierlake.llm.arrays import bounds_of
 
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 # For each byte, the positions of its set bits and then of its others.
-_SET_BITS_FIRST = np.argsort(
-    np.unpackbits(~np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), kind="stable"
-)
+_SET_BITS_FIRST = np.argsort(1 - _BITS_OF_BYTE, kind="stable")
 
 
 def pack_bits(values: np.ndarray, width: int) -> np.ndarray:

@@ -59,7 +59,7 @@ def near_duplicate_classes(
         links = store(tiles.applyInArrow(connect, "src long, dst long, partners long"))
         components = store(connected_components(links.where(F.col("src") != F.col("dst"))))
         least = components.groupBy("component").agg(F.min("node").alias("least"))
-        partners = links.groupBy(F.col("src").alias("node")).agg(F.sum("partners").alias("partners"))
+        partners = links.groupBy("src").sum("partners").toDF("node", "partners")
         classes = (
             kinds.withColumnRenamed("doc_id", "node")
             .join(components.join(least, "component"), "node", "left")

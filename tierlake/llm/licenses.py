@@ -114,7 +114,9 @@ def _template_grams(spark: SparkSession, wording: Words, widths: np.ndarray) ->
     return F.broadcast(rows) if grams.nbytes <= BROADCAST_BYTES else rows
 
 
-def _candidates(hits: DataFrame, lengths: np.ndarray, widths: np.ndarray, percent: int) -> DataFrame:
+def _candidates(
+    hits: DataFrame, lengths: np.ndarray, widths: np.ndarray, percent: int
+) -> DataFrame:
     """Per document, the ``bands`` of merged diagonals that have enough votes."""
     # A wrong word spoils at most as many grams as a gram has words.
     needed = lengths - widths + 1 - widths * (lengths * (100 - percent) // 100)
@@ -169,7 +171,7 @@ def _aligned(
         runs = SequenceMatcher(None, covered, pattern, autojunk=False).get_matching_blocks()[:-1]
         if runs:
             first, end = offset + runs[0].a, offset + runs[-1].a + runs[-1].size
-            in_bytes = np.array([words.starts[first], words.starts[end - 1] + words.lengths[end - 1]])
+            in_bytes = words.starts[[first, end - 1]] + [0, words.lengths[end - 1]]
             in_characters = in_bytes - np.searchsorted(continuations, in_bytes)
             coverage = sum(run.size for run in runs) / len(pattern)
             yield labels[template], template, first, end, *in_characters.tolist(), coverage

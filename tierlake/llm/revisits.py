@@ -166,7 +166,7 @@ def _header(headers: Column, name: str) -> Column:
 
 
 def _validators_agree(stored: Column, fresh: Column) -> Column:
-    """Null if nothing can be compared. A strong tag needs the same strong tag, a weak one either."""
+    """Null if nothing can be compared. A weak tag in the 304 also confirms the same strong one."""
     stored_tag, fresh_tag = _header(stored, "etag"), _header(fresh, "etag")
     tags_agree = (fresh_tag == stored_tag) | (fresh_tag == F.concat(F.lit("W/"), stored_tag))
     times_agree = _header(fresh, "last-modified") == _header(stored, "last-modified")
@@ -175,10 +175,8 @@ def _validators_agree(stored: Column, fresh: Column) -> Column:
 
 def _merged_headers(stored: Column, fresh: Column) -> Column:
     """The stored headers that no permitted header of the 304 replaces, and then those."""
-    per_connection = F.split(F.lower(F.coalesce(_header(fresh, "connection"), F.lit(""))), r"\s*,\s*")
-    permitted = F.filter(
-        fresh,
-        lambda it: ~it["name"].isin(*PROTECTED_HEADERS) & ~F.array_contains(per_connection, it["name"]),
-    )
+    connection = F.lower(F.coalesce(_header(fresh, "connection"), F.lit("")))
+    barred = F.concat(F.lit(list(PROTECTED_HEADERS)), F.split(connection, r"\s*,\s*"))
+    permitted = F.filter(fresh, lambda it: ~F.array_contains(barred, it["name"]))
     kept = F.filter(stored, lambda it: ~F.array_contains(permitted["name"], it["name"]))
     return F.concat(kept, permitted)

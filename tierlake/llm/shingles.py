@@ -57,7 +57,8 @@ def rare_first_sets(
         "docs array<struct<doc_id: long, size: long>>, "
         "repeated array<struct<shingle: long, holders: long>>"
     )
-    survey = store(map_text_blocks(texts, partial(_survey, width=width), survey_schema, _BLOCK_BYTES))
+    look_over = partial(_survey, width=width)
+    survey = store(map_text_blocks(texts, look_over, survey_schema, _BLOCK_BYTES))
     sizes = survey.select(F.inline("docs"))
     commonest = (
         survey.select(F.inline("repeated"))
