@@ -1,4 +1,4 @@
-"""What is asked of the Kafka and Delta connectors. Stand-ins take the calls, so neither is needed."""
+"""What is asked of the Kafka and Delta connectors. Stand-ins take the calls in their place."""
 
 import json
 import logging
@@ -121,7 +121,8 @@ def test_delta_tables_are_partitioned_by_day_merged_and_read_at_past_versions(sp
     table = Lake(spark, "/data", "/checkpoints", "delta").table("silver", "t", TRIPS.event_time)
     loads = spy_on(monkeypatch, DataFrameReader, "load", lambda *_, **__: table.laid_out(trips))
     saves = spy_on(monkeypatch, DataFrameWriter, "save", lambda writer, path: None)
-    layouts, options = (spy_on(monkeypatch, DataFrameWriter, it) for it in ("partitionBy", "options"))
+    layouts = spy_on(monkeypatch, DataFrameWriter, "partitionBy")
+    options = spy_on(monkeypatch, DataFrameWriter, "options")
     statements = spy_on(monkeypatch, SparkSession, "sql", lambda *_, **__: None)
 
     table.append(trips, Ticket("stream", 4))
@@ -159,4 +160,5 @@ def test_upkeep_commands_become_delta_statements(spark, monkeypatch, command, st
     monkeypatch.setattr("tierlake.cli.build_session", lambda *_: spark)
     statements = spy_on(monkeypatch, SparkSession, "sql", lambda *_: spark.range(0))
     assert main(f"{command} --table-format delta --data-dir /d --checkpoint-dir /c".split()) == 0
-    assert [call.args for call in statements] == [(statement.format("delta.`/d/silver/taxi_trips`"),)]
+    (call,) = statements
+    assert call.args == (statement.format("delta.`/d/silver/taxi_trips`"),)

@@ -59,7 +59,8 @@ def bronze(spark, lake, log_dir) -> StreamJob:
 def arrive(log_dir: Path, offsets: range) -> None:
     """Add a file of valid messages, each a trip of its own in the hour of its offset."""
     events = (
-        {"event_id": "e", "event_ts": march(1, no).isoformat(), "total_amount": no} for no in offsets
+        {"event_id": "e", "event_ts": march(1, no).isoformat(), "total_amount": no}
+        for no in offsets
     )
     rows = [message(offset, json.dumps(event)) for offset, event in zip(offsets, events)]
     write_rows(log_dir / f"{offsets[0]}.parquet", "trip_messages", rows)
@@ -266,17 +267,17 @@ def test_gold_keeps_open_hours_for_the_next_run_and_survives_a_lost_checkpoint(b
     assert closed_hours(gold.run()) == [(0, 1), (1, 1), (2, 1)]
 
 
-def test_a_backlog_fed_in_two_runs_loses_no_trip_to_events_dated_after_sending(spark, lake, tmp_path):
+def test_a_backlog_fed_in_two_runs_loses_no_trip_to_future_events(spark, lake, tmp_path):
     def send(name: str, hours: range, strays: list[tuple]) -> None:
         timed = [(march(1, hour), march(1, hour)) for hour in hours] + strays
         rows = [
-            message(hours[0] * 10 + no, json.dumps({"event_id": "e", **dict.fromkeys(times, str(at))}))
+            message(hours[0] * 10 + no, json.dumps(dict.fromkeys(texts, str(at))))
             | {"msg_timestamp": sent}
             for no, (at, sent) in enumerate(timed)
         ]
         write_rows(tmp_path / f"trip_messages.parquet/{name}.parquet", "trip_messages", rows)
 
-    times = ("event_ts", "pickup_ts")
+    texts = ("event_id", "event_ts", "pickup_ts")
     # These lie ahead of their sending but behind today. One has no broker time, like a sound one.
     send("first", range(4), [(march(40), march(1)), (march(50), None), (march(1, 2, 30), None)])
     jobs.medallion_streams(spark, str(tmp_path), lake)
@@ -304,7 +305,8 @@ def test_streams_with_a_watermark_refuse_to_have_their_batches_cut(bronze):
 def test_only_whole_objects_are_log_records(spark):
     texts = ['{"batch_id": 1}', '{"batch_id": 2} and more', '{"batch_id": 3}, "x": 1']
     lines = [{"run_id": 1, "line_no": no, "log_text": text} for no, text in enumerate(texts)]
-    assert [row["batch_id"] for row in log_records(frame(spark, "run_logs", lines)).collect()] == [1]
+    found = log_records(frame(spark, "run_logs", lines)).collect()
+    assert [row["batch_id"] for row in found] == [1]
 
 
 def test_streams_that_run_side_by_side_pass_new_messages_on(bronze, log_dir):

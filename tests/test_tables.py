@@ -228,7 +228,7 @@ def test_a_merge_replaces_only_strictly_older_rows(spark, table):
 
 
 def test_a_merge_rewrites_and_a_refresh_opens_only_the_days_affected(spark, lake):
-    stored = [report(f"{day}/{no}", march(day, no), march(day)) for day in (1, 2, 3) for no in (0, 1)]
+    stored = [report(f"{day}/{n}", march(day, n), march(day)) for day in (1, 2, 3) for n in (0, 1)]
     silver = replace_silver(lake, TRIPS, frame(spark, "trip_history", stored).repartition(4))
     refresh_gold(lake, TRIPS)
     merge = upsert_trips(silver, frame(spark, "bronze_trips", [report("1/0", march(4), march(5))]))

@@ -239,8 +239,8 @@ def build_parser() -> ArgumentParser:
     cleaning = ArgumentParser(add_help=False)
     cleaning.add_argument("--future-guard", help="reject events this far ahead: '10 minutes'")
     cleaning.add_argument("--forget-keys", action="store_true", help="forget ids once they are old")
-    thinning_help = "drop repeats in each task first, in Python, to spread a hot id"
-    cleaning.add_argument("--thinning", action=BooleanOptionalAction, default=True, help=thinning_help)
+    thinning = "drop repeats in each task first, in Python, to spread a hot id"
+    cleaning.add_argument("--thinning", action=BooleanOptionalAction, default=True, help=thinning)
 
     tables = ArgumentParser(add_help=False)
     tables.add_argument("layer", help="the table's layer, such as bronze")

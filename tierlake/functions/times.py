@@ -22,7 +22,8 @@ _WITHOUT_ZONE = (
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text as an instant: UTC unless it names a zone, null if it is unreadable."""
     since_1970 = text.try_cast("timestamp_ntz") - F.lit("1970").cast("timestamp_ntz")
-    zoned, in_utc = text.try_cast("timestamp"), F.timestamp_seconds(since_1970.cast("decimal(18,6)"))
+    zoned = text.try_cast("timestamp")
+    in_utc = F.timestamp_seconds(since_1970.cast("decimal(18,6)"))
     return F.when(text.rlike(_WITH_ZONE), zoned).when(text.rlike(_WITHOUT_ZONE), in_utc)
 
 

@@ -16,7 +16,7 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 def erase(lake: Lake, requests: DataFrame) -> list[str]:
-    """Erase the rows with a requested ``event_id``, and all rows of theirs or a requested ``trip_id``.
+    """Erase each requested ``trip_id``, and each requested ``event_id`` with all of its trip.
 
     A message without an event id counts if its text quotes a requested one. Null and empty ids
     match nothing, and neither does the trip id that all events without identity fields share.
@@ -33,7 +33,8 @@ def erase(lake: Lake, requests: DataFrame) -> list[str]:
     quoted = F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
     mentions = F.when(F.isnull("event_id"), quoted).otherwise(F.array("event_id"))
     landed = bronze.read().select(*TRIPS.arrival, "trip_id", mentions.alias("mentions"))
-    mentioning = _among(landed.withColumn("mention", F.explode("mentions")), F.col("mention"), events)
+    exploded = landed.withColumn("mention", F.explode("mentions")).drop("mentions")
+    mentioning = _among(exploded, F.col("mention"), events)
     hit_trips = _among(silver.read().select("trip_id", "event_id"), F.col("event_id"), events)
 
     with materialized(mentioning.select(*TRIPS.arrival, "trip_id")) as hit_messages:

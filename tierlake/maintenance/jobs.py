@@ -181,13 +181,13 @@ def silver_retraction(spark: SparkSession, source_dir: str, lake: Lake | None =
 def medallion_erasure(
     spark: SparkSession, source_dir: str, requested_before: datetime = REQUESTS_BEFORE
 ) -> DataFrame:
-    """Erase the requested trips and events from all layers; report what went and stayed per hour."""
+    """Erase requested trips and events from all layers; report what went and stayed per hour."""
     lake = Lake.scratch(spark)
     bronze = lake.table("bronze", TRIPS.name, day_column="ingest_ts")
     bronze.append(read_input(spark, source_dir, "bronze_trips"))
     _stored_silver(lake, source_dir)
     refresh_gold(lake, TRIPS)
-    before = materialize(_volume_by_hour(lake).withColumnRenamed("kept", "stored").drop("passengers"))
+    before = materialize(_volume_by_hour(lake).selectExpr("layer", "hour_start", "kept as stored"))
 
     is_due = (F.col("action") == "erase") & (F.col("requested_at") < requested_before)
     erase(lake, read_input(spark, source_dir, "deletion_requests").where(is_due))

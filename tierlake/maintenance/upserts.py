@@ -43,7 +43,8 @@ def upsert_trips(
     """
     is_delta = isinstance(silver, DeltaTable)
     stored = silver.read().columns if is_delta else silver.current().columns
-    candidates = stamped(latest_reports(bronze, [name for name in stored if name in bronze.columns]))
+    columns = [name for name in stored if name in bronze.columns]
+    candidates = stamped(latest_reports(bronze, columns))
     if is_delta:
         return silver.merge_newer(candidates, TRIPS.key, TRIPS.event_time)
     fixed_time = "pickup_ts_parsed" if by_pickup_day else None

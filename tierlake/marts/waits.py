@@ -15,14 +15,14 @@ def next_pickup_waits(trips: DataFrame) -> DataFrame:
     """Per dropoff zone and UTC hour of day: ``dropoffs``, those ``followed`` by another trip's
     pickup, however much later, and the exact median and 90th percentile of their waits."""
     waits, keys = materialize(_waits(trips)), ["do_location_id", "hour_of_day"]
-    counts = waits.groupBy(*keys).agg(F.count("*").alias("dropoffs"), F.count("wait").alias("followed"))
+    tallies = F.count("*").alias("dropoffs"), F.count("wait").alias("followed")
     percents = {"median_wait_us": 50, "p90_wait_us": 90}
     typical = exact_percentiles(waits.dropna(), keys, "wait", percents, block_width=10 * SECOND)
-    return counts.join(typical, keys, "left")
+    return waits.groupBy(*keys).agg(*tallies).join(typical, keys, "left")
 
 
 def _waits(trips: DataFrame) -> DataFrame:
-    """An as-of join of dropoffs to pickups. Time is negated, so the next pickup comes just before."""
+    """An as-of join of dropoffs to pickups. Time is negated, so the next pickup comes before."""
     hour = floor_div(F.col("ago"), HOUR)
     picked_up, dropped_off = -F.unix_micros("pickup_ts_parsed"), -F.unix_micros("dropoff_ts_parsed")
     moments = (
@@ -47,5 +47,7 @@ def _waits(trips: DataFrame) -> DataFrame:
     is_only_own = (F.col("next.ago") == F.col("own_pickup")) & (F.col("next.count") == 1)
     next_pickup = F.when(is_only_own, F.col("next.then")).otherwise(F.col("next.ago"))
     return matched.where(F.isnull("pickup")).select(
-        F.col("zone").alias("do_location_id"), "hour_of_day", (F.col("ago") - next_pickup).alias("wait")
+        F.col("zone").alias("do_location_id"),
+        "hour_of_day",
+        (F.col("ago") - next_pickup).alias("wait"),
     )

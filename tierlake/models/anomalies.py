@@ -113,7 +113,7 @@ def anomaly_scores(trips: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _deviation(signal: Signal, overall: Row | None) -> Column:
-    """How many spreads a reading is from the median of its peers, blended with that of all trips."""
+    """How many spreads a reading is from its peers' median, both blended with all trips'."""
     trust = F.col("_norm.trips") / (F.col("_norm.trips") + BORROWED_PEERS)
 
     def blended(figure: str) -> Column:

@@ -40,7 +40,8 @@ def forecast_week(trips: DataFrame, zones: DataFrame, origin: datetime) -> DataF
     weekdays, weekend_days = _days_observed(daily, weight)
     # Counts are restated as if the days observed had made up whole weeks.
     weeks = max(weekdays + weekend_days, 1) / 7
-    balance = F.when(F.col("slot") < 24, 5 / max(weekdays, 0.5)).otherwise(2 / max(weekend_days, 0.5))
+    on_weekdays, at_weekends = 5 / max(weekdays, 0.5), 2 / max(weekend_days, 0.5)
+    balance = F.when(F.col("slot") < 24, on_weekdays).otherwise(at_weekends)
     counts = daily.groupBy("location_id", "slot").agg(
         F.sum(F.col("count") * weight * balance * weeks).alias("count")
     )

@@ -40,7 +40,9 @@ def quality_quarantine(spark: SparkSession, source_dir: str, lake: Lake | None =
 
 
 def quarantine_release(
-    spark: SparkSession, source_dir: str, correction: Mapping[str, str] = NO_PASSENGERS_MEANS_UNKNOWN
+    spark: SparkSession,
+    source_dir: str,
+    correction: Mapping[str, str] = NO_PASSENGERS_MEANS_UNKNOWN,
 ) -> DataFrame:
     """Correct the quarantined rows and release the sound ones to silver; return each one's fate."""
     lake, bronze = Lake.scratch(spark), read_input(spark, source_dir, "bronze_trips")

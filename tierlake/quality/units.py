@@ -46,7 +46,7 @@ def unit_switches(reports: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def in_miles(reports: DataFrame, switches: DataFrame) -> DataFrame:
-    """Convert distances that landed during a switch of their vendor, and mark them ``converted``."""
+    """Convert distances that landed during a switch of their vendor; mark them ``converted``."""
     landed, distance = F.col("ingest_ts"), F.col("trip_distance")
 
     def covers(switch: Column) -> Column:

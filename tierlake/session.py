@@ -14,7 +14,7 @@ _SESSION_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the call site of every column expression takes longer than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Tables are read by naming their files, and a job to look up a few hundred costs more than that.
+    # Tables are read by naming their files. For a few hundred, a job to look them up doesn't pay.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 

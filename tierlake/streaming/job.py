@@ -138,7 +138,7 @@ class StreamJob:
         follower = self._follower(checkpoint, options)
         rows = self._rows(table, checkpoint, options)
         if options.max_batch_bytes and _has_watermark(rows):
-            raise UnsafeOptions(f"{self.query_name} has a watermark; smaller batches would drop rows")
+            raise UnsafeOptions(f"{self.query_name} has a watermark; cut batches would drop rows")
         app = f"tierlake_{self.layer}"
         log_event(f"{self.layer}_starting", app=app, **self._start_record(options))
 

@@ -47,7 +47,7 @@ class Lake:
     def versioned(self, layer: str, name: str, day_column: str | None = None) -> VersionedTable:
         """Like :meth:`table`, for jobs that work on a table's files and versions."""
         if self.table_format not in FILE_FORMATS:
-            raise FormatUnavailable(f"This job needs one of {FILE_FORMATS}, not {self.table_format}")
+            raise FormatUnavailable(f"This job needs Parquet or ORC, not {self.table_format}")
         path = f"{self.data_dir}/{layer}/{name}"
         return VersionedTable(self.spark, path, self.table_format, day_column)
 

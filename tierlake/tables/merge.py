@@ -54,7 +54,8 @@ def merge_newer(
             files = [path for (path,) in winners.select("_file").dropna().distinct().collect()]
             kept = table.read_files(files, base).join(winners, key, "left_anti")
             rows = kept.select(*stored.columns).unionByName(winners.drop("_file"), True)
-            change = Change("merge", gathered_by_day(rows, base.day_column), files, schema=rows.schema)
+            by_day = gathered_by_day(rows, base.day_column)
+            change = Change("merge", by_day, removes=files, schema=rows.schema)
             return table.commit(replace(change, based_on=base.version, ticket=ticket, note=note))
 
     # Knowing their real size lets Spark match a small batch without shuffling the table.

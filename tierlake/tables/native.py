@@ -12,7 +12,7 @@ from tierlake.tables.versioned import DAY_FOLDER, Ticket, day_of
 class NativeTable:
     """A table read and written through Spark's own source and sink for ``table_format``.
 
-    The layer jobs run on it unchanged. With a ``day_column`` it is partitioned by that column's day.
+    The layer jobs run on it unchanged. With a ``day_column`` it is partitioned by that one's day.
     """
 
     def __init__(

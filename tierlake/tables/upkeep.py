@@ -124,7 +124,8 @@ def purge(table: VersionedTable) -> list[str]:
     Only files that this run wrote itself are removed. Those of earlier runs are returned, for
     whoever owns the storage to remove.
     """
-    folder, obsolete = Folder(table.spark, table.path), obsolete_files(table, table.current().version)
+    folder = Folder(table.spark, table.path)
+    obsolete = obsolete_files(table, table.current().version)
     return [path for path in obsolete if not folder.remove_own(path.removeprefix(f"{table.path}/"))]
 
 
