@@ -1,10 +1,13 @@
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents
+from tierlake.llm import boilerplate
 from tierlake.llm.boilerplate import remove_boilerplate, widespread_lines
+from tierlake.operators.lookups import Lookup
 
 
 def brute_force(rows, min_sites, keep_first):
@@ -25,8 +28,9 @@ def brute_force(rows, min_sites, keep_first):
         yield row, row.text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize("keep_first", [False, True])
-def test_removal_equals_brute_force(spark, keep_first):
+@pytest.mark.parametrize("keep_first, broadcast_bytes", [(False, 1e7), (True, 1e7), (False, 0)])
+def test_removal_equals_brute_force(spark, monkeypatch, keep_first, broadcast_bytes):
+    monkeypatch.setattr(boilerplate, "Lookup", partial(Lookup, broadcast_bytes=broadcast_bytes))
     rng = random.Random(4)
     lines = ["", "  ", "Menu", " Menu\r", *(f"line {n}" for n in range(250))]
     texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 12))) for _ in range(200)]

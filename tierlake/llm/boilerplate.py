@@ -47,11 +47,14 @@ def widespread_lines(
         .where(F.col("sites") >= min_sites - doubt)
     )
     is_certain = F.col("sites") > min_sites + doubt
-    doubtful = Lookup(plausible.where(~is_certain).drop("sites"), "line_hash")
+    doubtful, visits = plausible.where(~is_certain).drop("sites"), sightings.drop("doc_id")
+    if Lookup(doubtful, "line_hash").is_small:
+        doubtful = F.broadcast(doubtful)
+    else:
+        visits = visits.distinct()
     counted = (
-        doubtful.attach(sightings.drop("doc_id"), F.col("line_hash"), "line")
-        .where(F.col("line").isNotNull())
-        .groupBy("line_hash", "line.first_doc_id")
+        visits.join(doubtful, "line_hash")
+        .groupBy("line_hash", "first_doc_id")
         .agg(F.count_distinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
