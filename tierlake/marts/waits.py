@@ -12,8 +12,10 @@ _STAND = ["vendor_id", "zone"]
 
 
 def next_pickup_waits(trips: DataFrame) -> DataFrame:
-    """Per dropoff zone and UTC hour of day: ``dropoffs``, those ``followed`` by another trip's
-    pickup, however much later, and the exact median and 90th percentile of their waits."""
+    """The exact median and 90th percentile of the waits, per dropoff zone and UTC hour of day.
+
+    Of the ``dropoffs``, those count as ``followed`` that another trip's pickup ever comes after.
+    """
     waits, keys = materialize(_waits(trips)), ["do_location_id", "hour_of_day"]
     tallies = F.count("*").alias("dropoffs"), F.count("wait").alias("followed")
     percents = {"median_wait_us": 50, "p90_wait_us": 90}
