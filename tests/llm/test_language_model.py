@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, prose, spa
 from tierlake.llm import jobs
 from tierlake.llm.elias_fano import EliasFano, encode
 from tierlake.llm.language_model import LanguageModel, score_texts, train_language_model
-from tierlake.llm.ngram_trie import WEIGHT_STEPS
+from tierlake.llm.ngram_trie import STEPS_PER_DECADE
 
 
 class PlainModel:
@@ -77,8 +77,9 @@ def test_scores_equal_a_plain_model_within_quantisation(spark, tmp_path, order,
         counts = [plain.counts[(), token] for _, token in events]
         exact = sum(math.log10(plain.probability(*event)) for event in events)
         assert (row.n_tokens, row.n_known) == (len(counts), sum(map(bool, counts)))
-        assert row.unigram_score == pytest.approx(sum(math.log10((c + 0.5) / total) for c in counts))
-        assert abs(row.score - exact) <= order * (len(events) + 1) / (2 * WEIGHT_STEPS)
+        by_unigrams = sum(math.log10((count + 0.5) / total) for count in counts)
+        assert row.unigram_score == pytest.approx(by_unigrams)
+        assert abs(row.score - exact) <= (order - 1) * len(events) / (2 * STEPS_PER_DECADE)
         assert tuple(routed[doc_id]) == pytest.approx(tuple(row))
 
 

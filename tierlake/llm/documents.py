@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlake.llm.arrays import bounds_of
 from tierlake.llm.shipping import ship_library
@@ -59,7 +60,7 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def map_text_blocks(
     rows: DataFrame,
     work: Callable[[Batches], Iterable[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Run ``work`` over each partition, in blocks of whole rows with about so much ``text``."""

@@ -3,28 +3,24 @@
 Smoothing is interpolated absolute discounting. Above the unigrams the discount is one, as in
 leaving-one-out: an n-gram that was seen once gives all its mass to the shorter context and needs
 no node, and a text gains little from having been trained on.
-
-A node's weight is the logarithm of its probability relative to backing off, plus that of its own
-backoff as a context. The weights on the paths that begin at a text's tokens then add up to its log
-probability, and each path lies in one shard of the trie.
 """
 
 import math
 from dataclasses import asdict, dataclass
-from functools import cached_property, lru_cache, partial, reduce
+from functools import cache, cached_property, lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm.arrays import find, run_starts
+from tierlake.llm.arrays import find, ranges, run_starts, scramble
 from tierlake.llm.documents import Batches, distinct_documents, map_text_blocks
 from tierlake.llm.mapped import map_arrays, write_arrays
-from tierlake.llm.ngram_counts import START, count_ngrams, tokenize
-from tierlake.llm.ngram_trie import LABEL_BITS, NO_LABEL, WEIGHT_STEPS, Trie, build_trie
-from tierlake.llm.parcels import PARCEL_SCHEMA, pack, unpack
-from tierlake.llm.steps import Store, stored_steps
+from tierlake.llm.ngram_counts import START, count_ngrams, path_columns, paths_of
+from tierlake.llm.ngram_trie import NO_LABEL, PROBABILITY_OF_CODE, Trie, Walks, build_trie
+from tierlake.llm.parcels import PARCEL_SCHEMA, by_bucket, pack, unpack
+from tierlake.llm.steps import stored_steps
 from tierlake.sources.folders import Folder
 from tierlake.sources.scratch import scratch_until_exit
 
@@ -34,9 +30,8 @@ SHARD_NODES = 1_000_000
 MAX_MAPPED_BYTES = 1024**3
 
 _TEXT_BYTES_PER_BUCKET = 6 * 1024 * 1024
-_SCORING_BLOCK_BYTES = 6 * 1024 * 1024
 _MANIFEST = "model.json"
-_SUMS_SCHEMA = "doc_id long, n_tokens long, n_known long, log_counts double, steps long"
+_SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -45,7 +40,7 @@ class LanguageModel:
 
     Attributes:
         spreads: the frequent words, in order, each with the number of shards that share its
-            subtree. There are at most twice as many of them as ``shards``.
+            subtree. There are at most four of them to a shard.
     """
 
     folder: str
@@ -67,6 +62,9 @@ class LanguageModel:
         spread = np.append(spreads, 1)[find(words, roots)]
         return (roots % self.shards + first_labels % spread) % self.shards
 
+    def open_shard(self, shard: int) -> Trie:
+        return Trie(map_arrays(_shard_file(self.folder, shard)))
+
     @cached_property
     def _spread_columns(self) -> np.ndarray:
         return np.array(self.spreads, np.int64).reshape(-1, 2).T.copy()
@@ -84,17 +82,20 @@ def train_language_model(
         raise ValueError("The order must be at least 2")
     spark, texts = docs.sparkSession, docs.select("text")
     folder = folder or scratch_until_exit(spark, "language-model")
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    buckets = math.ceil((text_bytes or 1) / _TEXT_BYTES_PER_BUCKET)
+    buckets = _buckets_for(texts)
     with stored_steps(spark) as store:
-        counts = [store(count_ngrams(texts, n, min(n, 2), buckets)) for n in range(1, order + 1)]
-        words = counts[0].where(F.col("key") != START)
+        # The longest n-grams have the largest shuffle, so they are counted while nothing is stored.
+        counts = [store(count_ngrams(texts, n, min(n, 2), buckets)) for n in range(order, 0, -1)]
+        *longer, pairs, roots = counts
+        words = roots.where(F.col("root") != START)
         vocabulary, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         shards = math.ceil(max(sum(grams.count() for grams in counts), 1) / shard_nodes)
         spread = F.least(F.ceil(F.col("count") * (2 * shards / max(tokens, 1))), F.lit(shards))
-        frequent = counts[0].select(F.col("key").alias("root"), spread.alias("spread"))
-        frequent = frequent.where(F.col("spread") > 1)
-        nodes = _weighted_nodes(counts, tokens, vocabulary, store)
+        frequent = roots.select("root", spread.alias("spread")).where(F.col("spread") > 1)
+
+        passed_on = pairs.groupBy("root").agg(F.sum(F.col("count") - 1).alias("passed_on"))
+        levels = [*longer, pairs, roots.join(passed_on, "root", "left")]
+        nodes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
         size_bytes = _write_shards(_in_shards(nodes, frequent, shards), folder, order, shards)
         spreads = sorted(map(list, frequent.collect()))
     model = LanguageModel(folder, order, tokens, vocabulary, shards, spreads, size_bytes)
@@ -110,105 +111,47 @@ def score_texts(
     Also returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training) and
     ``unigram_score``, the log probability under unigram counts that are each raised by a half.
 
-    Within ``max_mapped_bytes`` every task maps the whole trie. Beyond that the paths are shuffled
-    to their shards, with the same result. A null text is empty. Rows without an id are left out,
-    and a repeated id counts once.
+    Within ``max_mapped_bytes`` every task maps the whole trie and nothing is shuffled. Beyond that
+    the paths travel to their shards and back, with the same result. A null text is empty. Rows
+    without an id are left out, and a repeated id counts once.
     """
     texts = distinct_documents(docs, "text")
-    post = partial(_post_paths, model=model)
     if model.size_bytes <= max_mapped_bytes:
-
-        def walk_here(blocks: Batches) -> Batches:
-            return _walk_paths(post(blocks), model, open_shards=model.shards)
-
-        sums = map_text_blocks(texts, walk_here, _SUMS_SCHEMA, _SCORING_BLOCK_BYTES)
-    else:
-        sums = (
-            map_text_blocks(texts, post, PARCEL_SCHEMA, _SCORING_BLOCK_BYTES)
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_walk_paths, model=model, open_shards=1), _SUMS_SCHEMA)
-        )
-    unknown_weight = math.log10(_floor_probability(model.tokens, model.vocabulary))
-    log_total = math.log10(model.tokens + 0.5 * (model.vocabulary + 1))
-    n_unknown = F.col("n_tokens") - F.col("n_known")
+        score = partial(_score_in_place, model=model)
+        return map_text_blocks(texts, score, _SCORE_SCHEMA, _TEXT_BYTES_PER_BUCKET)
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        steps = model.order - 1
+        record = (np.int64, np.int32, np.int64) + (np.uint16,) * 2 * steps
+        doc_ids, places, counts, *codes = unpack(parcels, record)
+        order = np.lexsort((places, doc_ids))
+        codes = np.stack(codes)[:, order]
+        walks = Walks(counts[order], codes[:steps], codes[steps:])
+        return pa.table(_scores(doc_ids[order], walks, model))
+
+    walk = partial(_walk_parcels, model=model, buckets=_buckets_for(texts))
     return (
-        sums.groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
-        .select(
-            "doc_id",
-            "n_tokens",
-            "n_known",
-            (F.col("log_counts") - F.col("n_tokens") * log_total).alias("unigram_score"),
-            (F.col("steps") / WEIGHT_STEPS + n_unknown * unknown_weight).alias("score"),
-        )
+        map_text_blocks(texts, partial(_post_paths, model=model), PARCEL_SCHEMA)
+        .hint("rebalance", "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(walk, PARCEL_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(gather, _SCORE_SCHEMA)
     )
 
 
-def _floor_probability(tokens: int, vocabulary: int) -> float:
-    """What each known word, and the unknown word, gets of the mass discounted from unigrams."""
-    return UNIGRAM_DISCOUNT * vocabulary / tokens / (vocabulary + 1) if tokens else 1.0
-
-
-def _label_columns(order: int) -> list[str]:
-    return [f"label{depth}" for depth in range(1, order)]
-
-
-def _weighted_nodes(
-    counts: list[DataFrame], tokens: int, vocabulary: int, store: Store
-) -> DataFrame:
-    """Every node's ``root``, labels, ``count`` and ``weight``, smoothed from the unigrams up."""
-    labels = _label_columns(len(counts))
-    own = (F.col("count") - UNIGRAM_DISCOUNT) / max(tokens, 1)
-    probability = own + _floor_probability(tokens, vocabulary)
-    level = counts[0].select(
-        "key",
-        "count",
-        F.col("key").alias("root"),
-        *(F.lit(NO_LABEL).cast("long").alias(name) for name in labels),
-        (F.col("key") % 2**LABEL_BITS).alias("last"),
-        probability.alias("probability"),
-        F.when(F.col("key") != START, F.log10(probability)).otherwise(0.0).alias("gain"),
-    )
-    levels = []
-    for label, longer in zip(labels, counts[1:]):
-        kept = longer.groupBy(F.col("head").alias("key")).agg(F.sum(F.col("count") - 1).alias("kept"))
-        backoff = 1 - F.coalesce("kept", F.lit(0)) / F.col("count")
-        levels.append(store(level.join(kept, "key", "left").withColumn("backoff", backoff)))
-        level = _extended(levels[-1], longer, labels).withColumn(label, F.col("last"))
-    levels.append(level.withColumn("backoff", F.lit(1.0)))
-    weight = (F.col("gain") + F.log10("backoff")).alias("weight")
-    return reduce(DataFrame.union, (it.select("root", *labels, "count", weight) for it in levels))
-
-
-def _extended(shorter: DataFrame, longer: DataFrame, labels: list[str]) -> DataFrame:
-    """The next level, whose n-grams have both their head and their tail among the shorter ones."""
-    repeated = shorter.where(F.col("count") > 1)
-    contexts = repeated.where(F.col("kept").isNotNull()).select(
-        F.col("key").alias("head"), F.col("count").alias("seen"), "backoff", "root", *labels
-    )
-    suffixes = repeated.select(
-        F.col("key").alias("tail"), F.col("probability").alias("lower"), "last"
-    )
-    backed_off = F.col("backoff") * F.col("lower")
-    probability = (F.col("count") - 1) / F.col("seen") + backed_off
-    return (
-        longer.join(suffixes, "tail")
-        .join(contexts, "head")
-        .withColumns({"probability": probability, "gain": F.log10(probability / backed_off)})
-        .select("key", "count", "root", *labels, "last", "probability", "gain")
-    )
+def _buckets_for(texts: DataFrame) -> int:
+    text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 12)).first()[0]
+    return math.ceil((text_bytes or 1) / _TEXT_BYTES_PER_BUCKET)
 
 
 def _in_shards(nodes: DataFrame, frequent: DataFrame, shards: int) -> DataFrame:
     """Add the ``shard``. A frequent root stands in each shard that has a part of its subtree."""
     spread = F.coalesce("spread", F.lit(1))
-    parts = F.when(F.col("label1") == NO_LABEL, F.sequence(F.lit(0), spread - 1)).otherwise(
-        F.array(F.col("label1") % spread)
-    )
+    every_part, own_part = F.sequence(F.lit(0), spread - 1), F.array(F.col("label1") % spread)
     return (
         nodes.join(F.broadcast(frequent), "root", "left")
-        .withColumn("part", F.explode(parts))
+        .withColumn("part", F.explode(F.when(F.isnull("label1"), every_part).otherwise(own_part)))
         .select(*nodes.columns, ((F.col("root") % shards + F.col("part")) % shards).alias("shard"))
     )
 
@@ -219,51 +162,69 @@ def _shard_file(folder: str, shard: int) -> str:
 
 def _write_shards(nodes: DataFrame, folder: str, order: int, shards: int) -> int:
     """Write each shard's trie, and return the bytes of all."""
-    labels = _label_columns(order)
 
     def write(shard: pa.Table) -> pa.Table:
-        column = {name: shard[name].to_numpy() for name in shard.column_names}
-        paths = [column[name] for name in labels]
-        trie = build_trie(column["root"], paths, column["weight"], column["count"])
-        return pa.table({"bytes": [write_arrays(_shard_file(folder, column["shard"][0]), trie)]})
+        path = [shard[name].fill_null(NO_LABEL).to_numpy() for name in path_columns(order)]
+        counts, passed_on = (shard[name].fill_null(0).to_numpy() for name in ("count", "passed_on"))
+        file = _shard_file(folder, shard["shard"][0].as_py())
+        return pa.table({"bytes": [write_arrays(file, build_trie(path, counts, passed_on))]})
 
     # A root that is no token keeps every shard from being empty.
-    unused_root = {"root": 0, "count": 0, "weight": 0.0} | dict.fromkeys(labels, NO_LABEL)
-    anchors = nodes.sparkSession.range(shards).select(
-        F.col("id").alias("shard"), *(F.lit(value).alias(name) for name, value in unused_root.items())
-    )
+    anchors = nodes.sparkSession.range(shards).toDF("shard").withColumn("root", F.lit(0))
     Folder(nodes.sparkSession, folder).make()
-    written = nodes.unionByName(anchors).groupBy("shard").applyInArrow(write, "bytes long")
-    return written.agg(F.sum("bytes")).first()[0]
+    by_shard = nodes.unionByName(anchors, allowMissingColumns=True).groupBy("shard")
+    return by_shard.applyInArrow(write, "bytes long").agg(F.sum("bytes")).first()[0]
 
 
-def _post_paths(blocks: Batches, model: LanguageModel) -> Batches:
-    """The path that begins at each token, with its document, in one parcel per shard."""
+def _score_in_place(blocks: Batches, model: LanguageModel) -> Batches:
+    trie_of = cache(model.open_shard)
     for block in blocks:
-        roots, bounds = tokenize(block["text"])
-        labels = [np.roll(roots.astype(np.uint32), -depth) for depth in range(1, model.order)]
-        doc_ids = np.repeat(block["doc_id"].to_numpy(), np.diff(bounds))
-        yield pack(model.shard_of(roots, labels[0]), [doc_ids, roots, *labels])
+        path, bounds = paths_of(block["text"], model.order)
+        walks = Walks.nowhere(bounds[-1], model.order - 1)
+        for shard, places in by_bucket(model.shard_of(*path[:2])):
+            for whole, part in zip(walks, trie_of(shard).walk(*(it[places] for it in path))):
+                whole[..., places] = part
+        yield _scores(np.repeat(block["doc_id"].to_numpy(), np.diff(bounds)), walks, model)
 
 
-def _walk_paths(batches: Batches, model: LanguageModel, open_shards: int) -> Batches:
-    """Each parcel's sums per document."""
+def _post_paths(blocks: Batches, model: LanguageModel) -> Batches:
+    """The path that begins at each token, with its document and place, in a parcel per shard."""
+    for block in blocks:
+        path, bounds = paths_of(block["text"], model.order)
+        doc_ids = np.repeat(block["doc_id"].to_numpy(), np.diff(bounds))
+        places = ranges(np.zeros(len(block), np.int64), np.diff(bounds)).astype(np.int32)
+        yield pack(model.shard_of(*path[:2]), [doc_ids, places, *path])
 
-    @lru_cache(open_shards)
-    def trie_of(shard: int) -> Trie:
-        return Trie(map_arrays(_shard_file(model.folder, shard)))
 
-    record = (np.int64, np.int64) + (np.uint32,) * (model.order - 1)
+def _walk_parcels(batches: Batches, model: LanguageModel, buckets: int) -> Batches:
+    """Walk each parcel's paths in its shard, and address what they find to their documents."""
+    trie_of = lru_cache(1)(model.open_shard)
+    record = (np.int64, np.int32, *path_columns(model.order).values())
     for parcels in batches:
         for row, shard in enumerate(parcels["bucket"].to_pylist()):
-            doc_ids, roots, *labels = unpack(parcels.slice(row, 1), record)
-            counts, steps = trie_of(shard).walk(roots, labels)
-            is_token, starts = roots != START, run_starts(doc_ids)
-            terms = {
-                "n_tokens": is_token.astype(np.int64),
-                "n_known": (is_token & (counts > 0)).astype(np.int64),
-                "log_counts": np.log10(counts + 0.5) * is_token,
-                "steps": steps,
-            }
-            sums = {name: np.add.reduceat(values, starts) for name, values in terms.items()}
-            yield pa.record_batch({"doc_id": doc_ids[starts], **sums})
+            doc_ids, places, *path = unpack(parcels.slice(row, 1), record)
+            counts, backoffs, shares = trie_of(shard).walk(*path)
+            yield pack(scramble(doc_ids) % buckets, [doc_ids, places, counts, *backoffs, *shares])
+
+
+def _scores(doc_ids: np.ndarray, walks: Walks, model: LanguageModel) -> pa.RecordBatch:
+    """Score whole documents from the walks that begin at their tokens, in order."""
+    tokens, vocabulary = model.tokens, model.vocabulary
+    # Each known word and the unknown word get an equal part of the mass discounted from unigrams.
+    floor = UNIGRAM_DISCOUNT * vocabulary / tokens / (vocabulary + 1) if tokens else 1.0
+    probabilities = (walks.counts - UNIGRAM_DISCOUNT).clip(min=0) / max(tokens, 1) + floor
+    for context_words, codes in enumerate(zip(walks.backoffs, walks.shares), start=1):
+        backoffs, shares = (PROBABILITY_OF_CODE[np.roll(it, context_words)] for it in codes)
+        probabilities = shares + backoffs * probabilities
+    terms = {
+        "n_tokens": np.ones(len(doc_ids), np.int64),
+        "n_known": (walks.counts > 0).astype(np.int64),
+        "unigram_score": np.log10((walks.counts + 0.5) / (tokens + 0.5 * (vocabulary + 1))),
+        "score": np.log10(probabilities),
+    }
+    starts = run_starts(doc_ids)
+    for values in terms.values():
+        # A text's start is context only.
+        values[starts] = 0
+    sums = {name: np.add.reduceat(values, starts) for name, values in terms.items()}
+    return pa.record_batch({"doc_id": doc_ids[starts], **sums})

@@ -1,11 +1,11 @@
 """Tokens, and exact counts of their n-grams over a whole corpus.
 
 A text's tokens are a start, its words and an end. Words are separated by ASCII whitespace, with A
-to Z lower-cased. An n-gram's key is a hash of its ``head`` and its ``tail``: the keys of the n-gram
-without its last token, and without its first.
+to Z lower-cased. An n-gram is a path: a ``root``, the 63-bit key of its first token, and for each
+further token a label of 32 bits, which need only tell it from the other successors of its context.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,61 +19,62 @@ from tierlake.llm.words import Separators, split_words
 START, END = 1, 2
 
 _BLOCK_BYTES = 4 * 1024 * 1024
-_RECORD = (np.int64, np.int64, np.int32)
 
 
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all texts' tokens, and their bounds. A null text has no words."""
+def paths_of(texts: pa.Array, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns of the path that begins at each token, and the bounds of the texts' tokens.
+
+    A null text has no words. The last paths of a text run on beyond its end.
+    """
     words = split_words(texts, Separators.WHITESPACE)
     bounds = bounds_of(words.counts + 2)
-    tokens = np.full(bounds[-1], END)
-    tokens[bounds[:-1]] = START
-    tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes() >> 1
-    return tokens, bounds
+    roots = np.full(bounds[-1], END)
+    roots[bounds[:-1]] = START
+    roots[ranges(bounds[:-1] + 1, words.counts)] = words.hashes() >> 1
+    return [roots, *(np.roll(roots.astype(np.uint32), -step) for step in range(1, length))], bounds
+
+
+def path_columns(length: int) -> dict[str, type]:
+    """The names and types of a path's columns."""
+    return {"root": np.int64} | {f"label{depth}": np.uint32 for depth in range(1, length)}
 
 
 def count_ngrams(texts: DataFrame, length: int, min_count: int, buckets: int) -> DataFrame:
-    """``key``, ``head``, ``tail`` and ``count`` of the n-grams that occur ``min_count`` times.
+    """The path and the ``count`` of each n-gram that occurs at least ``min_count`` times.
 
     Each block of text is counted before the shuffle, and buckets go by the whole n-gram, so
     neither a frequent n-gram nor a frequent context overloads a task.
     """
+    record = path_columns(length) | {"count": np.int32}
 
     def total(parcels: pa.Table) -> pa.Table:
-        keys, heads, tails, counts = _added_up(*unpack(parcels, _RECORD), length)
-        grams = pa.table({"key": keys, "head": heads, "tail": tails, "count": counts})
-        return grams.filter(counts >= min_count)
+        *path, counts = unpack(parcels, list(record.values()))
+        _, path, counts = _added_up(path, counts)
+        kept = [column[counts >= min_count].astype(np.int64) for column in (*path, counts)]
+        return pa.table(kept, list(record))
 
     post = partial(_post, length=length, buckets=buckets)
     return (
         map_text_blocks(texts, post, PARCEL_SCHEMA, _BLOCK_BYTES)
         .groupBy("bucket")
-        .applyInArrow(total, "key long, head long, tail long, count long")
+        .applyInArrow(total, ", ".join(f"{name} long" for name in record))
     )
 
 
-def _key(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
-    return (scramble(heads.view(np.uint64) * GOLDEN + tails.view(np.uint64)) >> 1).view(np.int64)
-
-
 def _post(blocks: Batches, length: int, buckets: int) -> Batches:
     for block in blocks:
-        keys, bounds = tokenize(block["text"])
-        heads, tails = np.zeros_like(keys), keys
-        for _ in range(1, length):
-            heads, tails = keys, np.roll(keys, -1)
-            keys = _key(heads, tails)
+        path, bounds = paths_of(block["text"], length)
         whole = ranges(bounds[:-1], (np.diff(bounds) - length + 1).clip(min=0))
-        ones = np.ones(len(whole), np.int32)
-        keys, heads, tails, counts = _added_up(heads[whole], tails[whole], ones, length)
-        yield pack(keys % buckets, [heads, tails, counts.astype(np.int32)])
+        keys, path, counts = _added_up([it[whole] for it in path], np.ones(len(whole), np.int32))
+        yield pack(keys % buckets, [*path, counts.astype(np.int32)])
 
 
 def _added_up(
-    heads: np.ndarray, tails: np.ndarray, counts: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    keys = tails if length == 1 else _key(heads, tails)
+    path: list[np.ndarray], counts: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The distinct paths, each with a hash and the sum of its counts."""
+    keys = reduce(lambda key, label: scramble(key * GOLDEN + label), path[1:], scramble(path[0]))
     order = np.argsort(keys)
     starts = run_starts(keys[order])
     first, totals = order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
-    return keys[first], heads[first], tails[first], totals
+    return keys[first], [column[first] for column in path], totals

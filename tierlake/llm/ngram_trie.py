@@ -1,85 +1,111 @@
 """One shard of an n-gram trie, as levels of Elias-Fano sequences.
 
-A root is a word's 63-bit key; a deeper node is labelled with 32 bits of its word's key, which need
-only tell it from its siblings. Each level has monotone pointers to its nodes' children. The labels
-of siblings are sorted and added to the last value before them, which makes the whole level
-monotone, and a child is found by a successor search relative to its context (Pibiri and Venturini,
-"Efficient data structures for massive n-gram datasets", 2017).
+Each level has monotone pointers to its nodes' children. The labels of siblings are sorted and added
+to the last value before them, which makes the whole level monotone, and a child is found by a
+successor search relative to its context (Pibiri and Venturini, "Efficient data structures for
+massive n-gram datasets", 2017).
+
+Roots have exact counts. Every deeper node has its discounted probability in its context, and every
+context the mass that it backs off with; both are quantised on a logarithmic scale.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from tierlake.llm.arrays import bounds_of
 from tierlake.llm.elias_fano import EliasFano, encode, pack_bits, unpack_bits
 
-LABEL_BITS = 32
 NO_LABEL = -1
 
-# Weights are base-10 logarithms, quantised to 12 bits in steps of 1/128.
-WEIGHT_STEPS = 128
-_WEIGHT_BITS = 12
-_WEIGHT_ZERO = 1 << _WEIGHT_BITS - 1
+# A probability is stored in 12 bits, with so many steps to a power of ten. The last code is 0.
+STEPS_PER_DECADE = 256
+_CODE_BITS, _LABEL_BITS = 12, 32
+_CERTAIN, _IMPOSSIBLE = 0, 2**_CODE_BITS - 1
+PROBABILITY_OF_CODE = np.append(0.1 ** (np.arange(_IMPOSSIBLE) / STEPS_PER_DECADE), 0.0)
+
+
+class Walks(NamedTuple):
+    """What lies on each of many paths: its root's count, and two codes for each further step.
+
+    ``backoffs[i]`` belongs to the context of step ``i`` and ``shares[i]`` to the node it leads to.
+    Where the path has left the trie, the count and the share are 0 and the backoff is 1.
+    """
+
+    counts: np.ndarray
+    backoffs: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def nowhere(cls, paths: int, steps: int) -> "Walks":
+        codes = (np.full((steps, paths), code, np.uint16) for code in (_CERTAIN, _IMPOSSIBLE))
+        return cls(np.zeros(paths, np.int64), *codes)
 
 
 def build_trie(
-    roots: np.ndarray, labels: Sequence[np.ndarray], weights: np.ndarray, counts: np.ndarray
+    path: Sequence[np.ndarray], counts: np.ndarray, passed_on: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """Encode nodes, each given by its root and its labels. Every node's parent must be there."""
-    order = np.lexsort((weights, *reversed(labels), roots))
-    labels = [column[order] for column in labels]
-    depths = sum((column != NO_LABEL for column in labels), np.zeros(len(order), np.int64))
-    codes = (np.rint(weights[order] * WEIGHT_STEPS) + _WEIGHT_ZERO).clip(0, 2 * _WEIGHT_ZERO - 1)
-
-    at_top = order[depths == 0]
-    arrays = encode("keys0", roots[at_top]) | encode("counts", bounds_of(counts[at_top]))
-    for depth in range(len(labels) + 1):
-        arrays[f"weights{depth}"] = pack_bits(codes[depths == depth], _WEIGHT_BITS)
+    """Smooth and encode n-grams, whose counts are each discounted by one.
+
+    Every node's parent must be there. A root's children may lie in several shards, so the sum of
+    their discounted counts is given as ``passed_on``.
+    """
+    order = np.lexsort(path[::-1])
+    roots, *labels = (column[order] for column in path)
+    depths, counts = sum((column != NO_LABEL).astype(np.int8) for column in labels), counts[order]
+    arrays = encode("keys0", roots[depths == 0]) | encode("counts", bounds_of(counts[depths == 0]))
     for depth, column in enumerate(labels, start=1):
-        values = column[depths == depth] + 1
-        pointers = np.append(np.cumsum(depths == depth)[depths == depth - 1], len(values))
+        is_child, is_context = depths == depth, depths == depth - 1
+        values, discounted = column[is_child] + 1, counts[is_child] - 1
+        pointers = np.append(is_child.cumsum()[is_context], len(values))
         gaps, first_children = np.diff(values, prepend=0), pointers[pointers < len(values)]
         gaps[first_children] = values[first_children]
         arrays |= encode(f"pointers{depth}", pointers) | encode(f"keys{depth}", bounds_of(gaps))
+
+        seen = counts[is_context].clip(min=1)
+        kept_here = np.diff(bounds_of(discounted)[pointers])
+        kept = kept_here if depth > 1 else passed_on[order][is_context]
+        arrays[f"backoffs{depth}"] = _quantised(1 - kept / seen)
+        arrays[f"shares{depth}"] = _quantised(discounted / np.repeat(seen, np.diff(pointers)))
     return arrays
 
 
+def _quantised(probabilities: np.ndarray) -> np.ndarray:
+    codes = np.rint(-np.log10(probabilities) * STEPS_PER_DECADE)
+    return pack_bits(codes.clip(_CERTAIN, _IMPOSSIBLE - 1), _CODE_BITS)
+
+
 class Trie:
     """A view of the arrays of :func:`build_trie`."""
 
     def __init__(self, arrays: Mapping[str, np.ndarray]) -> None:
         self._arrays = arrays
 
-    def walk(
-        self, roots: np.ndarray, labels: Sequence[np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Follow each path as far as it exists.
-
-        Returns the count of its root, 0 if there is none, and the sum of its weights in steps.
-        """
-        counts, steps = np.zeros(len(roots), np.int64), np.zeros(len(roots), np.int64)
+    def walk(self, roots: np.ndarray, *labels: np.ndarray) -> Walks:
+        """Follow each path as far as it exists. Paths that begin alike share their searches."""
+        walks = Walks.nowhere(len(roots), len(labels))
         words, kinds = np.unique(roots, return_inverse=True)
         nodes, exists = EliasFano(self._arrays, "keys0").successors(words)
         paths, nodes, kinds = _surviving(np.arange(len(roots)), nodes, kinds, exists)
         totals = EliasFano(self._arrays, "counts")
-        counts[paths] = (totals[nodes + 1] - totals[nodes])[kinds]
-        steps[paths] = self._weights(0, nodes)[kinds]
+        walks.counts[paths] = (totals[nodes + 1] - totals[nodes])[kinds]
 
         for depth, column in enumerate(labels, start=1):
+            walks.backoffs[depth - 1, paths] = self._codes(f"backoffs{depth}", nodes)[kinds]
             pointers = EliasFano(self._arrays, f"pointers{depth}")
             keys = EliasFano(self._arrays, f"keys{depth}")
             bases, last_children = keys[pointers[nodes]], pointers[nodes + 1]
-            wanted, kinds = np.unique(kinds << LABEL_BITS | column[paths], return_inverse=True)
-            parents, wanted_labels = wanted >> LABEL_BITS, wanted & (1 << LABEL_BITS) - 1
+            wanted, kinds = np.unique(kinds << _LABEL_BITS | column[paths], return_inverse=True)
+            parents, wanted_labels = wanted >> _LABEL_BITS, wanted & (1 << _LABEL_BITS) - 1
             found, is_equal = keys.successors(bases[parents] + wanted_labels + 1)
             exists = is_equal & (found <= last_children[parents])
             paths, nodes, kinds = _surviving(paths, found - 1, kinds, exists)
-            steps[paths] += self._weights(depth, nodes)[kinds]
-        return counts, steps
+            walks.shares[depth - 1, paths] = self._codes(f"shares{depth}", nodes)[kinds]
+        return walks
 
-    def _weights(self, depth: int, nodes: np.ndarray) -> np.ndarray:
-        return unpack_bits(self._arrays[f"weights{depth}"], _WEIGHT_BITS, nodes) - _WEIGHT_ZERO
+    def _codes(self, name: str, nodes: np.ndarray) -> np.ndarray:
+        return unpack_bits(self._arrays[name], _CODE_BITS, nodes)
 
 
 def _surviving(

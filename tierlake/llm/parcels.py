@@ -4,36 +4,34 @@ A task packs all records for one bucket into a single compressed value. Spark sh
 parcels by bucket, and the receiving task unpacks them into arrays.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierlake.llm.arrays import run_starts
 
-PARCEL_SCHEMA = "bucket long, records long, content binary"
-
 _CODEC = "zstd"
+_PARCEL = pa.schema({"bucket": pa.int64(), "records": pa.int64(), "content": pa.binary()})
+PARCEL_SCHEMA = from_arrow_schema(_PARCEL)
 
 
-def pack(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """One parcel per bucket. Records keep their order within it."""
+def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, with the indexes of its records in order."""
     # Narrow keys get a radix sort.
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, columns = buckets[order], [column[order] for column in columns]
-    starts = run_starts(buckets)
-    sizes = np.diff(starts, append=len(buckets))
-    contents = [
-        pa.compress(b"".join(column[at : at + size] for column in columns), _CODEC, asbytes=True)
-        for at, size in zip(starts, sizes)
-    ]
-    return pa.record_batch(
-        {
-            "bucket": buckets[starts].astype(np.int64),
-            "records": sizes,
-            "content": pa.array(contents, pa.binary()),
-        }
-    )
+    starts = run_starts(buckets[order])
+    return zip(buckets[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
+def pack(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """One parcel per bucket. Records keep their order within it."""
+    parcels = []
+    for bucket, places in by_bucket(buckets):
+        content = pa.compress(b"".join(column[places] for column in columns), _CODEC, asbytes=True)
+        parcels.append({"bucket": bucket, "records": len(places), "content": content})
+    return pa.RecordBatch.from_pylist(parcels, _PARCEL)
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch, types: Sequence[type]) -> list[np.ndarray]:
