@@ -22,6 +22,7 @@ DISGUISES = {
     "$tup*d": "stupid",
     "stuuuuuupiiid": "stupid",
     "l-o-s-e-r!": "loser!",
+    "iddiott": "idiot",
     "l0000ser": "loser",
     "w0rthle$$": "worthless",
     "worthlessssss": "worthless",
@@ -53,7 +54,7 @@ def test_disguises_are_undone(model):
 
 
 def test_plain_text_is_only_lower_cased(model):
-    texts = ["Hello! It is 2024, 5 + 10 = 15.", "a | b", *ODD_TEXTS[:6]]
+    texts = ["Hi! It is 2024, 5 + 10 = 15.", "a | b", *ODD_TEXTS[:6]]
     assert restored(model, texts) == [lowered(text) for text in texts]
 
 

@@ -31,6 +31,8 @@ SPACERS = " .-_~"
 LOOKALIKE_COST = 2.0
 SPACER_COST = 0.5
 REPEAT_COST = 1.0
+# A doubled letter is suspicious if the model charges more than this for it.
+ODD_DOUBLE_COST = 7.0
 # The corpus has disguises too. What looks like one counts only this much towards the model.
 SUSPECT_WEIGHT = 0.01
 
@@ -134,7 +136,7 @@ class Restorer:
         """Each text with A to Z lower-cased and its disguises undone. Null becomes empty."""
         joined, bounds = joined_bytes(texts, b"\n")
         data = joined.lower()
-        anchors = _anchors(data)
+        anchors = np.sort(np.append(_anchors(data), self._odd_doubles(data)))
         groups = np.split(anchors, np.searchsorted(anchors, bounds[1:-1]))
         restored = [
             b"".join(self._pieces(data, start, end - 1, group.tolist()))
@@ -142,6 +144,16 @@ class Restorer:
         ]
         return pa.array(restored, pa.binary()).view(pa.string())
 
+    def _odd_doubles(self, data: bytes) -> np.ndarray:
+        """Where a letter is doubled although the model finds that very unlikely."""
+        symbols = np.frombuffer((b" " * (_ORDER - 1) + data).translate(_SYMBOL_OF), np.uint8)
+        here, before = symbols[_ORDER - 1 :], symbols[_ORDER - 2 : -1]
+        places = np.flatnonzero((here == before) & (here != _BORDER) & (here < _DIGIT))
+        grams = np.zeros(len(places), np.int64)
+        for symbol in (symbols[places + step] for step in range(_ORDER)):
+            grams = (grams << _SYMBOL_BITS | symbol) * (symbol != _BORDER)
+        return places[np.asarray(self._costs)[grams] > ODD_DOUBLE_COST]
+
     def _pieces(self, data: bytes, done: int, end: int, anchors: list[int]) -> Iterator[bytes]:
         for start in anchors:
             if start < done:

@@ -53,14 +53,14 @@ WITH lines AS (
     SELECT doc_id, source, unnest(lines) AS line, unnest(range(len(lines))) AS line_no
     FROM (SELECT *, string_split(text, chr(10)) AS lines FROM documents)
 ),
-judged AS (
+marked AS (
     SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 5 AS goes
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) content FROM lines)
 )
 SELECT doc_id, count(line) AS n_lines, count(*) FILTER (goes) AS n_removed,
     CASE WHEN count(line) > 0
         THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '') END AS text
-FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
 
 COMMON_LICENSE_NAMES = f"""
