@@ -175,9 +175,9 @@ doomed AS (
     FROM (SELECT trip_id FROM due UNION SELECT trip_id FROM marked WHERE hit)
     WHERE trip_id NOT IN ('', sha256(repeat('|', 10)))
 ),
-judged AS (SELECT *, hit OR trip_id IN (FROM doomed) AS gone FROM marked)
+decided AS (SELECT *, hit OR trip_id IN (FROM doomed) AS gone FROM marked)
 SELECT layer, date_trunc('hour', moment) AS hour_start, count(*) FILTER (NOT gone) AS kept,
     count(*) FILTER (gone) AS erased,
     coalesce(sum(passenger_count) FILTER (NOT gone), 0)::BIGINT AS passengers
-FROM judged GROUP BY layer, hour_start
+FROM decided GROUP BY layer, hour_start
 """
