@@ -8,6 +8,7 @@ laid over the stored ones (RFC 9111, sections 3.2 and 4.3.4).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.llm.steps import stored_steps
 from tierlake.operators.scans import max_before, scan
 from tierlake.operators.skew import HOT_ROWS, has_hot_key
 from tierlake.sources.scratch import materialize
@@ -35,13 +36,18 @@ PROTECTED_HEADERS = (
 )
 
 _URL = r"^\s*([A-Za-z][A-Za-z0-9+.-]*://[^/?#\s]*)([^?#]*)\??([^#]*)"
+_CAPTURE = ("record_id", "target_uri", "url", "captured_at")
+_CONTENT = ("status", "headers", "payload_bytes", "payload_sha256")
 _BLOCK_SECONDS = 60
 _HOT_SALTS = 64
 
 
 def canonical_url(url: Column) -> Column:
-    """One spelling per page: no fragment, default port or tracking parameter, a lower-case scheme
-    and host, at least ``/`` as the path, and sorted parameters. What is no URL stays as it is."""
+    """One spelling per page. What is no URL stays as it is.
+
+    Scheme and host are lower-cased, the path is at least ``/``, and parameters are sorted. The
+    fragment, a default port and tracking parameters go.
+    """
     origin, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in (1, 2, 3))
     site = F.regexp_replace(F.lower(origin), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     wanted = F.filter(F.split(query, "&"), lambda it: (it != "") & ~it.rlike(TRACKING_PARAMETERS))
@@ -65,33 +71,49 @@ def resolve_revisits(records: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     id can't be referred to and is ignored. Repeated records count once. No payload is shuffled, and
     the history of a URL with over ``hot_rows`` captures is cut into minutes.
     """
+    with stored_steps(records.sparkSession) as store:
+        captures = store(_captures(records))
+        revisits = captures.where("is_revisit").select(*_CAPTURE, "headers").distinct()
+        stored = F.max(F.struct("captured_at", *_CONTENT)).alias("stored")
+        responses = captures.where("not is_revisit").groupBy("record_id").agg(stored)
+        # With both sides freshly shuffled, Spark can split one response's revisits among tasks.
+        candidates = store(responses).withColumnRenamed("record_id", "candidate_id")
+        placed = revisits.join(_latest_earlier(captures, hot_rows), ["url", "captured_at"], "left")
+        return materialize(_with_outcomes(placed.join(candidates, "candidate_id", "left")))
+
+
+def with_payloads(resolved: DataFrame, records: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Add the ``payload`` that each resolved revisit stands for, and null to the others.
+
+    Payloads go by their digest and are shuffled once. One that over ``hot_rows`` revisits stand
+    for is sent to many tasks, which share those revisits.
+    """
+    keys = ["payload_sha256", "salt"]
+    salts = F.when(has_hot_key(resolved, "payload_sha256", hot_rows), _HOT_SALTS).otherwise(1)
+    payloads = (
+        records.where(F.col("status") == 200)
+        .select("payload_sha256", "payload", F.explode(F.sequence(F.lit(1), salts)).alias("salt"))
+        .dropDuplicates(keys)
+    )
+    salted = resolved.withColumn("salt", F.pmod(F.xxhash64("record_id", "captured_at"), salts) + 1)
+    return salted.join(payloads, keys, "left").select(*resolved.columns, "payload")
+
+
+def _captures(records: DataFrame) -> DataFrame:
+    """The full responses and the not-modified revisits, without their payloads."""
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200)
     is_full &= ~F.col("is_partial").eqNullSafe(True) & F.col("record_id").isNotNull()
     is_revisit = F.col("record_type") == "revisit"
-    captures = materialize(
+    return (
         records.where(is_full | is_revisit & F.col("profile").endswith("/server-not-modified"))
         .withColumns({"url": canonical_url(F.col("target_uri")), "is_revisit": is_revisit})
         .withColumn("headers", F.coalesce("headers", F.array()))
-        .select(
-            "record_id", "target_uri", "url", "captured_at", "is_revisit", "headers",
-            "status", "payload_bytes", "payload_sha256",
-        )
-    )
-    revisits = captures.where("is_revisit").select(
-        "record_id", "target_uri", "url", "captured_at", "headers"
-    )
-    stored = F.struct("captured_at", "status", "payload_bytes", "payload_sha256", "headers")
-    responses = (
-        captures.where(~F.col("is_revisit"))
-        .groupBy(F.col("record_id").alias("candidate_id"))
-        .agg(F.max(stored).alias("stored"))
-    )
-    # With both sides freshly shuffled, Spark can split the revisits of one response among tasks.
-    matched = (
-        revisits.distinct()
-        .join(_latest_earlier(captures, hot_rows), ["url", "captured_at"], "left")
-        .join(materialize(responses), "candidate_id", "left")
+        .select(*_CAPTURE, "is_revisit", *_CONTENT)
     )
+
+
+def _with_outcomes(matched: DataFrame) -> DataFrame:
+    """Each revisit's outcome, and what it inherits from the response ``stored`` beside it."""
     fresh, old = F.col("headers"), F.col("stored.headers")
     outcome = (
         F.when(F.isnull("url") | F.isnull("captured_at"), "invalid")
@@ -103,39 +125,21 @@ def resolve_revisits(records: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     inherited = {
         "original_id": F.col("candidate_id"),
         "original_at": F.col("stored.captured_at"),
-        "status": F.col("stored.status"),
+        **{name: F.col("stored")[name] for name in _CONTENT},
         "headers": _merged_headers(old, fresh),
-        "payload_bytes": F.col("stored.payload_bytes"),
-        "payload_sha256": F.col("stored.payload_sha256"),
     }
     is_usable = F.col("outcome").isin("resolved", "unvalidated")
     return (
         matched.withColumn("agrees", _validators_agree(old, fresh))
         .withColumn("outcome", outcome)
         .select(
-            "record_id", "target_uri", "url", "captured_at", "outcome",
+            *_CAPTURE,
+            "outcome",
             *(F.when(is_usable, value).alias(name) for name, value in inherited.items()),
         )
     )
 
 
-def with_payloads(resolved: DataFrame, records: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Add the ``payload`` that each resolved revisit stands for, and null to the others.
-
-    Payloads go by their digest and are shuffled once. One that over ``hot_rows`` revisits stand
-    for is sent to many tasks, which share those revisits.
-    """
-    revisits, keys = materialize(resolved), ["payload_sha256", "salt"]
-    salts = F.when(has_hot_key(revisits, "payload_sha256", hot_rows), _HOT_SALTS).otherwise(1)
-    payloads = (
-        records.where(F.col("status") == 200)
-        .select("payload_sha256", "payload", F.explode(F.sequence(F.lit(1), salts)).alias("salt"))
-        .dropDuplicates(keys)
-    )
-    salted = revisits.withColumn("salt", F.pmod(F.xxhash64("record_id", "captured_at"), salts) + 1)
-    return salted.join(payloads, keys, "left").select(*resolved.columns, "payload")
-
-
 def _latest_earlier(captures: DataFrame, hot_rows: int) -> DataFrame:
     """The as-of join: for each URL and instant of a revisit, the ``candidate_id`` before it."""
     moments = (
