@@ -70,9 +70,9 @@ def test_validation_and_snapshots_filter_in_the_scan(spark, sample_dir):
 def test_gold_and_survivors_are_reduced_before_their_only_shuffle(spark, sample_dir):
     gold = hourly(read_input(spark, sample_dir, "trip_history"), TRIPS)
     survivors = earliest_reports(read_input(spark, sample_dir, "bronze_trips"), TRIPS)
-    for steps in (operators(plan_of(gold)), operators(plan_of(survivors))):
-        assert steps.count("Exchange") == 1
-        assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
+    for rows, reduction in ((gold, "HashAggregate"), (survivors, "WindowGroupLimit")):
+        steps = operators(plan_of(rows))
+        assert steps.count("Exchange") == 1 and steps[steps.index("Exchange") - 1] == reduction
 
 
 def test_samples_are_cut_down_before_the_shuffle(spark, sample_dir):

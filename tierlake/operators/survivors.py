@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first in ascending ``order``, whole.
 
-    This is an aggregate, so every task reduces its own rows before the shuffle and a hot key
-    arrives as one row per task.
+    Spark applies the limit on the rank in every task before the shuffle, so a hot key arrives as
+    one row per task.
     """
-    others = [name for name in rows.columns if name not in keys]
-    survivors = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_row"))
-    return survivors.select(*keys, "_row.*").select(*rows.columns)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
