@@ -2,6 +2,12 @@
 
 import sys
 
+from pyspark.sql import SparkSession
+
 from tierlake.cli import main
+from tierlake.session import stop_session
 
-sys.exit(main())
+status = main()
+if session := SparkSession.getActiveSession():
+    stop_session(session)
+sys.exit(status)

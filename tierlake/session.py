@@ -43,6 +43,16 @@ def build_session(
     return spark
 
 
+def stop_session(spark: SparkSession) -> None:
+    """End a session, closing the state stores of its streams first.
+
+    In local mode they would otherwise still be open, with RocksDB's threads running, while the
+    process unloads that library.
+    """
+    getattr(spark._jvm, "org.apache.spark.sql.execution.streaming.state.StateStore").stop()
+    spark.stop()
+
+
 @contextmanager
 def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Make, for the length of a block, those of the SQL settings that the session has left unset.
