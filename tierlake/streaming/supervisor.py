@@ -79,9 +79,10 @@ class RunningStream:
         self._reported = False
         self._feed = feed
         self._feed_error: Exception | None = None
+        self._feeder = threading.Thread(target=self._keep_feeding, daemon=True)
         log_event("stream_started", **labels)
         if feed:
-            threading.Thread(target=self._keep_feeding, daemon=True).start()
+            self._feeder.start()
 
     def __enter__(self) -> "RunningStream":
         return self
@@ -135,6 +136,8 @@ class RunningStream:
         if self._reported:
             return
         self._reported = True
+        if self._feed:
+            self._feeder.join()
         if self._monitor:
             self._monitor.flush(final=True)
             self._monitor.close()
