@@ -6,8 +6,9 @@ no node, and a text gains little from having been trained on.
 """
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cache, cached_property, lru_cache, partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tierlake.llm.arrays import find, ranges, run_starts, scramble
 from tierlake.llm.documents import Batches, distinct_documents, map_text_blocks
 from tierlake.llm.mapped import map_arrays, write_arrays
-from tierlake.llm.ngram_counts import START, count_ngrams, path_columns, paths_of
+from tierlake.llm.ngram_counts import END, START, count_ngrams, path_columns, paths_of
 from tierlake.llm.ngram_trie import NO_LABEL, PROBABILITY_OF_CODE, Trie, Walks, build_trie
 from tierlake.llm.parcels import PARCEL_SCHEMA, by_bucket, pack, unpack
 from tierlake.llm.steps import stored_steps
@@ -27,9 +28,12 @@ from tierlake.sources.scratch import scratch_until_exit
 ORDER = 3
 UNIGRAM_DISCOUNT = 0.75
 SHARD_NODES = 1_000_000
+SPREAD_WORDS = 100_000
 MAX_MAPPED_BYTES = 1024**3
 
 _TEXT_BYTES_PER_BUCKET = 6 * 1024 * 1024
+_SCORING_BLOCK_BYTES = 4 * 1024 * 1024
+_BATCHES_PER_POST = 32
 _MANIFEST = "model.json"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -39,8 +43,8 @@ class LanguageModel:
     """A trie in a ``folder`` on shared storage, with the totals of its training text.
 
     Attributes:
-        spreads: the frequent words, in order, each with the number of shards that share its
-            subtree. There are at most four of them to a shard.
+        spreads: up to :data:`SPREAD_WORDS` of the most frequent words, in order, each with the
+            number of shards that share its subtree. Any other word's subtree lies in one shard.
     """
 
     folder: str
@@ -49,21 +53,27 @@ class LanguageModel:
     vocabulary: int
     shards: int
     spreads: list[list[int]]
-    size_bytes: int
+    size_bytes: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """The model that :func:`train_language_model` has left in a folder."""
         return cls(**Folder(spark, folder).read_json(_MANIFEST) | {"folder": folder})
 
+    def spread_of(self, roots: np.ndarray) -> np.ndarray:
+        """How many shards share each root's subtree."""
+        words, spreads = self._spread_columns
+        return np.append(spreads, 1)[find(words, roots)]
+
     def shard_of(self, roots: np.ndarray, first_labels: np.ndarray) -> np.ndarray:
         """The shard in which each path lies."""
-        words, spreads = self._spread_columns
-        spread = np.append(spreads, 1)[find(words, roots)]
-        return (roots % self.shards + first_labels % spread) % self.shards
+        return (roots % self.shards + first_labels % self.spread_of(roots)) % self.shards
+
+    def shard_file(self, shard: int) -> str:
+        return f"{self.folder}/shard-{shard:06d}.arrow"
 
     def open_shard(self, shard: int) -> Trie:
-        return Trie(map_arrays(_shard_file(self.folder, shard)))
+        return Trie(map_arrays(self.shard_file(shard)))
 
     @cached_property
     def _spread_columns(self) -> np.ndarray:
@@ -91,14 +101,14 @@ def train_language_model(
         vocabulary, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         shards = math.ceil(max(sum(grams.count() for grams in counts), 1) / shard_nodes)
         spread = F.least(F.ceil(F.col("count") * (2 * shards / max(tokens, 1))), F.lit(shards))
-        frequent = roots.select("root", spread.alias("spread")).where(F.col("spread") > 1)
+        frequent = roots.where(spread > 1).orderBy(F.desc("count"), "root").limit(SPREAD_WORDS)
+        spreads = sorted(map(list, frequent.select("root", spread).collect()))
+        model = LanguageModel(folder, order, tokens, vocabulary, shards, spreads)
 
         passed_on = pairs.groupBy("root").agg(F.sum(F.col("count") - 1).alias("passed_on"))
         levels = [*longer, pairs, roots.join(passed_on, "root", "left")]
         nodes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
-        size_bytes = _write_shards(_in_shards(nodes, frequent, shards), folder, order, shards)
-        spreads = sorted(map(list, frequent.collect()))
-    model = LanguageModel(folder, order, tokens, vocabulary, shards, spreads, size_bytes)
+        model = replace(model, size_bytes=_write_shards(nodes, model))
     Folder(spark, folder).write_json(_MANIFEST, asdict(model))
     return model
 
@@ -118,7 +128,7 @@ def score_texts(
     texts = distinct_documents(docs, "text")
     if model.size_bytes <= max_mapped_bytes:
         score = partial(_score_in_place, model=model)
-        return map_text_blocks(texts, score, _SCORE_SCHEMA, _TEXT_BYTES_PER_BUCKET)
+        return map_text_blocks(texts, score, _SCORE_SCHEMA, _SCORING_BLOCK_BYTES)
 
     def gather(parcels: pa.Table) -> pa.Table:
         steps = model.order - 1
@@ -145,35 +155,38 @@ def _buckets_for(texts: DataFrame) -> int:
     return math.ceil((text_bytes or 1) / _TEXT_BYTES_PER_BUCKET)
 
 
-def _in_shards(nodes: DataFrame, frequent: DataFrame, shards: int) -> DataFrame:
-    """Add the ``shard``. A frequent root stands in each shard that has a part of its subtree."""
-    spread = F.coalesce("spread", F.lit(1))
-    every_part, own_part = F.sequence(F.lit(0), spread - 1), F.array(F.col("label1") % spread)
-    return (
-        nodes.join(F.broadcast(frequent), "root", "left")
-        .withColumn("part", F.explode(F.when(F.isnull("label1"), every_part).otherwise(own_part)))
-        .select(*nodes.columns, ((F.col("root") % shards + F.col("part")) % shards).alias("shard"))
+def _write_shards(nodes: DataFrame, model: LanguageModel) -> int:
+    """Send the nodes to their shards, write each shard's trie, and return the bytes of all."""
+    path = list(path_columns(model.order))
+    columns = [*path, "count", "passed_on"]
+
+    def write(parcels: pa.Table) -> pa.Table:
+        *paths, counts, passed_on = unpack(parcels, [np.int64] * len(columns))
+        file = model.shard_file(parcels["bucket"][0].as_py())
+        return pa.table({"bytes": [write_arrays(file, build_trie(paths, counts, passed_on))]})
+
+    # Roots that are no token keep every shard from being empty.
+    unused = nodes.sparkSession.range(END + 1, END + 1 + model.shards).toDF("root")
+    Folder(nodes.sparkSession, model.folder).make()
+    written = (
+        nodes.unionByName(unused, allowMissingColumns=True)
+        .fillna(NO_LABEL, path)
+        .fillna(0)
+        .select(*columns)
+        .mapInArrow(partial(_post_nodes, model=model), PARCEL_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(write, "bytes long")
     )
+    return written.agg(F.sum("bytes")).first()[0]
 
 
-def _shard_file(folder: str, shard: int) -> str:
-    return f"{folder}/shard-{shard:06d}.arrow"
-
-
-def _write_shards(nodes: DataFrame, folder: str, order: int, shards: int) -> int:
-    """Write each shard's trie, and return the bytes of all."""
-
-    def write(shard: pa.Table) -> pa.Table:
-        path = [shard[name].fill_null(NO_LABEL).to_numpy() for name in path_columns(order)]
-        counts, passed_on = (shard[name].fill_null(0).to_numpy() for name in ("count", "passed_on"))
-        file = _shard_file(folder, shard["shard"][0].as_py())
-        return pa.table({"bytes": [write_arrays(file, build_trie(path, counts, passed_on))]})
-
-    # A root that is no token keeps every shard from being empty.
-    anchors = nodes.sparkSession.range(shards).toDF("shard").withColumn("root", F.lit(0))
-    Folder(nodes.sparkSession, folder).make()
-    by_shard = nodes.unionByName(anchors, allowMissingColumns=True).groupBy("shard")
-    return by_shard.applyInArrow(write, "bytes long").agg(F.sum("bytes")).first()[0]
+def _post_nodes(batches: Batches, model: LanguageModel) -> Batches:
+    """A frequent root goes to every shard that has a part of its subtree."""
+    while gathered := list(islice(batches, _BATCHES_PER_POST)):
+        roots, labels, *others = (column.to_numpy() for column in pa.concat_batches(gathered))
+        copies = np.where(labels == NO_LABEL, model.spread_of(roots), 1)
+        sent = [np.repeat(column, copies) for column in (roots, labels, *others)]
+        yield pack(model.shard_of(sent[0], ranges(labels.clip(min=0), copies)), sent)
 
 
 def _score_in_place(blocks: Batches, model: LanguageModel) -> Batches:
