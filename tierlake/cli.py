@@ -93,7 +93,7 @@ class Call:
         if self.lake.table_format != "delta":
             return self.lake.versioned(layer, name)
         # Delta doesn't record which column its day partitions were made from.
-        days = {"bronze": "ingest_ts", "silver": self.dataset.event_time, "gold": "hour_start"}
+        days = {"bronze": "ingest_ts", "silver": self.dataset.event_time}
         return self.lake.table(layer, name, days.get(layer) if name == self.dataset.name else None)
 
 
