@@ -2,12 +2,14 @@
 
 import gzip
 import random
+import re
 from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import plan_of
 from tests.llm.corpora import table
 from tierlake.llm.__main__ import main
 from tierlake.llm.revisits import canonical_url, resolve_revisits, with_payloads
@@ -103,6 +105,7 @@ def test_resolution_equals_brute_force(spark, hot_rows):
     clashes = dict.fromkeys(["url", "outcome", "stored", "salt", "is_revisit"], F.lit("clash"))
     records = parsed(spark, archives + archives[:50]).withColumns(clashes)
     found = with_payloads(resolve_revisits(records, hot_rows), records, hot_rows)
+    assert len(re.findall(r"Exchange\nInput .*payload#", plan_of(found))) == 1
     outcomes = found.select("record_id", "outcome", "original_id", "payload")
     assert sorted(outcomes.collect()) == expected
 

@@ -95,7 +95,8 @@ def with_payloads(resolved: DataFrame, records: DataFrame, hot_rows: int = HOT_R
         .select("payload_sha256", "payload", F.explode(F.sequence(F.lit(1), salts)).alias("salt"))
         .dropDuplicates(keys)
     )
-    salted = resolved.withColumn("salt", F.pmod(F.xxhash64("record_id", "captured_at"), salts) + 1)
+    # With salts of one type on both sides, the join takes the payloads as they are partitioned.
+    salted = resolved.withColumn("salt", F.pmod(F.hash("record_id", "captured_at"), salts) + 1)
     return salted.join(payloads, keys, "left").select(*resolved.columns, "payload")
 
 
