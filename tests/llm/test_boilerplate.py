@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from tests.comparing import plan_of
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents
 from tierlake.llm import boilerplate
 from tierlake.llm.boilerplate import remove_boilerplate, widespread_lines
@@ -42,7 +43,7 @@ def test_removal_equals_brute_force(spark, monkeypatch, keep_first, broadcast_by
     assert Counter(map(tuple, cleaned.collect())) == Counter(
         brute_force(docs.collect(), 4, keep_first)
     )
-    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(cleaned)
     assert "Python" not in plan and "InArrow" not in plan
 
 
