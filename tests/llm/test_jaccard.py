@@ -35,6 +35,9 @@ def texts():
     chain = itertools.accumulate([1] * 15, lambda it, n: edited(rng, it, n), initial=prose(rng, 70))
     # Exactly at the threshold, and just under it.
     border = [" ".join(f"w{n}" for n in range(count)) for count in (44, 54, 67)]
+    # Forms with serial numbers. Those with most are like the blank form, but not like each other.
+    form = prose(rng, 44)
+    border += [" ".join([form, *(f"no{n}/{k}" for k in range(n % 10))]) for n in range(30)]
     return [*originals, *copies, *crowd, *chain, *border, *ODD_TEXTS, *ODD_TEXTS, "la " * 5]
 
 
@@ -62,12 +65,14 @@ def test_classes_and_link_counts_equal_brute_force(spark, texts, sizes):
     }
 
 
-def test_pairs_join_the_first_of_equal_sets(spark, texts):
+def test_pairs_join_the_first_of_each_group_of_twins(spark, texts):
     sets = [shingles(text, 3) for text in texts]
-    first = [sets.index(it) for it in sets]
+    links, holders = brute_force_links(sets, 60), Counter(itertools.chain(*sets))
+    looks = [(len(it), {shingle for shingle in it if holders[shingle] > 1}) for it in sets]
+    first = [looks.index(it) if (looks.index(it), n) in links else n for n, it in enumerate(looks)]
     expected = {
         (a, b): similarity
-        for (a, b), similarity in brute_force_links(sets, 60).items()
+        for (a, b), similarity in links.items()
         if first[a] == a and first[b] in (a, b)
     }
     pairs = similar_pairs(documents(spark, texts), width=3, percent=60, block_sets=20).collect()

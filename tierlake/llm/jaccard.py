@@ -1,6 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Sets are put in rare-first order, and equal sets are represented by their least id.
+1. Sets are put in rare-first order. Twins, which are equal sets or pages from one template with
+   their own serial numbers, have the same partners and are represented by their least id.
 2. Sets that are likely to be similar are put in one block, and large blocks are split.
 3. Sets are joined with blocks on their prefix shingles. A set then travels once to each pair of
    blocks, called a tile, in which it may have a partner, instead of once per partner.
@@ -90,8 +91,8 @@ def similar_pairs(
 ) -> DataFrame:
     """The links of :func:`near_duplicate_classes` as ``doc_id`` < ``other_id`` and ``similarity``.
 
-    Of documents with equal sets, the least id is paired with each of the others, at similarity 1,
-    and stands for them in all other pairs.
+    Twins are linked documents whose sets have one size and differ at most in shingles that occur
+    nowhere else. Their least id is paired with each of the others, and stands for them elsewhere.
     """
     texts = distinct_documents(docs, "text")
     with stored_steps(docs.sparkSession) as store:
@@ -101,18 +102,19 @@ def similar_pairs(
         def pair(tile: pa.Table) -> pa.Table:
             return _pairs(tile, percent)
 
-        copies = (
-            kinds.join(sets.select(F.col("doc_id").alias("other_id"), "fingerprint"), "fingerprint")
+        similarity = F.col("listed") / (2 * F.col("size") - F.col("listed"))
+        twins = (
+            kinds.join(sets.withColumnRenamed("doc_id", "other_id"), "fingerprint")
             .where(F.col("doc_id") != F.col("other_id"))
-            .select("doc_id", "other_id", F.lit(1.0).alias("similarity"))
+            .select("doc_id", "other_id", similarity.alias("similarity"))
         )
         tiles = _tiles(sets, kinds, percent, block_sets, store)
         near = tiles.applyInArrow(pair, "doc_id long, other_id long, similarity double")
-        return materialize(near.unionByName(copies))
+        return materialize(near.unionByName(twins))
 
 
 def _kinds(sets: DataFrame) -> DataFrame:
-    """The distinct sets: ``fingerprint``, the least ``doc_id`` and the number of ``copies``."""
+    """Per ``fingerprint``, the least ``doc_id`` and the number of twins as ``copies``."""
     return sets.groupBy("fingerprint").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )

@@ -50,18 +50,19 @@ def rare_first_sets(
     """Every document's ``size``, and the sets of those that share enough to have a partner.
 
     A set has ``doc_id``, ``size``, its ``listed`` shared ``tokens`` in order, their ``prefix``, and
-    a ``fingerprint`` that equal sets have in common. A token is a shingle's hash below a few bits
-    for its frequency, so rare-first order is numeric order.
+    a ``fingerprint``. A token is a shingle's hash below a few bits for its frequency, so rare-first
+    order is numeric order. Sets with one fingerprint are twins: they are linked with each other,
+    and are either equal or differ only in as many shingles that no other document has.
     """
-    survey_schema = (
+    census_schema = (
         "docs array<struct<doc_id: long, size: long>>, "
         "repeated array<struct<shingle: long, holders: long>>"
     )
-    look_over = partial(_survey, width=width)
-    survey = store(map_text_blocks(texts, look_over, survey_schema, _BLOCK_BYTES))
-    sizes = survey.select(F.inline("docs"))
+    look_over = partial(_census, width=width)
+    census = store(map_text_blocks(texts, look_over, census_schema, _BLOCK_BYTES))
+    sizes = census.select(F.inline("docs"))
     commonest = (
-        survey.select(F.inline("repeated"))
+        census.select(F.inline("repeated"))
         .groupBy("shingle")
         .agg(F.sum("holders").alias("holders"))
         .orderBy(F.desc("holders"), "shingle")
@@ -93,7 +94,7 @@ def rare_first_sets(
     return sizes, store(sets)
 
 
-def _survey(blocks: Batches, width: int) -> Batches:
+def _census(blocks: Batches, width: int) -> Batches:
     def as_one_list(**columns: np.ndarray | pa.Array) -> pa.Array:
         entries = pa.record_batch(columns).to_struct_array()
         return to_lists(entries, np.array([0, len(entries)]))
@@ -148,8 +149,9 @@ def _ordered_sets(parcels: pa.Table, percent: int) -> pa.Table:
     fingerprints = []
     for doc_id, size, start, end in zip(doc_ids, sizes, bounds[:-1], bounds[1:]):
         tokens[start:end].sort()
-        # A set with a shingle of its own equals no other.
-        content = tokens[start:end] if end - start == size else b"#" + doc_id.tobytes()
+        # Two sets that differ only in shingles of their own share exactly their listed tokens.
+        links_its_like = (100 + percent) * (end - start) >= 2 * percent * size
+        content = np.append(tokens[start:end], size) if links_its_like else doc_id.tobytes()
         fingerprints.append(hashlib.blake2b(content, digest_size=16).digest())
     return pa.table(
         {
