@@ -88,16 +88,18 @@ def with_payloads(resolved: DataFrame, records: DataFrame, hot_rows: int = HOT_R
     Payloads go by their digest and are shuffled once. One that over ``hot_rows`` revisits stand
     for is sent to many tasks, which share those revisits.
     """
-    keys = ["payload_sha256", "salt"]
-    salts = F.when(has_hot_key(resolved, "payload_sha256", hot_rows), _HOT_SALTS).otherwise(1)
+    keys, is_unresolved = ["payload_sha256", "salt"], F.isnull("payload_sha256")
+    wanting = resolved.where(~is_unresolved)
+    salts = F.when(has_hot_key(wanting, "payload_sha256", hot_rows), _HOT_SALTS).otherwise(1)
     payloads = (
         records.where(F.col("status") == 200)
         .select("payload_sha256", "payload", F.explode(F.sequence(F.lit(1), salts)).alias("salt"))
         .dropDuplicates(keys)
     )
     # With salts of one type on both sides, the join takes the payloads as they are partitioned.
-    salted = resolved.withColumn("salt", F.pmod(F.hash("record_id", "captured_at"), salts) + 1)
-    return salted.join(payloads, keys, "left").select(*resolved.columns, "payload")
+    salted = wanting.withColumn("salt", F.pmod(F.hash("record_id", "captured_at"), salts) + 1)
+    served = salted.join(payloads, keys, "left").select(*resolved.columns, "payload")
+    return served.unionByName(resolved.where(is_unresolved), allowMissingColumns=True)
 
 
 def _captures(records: DataFrame) -> DataFrame:
