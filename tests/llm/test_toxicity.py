@@ -3,11 +3,14 @@ import random
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, lowered, prose, table
 from tierlake.llm import jobs
-from tierlake.llm.deobfuscation import Restorer, lattice
+from tierlake.llm.deobfuscation import Restorer
+from tierlake.llm.disguises import lattice
 from tierlake.llm.toxicity import fit_toxicity, score_toxicity
 
 LABEL = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -26,6 +29,18 @@ DISGUISES = {
     "l0000ser": "loser",
     "w0rthle$$": "worthless",
     "worthlessssss": "worthless",
+    "i  d  i  o  t": "idiot",
+    "l. o. s. e. r.": "loser.",
+    "s - t - u - p - 1 - d": "stupid",
+    "i/d/i/o/t": "idiot",
+    "i*d*i*o*t": "idiot",
+    "stu.pid": "stupid",
+    "i.d.i.ot": "idiot",
+    "id\u200biot": "idiot",
+    "1|)i()t": "idiot",
+    "st|_|pid": "stupid",
+    "l\u043es\u0435r": "loser",
+    "id1i1ot": "idiot",
 }
 
 
@@ -58,7 +73,26 @@ def test_plain_text_is_only_lower_cased(model):
     assert restored(model, texts) == [lowered(text) for text in texts]
 
 
-@pytest.mark.parametrize("stretch", [b"1d10t", b"l o s e", b"baa4de", "é1|*".encode(), b"n00"])
+def test_compounds_and_other_scripts_are_left_alone(model):
+    texts = ["stupid-idiot", "loser.bade", "хорошая погода", "1, 2, 3", "a; 5; b", "2024-01-02"]
+    assert restored(model, texts) == texts
+
+
+def test_a_wider_gap_ends_a_spaced_word(model):
+    assert restored(model, ["s t u p i d   i d i o t"]) == ["stupid   idiot"]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text("aid10!|*+()/\\<>_-., \né𝔘\u043e\u200b", max_size=25), max_size=4))
+def test_a_text_is_restored_alike_whatever_texts_stand_beside_it(model, texts):
+    together = restored(model, texts)
+    assert together == [restored(model, [text])[0] for text in texts]
+    assert [text.count("\n") for text in together] == [text.count("\n") for text in texts]
+
+
+@pytest.mark.parametrize(
+    "stretch", [b"1d10t", b"l o s e", b"baa4de", "é1|*".encode(), b"n00", b"i - |) - 1", b"l*o-s"]
+)
 def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
     restorer, costs = Restorer(model.character_costs), {}
     for path in itertools.product(*lattice(stretch)):

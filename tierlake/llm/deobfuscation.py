@@ -1,12 +1,11 @@
 """Restoring text that was disguised with leetspeak, spacing or repeated letters.
 
-The disguise is a noisy channel. Every character of a suspicious stretch has a few readings, each
+The disguise is a noisy channel. Every glyph or gap of a suspicious stretch has a few readings, each
 with a cost: itself, a letter that it resembles, or nothing. Viterbi decoding finds the path through
 that lattice which is cheapest together with its cost under a character model of the corpus. Text
 outside such stretches has one reading only, and needs no search.
 """
 
-import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,22 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.llm.disguises import find_anchors, lattice, stretch_at
 from tierlake.llm.documents import Batches, map_text_blocks
 from tierlake.llm.words import joined_bytes
 
-# The letters that digits and signs stand for in leetspeak.
-LOOKALIKES = {
-    "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b",
-    "9": "g", "@": "a", "$": "s", "+": "t", "!": "i", "|": "li", "*": "aeiou",
-}
-# The characters that are put between the letters of a spaced word.
-SPACERS = " .-_~"
-
-# Channel costs, in nats.
-LOOKALIKE_COST = 2.0
-SPACER_COST = 0.5
-REPEAT_COST = 1.0
-# A doubled letter is suspicious if the model charges more than this for it.
+# A doubled letter is suspicious if the model charges more than so many nats for it.
 ODD_DOUBLE_COST = 7.0
 # The corpus has disguises too. What looks like one counts only this much towards the model.
 SUSPECT_WEIGHT = 0.01
@@ -51,20 +39,8 @@ def _symbol(byte: int) -> int:
     return _DIGIT if character.isdigit() else string.ascii_lowercase.find(character) + 1
 
 
-def _members(characters: bytes) -> bytes:
-    return bytes(byte in characters for byte in range(256))
-
-
 _SYMBOL_OF = bytes(map(_symbol, range(256)))
 _LETTERS = string.ascii_lowercase.encode()
-_SIGNS = "".join(LOOKALIKES).encode()
-_GLYPHS = _LETTERS + _SIGNS + bytes(range(0x80, 0x100))
-_IS_LETTER, _IS_SIGN, _IS_GLYPH = _members(_LETTERS), _members(_SIGNS), _members(_GLYPHS)
-_IS_SPACER = _members(SPACERS.encode())
-
-_GLYPH, _SPACER = b"[%s]" % re.escape(_GLYPHS), b"[%s]" % re.escape(SPACERS.encode())
-_STRETCH = re.compile(b"%s(?:%s%s(?!(?!!)%s)){2,}|%s+" % (_GLYPH, _SPACER, _GLYPH, _GLYPH, _GLYPH))
-_LONG_RUN = re.compile(rb"([a-z])\1{3,}")
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
@@ -136,7 +112,7 @@ class Restorer:
         """Each text with A to Z lower-cased and its disguises undone. Null becomes empty."""
         joined, bounds = joined_bytes(texts, b"\n")
         data = joined.lower()
-        anchors = np.sort(np.append(_anchors(data), self._odd_doubles(data)))
+        anchors = np.sort(np.append(find_anchors(data), self._odd_doubles(data)))
         groups = np.split(anchors, np.searchsorted(anchors, bounds[1:-1]))
         restored = [
             b"".join(self._pieces(data, start, end - 1, group.tolist()))
@@ -155,22 +131,22 @@ class Restorer:
         return places[np.asarray(self._costs)[grams] > ODD_DOUBLE_COST]
 
     def _pieces(self, data: bytes, done: int, end: int, anchors: list[int]) -> Iterator[bytes]:
-        for start in anchors:
-            if start < done:
+        for anchor in anchors:
+            if anchor < done:
                 continue
-            while start > done and _IS_GLYPH[data[start - 1]]:
-                start -= 1
-            stretch = _STRETCH.match(data, start)[0]
-            yield data[done:start]
-            yield self._recall(stretch) if len(stretch) <= 32 else self.decode(stretch)
-            done = start + len(stretch)
+            start, stop = stretch_at(data, anchor, done)
+            # A glyph on its own, such as a digit, says nothing about what else it could be.
+            if len(stretch := data[start:stop]) > 1:
+                yield data[done:start]
+                yield self._recall(stretch) if len(stretch) <= 32 else self.decode(stretch)
+                done = stop
         yield data[done:end]
 
     def decode(self, stretch: bytes) -> bytes:
         """The cheapest reading of a lower-case stretch that stands between word borders."""
         # A state is the model's context. It holds the least cost, and that path as a linked list.
         paths = {_BORDER: (0.0, None)}
-        for arcs in lattice(_LONG_RUN.sub(rb"\1\1\1", stretch)):
+        for arcs in lattice(stretch):
             reached = {}
             for context, (cost, trail) in paths.items():
                 for reading, channel_cost in arcs:
@@ -187,43 +163,10 @@ class Restorer:
         return b"".join(reversed(readings))
 
     def step(self, context: int, reading: bytes) -> tuple[int, float]:
-        """The model's context after a reading of one byte or none, and what the reading costs."""
-        if reading in _CONTINUATION_BYTES:
-            return context, 0.0
-        symbol = _SYMBOL_OF[reading[0]]
-        gram = context << _SYMBOL_BITS | symbol
-        return (gram % _CONTEXTS if symbol != _BORDER else _BORDER), self._costs[gram]
-
-
-def lattice(stretch: bytes) -> Iterator[list[tuple[bytes, float]]]:
-    """For each byte of a stretch, its readings and their channel costs."""
-    for before, byte in zip(b"\n" + stretch, stretch):
-        arcs = [(bytes([byte]), 0.0)]
-        arcs += [(letter.encode(), LOOKALIKE_COST) for letter in LOOKALIKES.get(chr(byte), "")]
-        if _IS_SPACER[byte]:
-            arcs.append((b"", SPACER_COST))
-        elif byte == before and byte < 0x80:
-            arcs.append((b"", REPEAT_COST))
-        yield arcs
-
-
-def _anchors(data: bytes) -> np.ndarray:
-    """Where a sign touches a letter, a letter comes thrice, or three lone glyphs stand in a row."""
-    padded = b"\n" + data + b"\n" * 5
-    codes = np.frombuffer(padded, np.uint8)
-    letter, sign, glyph, spacer = (
-        np.frombuffer(padded.translate(table), bool)
-        for table in (_IS_LETTER, _IS_SIGN, _IS_GLYPH, _IS_SPACER)
-    )
-
-    def at(values: np.ndarray, offset: int) -> np.ndarray:
-        return values[1 + offset : 1 + offset + len(data)]
-
-    # After a word, an exclamation mark is punctuation.
-    continues = glyph & (codes != ord("!"))
-    leet = at(sign, 0) & (at(letter, 1) | at(letter, -1) & at(continues, 0))
-    repeated = at(letter, 0) & (at(codes, 0) == at(codes, 1)) & (at(codes, 0) == at(codes, 2))
-    spaced = ~at(glyph, -1) & at(spacer, 1) & at(spacer, 3) & ~at(continues, 5)
-    spaced &= at(glyph, 0) & at(glyph, 2) & at(glyph, 4)
-    spaced &= at(letter, 0) | at(letter, 2) | at(letter, 4)
-    return np.flatnonzero(leet | repeated | spaced)
+        """The model's context after a reading, and what the reading costs."""
+        cost = 0.0
+        for symbol in reading.translate(_SYMBOL_OF, _CONTINUATION_BYTES):
+            gram = context << _SYMBOL_BITS | symbol
+            context = gram % _CONTEXTS if symbol != _BORDER else _BORDER
+            cost += self._costs[gram]
+        return context, cost
