@@ -1,8 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tests.comparing import plan_of
 from tests.llm.corpora import cluttered, documents, plain_words, spaced_words
 from tierlake.llm import documents as handling
 from tierlake.llm.mapped import map_arrays, write_arrays
@@ -58,6 +61,24 @@ def test_the_greatest_text_stands_for_a_repeated_id(spark):
     ]
 
 
+@pytest.mark.parametrize("few_ids", [0, 10])
+def test_the_same_row_stands_for_an_id_in_any_order(spark, monkeypatch, few_ids):
+    monkeypatch.setattr(handling, "BROADCAST_IDS", few_ids)
+    rows = [(1, "a", {"n": n}) for n in range(5)] + [(2, "b", None)] + [(None, "c", None)] * 2
+    kept = []
+    for ordered in (rows, rows[::-1]):
+        docs = spark.createDataFrame(ordered, "doc_id long, text string, row map<string, int>")
+        kept.append(handling.one_row_per_id(docs.coalesce(1)).orderBy("text").collect())
+    assert kept[0] == kept[1] and [row.doc_id for row in kept[0]] == [1, 2, None, None]
+
+
+def test_a_repeated_id_does_not_make_the_other_texts_shuffle(spark):
+    docs = documents(spark, ["a", "b", "c"]).withColumn("doc_id", F.col("doc_id") % 2)
+    unique = handling.one_row_per_id(docs)
+    assert "hashpartitioning" not in plan_of(unique)
+    assert sorted(row.text for row in unique.collect()) == ["b", "c"]
+
+
 def test_many_rejected_ids_are_not_forced_into_a_broadcast(spark, monkeypatch):
     docs = cluttered(documents(spark, ["a", "b", "c"]))
     few = handling.without_documents(docs, docs.where("doc_id = 1"))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,16 +27,23 @@ Batches = Iterator[pa.RecordBatch]
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each ``doc_id``. Rows without an id all stay.
 
-    Of rows that share an id, the one with the greatest ``text``, and then ``source``, stays. The
-    ids are checked first, so a table without repeats isn't shuffled.
+    Of rows that share an id, the one with the greatest ``text``, and then ``source``, stays; the
+    content of the other columns breaks a tie. The repeated ids are counted first. If they are few,
+    only their rows are shuffled.
     """
     has_id = F.col("doc_id").isNotNull()
-    by_id = docs.where(has_id).groupBy("doc_id")
-    if by_id.count().where(F.col("count") > 1).isEmpty():
+    repeated = docs.where(has_id).groupBy("doc_id").count().where(F.col("count") > 1)
+    if repeated.isEmpty():
         return docs
-    order = F.struct(*(name for name in ("text", "source") if name in docs.columns))
-    greatest = by_id.agg(F.max_by(F.struct("*"), order).alias("row"))
-    return greatest.select("row.*").union(docs.where(~has_id))
+    ids, is_listed = _id_list(repeated)
+    if ids.count() <= BROADCAST_IDS:
+        rivals, settled = (docs.join(F.broadcast(ids), is_listed, how) for how in ("semi", "anti"))
+    else:
+        rivals, settled = docs.where(has_id), docs.where(~has_id)
+    deciding = [name for name in ("text", "source") if name in docs.columns]
+    order = F.struct(*deciding, F.xxhash64(F.to_json(F.struct("*"))))
+    greatest = rivals.groupBy("doc_id").agg(F.max_by(F.struct("*"), order).alias("row"))
+    return settled.union(materialize(greatest.select("row.*")))
 
 
 def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
@@ -50,11 +57,16 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     The rejected ids are counted. If they are few, the texts aren't shuffled.
     """
-    key = f"rejected_{uuid.uuid4().hex}"
-    ids = materialize(rejected.select(F.col("doc_id").alias(key)))
+    ids, is_listed = _id_list(rejected)
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return docs.join(ids, F.col("doc_id") == F.col(key), "left_anti")
+    return docs.join(ids, is_listed, "anti")
+
+
+def _id_list(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows' ids, stored under a name that can't clash, and the condition that joins them."""
+    key = f"listed_{uuid.uuid4().hex}"
+    return materialize(rows.select(F.col("doc_id").alias(key))), F.col("doc_id") == F.col(key)
 
 
 def map_text_blocks(
