@@ -82,6 +82,15 @@ def test_exactly_the_affected_documents_are_removed(spark, corpus):
     assert {row.doc_id: row.text for row in kept.collect()} == clean
 
 
+def test_a_prompt_that_all_items_share_is_not_expanded_for_each(spark):
+    # Items times occurrences would be four billion.
+    docs = documents(spark, ["la " * 200_000, "la la"])
+    benchmark = table(spark, [(n, f"{'la ' * 10} question{n}") for n in range(20_000)], ITEM)
+    found = by_id(find_contamination(docs, benchmark))
+    assert (found[0].n_hit, len(found[0].item_ids), found[1].n_hit) == (200_000, 20_000, 0)
+    assert list(by_id(remove_contaminated(docs, benchmark))) == [1]
+
+
 def test_each_item_gets_its_longest_match_over_all_shards(spark):
     docs = documents(spark, ["x b c d", "x y c d e f z", "e f g", "p q"])
     benchmark = table(spark, [(1, "a b c d e f g"), (2, "p q r")], ITEM)

@@ -60,3 +60,10 @@ def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Ragged data as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of two indexes once, in order."""
+    pairs = np.sort(left.astype(np.int64, copy=False) << 32 | right)
+    pairs = pairs[run_starts(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.arrays import ranges, run_starts, to_lists
+from tierlake.llm.arrays import bounds_of, distinct_pairs, owners_of, ranges, run_starts, to_lists
 from tierlake.llm.documents import Batches, distinct_documents, map_text_blocks, without_documents
 from tierlake.llm.suffix_array import END, Sequences, SuffixArray
 from tierlake.llm.words import Separators, split_words
@@ -50,6 +50,17 @@ class _Search:
     places: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Windows:
+    """The distinct windows found in a shard. Each has a run of ``places`` and one of ``items``."""
+
+    widths: np.ndarray
+    place_counts: np.ndarray
+    places: np.ndarray
+    item_counts: np.ndarray
+    items: np.ndarray
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -86,9 +97,9 @@ def remove_contaminated(
     Windows are as in :func:`find_contamination`. Rows without an id or without words stay.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    report = partial(_hits, window=window)
-    passes = _search(texts, benchmark, report, _HIT_SCHEMA, SHARD_BYTES, BENCHMARK_PART_BYTES)
-    return without_documents(docs, reduce(DataFrame.union, passes).where("longest_match > 0"))
+    report = partial(_hit_ids, window=window)
+    passes = _search(texts, benchmark, report, "doc_id long", SHARD_BYTES, BENCHMARK_PART_BYTES)
+    return without_documents(docs, reduce(DataFrame.union, passes))
 
 
 def longest_matches(
@@ -146,23 +157,38 @@ def _search_shards(
         )
 
 
-def _window_occurrences(search: _Search, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The place, the width and the item of every occurrence of a window in the shard."""
+def _occurring_windows(search: _Search, window: int) -> _Windows:
+    """Expand each window to its places once, however many items share it, as they may a prompt."""
     items = search.items.locate(search.suffixes)[0]
     widths = search.items.counts[items].clip(max=window)
     occurs = search.lengths >= widths
     items, widths = items[occurs], widths[occurs]
     first, last = search.index.occurrences(search.items.tokens, search.suffixes[occurs], widths)
-    # An item that repeats a window has the same range for each repeat.
-    once = np.unique(items * len(search.index.order) + first, return_index=True)[1]
-    counts = (last - first)[once]
-    places = search.index.order[ranges(first[once], counts)]
-    return places, np.repeat(widths[once], counts), np.repeat(items[once], counts)
+    identities = widths * len(search.index.order) + first
+    _, once, numbers = np.unique(identities, return_index=True, return_inverse=True)
+    place_counts = (last - first)[once]
+    places = search.index.order[ranges(first[once], place_counts)]
+    numbers, items = distinct_pairs(numbers, items)
+    return _Windows(widths[once], place_counts, places, np.bincount(numbers), items)
+
+
+def _quotations(windows: _Windows, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a document's row and an item that it quotes, given the row of every place."""
+    numbers, rows = distinct_pairs(owners_of(windows.place_counts), rows)
+    counts = windows.item_counts[numbers]
+    items = windows.items[ranges(bounds_of(windows.item_counts)[numbers], counts)]
+    return distinct_pairs(np.repeat(rows, counts), items)
+
+
+def _hit_ids(search: _Search, window: int) -> pa.RecordBatch:
+    rows = search.docs.locate(_occurring_windows(search, window).places)[0]
+    return pa.record_batch({"doc_id": search.doc_ids.take(np.unique(rows))})
 
 
 def _hits(search: _Search, window: int) -> pa.RecordBatch:
     docs, size = search.docs, len(search.docs.tokens)
-    places, widths, items = _window_occurrences(search, window)
+    windows = _occurring_windows(search, window)
+    places, widths = windows.places, np.repeat(windows.widths, windows.place_counts)
     rows, every_row = docs.locate(places)[0], np.arange(len(docs.counts) + 1)
 
     open_windows = np.bincount(places, minlength=size)
@@ -175,15 +201,13 @@ def _hits(search: _Search, window: int) -> pa.RecordBatch:
     longest = np.zeros(len(docs.counts), np.int64)
     np.maximum.at(longest, rows, search.item_index.longest_matches(docs.tokens, places)[0])
 
-    quoted = np.sort(rows << 32 | items)
-    quoted = quoted[run_starts(quoted)]
-    item_ids = search.item_ids.take(quoted & 0xFFFFFFFF)
+    quoting, items = _quotations(windows, rows)
     return pa.record_batch(
         {
             "doc_id": search.doc_ids,
             "n_words": docs.counts,
             "longest_match": longest,
-            "item_ids": to_lists(item_ids, np.searchsorted(quoted >> 32, every_row)),
+            "item_ids": to_lists(search.item_ids.take(items), np.searchsorted(quoting, every_row)),
             "spans": to_lists(spans, np.searchsorted(span_rows, every_row)),
         }
     )

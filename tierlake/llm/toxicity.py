@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.arrays import owners_of, run_starts, to_lists
+from tierlake.llm.arrays import distinct_pairs, owners_of, to_lists
 from tierlake.llm.deobfuscation import Restorer, fit_character_model
 from tierlake.llm.documents import Batches, map_text_blocks
 from tierlake.llm.words import Separators, Words, split_words
@@ -174,7 +174,7 @@ def _count_terms(blocks: Batches) -> Batches:
     for block in blocks:
         rows, hashes = _terms(split_words(block["text"], Separators.NOT_ALPHANUMERIC))
         encoded = pc.dictionary_encode(hashes)
-        rows, terms = _distinct_pairs(rows, encoded.indices.to_numpy())
+        rows, terms = distinct_pairs(rows, encoded.indices.to_numpy())
         is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[rows]
         toxic, clean = (
             np.bincount(terms[side], minlength=len(encoded.dictionary))
@@ -207,10 +207,4 @@ def _evidence(texts: pa.Array, terms: np.ndarray) -> _Evidence:
     words = split_words(texts, Separators.NOT_ALPHANUMERIC)
     rows, hashes = _terms(words)
     places = pc.index_in(hashes, pa.array(terms, pa.int64())).fill_null(-1).to_numpy()
-    return _Evidence(*_distinct_pairs(rows[places >= 0], places[places >= 0]), words.counts)
-
-
-def _distinct_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | terms)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return _Evidence(*distinct_pairs(rows[places >= 0], places[places >= 0]), words.counts)
