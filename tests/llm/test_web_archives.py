@@ -14,6 +14,7 @@ from tests.llm.corpora import table
 from tierlake.llm.__main__ import main
 from tierlake.llm.revisits import canonical_url, resolve_revisits, with_payloads
 from tierlake.llm.warc import parse_archives, read_archives
+from tierlake.session import preferring
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
 
@@ -49,6 +50,14 @@ def test_plain_and_gzipped_files_round_trip(spark, tmp_path):
     }
 
 
+def test_a_file_may_be_larger_than_any_value_that_spark_can_hold(spark, tmp_path):
+    records = [record(f"r{n}", "u", n, body=b"page") for n in range(100)]
+    (tmp_path / "50% of a crawl.warc").write_bytes(b"".join(records))
+    (tmp_path / "empty.warc").touch()
+    with preferring(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert read_archives(spark, str(tmp_path)).where("error is null").count() == 100
+
+
 def test_damage_is_reported_and_reading_goes_on(spark):
     sound = record("a", "u", 1, body=b"0123456789")
     archives = [
@@ -74,6 +83,10 @@ def test_spellings_of_a_url_become_one(spark):
         "HTTP://Example.ORG:80": "http://example.org/",
         "https://example.org:443/A?b=2&utm_source=x&a=1#top": "https://example.org/A?a=1&b=2",
         "https://example.org:80/?gclid=1": "https://example.org:80/",
+        "http://example.org/%7eme/a%2fb?%62=%c3%a9&a": "http://example.org/~me/a%2Fb?a&b=%C3%A9",
+        "http://example.org/100%/%zz/%2541": "http://example.org/100%/%zz/%2541",
+        "http://example.org/a/./b/../c//d/": "http://example.org/a/c//d/",
+        "http://example.org/../a/b/%2E%2e": "http://example.org/a/",
         "dns:example.org": "dns:example.org",
         None: None,
     }

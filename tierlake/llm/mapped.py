@@ -18,7 +18,7 @@ def write_arrays(location: str, arrays: Mapping[str, np.ndarray]) -> int:
     row = pa.record_batch(
         {name: to_lists(values, np.array([0, len(values)])) for name, values in arrays.items()}
     )
-    storage, path = _storage(location)
+    storage, path = storage_of(location)
     draft = f"{path}.{uuid.uuid4().hex}"
     with storage.open_output_stream(draft) as sink, pa.ipc.new_file(sink, row.schema) as writer:
         writer.write(row)
@@ -28,13 +28,14 @@ def write_arrays(location: str, arrays: Mapping[str, np.ndarray]) -> int:
 
 def map_arrays(location: str) -> dict[str, np.ndarray]:
     """The arrays of a file, read-only. A file on storage that isn't mounted is read instead."""
-    storage, path = _storage(location)
+    storage, path = storage_of(location)
     with storage.open_input_file(path) as source:
         row = pa.ipc.open_file(source).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
-def _storage(location: str) -> tuple[fs.FileSystem, str]:
+def storage_of(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path by which a task reaches a location as Spark spells it."""
     scheme, colon, rest = location.partition(":/")
     if not colon or scheme == "file":
         return fs.LocalFileSystem(use_mmap=True), f"/{rest.lstrip('/')}" if colon else location

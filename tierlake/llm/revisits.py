@@ -36,6 +36,8 @@ PROTECTED_HEADERS = (
 )
 
 _URL = r"^\s*([A-Za-z][A-Za-z0-9+.-]*://[^/?#\s]*)([^?#]*)\??([^#]*)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+_UNRESERVED = "[A-Za-z0-9._~-]"
 _CAPTURE = ("record_id", "target_uri", "url", "captured_at")
 _CONTENT = ("status", "headers", "payload_bytes", "payload_sha256")
 _BLOCK_SECONDS = 60
@@ -45,17 +47,46 @@ _HOT_SALTS = 64
 def canonical_url(url: Column) -> Column:
     """One spelling per page. What is no URL stays as it is.
 
-    Scheme and host are lower-cased, the path is at least ``/``, and parameters are sorted. The
-    fragment, a default port and tracking parameters go.
+    Scheme and host are lower-cased, escapes and dot segments are normalised (RFC 3986, section
+    6.2.2), the path is at least ``/``, and parameters are sorted. The fragment, a default port and
+    tracking parameters go.
     """
     origin, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in (1, 2, 3))
     site = F.regexp_replace(F.lower(origin), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
-    wanted = F.filter(F.split(query, "&"), lambda it: (it != "") & ~it.rlike(TRACKING_PARAMETERS))
-    page = F.concat(site, F.regexp_replace(path, "^/?", "/"))
+    page = F.concat(site, _without_dot_segments(_with_plain_escapes(path)))
+    given = F.split(_with_plain_escapes(query), "&")
+    wanted = F.filter(given, lambda it: (it != "") & ~it.rlike(TRACKING_PARAMETERS))
     parameters = F.regexp_replace(F.array_join(F.sort_array(wanted), "&"), "^(?=.)", "?")
     return F.when(url.rlike(_URL), F.concat(page, parameters)).otherwise(url)
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    """Unreserved characters are written out, and the other escapes get upper-case digits."""
+
+    def respelt(piece: Column) -> Column:
+        escape = F.upper(F.substring(piece, 1, 3))
+        character = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))
+        plain = F.when(character.rlike(_UNRESERVED), character).otherwise(escape)
+        return F.when(piece.rlike(f"^{_ESCAPE}"), F.overlay(piece, plain, 1, 3)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), respelt), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """The path, which is empty or starts with a slash, with ``.`` and ``..`` carried out."""
+
+    def walk(walked: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", walked)
+            .when(segment == "..", F.regexp_replace(walked, "/[^/]*$", ""))
+            .otherwise(F.concat(walked, F.lit("/"), segment))
+        )
+
+    # A path that ends in a dot segment names a folder.
+    closed = F.regexp_replace(path, r"(/\.\.?)$", "$1/")
+    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), walk)
+
+
 def resolve_revisits(records: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Match each not-modified revisit among parsed ``records`` with the response that it confirms.
 

@@ -5,7 +5,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from typing import Any, BinaryIO
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierlake.llm.documents import Batches
+from tierlake.llm.mapped import storage_of
 from tierlake.llm.shipping import ship_library
 
 _RECORD = pa.schema(
@@ -36,12 +37,20 @@ _RECORD = pa.schema(
 RECORD_SCHEMA = from_arrow_schema(_RECORD)
 
 _BATCH_BYTES = 8 * 1024 * 1024
+_READ_BYTES = 1024 * 1024
+_GZIP_MAGIC = b"\x1f\x8b"
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})[^\n]*\n?")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archive files under a path. A task holds one stored file at a time."""
-    return parse_archives(spark.read.format("binaryFile").load(path))
+    """The records of the archive files under a path, as :func:`parse_archives` gives them.
+
+    Spark deals out the files' names and tasks stream their content, so a file may have any size.
+    For storage that pyarrow can't open, give :func:`parse_archives` Spark's binary files instead.
+    """
+    ship_library(spark)
+    files = spark.read.format("binaryFile").load(path).select("path")
+    return files.mapInArrow(lambda batches: _in_batches(_of_files(batches)), RECORD_SCHEMA)
 
 
 def parse_archives(archives: DataFrame, content: str = "content") -> DataFrame:
@@ -56,26 +65,36 @@ def parse_archives(archives: DataFrame, content: str = "content") -> DataFrame:
     """
     ship_library(archives.sparkSession)
     contents = archives.select(F.col(content).cast("binary").alias("content"))
-    return contents.mapInArrow(_parse_batches, RECORD_SCHEMA)
+    return contents.mapInArrow(lambda batches: _in_batches(_of_contents(batches)), RECORD_SCHEMA)
 
 
-def _parse_batches(batches: Batches) -> Batches:
-    rows, size = [], 0
+def _of_files(batches: Batches) -> Iterator[dict[str, Any]]:
+    for batch in batches:
+        for storage, path in map(storage_of, batch["path"].to_pylist()):
+            with storage.open_input_stream(path, compression=None) as source:
+                yield from _records(io.BufferedReader(source, _READ_BYTES))
+
+
+def _of_contents(batches: Batches) -> Iterator[dict[str, Any]]:
     for batch in batches:
         for archive in batch["content"].drop_null():
-            for record in _records(archive.as_py()):
-                rows.append(record)
-                size += record.get("payload_bytes", 0) + 1024
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                    rows, size = [], 0
+            yield from _records(io.BufferedReader(io.BytesIO(archive.as_py())))
+
+
+def _in_batches(records: Iterable[dict[str, Any]]) -> Batches:
+    rows, size = [], 0
+    for record in records:
+        rows.append(record)
+        size += record.get("payload_bytes", 0) + 1024
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _RECORD)
+            rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _records(archive: bytes) -> Iterator[dict[str, Any]]:
-    stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+def _records(archive: io.BufferedReader) -> Iterator[dict[str, Any]]:
+    is_compressed = archive.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
+    stream = gzip.GzipFile(fileobj=archive, mode="rb") if is_compressed else archive
     is_lost = False
     try:
         for line in stream:
