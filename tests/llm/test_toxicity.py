@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, lowered, prose, table
 from tierlake.llm import jobs
 from tierlake.llm.deobfuscation import Restorer
-from tierlake.llm.disguises import lattice
+from tierlake.llm.disguises import REACH_BYTES, lattice, stretch_at
 from tierlake.llm.toxicity import fit_toxicity, score_toxicity
 
 LABEL = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -82,6 +82,16 @@ def test_a_wider_gap_ends_a_spaced_word(model):
     assert restored(model, ["s t u p i d   i d i o t"]) == ["stupid   idiot"]
 
 
+def test_an_endless_stretch_is_decoded_to_its_end_in_bounded_pieces(model):
+    chain = "1d10t-" * 5000
+    start, end = stretch_at(chain.encode(), 6000, 0)
+    assert start <= 6000 < end <= start + 2 * REACH_BYTES
+    insults, accents = restored(model, [chain, "𝔘b1" * 5000])
+    cuts = len(chain) // REACH_BYTES
+    assert insults.count("idiot") >= 5000 - cuts and insults.endswith("idiot-")
+    assert accents.count("𝔘") == 5000
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text("aid10!|*+()/\\<>_-., \né𝔘\u043e\u200b", max_size=25), max_size=4))
 def test_a_text_is_restored_alike_whatever_texts_stand_beside_it(model, texts):

@@ -33,6 +33,8 @@ SPACERS = JOINERS + " ,/"
 # Lookalikes that also serve as padding between letters.
 FILLERS = "*+|"
 WIDEST_GAP = 3
+# A stretch reaches so many bytes from its anchor. What lies beyond is decoded from its own anchors.
+REACH_BYTES = 4096
 
 # Channel costs, in nats.
 LOOKALIKE_COST = 2.0
@@ -111,10 +113,10 @@ def lattice(stretch: bytes) -> Iterator[list[Arc]]:
 
 def stretch_at(data: bytes, anchor: int, floor: int) -> tuple[int, int]:
     """The start and end of the stretch around an anchor. It starts at ``floor`` at the earliest."""
-    start = anchor
+    start, floor, ceiling = anchor, max(floor, anchor - REACH_BYTES), anchor + REACH_BYTES
     while start > floor and _IS_GLYPH[data[start - 1]]:
         start -= 1
-    matches = (pattern.match(data, start) for pattern in (_SPACED_WORD, _SPLIT_WORD))
+    matches = (pattern.match(data, start, ceiling) for pattern in (_SPACED_WORD, _SPLIT_WORD))
     return start, max(match.end() for match in matches if match)
 
 
