@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.llm.arrays import bounds_of
+from tierlake.llm.memory import release_freed_memory
 from tierlake.llm.shipping import ship_library
 from tierlake.sources.scratch import materialize
 
@@ -76,8 +77,13 @@ def map_text_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Run ``work`` over each partition, in blocks of whole rows with about so much ``text``."""
+
+    def task(batches: Batches) -> Batches:
+        yield from work(text_blocks(batches, block_bytes))
+        release_freed_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(text_blocks(batches, block_bytes)), schema)
+    return rows.mapInArrow(task, schema)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Batches:

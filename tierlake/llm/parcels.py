@@ -4,19 +4,35 @@ A task packs all records for one bucket into a single compressed value. Spark sh
 parcels by bucket, and the receiving task unpacks them into arrays.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tierlake.llm.arrays import run_starts
+from tierlake.llm.memory import release_freed_memory
 
 _CODEC = "zstd"
 _PARCEL = pa.schema({"bucket": pa.int64(), "records": pa.int64(), "content": pa.binary()})
 PARCEL_SCHEMA = from_arrow_schema(_PARCEL)
 
 
+def map_buckets(
+    parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Shuffle parcels to their buckets, and run ``work`` on those of each."""
+
+    def of_bucket(delivered: pa.Table) -> pa.Table:
+        result = work(delivered)
+        release_freed_memory()
+        return result
+
+    return parcels.groupBy("bucket").applyInArrow(of_bucket, schema)
+
+
 def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket that occurs, with the indexes of its records in order."""
     # Narrow keys get a radix sort.

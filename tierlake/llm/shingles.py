@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import bounds_of, owners_of, ranges, run_starts, scramble, to_lists
 from tierlake.llm.documents import Batches, map_text_blocks
-from tierlake.llm.parcels import PARCEL_SCHEMA, pack, unpack
+from tierlake.llm.parcels import PARCEL_SCHEMA, map_buckets, pack, unpack
 from tierlake.llm.prefix_filter import prefix_lengths
 from tierlake.llm.steps import Store
 from tierlake.llm.words import Separators, gram_hashes, split_words
@@ -72,26 +72,14 @@ def rare_first_sets(
         "common": texts.sparkSession.sparkContext.broadcast(commonest.toArrow()),
         "buckets": math.ceil((sizes.agg(F.sum("size")).first()[0] or 1) / bucket_shingles),
     }
-
-    def count(parcels: pa.Table) -> pa.Table:
-        return pa.table(_shared_tokens(parcels, **routing))
-
-    def gather(parcels: pa.Table) -> pa.Table:
-        return _ordered_sets(parcels, percent)
-
     set_schema = (
         "doc_id long, size long, listed long, fingerprint binary, "
         "prefix array<long>, tokens array<long>"
     )
     post = partial(_post, width=width, **routing)
-    sets = (
-        map_text_blocks(texts, post, PARCEL_SCHEMA, _BLOCK_BYTES)
-        .groupBy("bucket")
-        .applyInArrow(count, PARCEL_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(gather, set_schema)
-    )
-    return sizes, store(sets)
+    shingles = map_text_blocks(texts, post, PARCEL_SCHEMA, _BLOCK_BYTES)
+    tokens = map_buckets(shingles, partial(_shared_tokens, **routing), PARCEL_SCHEMA)
+    return sizes, store(map_buckets(tokens, partial(_ordered_sets, percent=percent), set_schema))
 
 
 def _census(blocks: Batches, width: int) -> Batches:
@@ -123,7 +111,7 @@ def _post(blocks: Batches, width: int, common: Broadcast, buckets: int) -> Batch
         yield pack(routes % buckets, [doc_ids, np.repeat(sizes.astype(np.int32), sizes), shingles])
 
 
-def _shared_tokens(parcels: pa.Table, common: Broadcast, buckets: int) -> pa.RecordBatch:
+def _shared_tokens(parcels: pa.Table, common: Broadcast, buckets: int) -> pa.Table:
     doc_ids, sizes, shingles = unpack(parcels, _RECORD)
     distinct, kinds, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     places = _among_common(distinct, common)
@@ -132,7 +120,7 @@ def _shared_tokens(parcels: pa.Table, common: Broadcast, buckets: int) -> pa.Rec
     tokens = frequency << 63 - _FREQUENCY_BITS | distinct.view(np.uint64) >> _FREQUENCY_BITS + 1
     shared = np.flatnonzero(holders[kinds] > 1)
     records = [doc_ids[shared], sizes[shared], tokens[kinds[shared]]]
-    return pack(scramble(doc_ids[shared]) % buckets, records)
+    return pa.table(pack(scramble(doc_ids[shared]) % buckets, records))
 
 
 def _ordered_sets(parcels: pa.Table, percent: int) -> pa.Table:
