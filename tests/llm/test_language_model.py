@@ -32,7 +32,7 @@ class PlainModel:
         return [(tokens[max(n - self.order + 1, 0) : n], tokens[n]) for n in range(1, len(tokens))]
 
     def probability(self, context, token):
-        discount = 1 if context else 0.75
+        discount = 0.75
         lower = self.probability(context[1:], token) if context else 1 / (self.kinds[()] + 1)
         if not self.totals[context]:
             return lower
@@ -83,6 +83,15 @@ def test_scores_equal_a_plain_model_within_quantisation(spark, tmp_path, order,
         assert tuple(routed[doc_id]) == pytest.approx(tuple(row))
 
 
+def test_a_passage_seen_once_scores_far_above_its_words_in_another_order(spark):
+    words = [f"word{n}" for n in range(50)]
+    texts = [" ".join(words), " ".join(reversed(words))]
+    model = train_language_model(documents(spark, texts[:1]))
+    scores = by_id(score_texts(documents(spark, texts), model))
+    seen, unseen = (10 ** (-scores[n].score / scores[n].n_tokens) for n in range(2))
+    assert seen < 3 and unseen > 50
+
+
 def test_a_model_of_no_rows_gives_every_token_the_probability_one(spark):
     model = train_language_model(documents(spark, []))
     assert tuple(score_texts(documents(spark, ["two words"]), model).first()) == (0, 3, 0, 0, 0)

@@ -1,14 +1,12 @@
 """Training an n-gram language model on a corpus, and scoring texts with it.
 
-Smoothing is interpolated absolute discounting. Above the unigrams the discount is one, as in
-leaving-one-out: an n-gram that was seen once gives all its mass to the shorter context and needs
-no node, and a text gains little from having been trained on.
+Smoothing is interpolated absolute discounting. Every n-gram of the training text has a node, those
+seen once included, so a text that was trained on scores far better than one that was held out.
 """
 
 import math
-from dataclasses import asdict, dataclass, replace
-from functools import cache, cached_property, lru_cache, partial, reduce
-from itertools import islice
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache, cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,22 +16,38 @@ from pyspark.sql import functions as F
 from tierlake.llm.arrays import find, ranges, run_starts, scramble
 from tierlake.llm.documents import Batches, distinct_documents, map_text_blocks
 from tierlake.llm.mapped import map_arrays, write_arrays
-from tierlake.llm.ngram_counts import END, START, count_ngrams, path_columns, paths_of
-from tierlake.llm.ngram_trie import NO_LABEL, PROBABILITY_OF_CODE, Trie, Walks, build_trie
-from tierlake.llm.parcels import PARCEL_SCHEMA, by_bucket, pack, unpack
+from tierlake.llm.ngram_counts import (
+    COUNTING_BLOCK_BYTES,
+    END,
+    NO_LABEL,
+    START,
+    count_paths,
+    count_tokens,
+    pack_paths,
+    path_columns,
+    paths_of,
+    unpack_paths,
+)
+from tierlake.llm.ngram_trie import (
+    DISCOUNT,
+    PROBABILITY_OF_CODE,
+    Trie,
+    Walks,
+    backoff_codes,
+    build_trie,
+)
+from tierlake.llm.parcels import PARCEL_SCHEMA, by_bucket, map_buckets, pack, unpack
 from tierlake.llm.steps import stored_steps
 from tierlake.sources.folders import Folder
 from tierlake.sources.scratch import scratch_until_exit
 
 ORDER = 3
-UNIGRAM_DISCOUNT = 0.75
 SHARD_NODES = 1_000_000
 SPREAD_WORDS = 100_000
 MAX_MAPPED_BYTES = 1024**3
 
 _TEXT_BYTES_PER_BUCKET = 6 * 1024 * 1024
 _SCORING_BLOCK_BYTES = 4 * 1024 * 1024
-_BATCHES_PER_POST = 32
 _MANIFEST = "model.json"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -45,6 +59,7 @@ class LanguageModel:
     Attributes:
         spreads: up to :data:`SPREAD_WORDS` of the most frequent words, in order, each with the
             number of shards that share its subtree. Any other word's subtree lies in one shard.
+        spread_backoffs: those words, each with the code of its backoff, which no one shard knows.
     """
 
     folder: str
@@ -54,6 +69,7 @@ class LanguageModel:
     shards: int
     spreads: list[list[int]]
     size_bytes: int = 0
+    spread_backoffs: list[list[int]] = field(default_factory=list)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
@@ -75,6 +91,17 @@ class LanguageModel:
     def open_shard(self, shard: int) -> Trie:
         return Trie(map_arrays(self.shard_file(shard)))
 
+    def walk(self, trie: Trie, path: list[np.ndarray]) -> Walks:
+        """Follow paths in the shard that they lie in."""
+        walks, (words, codes) = trie.walk(*path), self._backoff_columns
+        places = find(words, path[0])
+        walks.backoffs[0, places >= 0] = codes[places[places >= 0]]
+        return walks
+
+    @cached_property
+    def _backoff_columns(self) -> np.ndarray:
+        return np.array(self.spread_backoffs, np.int64).reshape(-1, 2).T.copy()
+
     @cached_property
     def _spread_columns(self) -> np.ndarray:
         return np.array(self.spreads, np.int64).reshape(-1, 2).T.copy()
@@ -94,21 +121,20 @@ def train_language_model(
     folder = folder or scratch_until_exit(spark, "language-model")
     buckets = _buckets_for(texts)
     with stored_steps(spark) as store:
-        # The longest n-grams have the largest shuffle, so they are counted while nothing is stored.
-        counts = [store(count_ngrams(texts, n, min(n, 2), buckets)) for n in range(order, 0, -1)]
-        *longer, pairs, roots = counts
+        roots = store(count_tokens(texts, buckets))
         words = roots.where(F.col("root") != START)
         vocabulary, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        shards = math.ceil(max(sum(grams.count() for grams in counts), 1) / shard_nodes)
+        # A token ends at most one n-gram of each length.
+        shards = math.ceil(max(vocabulary + (order - 1) * tokens, 1) / shard_nodes)
         spread = F.least(F.ceil(F.col("count") * (2 * shards / max(tokens, 1))), F.lit(shards))
         frequent = roots.where(spread > 1).orderBy(F.desc("count"), "root").limit(SPREAD_WORDS)
         spreads = sorted(map(list, frequent.select("root", spread).collect()))
         model = LanguageModel(folder, order, tokens, vocabulary, shards, spreads)
 
-        passed_on = pairs.groupBy("root").agg(F.sum(F.col("count") - 1).alias("passed_on"))
-        levels = [*longer, pairs, roots.join(passed_on, "root", "left")]
-        nodes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
-        model = replace(model, size_bytes=_write_shards(nodes, model))
+        written = store(_write_shards(texts, roots, model))
+        size_bytes = written.agg(F.sum("bytes")).first()[0]
+        backoffs = _spread_backoffs(written, frequent)
+        model = replace(model, size_bytes=size_bytes, spread_backoffs=backoffs)
     Folder(spark, folder).write_json(_MANIFEST, asdict(model))
     return model
 
@@ -155,38 +181,62 @@ def _buckets_for(texts: DataFrame) -> int:
     return math.ceil((text_bytes or 1) / _TEXT_BYTES_PER_BUCKET)
 
 
-def _write_shards(nodes: DataFrame, model: LanguageModel) -> int:
-    """Send the nodes to their shards, write each shard's trie, and return the bytes of all."""
-    path = list(path_columns(model.order))
-    columns = [*path, "count", "passed_on"]
+def _write_shards(texts: DataFrame, roots: DataFrame, model: LanguageModel) -> DataFrame:
+    """Send roots and paths to their shards, which add them up and write their tries.
+
+    Gives each shard's ``bytes``, and the ``successors`` in it of every spread ``root``.
+    """
 
     def write(parcels: pa.Table) -> pa.Table:
-        *paths, counts, passed_on = unpack(parcels, [np.int64] * len(columns))
+        path, counts = unpack_paths(parcels, model.order)
         file = model.shard_file(parcels["bucket"][0].as_py())
-        return pa.table({"bytes": [write_arrays(file, build_trie(paths, counts, passed_on))]})
+        size = write_arrays(file, build_trie(path, counts))
+        pairs = run_starts(*path[:2])
+        words, successors = np.unique(path[0][pairs[path[1][pairs] >= 0]], return_counts=True)
+        is_spread = model.spread_of(words) > 1
+        return pa.table(
+            {"bytes": [size], "root": [words[is_spread]], "successors": [successors[is_spread]]}
+        )
 
     # Roots that are no token keep every shard from being empty.
-    unused = nodes.sparkSession.range(END + 1, END + 1 + model.shards).toDF("root")
-    Folder(nodes.sparkSession, model.folder).make()
-    written = (
-        nodes.unionByName(unused, allowMissingColumns=True)
-        .fillna(NO_LABEL, path)
-        .fillna(0)
-        .select(*columns)
-        .mapInArrow(partial(_post_nodes, model=model), PARCEL_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(write, "bytes long")
+    unused = texts.sparkSession.range(END + 1, END + 1 + model.shards, numPartitions=1)
+    all_roots = roots.union(unused.withColumn("count", F.lit(0)))
+    Folder(texts.sparkSession, model.folder).make()
+    post = partial(_post_counted_paths, model=model)
+    parcels = map_text_blocks(texts, post, PARCEL_SCHEMA, COUNTING_BLOCK_BYTES).union(
+        all_roots.mapInArrow(partial(_post_roots, model=model), PARCEL_SCHEMA)
     )
-    return written.agg(F.sum("bytes")).first()[0]
+    return map_buckets(parcels, write, "bytes long, root array<long>, successors array<long>")
 
 
-def _post_nodes(batches: Batches, model: LanguageModel) -> Batches:
+def _post_roots(batches: Batches, model: LanguageModel) -> Batches:
     """A frequent root goes to every shard that has a part of its subtree."""
-    while gathered := list(islice(batches, _BATCHES_PER_POST)):
-        roots, labels, *others = (column.to_numpy() for column in pa.concat_batches(gathered))
-        copies = np.where(labels == NO_LABEL, model.spread_of(roots), 1)
-        sent = [np.repeat(column, copies) for column in (roots, labels, *others)]
-        yield pack(model.shard_of(sent[0], ranges(labels.clip(min=0), copies)), sent)
+    for batch in batches:
+        copies = model.spread_of(batch["root"].to_numpy())
+        roots, counts = (np.repeat(column.to_numpy(), copies) for column in batch.columns)
+        labels = np.full((model.order - 1, len(roots)), NO_LABEL)
+        shards = model.shard_of(roots, ranges(np.zeros_like(copies), copies))
+        yield pack_paths(shards, [roots, *labels], counts)
+
+
+def _post_counted_paths(blocks: Batches, model: LanguageModel) -> Batches:
+    for block in blocks:
+        path, counts = count_paths(block["text"], model.order)
+        yield pack_paths(model.shard_of(*path[:2]), path, counts)
+
+
+def _spread_backoffs(written: DataFrame, frequent: DataFrame) -> list[list[int]]:
+    """Each spread word with the code of its backoff, from its successors in all shards."""
+    totals = (
+        written.select(F.inline(F.arrays_zip("root", "successors")))
+        .groupBy("root")
+        .agg(F.sum("successors").alias("successors"))
+        .join(frequent, "root")
+        .toArrow()
+        .sort_by("root")
+    )
+    codes = backoff_codes(totals["successors"].to_numpy(), totals["count"].to_numpy())
+    return np.column_stack([totals["root"].to_numpy(), codes]).tolist()
 
 
 def _score_in_place(blocks: Batches, model: LanguageModel) -> Batches:
@@ -195,7 +245,7 @@ def _score_in_place(blocks: Batches, model: LanguageModel) -> Batches:
         path, bounds = paths_of(block["text"], model.order)
         walks = Walks.nowhere(bounds[-1], model.order - 1)
         for shard, places in by_bucket(model.shard_of(*path[:2])):
-            for whole, part in zip(walks, trie_of(shard).walk(*(it[places] for it in path))):
+            for whole, part in zip(walks, model.walk(trie_of(shard), [it[places] for it in path])):
                 whole[..., places] = part
         yield _scores(np.repeat(block["doc_id"].to_numpy(), np.diff(bounds)), walks, model)
 
@@ -216,7 +266,7 @@ def _walk_parcels(batches: Batches, model: LanguageModel, buckets: int) -> Batch
     for parcels in batches:
         for row, shard in enumerate(parcels["bucket"].to_pylist()):
             doc_ids, places, *path = unpack(parcels.slice(row, 1), record)
-            counts, backoffs, shares = trie_of(shard).walk(*path)
+            counts, backoffs, shares = model.walk(trie_of(shard), path)
             yield pack(scramble(doc_ids) % buckets, [doc_ids, places, counts, *backoffs, *shares])
 
 
@@ -224,8 +274,8 @@ def _scores(doc_ids: np.ndarray, walks: Walks, model: LanguageModel) -> pa.Recor
     """Score whole documents from the walks that begin at their tokens, in order."""
     tokens, vocabulary = model.tokens, model.vocabulary
     # Each known word and the unknown word get an equal part of the mass discounted from unigrams.
-    floor = UNIGRAM_DISCOUNT * vocabulary / tokens / (vocabulary + 1) if tokens else 1.0
-    probabilities = (walks.counts - UNIGRAM_DISCOUNT).clip(min=0) / max(tokens, 1) + floor
+    floor = DISCOUNT * vocabulary / tokens / (vocabulary + 1) if tokens else 1.0
+    probabilities = (walks.counts - DISCOUNT).clip(min=0) / max(tokens, 1) + floor
     for context_words, codes in enumerate(zip(walks.backoffs, walks.shares), start=1):
         backoffs, shares = (PROBABILITY_OF_CODE[np.roll(it, context_words)] for it in codes)
         probabilities = shares + backoffs * probabilities

@@ -5,20 +5,23 @@ to Z lower-cased. An n-gram is a path: a ``root``, the 63-bit key of its first t
 further token a label of 32 bits, which need only tell it from the other successors of its context.
 """
 
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tierlake.llm.arrays import GOLDEN, bounds_of, ranges, run_starts, scramble
+from tierlake.llm.arrays import bounds_of, ranges, run_starts
 from tierlake.llm.documents import Batches, map_text_blocks
-from tierlake.llm.parcels import PARCEL_SCHEMA, pack, unpack
+from tierlake.llm.parcels import PARCEL_SCHEMA, map_buckets, pack, unpack
 from tierlake.llm.words import Separators, split_words
 
 START, END = 1, 2
+NO_LABEL = -1
+COUNTING_BLOCK_BYTES = 4 * 1024 * 1024
 
-_BLOCK_BYTES = 4 * 1024 * 1024
+_RECORDS_AT_ONCE = 1_000_000
 
 
 def paths_of(texts: pa.Array, length: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -39,42 +42,76 @@ def path_columns(length: int) -> dict[str, type]:
     return {"root": np.int64} | {f"label{depth}": np.uint32 for depth in range(1, length)}
 
 
-def count_ngrams(texts: DataFrame, length: int, min_count: int, buckets: int) -> DataFrame:
-    """The path and the ``count`` of each n-gram that occurs at least ``min_count`` times.
+def count_tokens(texts: DataFrame, buckets: int) -> DataFrame:
+    """The ``root`` and the ``count`` of each token. Blocks are counted before the shuffle."""
 
-    Each block of text is counted before the shuffle, and buckets go by the whole n-gram, so
-    neither a frequent n-gram nor a frequent context overloads a task.
+    def total(parcels: pa.Table) -> pa.Table:
+        (roots,), counts = unpack_paths(parcels, 1)
+        return pa.table({"root": roots, "count": counts})
+
+    post = partial(_post_tokens, buckets=buckets)
+    parcels = map_text_blocks(texts, post, PARCEL_SCHEMA, COUNTING_BLOCK_BYTES)
+    return map_buckets(parcels, total, "root long, count long")
+
+
+def count_paths(texts: pa.Array, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct paths that begin before the end of a text, in order, and their counts.
+
+    Beyond its text's end a path has :data:`NO_LABEL`. Each occurrence of an n-gram of two or more
+    tokens begins exactly one path, so its count is the sum over the paths that it begins.
     """
-    record = path_columns(length) | {"count": np.int32}
+    (roots, *labels), bounds = paths_of(texts, length)
+    following = np.repeat(bounds[1:] - 1, np.diff(bounds)) - np.arange(len(roots))
+    path = [column[following > 0] for column in (roots, *_ended(labels, following))]
+    return _added_up(path, np.ones(len(path[0]), np.int64))
+
+
+def pack_paths(
+    buckets: np.ndarray, path: Sequence[np.ndarray], counts: np.ndarray
+) -> pa.RecordBatch:
+    """Counted paths as parcels. Paths that are in order compress best."""
+    roots, *labels = path
+    depths = sum((column != NO_LABEL for column in labels), np.zeros(len(roots), np.uint8))
+    return pack(buckets, [roots, *(it.astype(np.uint32) for it in labels), depths, counts])
 
-    def total(parcels: pa.Table) -> pa.Table:
-        *path, counts = unpack(parcels, list(record.values()))
-        _, path, counts = _added_up(path, counts)
-        kept = [column[counts >= min_count].astype(np.int64) for column in (*path, counts)]
-        return pa.table(kept, list(record))
 
-    post = partial(_post, length=length, buckets=buckets)
-    return (
-        map_text_blocks(texts, post, PARCEL_SCHEMA, _BLOCK_BYTES)
-        .groupBy("bucket")
-        .applyInArrow(total, ", ".join(f"{name} long" for name in record))
-    )
+def unpack_paths(parcels: pa.Table, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct paths in parcels of :func:`pack_paths`, in order, and their total counts.
+
+    Parcels are added up a few at a time, so paths that many blocks repeat don't pile up unpacked.
+    """
+    record = [*path_columns(length).values(), np.uint8, np.int64]
+    starts = run_starts(parcels["records"].to_numpy().cumsum() // _RECORDS_AT_ONCE).tolist()
+    *path, counts = np.empty((length + 1, 0), np.int64)
+    for start, end in zip(starts, [*starts[1:], len(parcels)]):
+        roots, *labels, depths, more = unpack(parcels[start:end], record)
+        path = list(map(np.append, path, [roots, *_ended(labels, depths)]))
+        path, counts = _added_up(path, np.append(counts, more))
+    return path, counts
 
 
-def _post(blocks: Batches, length: int, buckets: int) -> Batches:
+def _post_tokens(blocks: Batches, buckets: int) -> Batches:
     for block in blocks:
-        path, bounds = paths_of(block["text"], length)
-        whole = ranges(bounds[:-1], (np.diff(bounds) - length + 1).clip(min=0))
-        keys, path, counts = _added_up([it[whole] for it in path], np.ones(len(whole), np.int32))
-        yield pack(keys % buckets, [*path, counts.astype(np.int32)])
-
-
-def _added_up(
-    path: list[np.ndarray], counts: np.ndarray
-) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The distinct paths, each with a hash and the sum of its counts."""
-    keys = reduce(lambda key, label: scramble(key * GOLDEN + label), path[1:], scramble(path[0]))
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    first, totals = order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
-    return keys[first], [column[first] for column in path], totals
+        (tokens,), _ = paths_of(block["text"], 1)
+        roots, counts = np.unique(tokens, return_counts=True)
+        yield pack_paths(roots % buckets, [roots], counts)
+
+
+def _ended(labels: Sequence[np.ndarray], depths: np.ndarray) -> list[np.ndarray]:
+    """The columns of labels, with none beyond each path's depth."""
+    return [np.where(depths > n, it.astype(np.int64), NO_LABEL) for n, it in enumerate(labels)]
+
+
+def _added_up(path: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct paths in order, each with the sum of its counts."""
+    order = np.argsort(path[0])
+    keys = path[0][order]
+    for labels in path[1:]:
+        # The rank of a path's beginning and its next label fit one key, which sorts fast.
+        ranks = (np.diff(keys, prepend=keys[:1]) != 0).cumsum()
+        keys = ranks << 33 | labels[order] - NO_LABEL
+        finer = np.argsort(keys)
+        order, keys = order[finer], keys[finer]
+    starts = run_starts(keys)
+    first = order[starts]
+    return [column[first] for column in path], np.add.reduceat(counts[order], starts)

@@ -14,10 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tierlake.llm.arrays import bounds_of
+from tierlake.llm.arrays import bounds_of, run_starts
 from tierlake.llm.elias_fano import EliasFano, encode, pack_bits, unpack_bits
+from tierlake.llm.ngram_counts import NO_LABEL
 
-NO_LABEL = -1
+# What every n-gram's count gives up to the shorter context.
+DISCOUNT = 0.75
 
 # A probability is stored in 12 bits, with so many steps to a power of ten. The last code is 0.
 STEPS_PER_DECADE = 256
@@ -43,37 +45,42 @@ class Walks(NamedTuple):
         return cls(np.zeros(paths, np.int64), *codes)
 
 
-def build_trie(
-    path: Sequence[np.ndarray], counts: np.ndarray, passed_on: np.ndarray
-) -> dict[str, np.ndarray]:
-    """Smooth and encode n-grams, whose counts are each discounted by one.
+def build_trie(path: Sequence[np.ndarray], counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Smooth and encode all n-grams that begin the given paths, which are distinct and in order.
 
-    Every node's parent must be there. A root's children may lie in several shards, so the sum of
-    their discounted counts is given as ``passed_on``.
+    A root's children may lie in several shards, so every root must also come as a path without
+    labels that has its whole count. Its backoff here reckons with this shard's children only.
     """
-    order = np.lexsort(path[::-1])
-    roots, *labels = (column[order] for column in path)
-    depths, counts = sum((column != NO_LABEL).astype(np.int8) for column in labels), counts[order]
-    arrays = encode("keys0", roots[depths == 0]) | encode("counts", bounds_of(counts[depths == 0]))
+    roots, *labels = path
+    contexts = run_starts(roots)
+    seen = counts[contexts]
+    arrays = encode("keys0", roots[contexts]) | encode("counts", bounds_of(seen))
     for depth, column in enumerate(labels, start=1):
-        is_child, is_context = depths == depth, depths == depth - 1
-        values, discounted = column[is_child] + 1, counts[is_child] - 1
-        pointers = np.append(is_child.cumsum()[is_context], len(values))
+        starts = run_starts(*path[: depth + 1])
+        is_child = column[starts] != NO_LABEL
+        children, totals = starts[is_child], np.add.reduceat(counts, starts)[is_child]
+        values = column[children] + 1
+        pointers = np.append(np.searchsorted(children, contexts), len(values))
         gaps, first_children = np.diff(values, prepend=0), pointers[pointers < len(values)]
         gaps[first_children] = values[first_children]
         arrays |= encode(f"pointers{depth}", pointers) | encode(f"keys{depth}", bounds_of(gaps))
 
-        seen = counts[is_context].clip(min=1)
-        kept_here = np.diff(bounds_of(discounted)[pointers])
-        kept = kept_here if depth > 1 else passed_on[order][is_context]
-        arrays[f"backoffs{depth}"] = _quantised(1 - kept / seen)
-        arrays[f"shares{depth}"] = _quantised(discounted / np.repeat(seen, np.diff(pointers)))
+        successors = np.diff(pointers)
+        shares = (totals - DISCOUNT) / np.repeat(seen, successors)
+        arrays[f"backoffs{depth}"] = pack_bits(backoff_codes(successors, seen), _CODE_BITS)
+        arrays[f"shares{depth}"] = pack_bits(_quantised(shares), _CODE_BITS)
+        contexts, seen = children, totals
     return arrays
 
 
+def backoff_codes(successors: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The quantised mass that contexts back off with, given their distinct successors."""
+    return _quantised(np.where(successors > 0, DISCOUNT * successors / counts.clip(min=1), 1.0))
+
+
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
     codes = np.rint(-np.log10(probabilities) * STEPS_PER_DECADE)
-    return pack_bits(codes.clip(_CERTAIN, _IMPOSSIBLE - 1), _CODE_BITS)
+    return codes.clip(_CERTAIN, _IMPOSSIBLE - 1).astype(np.uint16)
 
 
 class Trie:
