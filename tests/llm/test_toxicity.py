@@ -41,6 +41,13 @@ DISGUISES = {
     "st|_|pid": "stupid",
     "l\u043es\u0435r": "loser",
     "id1i1ot": "idiot",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "i d  i o   t": "idiot",
+    "l     o s. e  r": "loser",
+    "1d 10t": "idiot",
+    "w orthless": "worthless",
+    "worthle ss": "worthless",
 }
 
 
@@ -82,6 +89,11 @@ def test_a_wider_gap_ends_a_spaced_word(model):
     assert restored(model, ["s t u p i d   i d i o t"]) == ["stupid   idiot"]
 
 
+def test_only_the_gaps_within_a_split_word_are_closed(model):
+    texts = ["bade a lo ser, st up id id iot bade", "a loser a stupid idiot"]
+    assert restored(model, texts) == ["bade a loser, stupid idiot bade", texts[1]]
+
+
 def test_an_endless_stretch_is_decoded_to_its_end_in_bounded_pieces(model):
     chain = "1d10t-" * 5000
     start, end = stretch_at(chain.encode(), 6000, 0)

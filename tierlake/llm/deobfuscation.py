@@ -3,19 +3,29 @@
 The disguise is a noisy channel. Every glyph or gap of a suspicious stretch has a few readings, each
 with a cost: itself, a letter that it resembles, or nothing. Viterbi decoding finds the path through
 that lattice which is cheapest together with its cost under a character model of the corpus. Text
-outside such stretches has one reading only, and needs no search.
+outside such stretches has one reading only, and needs no search. Every gap between two words is
+weighed under the model, and makes a stretch of them if it may have been put into a single word.
 """
 
 import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.disguises import find_anchors, lattice, stretch_at
+from tierlake.llm.disguises import (
+    LOOKALIKES,
+    SPACERS,
+    UNEVEN_GAP_COST,
+    WORD_GAP_COST,
+    find_anchors,
+    lattice,
+    stretch_at,
+)
 from tierlake.llm.documents import Batches, map_text_blocks
 from tierlake.llm.words import joined_bytes
 
@@ -29,6 +39,8 @@ _BORDER, _DIGIT, _FOREIGN = 0, 27, 28
 _SYMBOL_BITS, _ORDER = 5, 4
 _SYMBOLS = 1 << _SYMBOL_BITS
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
+# What the symbols just after a seam would cost if they were drawn at random.
+_CHANCE_COST = (_ORDER - 1) * np.log(_SYMBOLS)
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
@@ -41,6 +53,11 @@ def _symbol(byte: int) -> int:
 
 _SYMBOL_OF = bytes(map(_symbol, range(256)))
 _LETTERS = string.ascii_lowercase.encode()
+_SPACERS = SPACERS.encode()
+_IS_SPACER = bytes(byte in _SPACERS for byte in range(256))
+_IS_LETTER = bytes(byte in _LETTERS for byte in range(256))
+# Like _SYMBOL_OF, but a lookalike is the first letter that it stands for.
+_MEANT_SYMBOL_OF = bytes(_symbol(ord(LOOKALIKES.get(it, it)[0])) for it in map(chr, range(256)))
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
@@ -101,6 +118,13 @@ def _witten_bell(counts: np.ndarray) -> np.ndarray:
     return (counts + kinds * lower) / (counts.sum(axis=-1, keepdims=True) + kinds)
 
 
+def _gaps(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and the ends of all runs of spacers."""
+    is_spacer = np.frombuffer(data.translate(_IS_SPACER), bool)
+    edges = np.flatnonzero(np.diff(is_spacer, prepend=False, append=False))
+    return edges[0::2], edges[1::2]
+
+
 class Restorer:
     """Decodes texts under a model from :func:`fit_character_model`. One serves a whole task."""
 
@@ -112,10 +136,12 @@ class Restorer:
         """Each text with A to Z lower-cased and its disguises undone. Null becomes empty."""
         joined, bounds = joined_bytes(texts, b"\n")
         data = joined.lower()
-        anchors = np.sort(np.append(find_anchors(data), self._odd_doubles(data)))
+        gaps = self._doubtful_gaps(data)
+        anchors = np.sort(np.concatenate([find_anchors(data), self._odd_doubles(data), gaps - 1]))
+        doubtful = set(gaps.tolist())
         groups = np.split(anchors, np.searchsorted(anchors, bounds[1:-1]))
         restored = [
-            b"".join(self._pieces(data, start, end - 1, group.tolist()))
+            b"".join(self._pieces(data, start, end - 1, group.tolist(), doubtful))
             for start, end, group in zip(bounds[:-1].tolist(), bounds[1:].tolist(), groups)
         ]
         return pa.array(restored, pa.binary()).view(pa.string())
@@ -130,11 +156,74 @@ class Restorer:
             grams = (grams << _SYMBOL_BITS | symbol) * (symbol != _BORDER)
         return places[np.asarray(self._costs)[grams] > ODD_DOUBLE_COST]
 
-    def _pieces(self, data: bytes, done: int, end: int, anchors: list[int]) -> Iterator[bytes]:
+    def _doubtful_gaps(self, data: bytes) -> np.ndarray:
+        """The starts of the gaps, of any width, whose closing may save more than it costs.
+
+        The model sees three symbols to either side of a gap. Other gaps among those may be open or
+        closed, so each way is tried.
+        """
+        margin = b"\n" * _ORDER
+        characters = margin + data.translate(None, _CONTINUATION_BYTES) + margin
+        symbols = np.frombuffer(characters.translate(_MEANT_SYMBOL_OF, _SPACERS), np.uint8)
+        is_letter = np.frombuffer(characters.translate(_IS_LETTER, _SPACERS), bool)
+        starts, ends = _gaps(characters)
+        seams = ends - (ends - starts).cumsum()
+        is_seam, is_border = np.zeros(len(symbols), bool), symbols == _BORDER
+        is_seam[seams] = True
+
+        # The model can't tell digits or non-ASCII characters apart, so it needs a letter nearby
+        # and some ASCII glyph on each side.
+        is_judged = np.any([is_letter[seams + step] for step in range(-2, 2)], axis=0)
+        for steps in (range(-1, -_ORDER, -1), range(_ORDER - 1)):
+            nearest = np.full(len(seams), _FOREIGN, np.uint8)
+            for step in steps:
+                nearest = np.where(nearest == _FOREIGN, symbols[seams + step], nearest)
+            is_judged &= (nearest != _FOREIGN) & (nearest != _BORDER)
+        gaps = np.flatnonzero(is_judged)
+        seams = seams[gaps]
+        is_uneven = is_seam[seams - 1] | is_border[seams - 2]
+        is_uneven &= is_seam[seams + 1] | is_border[seams + 1]
+        closing_costs = np.where(is_uneven, UNEVEN_GAP_COST, WORD_GAP_COST)
+
+        lefts, rights = (
+            [*(is_seam[seams + side * n] for n in range(1, _ORDER - 1)), np.ones(len(seams), bool)]
+            for side in (-1, 1)
+        )
+        is_doubtful = np.zeros(len(seams), bool)
+        for (before, left), (after, right) in product(enumerate(lefts, 1), enumerate(rights, 1)):
+            some = np.flatnonzero(left & right)
+            savings = self._savings(symbols, seams[some], before, after)
+            is_doubtful[some[savings > closing_costs[some]]] = True
+        return _gaps(data)[0][gaps[is_doubtful]]
+
+    def _savings(
+        self, symbols: np.ndarray, seams: np.ndarray, before: int, after: int
+    ) -> np.ndarray:
+        """How much less the model charges if so many symbols around each seam are one word.
+
+        Nothing is saved where that word would be no likelier than random symbols.
+        """
+        costs, joined = np.asarray(self._costs), np.zeros(len(seams), np.int32)
+        for symbol in (symbols[seams + step] for step in range(-before, 0)):
+            joined = (joined << _SYMBOL_BITS | symbol) * (symbol != _BORDER)
+        open_costs, apart = costs.take(joined << _SYMBOL_BITS), np.zeros_like(joined)
+        closed_costs, goes_on = np.zeros_like(open_costs), np.ones(len(seams), bool)
+        for step in range(_ORDER - 1):
+            symbol = symbols[seams + step] * (goes_on & (step < after))
+            joined, apart = (context << _SYMBOL_BITS | symbol for context in (joined, apart))
+            closed_costs += costs.take(joined)
+            open_costs += costs.take(apart)
+            goes_on = symbol != _BORDER
+            joined, apart = ((gram & _CONTEXTS - 1) * goes_on for gram in (joined, apart))
+        return (open_costs - closed_costs) * (closed_costs < _CHANCE_COST)
+
+    def _pieces(
+        self, data: bytes, done: int, end: int, anchors: list[int], doubtful: set[int]
+    ) -> Iterator[bytes]:
         for anchor in anchors:
             if anchor < done:
                 continue
-            start, stop = stretch_at(data, anchor, done)
+            start, stop = stretch_at(data, anchor, done, doubtful)
             # A glyph on its own, such as a digit, says nothing about what else it could be.
             if len(stretch := data[start:stop]) > 1:
                 yield data[done:start]

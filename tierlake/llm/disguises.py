@@ -2,11 +2,12 @@
 
 Texts are UTF-8 bytes with A to Z lower-cased. A glyph is a letter or anything that may stand for
 one, and a gap is what is put between glyphs. A stretch of glyphs and gaps is decoded as a whole.
+It has one or more pieces, each a plain, split or evenly spaced word, with doubtful gaps between.
 """
 
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 
 import numpy as np
 
@@ -41,6 +42,9 @@ LOOKALIKE_COST = 2.0
 FILLER_COST = 2.0
 SPACER_COST = 0.5
 REPEAT_COST = 1.0
+# Closing the gap between two pieces: where lone glyphs stand on both sides, and elsewhere.
+UNEVEN_GAP_COST = 2.0
+WORD_GAP_COST = 6.0
 
 Arc = tuple[bytes, float]
 
@@ -73,6 +77,7 @@ _SPACED_WORD = re.compile(
     )
 )
 _SPLIT_WORD = re.compile(b"%s++(?:%s%s++)*+" % (_GLYPH, _one_of(JOINERS), _GLYPH))
+_GAP, _LONE = re.compile(b"%s*" % _SPACER), re.compile(_LONE_GLYPH)
 _SEGMENT = re.compile(b"(%s)|(%s+)" % (_GLYPH, _SPACER))
 _RARE_GLYPHS = re.compile(b"%s%s*" % ((_one_of([*DRAWN_LETTERS, *HOMOGLYPHS, *INVISIBLES]),) * 2))
 _LONG_RUN = re.compile(rb"([a-z])\1{3,}")
@@ -89,7 +94,19 @@ _FILLERS = {character.encode() for character in FILLERS}
 
 def lattice(stretch: bytes) -> Iterator[list[Arc]]:
     """For each glyph or gap of a stretch, its readings and their channel costs."""
-    segments = _SEGMENT.findall(_LONG_RUN.sub(rb"\1\1\1", stretch))
+    start = 0
+    while start < len(stretch):
+        end = _piece_end(stretch, start, len(stretch))
+        segments = _SEGMENT.findall(_LONG_RUN.sub(rb"\1\1\1", stretch[start:end]))
+        yield from _piece_lattice(segments)
+        start = _GAP.match(stretch, end).end()
+        if start > end:
+            is_uneven = (len(segments) == 1 or segments[-2][1]) and _LONE.match(stretch, start)
+            closing_cost = UNEVEN_GAP_COST if is_uneven else WORD_GAP_COST
+            yield [(stretch[end:start], 0.0), (b"", closing_cost)]
+
+
+def _piece_lattice(segments: list[tuple[bytes, bytes]]) -> Iterator[list[Arc]]:
     gaps = sum(bool(gap) for _, gap in segments)
     # The fewer gaps a stretch has for its length, the likelier each of them is meant.
     closing_cost = SPACER_COST * (len(segments) - gaps - 1) / max(gaps, 1)
@@ -111,13 +128,25 @@ def lattice(stretch: bytes) -> Iterator[list[Arc]]:
             before = readings
 
 
-def stretch_at(data: bytes, anchor: int, floor: int) -> tuple[int, int]:
-    """The start and end of the stretch around an anchor. It starts at ``floor`` at the earliest."""
+def stretch_at(
+    data: bytes, anchor: int, floor: int, doubtful: Container[int] = ()
+) -> tuple[int, int]:
+    """The start and end of the stretch around an anchor.
+
+    It starts at ``floor`` at the earliest, and goes on over gaps that start at ``doubtful`` places.
+    """
     start, floor, ceiling = anchor, max(floor, anchor - REACH_BYTES), anchor + REACH_BYTES
     while start > floor and _IS_GLYPH[data[start - 1]]:
         start -= 1
+    end = _piece_end(data, start, ceiling)
+    while end in doubtful and (following := _GAP.match(data, end).end()) < ceiling:
+        end = _piece_end(data, following, ceiling)
+    return start, end
+
+
+def _piece_end(data: bytes, start: int, ceiling: int) -> int:
     matches = (pattern.match(data, start, ceiling) for pattern in (_SPACED_WORD, _SPLIT_WORD))
-    return start, max(match.end() for match in matches if match)
+    return max(match.end() for match in matches if match)
 
 
 def find_anchors(data: bytes) -> np.ndarray:
@@ -140,16 +169,20 @@ def find_anchors(data: bytes) -> np.ndarray:
     starts = np.flatnonzero(at(glyph, 0) & ~at(glyph, -1)) + 1
     ends = starts + _CHARACTER_BYTES[codes[starts]]
     is_lone = ~continues[ends]
-    spaced = _evenly_spaced(starts[is_lone], ends[is_lone], letter[starts[is_lone]])
+    lines = np.searchsorted(np.flatnonzero(codes == ord("\n")), starts[is_lone])
+    spaced = _evenly_spaced(starts[is_lone], ends[is_lone], letter[starts[is_lone]], lines)
     in_padded = np.append(spaced, np.fromiter(_rare_glyphs(padded), np.int64))
     return np.append(np.flatnonzero(leet | repeated | split), in_padded - 1)
 
 
-def _evenly_spaced(starts: np.ndarray, ends: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
-    """Where three lone glyphs, a letter among them, follow each other at equal narrow gaps."""
+def _evenly_spaced(
+    starts: np.ndarray, ends: np.ndarray, is_letter: np.ndarray, lines: np.ndarray
+) -> np.ndarray:
+    """Where three lone glyphs of a line, a letter among them, follow at equal narrow gaps."""
     gaps = starts[1:] - ends[:-1]
     has_letter = is_letter[:-2] | is_letter[1:-1] | is_letter[2:]
-    return starts[:-2][(gaps[:-1] == gaps[1:]) & (gaps[1:] <= WIDEST_GAP) & has_letter]
+    is_even = (gaps[:-1] == gaps[1:]) & (gaps[1:] <= WIDEST_GAP)
+    return starts[:-2][is_even & has_letter & (lines[:-2] == lines[2:])]
 
 
 def _rare_glyphs(padded: bytes) -> Iterator[int]:
