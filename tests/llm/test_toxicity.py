@@ -145,6 +145,15 @@ def test_the_training_sample_is_bounded(training):
     assert len(fit_toxicity(*training, max_training_rows=1).terms) == 0
 
 
+def test_every_term_with_enough_evidence_gets_a_weight(spark):
+    # The insults are made up for the test.
+    insults = " ".join(map("".join, itertools.product("abcdefghijklm", repeat=4)))
+    docs = documents(spark, [insults] * 5 + ["zzz"] * 95)
+    model = fit_toxicity(docs, table(spark, [(n, int(n < 5)) for n in range(100)], LABEL))
+    assert len(model.terms) >= len(set(restored(model, [insults])[0].split())) > 25_000
+    assert len(model.weights) == len(model.terms) + 2
+
+
 def test_without_rows_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, table(spark, [], LABEL))

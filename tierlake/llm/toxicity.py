@@ -23,7 +23,6 @@ from tierlake.llm.words import Separators, Words, split_words
 from tierlake.sources.scratch import materialized
 
 MAX_TRAINING_ROWS = 30_000
-MAX_TERMS = 20_000
 STEM_BYTES = (4, 5)
 
 # The log-likelihood ratio by which a term's documents must be more toxic than all.
@@ -65,15 +64,12 @@ class _Evidence(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_training_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
     """Learn a model from ``docs`` and from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
 
     The character model counts all texts. The classifier is fitted on at most ``max_training_rows``
-    labelled documents, chosen by a hash of their ids, and has at most ``max_terms`` terms.
+    labelled documents, chosen by a hash of their ids, and has every term that they tie to toxicity.
 
     Labels that are null or name no document are ignored, and of several labels for one document
     the greatest counts. Without a toxic example the model calls nothing toxic.
@@ -93,7 +89,7 @@ def fit_toxicity(
     restore = partial(_restored_examples, costs=shared_costs)
     restored = map_text_blocks(once_each, restore, "toxic boolean, text string")
     with materialized(restored) as texts:
-        terms = _suspect_terms(texts, max_terms)
+        terms = _suspect_terms(texts)
         ordered = texts.withColumn("place", F.xxhash64("text", "toxic"))
         schema = "place long, toxic boolean, words long, terms array<int>"
         examples = map_text_blocks(ordered, partial(_examples, terms=terms), schema).toArrow()
@@ -151,7 +147,7 @@ def _restored_examples(blocks: Batches, costs: Broadcast) -> Batches:
         yield pa.record_batch({"toxic": block["toxic"], "text": restorer.restore(block["text"])})
 
 
-def _suspect_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _suspect_terms(examples: DataFrame) -> np.ndarray:
     """The terms of more toxic than clean examples, where chance hardly explains that."""
     all_toxic, everything = examples.agg(F.count_if("toxic"), F.count("*")).first()
     rate, toxic, clean = (all_toxic + 1) / (everything + 2), F.col("toxic"), F.col("clean")
@@ -165,7 +161,6 @@ def _suspect_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic > clean) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
     )
     return suspects.toArrow()["term"].to_numpy()
 
