@@ -78,6 +78,28 @@ def test_damage_is_reported_and_reading_goes_on(spark):
     ]
 
 
+def test_sound_members_around_a_damaged_one_are_all_read(spark, tmp_path):
+    # Each kind of damage is made up for the test.
+    damages = {
+        "header": lambda member: b"??" + member[2:],
+        "content": lambda member: member[:40] + b"\xff" * 30 + member[70:],
+        "checksum": lambda member: member[:-8] + b"????" + member[-4:],
+        "cut": lambda member: member[: len(member) // 2],
+    }
+    body, sound = random.Random(3).randbytes(100_000) + b"\x1f\x8b\x08 is no member", []
+    for kind, damage in damages.items():
+        for place in range(3):
+            names = [f"{kind}-{place}-{n}" for n in range(3)]
+            members = [gzip.compress(record(name, "u", 1, body=body)) for name in names]
+            members[place] = damage(members[place])
+            (tmp_path / f"{names.pop(place)}.warc.gz").write_bytes(b"".join(members))
+            sound += names
+    rows = read_archives(spark, str(tmp_path)).collect()
+    whole = sorted((row.record_id, row.payload == body) for row in rows if not row.error)
+    assert whole == [(name, True) for name in sorted(sound)]
+    assert len(rows) - len(whole) == 3 * len(damages)
+
+
 def test_spellings_of_a_url_become_one(spark):
     expected = {
         "HTTP://Example.ORG:80": "http://example.org/",

@@ -1,6 +1,5 @@
 """Reading the records of WARC archives (ISO 28500), plain or gzipped."""
 
-import gzip
 import hashlib
 import io
 import re
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierlake.llm.documents import Batches
+from tierlake.llm.gzip_members import MEMBER_HEADER, Members, find_member
 from tierlake.llm.mapped import storage_of
 from tierlake.llm.shipping import ship_library
 
@@ -38,7 +38,6 @@ RECORD_SCHEMA = from_arrow_schema(_RECORD)
 
 _BATCH_BYTES = 8 * 1024 * 1024
 _READ_BYTES = 1024 * 1024
-_GZIP_MAGIC = b"\x1f\x8b"
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})[^\n]*\n?")
 
 
@@ -61,7 +60,8 @@ def parse_archives(archives: DataFrame, content: str = "content") -> DataFrame:
     truncated, segmented or cut short. A field that is missing or unreadable is null.
 
     Null and empty archives have no records. Damage gives one row with an ``error``, and reading
-    goes on at the next record, if the archive has one.
+    goes on at the next record, if the archive has one. After damaged compression that is the first
+    record of the following gzip members, and the last one read from a corrupt member is partial.
     """
     ship_library(archives.sparkSession)
     contents = archives.select(F.col(content).cast("binary").alias("content"))
@@ -71,7 +71,7 @@ def parse_archives(archives: DataFrame, content: str = "content") -> DataFrame:
 def _of_files(batches: Batches) -> Iterator[dict[str, Any]]:
     for batch in batches:
         for storage, path in map(storage_of, batch["path"].to_pylist()):
-            with storage.open_input_stream(path, compression=None) as source:
+            with storage.open_input_file(path) as source:
                 yield from _records(io.BufferedReader(source, _READ_BYTES))
 
 
@@ -93,20 +93,55 @@ def _in_batches(records: Iterable[dict[str, Any]]) -> Batches:
 
 
 def _records(archive: io.BufferedReader) -> Iterator[dict[str, Any]]:
-    is_compressed = archive.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
-    stream = gzip.GzipFile(fileobj=archive, mode="rb") if is_compressed else archive
-    is_lost = False
-    try:
-        for line in stream:
-            if line.startswith(b"WARC/"):
-                record = _record(stream)
-                is_lost = record["error"] is not None
-                yield record
-            elif line.strip() and not is_lost:
-                is_lost = True
-                yield {"error": "bytes outside a record"}
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"error": "damaged compression"}
+    if archive.peek(len(MEMBER_HEADER)).startswith(MEMBER_HEADER):
+        yield from _compressed_records(archive, is_lost=False)
+        return
+    has_records = False
+    for row in _plain_records(archive, is_lost=False):
+        has_records |= "record_id" in row
+        yield row
+    if not has_records:
+        # A compressed archive looks like this if its very first bytes are damaged.
+        yield from _compressed_records(archive, is_lost=True)
+
+
+def _plain_records(stream: BinaryIO, is_lost: bool) -> Iterator[dict[str, Any]]:
+    """``is_lost`` says that the stream begins in damage which has been reported."""
+    for line in stream:
+        if line.startswith(b"WARC/"):
+            record = _record(stream)
+            is_lost = record["error"] is not None
+            yield record
+        elif line.strip() and not is_lost:
+            is_lost = True
+            yield {"error": "bytes outside a record"}
+
+
+def _compressed_records(archive: BinaryIO, is_lost: bool) -> Iterator[dict[str, Any]]:
+    start = find_member(archive, 0)
+    while start is not None:
+        members = Members(archive, start)
+        stream = io.BufferedReader(members)
+        # A checksum follows its member, so the rows from the latest record on are held back.
+        held, held_end, start = [], 0, None
+        try:
+            for row in _plain_records(stream, is_lost):
+                if "record_id" in row:
+                    yield from held
+                    held, held_end = [], stream.tell()
+                held.append(row)
+                is_lost = row["error"] is not None
+        except (EOFError, zlib.error) as error:
+            # A member that is cut short may have swallowed the next ones before it failed.
+            start = find_member(archive, members.member_start + 1)
+            is_only_cut = isinstance(error, EOFError) and start is None
+            damage = {"error": "damaged compression"}
+            if held_end > members.verified and not is_only_cut:
+                held = [held[0] | damage | {"is_partial": True}]
+            elif not is_lost:
+                held.append(damage)
+            is_lost = True
+        yield from held
 
 
 def _record(stream: BinaryIO) -> dict[str, Any]:
