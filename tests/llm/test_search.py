@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents, plain_words, prose
 from tierlake.llm.search import SearchIndex, build_index, search
-from tierlake.llm.wand import Ranking, Shard, build_shard, postings_of
+from tierlake.llm.wand import SCORE_UNITS, Ranking, Shard, build_shard, postings_of
 
 
 def brute_force(texts, queries, k):
@@ -55,6 +55,19 @@ def test_block_maxima_spare_most_documents_their_scoring():
     assert best.doc_ids.tolist() == [0] and shard.scored < 100
 
 
+@pytest.mark.parametrize("weights", [[1.0], [3.0, 0.5], [4.0, 0.3, 0.3]])
+def test_blocks_of_short_lists_are_skipped_without_changing_the_result(weights):
+    rng, weights, query = np.random.default_rng(5), np.array(weights), np.arange(len(weights))
+    docs = np.concatenate([rng.choice(20_000, 1000, replace=False) for _ in query])
+    terms, impacts = np.repeat(query, 1000), rng.uniform(0.1, 2, len(docs)).astype(np.float32)
+    shard = Shard(build_shard(np.arange(20_000), docs, terms, impacts))
+    best = shard.search(shard.lists_of(query), weights, 5, Ranking())
+    scores = np.bincount(docs, np.ceil(weights[terms] * SCORE_UNITS * impacts))
+    assert best.doc_ids.tolist() == np.argsort(-scores, kind="stable")[:5].tolist()
+    assert best.scores.tolist() == scores[best.doc_ids].tolist()
+    assert shard.read < len(docs) - 700
+
+
 @pytest.mark.parametrize(("texts", "queries"), [([], ["a"]), ([None, ""], ["a"]), (["a"], [])])
 def test_nothing_is_found_in_or_for_nothing(spark, texts, queries):
     asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")

@@ -3,7 +3,8 @@
 A document becomes a pivot, and is scored, only if the maxima of the blocks that it lies in add up
 to the best ``k``-th score so far. Blocks are aligned on document numbers (Dimopoulos, Nepomnyachiy
 and Suel, 2013), which lets all pivots be found by array operations instead of by moving cursors.
-In a short list the postings lie further apart than a block is wide, so each is its own block.
+In a short list the postings lie further apart than such a block is wide, so its blocks are runs of
+postings of like impact. One is skipped if its maximum and those of the other lists fall short.
 """
 
 from collections.abc import Mapping
@@ -13,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierlake.llm.arrays import find, owners_of, ranges, run_starts
+from tierlake.llm.arrays import bounds_of, find, owners_of, ranges, run_starts
 from tierlake.llm.words import Separators, split_words
 
 BLOCK_DOCS = 4
+BLOCK_POSTINGS = 16
 # A list is long if it has at least one in so many of the shard's documents.
 LONG_ONE_IN = 16
 # Each term's share of a score is rounded to a whole number of these. Sums are then exact, so equal
@@ -58,6 +60,9 @@ def build_shard(
     terms, docs, impacts = terms[by_term], docs[by_term], impacts[by_term]
     starts = run_starts(terms)
     sizes = np.diff(starts, append=len(terms))
+    # Positive floats sort as their bits do, which puts each list's greatest impacts first.
+    by_impact = np.argsort((owners_of(sizes) << 32) - impacts.astype(np.float32).view(np.int32))
+    docs, impacts = docs[by_impact], impacts[by_impact]
 
     # Documents with the same commonest term, and then of like size, make tight blocks.
     commonest = np.zeros(len(doc_ids), np.int64)
@@ -83,7 +88,10 @@ def build_shard(
 
 
 class Shard:
-    """A view of the arrays of :func:`build_shard`. ``scored`` counts the pivots evaluated."""
+    """A view of the arrays of :func:`build_shard`.
+
+    ``scored`` counts the pivots evaluated, and ``read`` the postings read from short lists.
+    """
 
     def __init__(self, arrays: Mapping[str, np.ndarray]) -> None:
         self._doc_ids, self._terms = arrays["doc_ids"], arrays["terms"]
@@ -99,7 +107,14 @@ class Shard:
         self._by_document = np.zeros((blocks * BLOCK_DOCS, len(long_lists)), np.float32)
         cells = self._docs[places], owners_of(self._sizes[long_lists])
         self._by_document[cells] = self._impacts[places]
-        self.scored = 0
+        self._block_counts = -(-self._sizes // BLOCK_POSTINGS)
+        self._first_blocks = bounds_of(self._block_counts)[:-1]
+        skipped = ranges(np.zeros_like(self._starts), self._block_counts) * BLOCK_POSTINGS
+        self._block_starts = np.repeat(self._starts, self._block_counts) + skipped
+        self._block_sizes = np.diff(self._block_starts, append=len(self._impacts))
+        self._block_maxima = np.maximum.reduceat(self._impacts, self._block_starts)
+        self._list_maxima = np.maximum.reduceat(self._block_maxima, self._first_blocks)
+        self.scored = self.read = 0
 
     def lists_of(self, terms: np.ndarray) -> np.ndarray:
         """The number of each term's list, or -1."""
@@ -111,14 +126,15 @@ class Shard:
         numbers = self._long_numbers[lists]
         short, long, long_weights = lists[numbers < 0], numbers[numbers >= 0], weights[numbers >= 0]
 
-        places = ranges(self._starts[short], self._sizes[short])
-        shares = np.repeat(weights[numbers < 0], self._sizes[short]) * self._impacts[places]
-        known = np.bincount(self._docs[places], np.ceil(shares), len(self._by_document))
+        short_weights = weights[numbers < 0]
         by_block = np.ceil(self._maxima[long] * long_weights[:, None]).sum(axis=0)
+        is_full = len(best.scores) == k
+        floor = _threshold(best, k) if is_full else self._sure_score(short, short_weights, k)
+        known = self._short_scores(short, short_weights, floor - by_block.max(initial=0))
         bounds = known + np.repeat(by_block, BLOCK_DOCS)
 
         # The likeliest pivots go first, and raise the threshold for the rest.
-        pivots, wave = np.flatnonzero(bounds >= _threshold(best, k)), 8 * k
+        pivots, wave = np.flatnonzero(bounds >= floor), 8 * k
         pivots = pivots[np.argsort(-bounds[pivots])]
         while len(pivots):
             docs, pivots, wave = pivots[:wave], pivots[wave:], 4 * wave
@@ -130,6 +146,25 @@ class Shard:
                 pivots = pivots[bounds[pivots] >= _threshold(best, k)]
         return best
 
+    def _sure_score(self, lists: np.ndarray, weights: np.ndarray, k: int) -> float:
+        """A first threshold: what the first ``k`` documents of one list reach by its term alone."""
+        has_enough = self._sizes[lists] >= k
+        heads = self._impacts[ranges(self._starts[lists], has_enough * k)].reshape(-1, k)
+        self.read += heads.size
+        return np.ceil(heads.min(axis=1) * weights[has_enough]).max(initial=1.0)
+
+    def _short_scores(self, lists: np.ndarray, weights: np.ndarray, needed: float) -> np.ndarray:
+        """What short lists give each document. It is exact for all that reach ``needed``."""
+        peaks, counts = np.ceil(self._list_maxima[lists] * weights), self._block_counts[lists]
+        blocks, weights = ranges(self._first_blocks[lists], counts), np.repeat(weights, counts)
+        of_others = np.repeat(peaks.sum() - peaks, counts)
+        may_reach = np.ceil(self._block_maxima[blocks] * weights) + of_others >= needed
+        blocks, weights = blocks[may_reach], weights[may_reach]
+        places = ranges(self._block_starts[blocks], self._block_sizes[blocks])
+        shares = np.repeat(weights, self._block_sizes[blocks]) * self._impacts[places]
+        self.read += len(places)
+        return np.bincount(self._docs[places], np.ceil(shares), len(self._by_document))
+
 
 def _threshold(best: Ranking, k: int) -> float:
     """The least score that may enter. An equal score may, since it can have a smaller id."""
