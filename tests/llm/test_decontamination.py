@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.comparing import plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, plain_words, prose, table
 from tierlake.llm.decontamination import find_contamination, longest_matches, remove_contaminated
 from tierlake.llm.suffix_array import SuffixArray
@@ -75,6 +76,18 @@ def test_contamination_equals_brute_force(spark, corpus, sizes):
         assert row.n_hit == len(hit)
 
 
+def test_a_benchmark_of_many_parts_takes_one_pass_and_no_broadcast(spark, monkeypatch):
+    broadcasts, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda value: broadcasts.append(value) or broadcast(value)
+    )
+    benchmark = table(spark, [(1, "a b c"), (2, "c d"), (3, "y z")], ITEM)
+    found = find_contamination(documents(spark, ["a b c d e"]), benchmark, part_bytes=4)
+    assert not broadcasts and plan_of(found).count("MapInArrow (") == 1
+    row = found.first()
+    assert (row.n_hit, row.item_ids, row.longest_match) == (4, ["1", "2"], 3)
+
+
 def test_exactly_the_affected_documents_are_removed(spark, corpus):
     texts, items = corpus
     kept = remove_contaminated(documents(spark, texts), table(spark, items, ITEM))

@@ -4,25 +4,30 @@ Each task builds a suffix array over one shard of training text at a time and bi
 suffix of the benchmark in it. A suffix whose longest match fills a window is then expanded to all
 its occurrences. A document lies within one shard, so its text is never shuffled.
 
-The benchmark is measured and travels in parts of bounded size; each part is one pass over the
-corpus. Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
+Tasks write the benchmark to shared storage in parts of bounded size, and each shard takes all parts
+through its one suffix array, so the corpus is read once however large the benchmark is.
+
+Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import bounds_of, distinct_pairs, owners_of, ranges, run_starts, to_lists
 from tierlake.llm.documents import Batches, distinct_documents, map_text_blocks, without_documents
+from tierlake.llm.mapped import map_arrays, write_arrays
+from tierlake.llm.parcels import map_buckets
+from tierlake.llm.shipping import ship_library
 from tierlake.llm.suffix_array import END, Sequences, SuffixArray
 from tierlake.llm.words import Separators, split_words
+from tierlake.sources.scratch import scratch_until_exit
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 * 1024 * 1024
@@ -33,6 +38,7 @@ _HIT_SCHEMA = (
     "spans array<struct<start: long, end: long>>"
 )
 _MATCH_SCHEMA = "item_id string, item_word long, n_words long, doc_id long, doc_word long"
+_ITEM_IDS = pa.schema({"item_id": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -80,8 +86,8 @@ def find_contamination(
     """
     texts = distinct_documents(docs, "text")
     report = partial(_hits, window=window)
-    passes = _search(texts, benchmark, report, _HIT_SCHEMA, shard_bytes, part_bytes)
-    hits = passes[0] if len(passes) == 1 else _merged(reduce(DataFrame.union, passes))
+    reports, parts = _search(texts, benchmark, report, _HIT_SCHEMA, shard_bytes, part_bytes)
+    hits = reports if parts == 1 else _merged(reports)
     zero = F.lit(0).cast("long")
     n_hit = F.aggregate("spans", zero, lambda words, span: words + span["end"] - span["start"])
     return hits.withColumn("n_hit", n_hit).withColumn(
@@ -98,8 +104,8 @@ def remove_contaminated(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     report = partial(_hit_ids, window=window)
-    passes = _search(texts, benchmark, report, "doc_id long", SHARD_BYTES, BENCHMARK_PART_BYTES)
-    return without_documents(docs, reduce(DataFrame.union, passes))
+    hit_ids, _ = _search(texts, benchmark, report, "doc_id long", SHARD_BYTES, BENCHMARK_PART_BYTES)
+    return without_documents(docs, hit_ids)
 
 
 def longest_matches(
@@ -116,9 +122,9 @@ def longest_matches(
     """
     texts = distinct_documents(docs, "text")
     report = partial(_best_per_item, min_words=max(min_words, 1))
-    passes = _search(texts, benchmark, report, _MATCH_SCHEMA, shard_bytes, part_bytes)
+    matches, _ = _search(texts, benchmark, report, _MATCH_SCHEMA, shard_bytes, part_bytes)
     best = F.max(F.struct("n_words", "item_word", "doc_id", "doc_word")).alias("best")
-    return reduce(DataFrame.union, passes).groupBy("item_id").agg(best).select("item_id", "best.*")
+    return matches.groupBy("item_id").agg(best).select("item_id", "best.*")
 
 
 def _search(
@@ -128,33 +134,60 @@ def _search(
     schema: str,
     shard_bytes: int,
     part_bytes: int,
-) -> list[DataFrame]:
-    """For each part of the benchmark, the reports of all shards."""
+) -> tuple[DataFrame, int]:
+    """The report of each shard on each part of the benchmark, and the number of parts."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     parts = math.ceil((size or 1) / part_bytes)
-    passes = []
-    for number in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).toArrow()
-        shared = texts.sparkSession.sparkContext.broadcast(part)
-        work = partial(_search_shards, benchmark=shared, report=report)
-        passes.append(map_text_blocks(texts, work, schema, shard_bytes))
-    return passes
+    folder = _write_parts(items, parts)
+    work = partial(_search_shards, folder=folder, parts=parts, report=report)
+    return map_text_blocks(texts, work, schema, shard_bytes), parts
+
+
+def _write_parts(items: DataFrame, parts: int) -> str:
+    """Write the items, with their own suffix arrays, as numbered files; say in which folder."""
+    spark = items.sparkSession
+    folder = scratch_until_exit(spark, "benchmark")
+
+    def write(part: pa.Table) -> pa.Table:
+        rows = part.filter(part["text"].is_valid())
+        item_ids = pa.record_batch([rows["item_id"].combine_chunks()], schema=_ITEM_IDS)
+        texts = _sequences(rows["text"].combine_chunks())
+        arrays = {
+            "item_ids": np.frombuffer(item_ids.serialize(), np.uint8),
+            "tokens": texts.tokens,
+            "counts": texts.counts,
+            "order": SuffixArray(texts.tokens).order,
+        }
+        return pa.table({"bytes": [write_arrays(f"{folder}/{part['bucket'][0]}.arrow", arrays)]})
+
+    ship_library(spark)
+    dealt = items.withColumn("bucket", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    # A row without a text makes sure that a part is written even if it gets no item.
+    padded = dealt.unionByName(spark.range(parts).toDF("bucket"), allowMissingColumns=True)
+    map_buckets(padded, write, "bytes long").count()
+    return folder
+
+
+def _sequences(texts: pa.Array) -> Sequences:
+    return Sequences.of(split_words(texts, Separators.NOT_ALPHANUMERIC))
 
 
 def _search_shards(
-    shards: Batches, benchmark: Broadcast, report: Callable[[_Search], pa.RecordBatch]
+    shards: Batches, folder: str, parts: int, report: Callable[[_Search], pa.RecordBatch]
 ) -> Batches:
-    item_ids, item_texts = (column.combine_chunks() for column in benchmark.value.columns)
-    items = Sequences(split_words(item_texts, Separators.NOT_ALPHANUMERIC))
-    item_index, suffixes = SuffixArray(items.tokens), np.flatnonzero(items.tokens != END)
     for shard in shards:
-        docs = Sequences(split_words(shard["text"], Separators.NOT_ALPHANUMERIC))
+        doc_ids, docs = shard["doc_id"], _sequences(shard["text"])
         index = SuffixArray(docs.tokens)
-        matches = index.longest_matches(items.tokens, suffixes)
-        yield report(
-            _Search(shard["doc_id"], docs, index, item_ids, items, item_index, suffixes, *matches)
-        )
+        for part in (map_arrays(f"{folder}/{number}.arrow") for number in range(parts)):
+            item_ids = pa.ipc.read_record_batch(pa.py_buffer(part["item_ids"]), _ITEM_IDS)[0]
+            items = Sequences(part["tokens"], part["counts"])
+            item_index = SuffixArray(items.tokens, part["order"])
+            suffixes = np.flatnonzero(items.tokens != END)
+            matches = index.longest_matches(items.tokens, suffixes)
+            yield report(
+                _Search(doc_ids, docs, index, item_ids, items, item_index, suffixes, *matches)
+            )
 
 
 def _occurring_windows(search: _Search, window: int) -> _Windows:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tierlake.llm.arrays import run_starts
+from tierlake.llm.arrays import bounds_of, run_starts
 from tierlake.llm.words import Words
 
 # Follows every text and matches nothing, not even itself.
@@ -14,10 +14,13 @@ _COMPARED_AT_ONCE = 1 << 21
 class Sequences:
     """Texts as one array of ``tokens``, in which each is followed by :data:`END`."""
 
-    def __init__(self, words: Words) -> None:
-        self.tokens = np.insert(words.hashes() | np.uint64(1), words.bounds[1:], END)
-        self.counts = words.counts
-        self.starts = words.bounds[:-1] + np.arange(len(self.counts))
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray) -> None:
+        self.tokens, self.counts = tokens, counts
+        self.starts = bounds_of(counts + 1)[:-1]
+
+    @classmethod
+    def of(cls, words: Words) -> "Sequences":
+        return cls(np.insert(words.hashes() | np.uint64(1), words.bounds[1:], END), words.counts)
 
     def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For places in ``tokens``, the number of the text and of the word within it."""
@@ -31,9 +34,9 @@ class SuffixArray:
     A pattern is a place in another array of tokens, and runs to the end of its text.
     """
 
-    def __init__(self, tokens: np.ndarray) -> None:
+    def __init__(self, tokens: np.ndarray, order: np.ndarray | None = None) -> None:
         self.tokens = tokens
-        self.order = _sorted_suffixes(tokens)
+        self.order = _sorted_suffixes(tokens) if order is None else order
 
     def longest_matches(
         self, patterns: np.ndarray, starts: np.ndarray
