@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import asdict
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, prose, spaced_words
-from tierlake.llm import jobs
+from tierlake.llm import jobs, language_model
 from tierlake.llm.elias_fano import EliasFano, encode
 from tierlake.llm.language_model import LanguageModel, score_texts, train_language_model
 from tierlake.llm.ngram_trie import STEPS_PER_DECADE
@@ -83,6 +84,26 @@ def test_scores_equal_a_plain_model_within_quantisation(spark, tmp_path, order,
         assert tuple(routed[doc_id]) == pytest.approx(tuple(row))
 
 
+@pytest.mark.parametrize("mappable_share", [0, 0.5])
+def test_a_trie_too_large_to_map_is_not_walked_anew_for_each_part_of_the_texts(
+    spark, monkeypatch, mappable_share
+):
+    rng, walks = random.Random(10), spark.sparkContext.accumulator(0)
+    docs = documents(spark, [prose(rng, 150, 300) for _ in range(240)] + ODD_TEXTS)
+    model = train_language_model(docs, shard_nodes=500)
+
+    class CountingModel(LanguageModel):
+        def walk(self, trie, path):
+            walks.add(1)
+            return LanguageModel.walk(self, trie, path)
+
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BUCKET", 10_000)
+    limit = int(mappable_share * model.size_bytes)
+    routed = score_texts(docs.repartition(16), CountingModel(**asdict(model)), limit)
+    assert sorted(routed.collect()) == sorted(score_texts(docs, model).collect())
+    assert model.shards <= walks.value <= 4 * model.shards
+
+
 def test_a_passage_seen_once_scores_far_above_its_words_in_another_order(spark):
     words = [f"word{n}" for n in range(50)]
     texts = [" ".join(words), " ".join(reversed(words))]

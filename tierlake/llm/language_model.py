@@ -5,24 +5,26 @@ seen once included, so a text that was trained on scores far better than one tha
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
-from functools import cache, cached_property, lru_cache, partial
+from functools import cache, cached_property, lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm.arrays import find, ranges, run_starts, scramble
+from tierlake.llm.arrays import bounds_of, find, ranges, run_starts
 from tierlake.llm.documents import Batches, distinct_documents, map_text_blocks
 from tierlake.llm.mapped import map_arrays, write_arrays
 from tierlake.llm.ngram_counts import (
-    COUNTING_BLOCK_BYTES,
     END,
     NO_LABEL,
     START,
+    block_bytes_for,
     count_paths,
     count_tokens,
+    in_portions,
     pack_paths,
     path_columns,
     paths_of,
@@ -39,7 +41,7 @@ from tierlake.llm.ngram_trie import (
 from tierlake.llm.parcels import PARCEL_SCHEMA, by_bucket, map_buckets, pack, unpack
 from tierlake.llm.steps import stored_steps
 from tierlake.sources.folders import Folder
-from tierlake.sources.scratch import scratch_until_exit
+from tierlake.sources.scratch import materialize, scratch_until_exit
 
 ORDER = 3
 SHARD_NODES = 1_000_000
@@ -47,7 +49,8 @@ SPREAD_WORDS = 100_000
 MAX_MAPPED_BYTES = 1024**3
 
 _TEXT_BYTES_PER_BUCKET = 6 * 1024 * 1024
-_SCORING_BLOCK_BYTES = 4 * 1024 * 1024
+_SECTIONS = 128
+_SCORING_PASSES = 4
 _MANIFEST = "model.json"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -148,32 +151,44 @@ def score_texts(
     ``unigram_score``, the log probability under unigram counts that are each raised by a half.
 
     Within ``max_mapped_bytes`` every task maps the whole trie and nothing is shuffled. Beyond that
-    the paths travel to their shards and back, with the same result. A null text is empty. Rows
-    without an id are left out, and a repeated id counts once.
+    the paths travel to their shards and back, with the same result, which is then computed at once
+    and kept in working space. A null text is empty. Rows without an id are left out, and a repeated
+    id counts once.
     """
     texts = distinct_documents(docs, "text")
     if model.size_bytes <= max_mapped_bytes:
         score = partial(_score_in_place, model=model)
-        return map_text_blocks(texts, score, _SCORE_SCHEMA, _SCORING_BLOCK_BYTES)
-
-    def gather(parcels: pa.Table) -> pa.Table:
-        steps = model.order - 1
-        record = (np.int64, np.int32, np.int64) + (np.uint16,) * 2 * steps
-        doc_ids, places, counts, *codes = unpack(parcels, record)
-        order = np.lexsort((places, doc_ids))
-        codes = np.stack(codes)[:, order]
-        walks = Walks(counts[order], codes[:steps], codes[steps:])
-        return pa.table(_scores(doc_ids[order], walks, model))
-
-    walk = partial(_walk_parcels, model=model, buckets=_buckets_for(texts))
-    return (
-        map_text_blocks(texts, partial(_post_paths, model=model), PARCEL_SCHEMA)
+        return map_text_blocks(texts, score, _SCORE_SCHEMA, block_bytes_for(model.shards))
+
+    mappable_shards = max(model.shards * max_mapped_bytes // model.size_bytes, 1)
+    section_shards = int(min(math.ceil(model.shards / _SECTIONS), mappable_shards))
+    homes = _buckets_for(texts)
+    texts = texts.withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(homes)).cast("int"))
+    # The shuffles are several times the texts' size, so the disks hold those of one pass at a time.
+    passes = min(homes, _SCORING_PASSES)
+    parts = (texts.where(F.col("home") % passes == number) for number in range(passes))
+    with stored_steps(docs.sparkSession):
+        scores = [materialize(_score_by_shuffle(part, model, section_shards)) for part in parts]
+    return reduce(DataFrame.union, scores)
+
+
+def _score_by_shuffle(texts: DataFrame, model: LanguageModel, section_shards: int) -> DataFrame:
+    """Send paths to sections of consecutive shards, and what they find to their text's ``home``.
+
+    Texts set out together with the others of their home. A parcel is thus answered by about one
+    parcel, instead of falling apart into one for each of its documents.
+    """
+    together = texts.repartition("home").sortWithinPartitions("home")
+    post = partial(_post_paths, model=model, section_shards=section_shards)
+    walk = partial(_walk_parcels, model=model, section_shards=section_shards)
+    block_bytes = block_bytes_for(model.shards // section_shards)
+    answers = (
+        map_text_blocks(together, post, PARCEL_SCHEMA, block_bytes)
         .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(walk, PARCEL_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(gather, _SCORE_SCHEMA)
     )
+    return map_buckets(answers, partial(_score_answers, model=model), _SCORE_SCHEMA)
 
 
 def _buckets_for(texts: DataFrame) -> int:
@@ -203,7 +218,7 @@ def _write_shards(texts: DataFrame, roots: DataFrame, model: LanguageModel) -> D
     all_roots = roots.union(unused.withColumn("count", F.lit(0)))
     Folder(texts.sparkSession, model.folder).make()
     post = partial(_post_counted_paths, model=model)
-    parcels = map_text_blocks(texts, post, PARCEL_SCHEMA, COUNTING_BLOCK_BYTES).union(
+    parcels = map_text_blocks(texts, post, PARCEL_SCHEMA, block_bytes_for(model.shards)).union(
         all_roots.mapInArrow(partial(_post_roots, model=model), PARCEL_SCHEMA)
     )
     return map_buckets(parcels, write, "bytes long, root array<long>, successors array<long>")
@@ -239,35 +254,57 @@ def _spread_backoffs(written: DataFrame, frequent: DataFrame) -> list[list[int]]
     return np.column_stack([totals["root"].to_numpy(), codes]).tolist()
 
 
+def _walk_shards(
+    path: list[np.ndarray], model: LanguageModel, trie_of: Callable[[int], Trie]
+) -> Walks:
+    """Follow paths of any shards, with one walk for each shard."""
+    walks = Walks.nowhere(len(path[0]), model.order - 1)
+    for shard, places in by_bucket(model.shard_of(*path[:2])):
+        for whole, part in zip(walks, model.walk(trie_of(shard), [it[places] for it in path])):
+            whole[..., places] = part
+    return walks
+
+
 def _score_in_place(blocks: Batches, model: LanguageModel) -> Batches:
     trie_of = cache(model.open_shard)
     for block in blocks:
         path, bounds = paths_of(block["text"], model.order)
-        walks = Walks.nowhere(bounds[-1], model.order - 1)
-        for shard, places in by_bucket(model.shard_of(*path[:2])):
-            for whole, part in zip(walks, model.walk(trie_of(shard), [it[places] for it in path])):
-                whole[..., places] = part
+        walks = _walk_shards(path, model, trie_of)
         yield _scores(np.repeat(block["doc_id"].to_numpy(), np.diff(bounds)), walks, model)
 
 
-def _post_paths(blocks: Batches, model: LanguageModel) -> Batches:
-    """The path that begins at each token, with its document and place, in a parcel per shard."""
+def _post_paths(blocks: Batches, model: LanguageModel, section_shards: int) -> Batches:
+    """The path that begins at each token, with where it comes from, in a parcel per section."""
     for block in blocks:
         path, bounds = paths_of(block["text"], model.order)
-        doc_ids = np.repeat(block["doc_id"].to_numpy(), np.diff(bounds))
-        places = ranges(np.zeros(len(block), np.int64), np.diff(bounds)).astype(np.int32)
-        yield pack(model.shard_of(*path[:2]), [doc_ids, places, *path])
+        sizes = np.diff(bounds)
+        homes, doc_ids = (np.repeat(block[name].to_numpy(), sizes) for name in ("home", "doc_id"))
+        places = ranges(np.zeros_like(sizes), sizes).astype(np.int32)
+        yield pack(model.shard_of(*path[:2]) // section_shards, [homes, doc_ids, places, *path])
 
 
-def _walk_parcels(batches: Batches, model: LanguageModel, buckets: int) -> Batches:
-    """Walk each parcel's paths in its shard, and address what they find to their documents."""
-    trie_of = lru_cache(1)(model.open_shard)
-    record = (np.int64, np.int32, *path_columns(model.order).values())
+def _walk_parcels(batches: Batches, model: LanguageModel, section_shards: int) -> Batches:
+    """Walk the paths of many parcels at a time, and address what they find to their homes."""
+    trie_of = lru_cache(section_shards)(model.open_shard)
+    record = (np.int32, np.int64, np.int32, *path_columns(model.order).values())
     for parcels in batches:
-        for row, shard in enumerate(parcels["bucket"].to_pylist()):
-            doc_ids, places, *path = unpack(parcels.slice(row, 1), record)
-            counts, backoffs, shares = model.walk(trie_of(shard), path)
-            yield pack(scramble(doc_ids) % buckets, [doc_ids, places, counts, *backoffs, *shares])
+        for portion in in_portions(parcels):
+            homes, doc_ids, places, *path = unpack(portion, record)
+            counts, backoffs, shares = _walk_shards(path, model, trie_of)
+            yield pack(homes, [doc_ids, places, counts, *backoffs, *shares])
+
+
+def _score_answers(parcels: pa.Table, model: LanguageModel) -> pa.Table:
+    """Put the walks of a home's documents back in the order of their tokens, and score them."""
+    steps = model.order - 1
+    record = (np.int64, np.int32, np.int64) + (np.uint16,) * 2 * steps
+    doc_ids, places, counts, *codes = unpack(parcels, record)
+    documents, sizes = np.unique(doc_ids, return_counts=True)
+    order = np.empty(len(places), np.int64)
+    order[bounds_of(sizes)[np.searchsorted(documents, doc_ids)] + places] = np.arange(len(places))
+    codes = np.stack([column[order] for column in codes])
+    walks = Walks(counts[order], codes[:steps], codes[steps:])
+    return pa.table(_scores(np.repeat(documents, sizes), walks, model))
 
 
 def _scores(doc_ids: np.ndarray, walks: Walks, model: LanguageModel) -> pa.RecordBatch:

@@ -5,7 +5,7 @@ to Z lower-cased. An n-gram is a path: a ``root``, the 63-bit key of its first t
 further token a label of 32 bits, which need only tell it from the other successors of its context.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,11 +19,26 @@ from tierlake.llm.words import Separators, split_words
 
 START, END = 1, 2
 NO_LABEL = -1
-COUNTING_BLOCK_BYTES = 4 * 1024 * 1024
 
+_LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 * 1024 * 1024, 16 * 1024 * 1024
+_BLOCK_BYTES_PER_BUCKET = 16 * 1024
 _RECORDS_AT_ONCE = 1_000_000
 
 
+def block_bytes_for(buckets: int) -> int:
+    """How much text to take at once when its tokens are dealt out to so many buckets.
+
+    Each share has a fixed cost, so blocks grow with the buckets as far as memory allows.
+    """
+    return min(max(buckets * _BLOCK_BYTES_PER_BUCKET, _LEAST_BLOCK_BYTES), _MOST_BLOCK_BYTES)
+
+
+def in_portions(parcels: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+    """Runs of consecutive parcels, each with about as many records as may be unpacked at once."""
+    starts = run_starts(parcels["records"].to_numpy().cumsum() // _RECORDS_AT_ONCE).tolist()
+    return (parcels[start:end] for start, end in zip(starts, [*starts[1:], len(parcels)]))
+
+
 def paths_of(texts: pa.Array, length: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The columns of the path that begins at each token, and the bounds of the texts' tokens.
 
@@ -50,7 +65,7 @@ def count_tokens(texts: DataFrame, buckets: int) -> DataFrame:
         return pa.table({"root": roots, "count": counts})
 
     post = partial(_post_tokens, buckets=buckets)
-    parcels = map_text_blocks(texts, post, PARCEL_SCHEMA, COUNTING_BLOCK_BYTES)
+    parcels = map_text_blocks(texts, post, PARCEL_SCHEMA, block_bytes_for(buckets))
     return map_buckets(parcels, total, "root long, count long")
 
 
@@ -81,10 +96,9 @@ def unpack_paths(parcels: pa.Table, length: int) -> tuple[list[np.ndarray], np.n
     Parcels are added up a few at a time, so paths that many blocks repeat don't pile up unpacked.
     """
     record = [*path_columns(length).values(), np.uint8, np.int64]
-    starts = run_starts(parcels["records"].to_numpy().cumsum() // _RECORDS_AT_ONCE).tolist()
     *path, counts = np.empty((length + 1, 0), np.int64)
-    for start, end in zip(starts, [*starts[1:], len(parcels)]):
-        roots, *labels, depths, more = unpack(parcels[start:end], record)
+    for portion in in_portions(parcels):
+        roots, *labels, depths, more = unpack(portion, record)
         path = list(map(np.append, path, [roots, *_ended(labels, depths)]))
         path, counts = _added_up(path, np.append(counts, more))
     return path, counts
