@@ -22,6 +22,7 @@ from tierlake.plans.schemas import BRONZE_TRIP, DOUBLE, STORED_TRIP, struct_of
 from tierlake.plans.trips import TRIPS
 from tierlake.streaming.job import StreamJob
 from tierlake.streaming.replay import replay_by_day
+from tierlake.tables import merge as merging
 from tierlake.tables import versioned
 from tierlake.tables.history import file_day
 from tierlake.tables.lake import Lake
@@ -53,6 +54,30 @@ def daily(spark, lake) -> VersionedTable:
     return table
 
 
+@pytest.fixture
+def large_batch_dir(tmp_path) -> str:
+    """Stored trips, a day of reports with 5 MB of made-up ids, and a day with one report."""
+    trips = [f"{number:01000d}" for number in range(5003)]
+    stored = [report(trip, march(1 + number), march(1)) for number, trip in enumerate(trips[:6])]
+    reports = [report(trip, march(5), march(7), passenger_count=1) for trip in trips[3:]]
+    reports.append(report(trips[-1], march(8), march(8), passenger_count=2))
+    return write_tables(tmp_path, trip_history=stored, bronze_trips=reports)
+
+
+@pytest.fixture
+def matched_by_broadcast(monkeypatch) -> list[bool]:
+    """For each merge, whether the plan that matches its batch with the table has a broadcast."""
+    found, match = [], merging._winners
+
+    def watched(*arguments):
+        winners = match(*arguments)
+        found.append("BroadcastExchange" in plan_of(winners))
+        return winners
+
+    monkeypatch.setattr(merging, "_winners", watched)
+    return found
+
+
 def numbers(spark, *bounds):
     return spark.range(*bounds, numPartitions=1)
 
@@ -227,6 +252,29 @@ def test_a_merge_replaces_only_strictly_older_rows(spark, table):
     assert sorted(table.read().collect()) == before
 
 
+def test_a_stream_broadcasts_the_ids_of_small_batches_only(
+    spark, large_batch_dir, matched_by_broadcast
+):
+    trips = jobs.silver_upsert_stream(spark, large_batch_dir)
+    assert_matches_sql(trips, large_batch_dir, maintenance_sql.MERGED_TRIPS_WITH_WRITES)
+    assert matched_by_broadcast == [False, True]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1])
+def test_a_rewrite_broadcasts_only_replaced_keys_that_fit(
+    spark, table, monkeypatch, broadcast_bytes
+):
+    table.append(keyed(spark, ("a", 1, 1.0), ("b", 1, 1.0), (None, 1, 1.0)).coalesce(1))
+    plans, commit = [], table.commit
+    monkeypatch.setattr(table, "commit", lambda it: plans.append(plan_of(it.rows)) or commit(it))
+    monkeypatch.setattr(merging, "SMALL_BATCH_KEY_BYTES", 0)
+    monkeypatch.setattr(merging, "BROADCAST_BYTES", broadcast_bytes)
+    merge_newer(table, keyed(spark, ("b", 2, 2.0), ("c", 2, 2.0), (None, 2, 2.0)), "key", "time")
+    merged = Counter(map(tuple, table.read().select("key", "time").collect()))
+    assert merged == Counter([("a", 1), ("b", 2), ("c", 2), (None, 1), (None, 2)])
+    assert ["BroadcastExchange" in plan for plan in plans] == [broadcast_bytes == 1]
+
+
 def test_a_merge_rewrites_and_a_refresh_opens_only_the_days_affected(spark, lake):
     stored = [report(f"{day}/{n}", march(day, n), march(day)) for day in (1, 2, 3) for n in (0, 1)]
     silver = replace_silver(lake, TRIPS, frame(spark, "trip_history", stored).repartition(4))

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.operators.lookups import BROADCAST_BYTES
 from tierlake.operators.pruning import on_days_of
 from tierlake.sources.scratch import materialized
 from tierlake.tables.days import gathered_by_day
@@ -19,6 +20,8 @@ from tierlake.tables.versioned import Change, CommitConflict, Ticket, VersionedT
 
 MERGE_COLUMNS = ("merge_action", "merge_count")
 ATTEMPTS = 3
+# A batch with more bytes of keys is matched by shuffle, so that they don't pass through the driver.
+SMALL_BATCH_KEY_BYTES = 4 * 1024 * 1024
 
 
 def times_merged(stored: DataFrame) -> Column:
@@ -51,14 +54,14 @@ def merge_newer(
         stored = table.read(base.version)
         searched = on_days_of(stored, candidates, fixed_time) if fixed_time else stored
         with materialized(_winners(searched, candidates, key, time_column)) as winners:
-            files = [path for (path,) in winners.select("_file").dropna().distinct().collect()]
-            kept = table.read_files(files, base).join(winners, key, "left_anti")
+            files, replaced = _replaced(winners, key)
+            kept = table.read_files(files, base).join(replaced, key, "left_anti")
             rows = kept.select(*stored.columns).unionByName(winners.drop("_file"), True)
             by_day = gathered_by_day(rows, base.day_column)
             change = Change("merge", by_day, removes=files, schema=rows.schema)
             return table.commit(replace(change, based_on=base.version, ticket=ticket, note=note))
 
-    # Knowing their real size lets Spark match a small batch without shuffling the table.
+    # The candidates are read several times: to be measured, to be matched, and in every attempt.
     with materialized(candidates) as written:
         return _retrying(table, partial(attempt, candidates=written))
 
@@ -66,10 +69,12 @@ def merge_newer(
 def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: str) -> DataFrame:
     """The candidates that change the table, each with the ``_file`` of the row it replaces."""
     rival = F.struct(time_column, times_merged(stored).alias("merges"), "_metadata.file_path")
-    rivals = stored.select(key, rival.alias("_rival")).join(candidates, key, "left_semi")
+    rivals = stored.select(key, rival.alias("_rival"))
+    if candidates.agg(_key_bytes(key)).first()[0] <= SMALL_BATCH_KEY_BYTES:
+        rivals = rivals.join(F.broadcast(candidates.select(key)), key, "left_semi")
     is_new = F.col("_rival").isNull()
     return (
-        candidates.join(rivals, key, "left")
+        candidates.join(rivals.hint("merge"), key, "left")
         .where(is_new | (F.col(time_column) > F.col("_rival")[time_column]))
         .select(
             *candidates.columns,
@@ -80,6 +85,19 @@ def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: st
     )
 
 
+def _replaced(winners: DataFrame, key: str) -> tuple[list[str], DataFrame]:
+    """The files that lose rows to the winners, and those rows' keys, to be broadcast if few."""
+    updates = winners.where(F.col("_file").isNotNull())
+    sizes = dict(updates.groupBy("_file").agg(_key_bytes(key)).collect())
+    join = "broadcast" if sum(sizes.values()) <= BROADCAST_BYTES else "merge"
+    return list(sizes), updates.select(key).hint(join)
+
+
+def _key_bytes(key: str) -> Column:
+    """The real size of the keys. Spark's estimate takes every string for a short one."""
+    return F.coalesce(F.sum(F.octet_length(F.col(key).cast("string"))), F.lit(0))
+
+
 def insert_missing(table: VersionedTable, candidates: DataFrame, key: str) -> DataFrame:
     """Append, in one commit, the candidates whose key isn't stored; return them as stored."""
 
