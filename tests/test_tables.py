@@ -294,6 +294,14 @@ def test_all_versions_are_summarised_from_one_scan(spark, awkward_dir):
     assert plan_of(jobs.silver_time_travel(spark, awkward_dir)).count(") Scan parquet") == 1
 
 
+def test_versions_are_built_without_broadcasting_the_ids_of_a_large_day(
+    spark, large_batch_dir, matched_by_broadcast
+):
+    versions = jobs.silver_time_travel(spark, large_batch_dir)
+    assert_matches_sql(versions, large_batch_dir, maintenance_sql.VERSION_SUMMARIES)
+    assert matched_by_broadcast == [False, True]
+
+
 @pytest.mark.parametrize("upkeep", ["compact", "expire"])
 def test_upkeep_never_brings_a_replaced_row_back(spark, lake, upkeep):
     def row(time: int, at: datetime):
