@@ -1,6 +1,7 @@
 """Stored tables: atomic commits, past versions, merges and upkeep."""
 
 from collections import Counter
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
@@ -78,6 +79,16 @@ def matched_by_broadcast(monkeypatch) -> list[bool]:
     return found
 
 
+@pytest.fixture
+def small_results(spark) -> Iterator[None]:
+    """Make Spark fail every stage that collects or broadcasts more than 256 kB."""
+    conf = spark.sparkContext._conf
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "256k")
+    yield
+    conf.set("spark.driver.maxResultSize", before)
+
+
 def numbers(spark, *bounds):
     return spark.range(*bounds, numPartitions=1)
 
@@ -302,6 +313,29 @@ def test_versions_are_built_without_broadcasting_the_ids_of_a_large_day(
     assert matched_by_broadcast == [False, True]
 
 
+@pytest.mark.parametrize("stored_trips", [1, 600], ids=["new", "revised"])
+def test_versions_are_built_without_collecting_the_ids_of_small_days(
+    spark, tmp_path, small_results, stored_trips
+):
+    # 600 kB of made-up ids that don't compress.
+    trips = [Random(number).randbytes(500).hex() for number in range(600)]
+    stored = [report(trip, march(1), march(1)) for trip in trips[:stored_trips]]
+    reports = [report(trip, march(2), march(2), passenger_count=1) for trip in trips]
+    source_dir = write_tables(tmp_path, trip_history=stored, bronze_trips=reports)
+    versions = jobs.silver_time_travel(spark, source_dir)
+    assert_matches_sql(versions, source_dir, maintenance_sql.VERSION_SUMMARIES)
+
+
+@pytest.mark.parametrize("blocks", [1, 100], ids=["full filter", "sparse filter"])
+def test_a_merge_is_exact_whatever_its_filter_lets_through(spark, table, monkeypatch, blocks):
+    monkeypatch.setattr(merging, "blocks_for", lambda _: blocks)
+    table.append(numbers(spark, 1000).selectExpr("id as block", "1 as time"))
+    offers = numbers(spark, 0, 1200, 2).selectExpr("int(id) as block", "2 as time")
+    merge_newer(table, offers, "block", "time")
+    expected = dict.fromkeys(range(1000), 1) | dict.fromkeys(range(0, 1200, 2), 2)
+    assert sorted(table.read().select("block", "time").collect()) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("upkeep", ["compact", "expire"])
 def test_upkeep_never_brings_a_replaced_row_back(spark, lake, upkeep):
     def row(time: int, at: datetime):

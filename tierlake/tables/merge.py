@@ -2,6 +2,9 @@
 
 A merge rewrites only the files that hold a row which it replaces. In a table that is laid out by
 day, updates to recent rows therefore leave all earlier days alone.
+
+A merge never broadcasts keys, which would add up over a run of many merges. At most it broadcasts
+Bloom filters of them, so that only the stored rows that may match are shuffled to be compared.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.operators.bloom import blocks_for, build_filter, probe_filter
 from tierlake.operators.lookups import BROADCAST_BYTES
 from tierlake.operators.pruning import on_days_of
 from tierlake.sources.scratch import materialized
@@ -20,7 +24,7 @@ from tierlake.tables.versioned import Change, CommitConflict, Ticket, VersionedT
 
 MERGE_COLUMNS = ("merge_action", "merge_count")
 ATTEMPTS = 3
-# A batch with more bytes of keys is matched by shuffle, so that they don't pass through the driver.
+# A batch with more bytes of keys is matched by shuffle alone, without a filter.
 SMALL_BATCH_KEY_BYTES = 4 * 1024 * 1024
 
 
@@ -54,8 +58,7 @@ def merge_newer(
         stored = table.read(base.version)
         searched = on_days_of(stored, candidates, fixed_time) if fixed_time else stored
         with materialized(_winners(searched, candidates, key, time_column)) as winners:
-            files, replaced = _replaced(winners, key)
-            kept = table.read_files(files, base).join(replaced, key, "left_anti")
+            files, kept = _rewritten(table, base, winners, key)
             rows = kept.select(*stored.columns).unionByName(winners.drop("_file"), True)
             by_day = gathered_by_day(rows, base.day_column)
             change = Change("merge", by_day, removes=files, schema=rows.schema)
@@ -70,8 +73,9 @@ def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: st
     """The candidates that change the table, each with the ``_file`` of the row it replaces."""
     rival = F.struct(time_column, times_merged(stored).alias("merges"), "_metadata.file_path")
     rivals = stored.select(key, rival.alias("_rival"))
-    if candidates.agg(_key_bytes(key)).first()[0] <= SMALL_BATCH_KEY_BYTES:
-        rivals = rivals.join(F.broadcast(candidates.select(key)), key, "left_semi")
+    batch = candidates.agg(*_key_sizes(key)).first()
+    if batch["bytes"] <= SMALL_BATCH_KEY_BYTES:
+        rivals, _ = _screened(rivals, candidates, key, batch["keys"])
     is_new = F.col("_rival").isNull()
     return (
         candidates.join(rivals.hint("merge"), key, "left")
@@ -85,17 +89,48 @@ def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: st
     )
 
 
-def _replaced(winners: DataFrame, key: str) -> tuple[list[str], DataFrame]:
-    """The files that lose rows to the winners, and those rows' keys, to be broadcast if few."""
-    updates = winners.where(F.col("_file").isNotNull())
-    sizes = dict(updates.groupBy("_file").agg(_key_bytes(key)).collect())
-    join = "broadcast" if sum(sizes.values()) <= BROADCAST_BYTES else "merge"
-    return list(sizes), updates.select(key).hint(join)
-
-
-def _key_bytes(key: str) -> Column:
-    """The real size of the keys. Spark's estimate takes every string for a short one."""
-    return F.coalesce(F.sum(F.octet_length(F.col(key).cast("string"))), F.lit(0))
+def _rewritten(
+    table: VersionedTable, base: Commit, winners: DataFrame, key: str
+) -> tuple[list[str], DataFrame]:
+    """The files that lose rows to the winners, and the rows of those files that stay."""
+    updates = winners.where(F.col("_file").isNotNull()).select(key, "_file")
+
+    def unreplaced(rows: DataFrame) -> DataFrame:
+        # Spark would move an anti join ahead of the screening, and so shuffle every row.
+        paired = rows.join(updates.hint("merge"), key, "left")
+        return paired.where(F.col("_file").isNull()).select(*rows.columns)
+
+    losses = updates.groupBy("_file").agg(*_key_sizes(key)).collect()
+    files = [loss["_file"] for loss in losses]
+    stored = table.read_files(files, base)
+    if not files:
+        return files, stored
+    if sum(loss["bytes"] for loss in losses) > BROADCAST_BYTES:
+        return files, unreplaced(stored)
+    possible, others = _screened(stored, updates, key, sum(loss["keys"] for loss in losses))
+    return files, others.union(unreplaced(possible))
+
+
+def _screened(
+    rows: DataFrame, wanted: DataFrame, key: str, key_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys in ``wanted``, and those that surely have none."""
+    # Equal keys of different types, such as int and bigint, would hash differently.
+    common_type = rows.select(key).union(wanted.select(key)).schema[0].dataType
+    value = F.col(key).cast(common_type).alias("_value")
+    blocks = blocks_for(key_count)
+    bits = F.broadcast(build_filter(wanted.select(value), "_value", blocks))
+    # The prefix keeps the rows' columns apart from the filter's.
+    renamed = rows.select(*(F.col(name).alias(f"row_{name}") for name in rows.columns), value)
+    probed = probe_filter(renamed, "_value", bits, blocks, "_hit")
+    marked = probed.drop("_value").toDF(*rows.columns, "_hit")
+    return marked.where(F.col("_hit")).drop("_hit"), marked.where(~F.col("_hit")).drop("_hit")
+
+
+def _key_sizes(key: str) -> tuple[Column, Column]:
+    """The number and real size of the keys. Spark's estimate takes every string for a short one."""
+    size = F.coalesce(F.sum(F.octet_length(F.col(key).cast("string"))), F.lit(0))
+    return F.count(key).alias("keys"), size.alias("bytes")
 
 
 def insert_missing(table: VersionedTable, candidates: DataFrame, key: str) -> DataFrame:
