@@ -1,5 +1,6 @@
 """Stored tables: atomic commits, past versions, merges and upkeep."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -7,6 +8,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tierlake.maintenance.retraction import retract
 from tierlake.maintenance.upserts import backfill_trips, upsert_job, upsert_trips
 from tierlake.plans.schemas import BRONZE_TRIP, DOUBLE, STORED_TRIP, struct_of
 from tierlake.plans.trips import TRIPS
+from tierlake.session import preferring
 from tierlake.streaming.job import StreamJob
 from tierlake.streaming.replay import replay_by_day
 from tierlake.tables import merge as merging
@@ -79,6 +82,33 @@ def matched_by_broadcast(monkeypatch) -> list[bool]:
     return found
 
 
+@pytest.fixture
+def gathered_rows(monkeypatch) -> list[int]:
+    """For each merge, how many rows it shuffles to lay them out by day."""
+    found, gather = [], merging.gathered_by_day
+
+    def watched(rows, day_column):
+        found.append(rows.count())
+        return gather(rows, day_column)
+
+    monkeypatch.setattr(merging, "gathered_by_day", watched)
+    return found
+
+
+@pytest.fixture
+def scans_by_commit(monkeypatch) -> list[tuple[Change, Counter[str]]]:
+    """Each change that writes rows, with how often its plan scans each file of a table."""
+    found, commit = [], VersionedTable.commit
+
+    def watched(table, change):
+        if change.rows is not None:
+            found.append((change, table_scans(change.rows)))
+        return commit(table, change)
+
+    monkeypatch.setattr(VersionedTable, "commit", watched)
+    return found
+
+
 @pytest.fixture
 def small_results(spark) -> Iterator[None]:
     """Make Spark fail every stage that collects or broadcasts more than 256 kB."""
@@ -101,6 +131,18 @@ def live(table: VersionedTable) -> set[str]:
     return set(table.history.live_files(table.current()))
 
 
+def table_scans(rows) -> Counter[str]:
+    """How often a plan scans each file of a table, by its path within the table."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    paths = [
+        path
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName() == "LogicalRelation"
+        for path in leaf.relation().inputFiles()
+    ]
+    return Counter(re.findall(r"v\d{10}/rows/.*", "\n".join(paths)))
+
+
 def keyed(spark, *rows):
     return spark.createDataFrame(rows, "key string, time int, value double").coalesce(1)
 
@@ -336,6 +378,64 @@ def test_a_merge_is_exact_whatever_its_filter_lets_through(spark, table, monkeyp
     assert sorted(table.read().select("block", "time").collect()) == sorted(expected.items())
 
 
+def test_versions_are_built_with_one_pass_over_each_rewritten_file(
+    spark, tmp_path, scans_by_commit, gathered_rows
+):
+    stored = [report(f"{day}/{n}", march(day, n), march(day)) for day in (1, 2) for n in range(5)]
+    reports = [report(trip, march(2, 12), march(3)) for trip in ("1/3", "2/1", "new")]
+    source_dir = write_tables(tmp_path, trip_history=stored, bronze_trips=reports)
+    versions = jobs.silver_time_travel(spark, source_dir)
+    assert_matches_sql(versions, source_dir, maintenance_sql.VERSION_SUMMARIES)
+    merge, scans = scans_by_commit[-1]
+    assert len(merge.removes) == 2 and scans == Counter(merge.removes)
+    # The three reports and the four other trips of their day; nothing of the day before.
+    assert gathered_rows == [7]
+
+
+def test_a_merge_that_regathers_joins_the_rewritten_files_of_a_day(daily, gathered_rows):
+    offers = daily.read().where("id < 2").withColumn("at", F.lit(march(4)))
+    commit = merge_newer(daily, offers, "id", "at", regather=True)
+    assert sorted(map(file_day, commit.added)) == ["2025-03-01", "2025-03-04"]
+    assert gathered_rows == [24] and ids(daily.read()) == list(range(72))
+
+
+@pytest.mark.parametrize("case", ["usual", "orc", "too many places", "equal file ids"])
+def test_a_merge_drops_the_same_rows_by_place_and_by_key(spark, lake, monkeypatch, case):
+    if case == "too many places":
+        monkeypatch.setattr(merging, "MOST_PLACES", 1)
+    if case == "equal file ids":
+        place = merging._place
+        monkeypatch.setattr(merging, "_place", lambda it: (F.expr("0 as _file_id"), place(it)[1]))
+    table = VersionedTable(spark, f"{lake.data_dir}/t", "orc" if case == "orc" else "parquet")
+    table.append(keyed(spark, ("a", 1, 1.0), ("b", 1, 1.0), (None, 1, 1.0)))
+    table.append(keyed(spark, ("c", 1, 1.0), ("d", 1, 1.0), ("e", None, 1.0)))
+    merge_newer(table, keyed(spark, *((key, 2, 2.0) for key in (*"ade", None))), "key", "time")
+    assert Counter(map(tuple, table.read().select("key", "time").collect())) == Counter(
+        [("a", 2), ("b", 1), ("c", 1), ("d", 2), ("e", None), (None, 1), (None, 2)]
+    )
+
+
+def test_a_repeated_key_loses_all_its_rows_in_the_rewritten_files(spark, table):
+    table.append(keyed(spark, ("a", 1, 1.0), ("a", 9, 1.0), ("b", 1, 1.0), ("b", 1, 1.0)))
+    table.append(keyed(spark, ("a", 8, 1.0), ("c", 1, 1.0), ("c", 1, 1.0)))
+    merge_newer(table, keyed(spark, ("a", 2, 2.0), ("b", 2, 2.0)), "key", "time")
+    merged = sorted(map(tuple, table.read().select("key", "time").collect()))
+    assert merged == [("a", 2), ("a", 8), ("b", 2), ("b", 2), ("c", 1), ("c", 1)]
+
+
+def test_places_hold_when_a_merge_skips_row_groups(spark, table):
+    def rows(*bounds: int, time: int):
+        at = "timestamp_seconds(id * 60) as at"
+        return numbers(spark, *bounds).selectExpr("id", at, f"{time} as time")
+
+    with preferring(spark, {"parquet.block.size": "1024"}):
+        [path] = table.append(rows(6000, time=1)).added
+    assert pq.read_metadata(Path(table.path, path)).num_row_groups > 4
+    merge_newer(table, rows(5000, 6000, 7, time=2), "id", "time", fixed_time="at")
+    assert ids(table.read()) == list(range(6000))
+    assert ids(table.read().where("time = 2")) == list(range(5000, 6000, 7))
+
+
 @pytest.mark.parametrize("upkeep", ["compact", "expire"])
 def test_upkeep_never_brings_a_replaced_row_back(spark, lake, upkeep):
     def row(time: int, at: datetime):

silver_time_travel: rewrite merged files in one pass

Symptom: Every merge read the files it rewrites twice, then shuffled all their rows, although each file already holds a single day.
Evidence: At ten times sf0.1, the two scans made up 5.1 million of 12.8 million rows read, and the rewrites 447 of 568 MB shuffled.
Fix: Note where each replaced row lies while matching, drop it by that place in one scan, and shuffle only the days that also get new rows. Repeated ids, ORC tables and merges that replace over 250,000 rows still go by key, as does silver_compaction, whose report depends on the file layout.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1082 -> 478 s, shuffle 7.68 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 6.66 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 3378 -> 1562 s, shuffle 46.00 -> 27.68 GB, spill 0.00 -> 0.00 GB, read 62.67 -> 39.74 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 370 -> 321 MB; with hot keys, at 1 GB of input CPU 584 -> 459 s, shuffle 7.66 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 6.66 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -158,7 +158,7 @@ def silver_compaction(
 ) -> DataFrame:
     """Merge bronze into silver and compact each day; report every version's files and trips."""
     silver = _stored_silver(Lake.scratch(spark), source_dir)
-    upsert_trips(silver, read_input(spark, source_dir, "bronze_trips"))
+    upsert_trips(silver, read_input(spark, source_dir, "bronze_trips"), regather=True)
     compact(silver, [TRIPS.event_time, TRIPS.key], target_bytes)
     per_file = _files_of_versions(silver, F.count("*").alias("trips"))
     return per_file.groupBy("version_no", "operation").agg(

@@ -34,12 +34,14 @@ def upsert_trips(
     ticket: Ticket | None = None,
     note: str | None = None,
     by_pickup_day: bool = False,
+    regather: bool = False,
 ) -> Commit | None:
     """Merge bronze rows into silver, in the columns it has, so that a trip's latest report wins.
 
     ``by_pickup_day`` looks for a stored trip only on the day of its pickup, so that a merge reads
     a few days of the table instead of all its ids. That is exact as long as every stored pickup
     time is the one that went into the trip's id, as it is for rows landed by the bronze job.
+    ``regather`` is as in :func:`merge_newer`.
     """
     is_delta = isinstance(silver, DeltaTable)
     stored = silver.read().columns if is_delta else silver.current().columns
@@ -48,7 +50,9 @@ def upsert_trips(
     if is_delta:
         return silver.merge_newer(candidates, TRIPS.key, TRIPS.event_time)
     fixed_time = "pickup_ts_parsed" if by_pickup_day else None
-    return merge_newer(silver, candidates, TRIPS.key, TRIPS.event_time, ticket, note, fixed_time)
+    return merge_newer(
+        silver, candidates, TRIPS.key, TRIPS.event_time, ticket, note, fixed_time, regather
+    )
 
 
 def upsert_job(lake: Lake, bronze: Source | None = None, by_pickup_day: bool = False) -> StreamJob:

@@ -4,14 +4,15 @@ A merge rewrites only the files that hold a row which it replaces. In a table th
 day, updates to recent rows therefore leave all earlier days alone.
 
 A merge never broadcasts keys, which would add up over a run of many merges. At most it broadcasts
-Bloom filters of them, so that only the stored rows that may match are shuffled to be compared.
+Bloom filters of them, so that only the stored rows that may match are shuffled to be compared, and
+the places of the rows that it replaces, so that their files are rewritten in one pass.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tierlake.operators.bloom import blocks_for, build_filter, probe_filter
@@ -20,12 +21,23 @@ from tierlake.operators.pruning import on_days_of
 from tierlake.sources.scratch import materialized
 from tierlake.tables.days import gathered_by_day
 from tierlake.tables.history import Commit, without
-from tierlake.tables.versioned import Change, CommitConflict, Ticket, VersionedTable, source_file
+from tierlake.tables.versioned import (
+    Change,
+    CommitConflict,
+    Ticket,
+    VersionedTable,
+    day_of,
+    source_file,
+)
 
 MERGE_COLUMNS = ("merge_action", "merge_count")
 ATTEMPTS = 3
 # A batch with more bytes of keys is matched by shuffle alone, without a filter.
 SMALL_BATCH_KEY_BYTES = 4 * 1024 * 1024
+# So many places take about 16 MB as a broadcast. More replaced rows are dropped by key instead.
+MOST_PLACES = 250_000
+
+_PLACE = ("_file_id", "_row_no")
 
 
 def times_merged(stored: DataFrame) -> Column:
@@ -41,6 +53,7 @@ def merge_newer(
     ticket: Ticket | None = None,
     note: str | None = None,
     fixed_time: str | None = None,
+    regather: bool = False,
 ) -> Commit | None:
     """Insert candidates with new keys, and let the others replace strictly older stored rows.
 
@@ -50,6 +63,9 @@ def merge_newer(
 
     ``fixed_time`` names an instant that is the same in all rows of a key. Stored rows are then
     looked for only on the days that the candidates have, instead of in the whole table.
+
+    ``regather`` lays out the rows of all rewritten files afresh, also on days that get no new rows.
+    That joins a day's small files, at the price of a second scan and a shuffle of their rows.
     """
     if table.has_applied(ticket):
         return None
@@ -58,10 +74,8 @@ def merge_newer(
         stored = table.read(base.version)
         searched = on_days_of(stored, candidates, fixed_time) if fixed_time else stored
         with materialized(_winners(searched, candidates, key, time_column)) as winners:
-            files, kept = _rewritten(table, base, winners, key)
-            rows = kept.select(*stored.columns).unionByName(winners.drop("_file"), True)
-            by_day = gathered_by_day(rows, base.day_column)
-            change = Change("merge", by_day, removes=files, schema=rows.schema)
+            files, rows = _rewritten(table, base, winners, key, regather)
+            change = Change("merge", rows, removes=files, schema=rows.schema)
             return table.commit(replace(change, based_on=base.version, ticket=ticket, note=note))
 
     # The candidates are read several times: to be measured, to be matched, and in every attempt.
@@ -70,8 +84,12 @@ def merge_newer(
 
 
 def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: str) -> DataFrame:
-    """The candidates that change the table, each with the ``_file`` of the row it replaces."""
-    rival = F.struct(time_column, times_merged(stored).alias("merges"), "_metadata.file_path")
+    """The candidates that change the table, with the ``_file`` and place of the row each replaces.
+
+    A key that is stored more than once has no single place, so its ``_row_no`` is null.
+    """
+    merges = times_merged(stored).alias("merges")
+    rival = F.struct(time_column, merges, "_metadata.file_path", *_place(stored))
     rivals = stored.select(key, rival.alias("_rival"))
     batch = candidates.agg(*_key_sizes(key)).first()
     if batch["bytes"] <= SMALL_BATCH_KEY_BYTES:
@@ -79,36 +97,94 @@ def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: st
     is_new = F.col("_rival").isNull()
     return (
         candidates.join(rivals.hint("merge"), key, "left")
+        .withColumn("_copies", F.count("*").over(Window.partitionBy(key)))
         .where(is_new | (F.col(time_column) > F.col("_rival")[time_column]))
         .select(
             *candidates.columns,
             F.when(is_new, "inserted").otherwise("updated").alias("merge_action"),
             (F.coalesce("_rival.merges", F.lit(0)) + 1).alias("merge_count"),
             source_file("_rival.file_path").alias("_file"),
+            "_rival._file_id",
+            F.when(F.col("_copies") == 1, F.col("_rival._row_no")).alias("_row_no"),
         )
     )
 
 
+def _place(stored: DataFrame) -> tuple[Column, Column]:
+    """Where a row lies: a hash of its file's path, and its number there, which ORC doesn't give."""
+    is_numbered = "row_index" in stored.select("_metadata.*").columns
+    row_no = F.col("_metadata.row_index") if is_numbered else F.lit(None)
+    return F.hash("_metadata.file_path").alias("_file_id"), row_no.try_cast("int").alias("_row_no")
+
+
 def _rewritten(
-    table: VersionedTable, base: Commit, winners: DataFrame, key: str
+    table: VersionedTable, base: Commit, winners: DataFrame, key: str, regather: bool
 ) -> tuple[list[str], DataFrame]:
-    """The files that lose rows to the winners, and the rows of those files that stay."""
-    updates = winners.where(F.col("_file").isNotNull()).select(key, "_file")
+    """The files that lose rows, and what to write: their other rows and the winners."""
+    losses, days = _losses_and_days(winners, key, base.day_column)
+    files = [loss["_file"] for loss in losses]
+    updates = winners.where(F.col("_file").isNotNull())
+
+    def with_winners(kept: DataFrame) -> DataFrame:
+        rows = kept.unionByName(winners.drop("_file", *_PLACE), True)
+        return gathered_by_day(rows, base.day_column)
+
+    if regather or not _places_will_do(losses):
+        kept = _without_keys(table.read_files(files, base), updates, key, losses)
+        return files, with_winners(kept)
+    # A file holds one day already, so its rows are shuffled only if that day gets winners too.
+    growing = set(files).intersection(table.files_of_days(days, base))
+    moving, staying = (
+        _without_places(table.read_files(sorted(paths), base), updates)
+        for paths in (growing, set(files) - growing)
+    )
+    return files, with_winners(moving).unionByName(staying, True)
+
+
+def _losses_and_days(
+    winners: DataFrame, key: str, day_column: str | None
+) -> tuple[list[Row], set[str]]:
+    """The keys and places that each file loses, counted, and the days that the winners go to."""
+    day = day_of(winners, day_column) if day_column in winners.columns else F.lit(None)
+    groups = (
+        winners.withColumn("_day", day.cast("string"))
+        .groupingSets([["_file", "_file_id"], ["_day"]], "_file", "_file_id", "_day")
+        .agg(*_key_sizes(key), F.count("_row_no").alias("places"))
+        .collect()
+    )
+    return [it for it in groups if it["_file"]], {it["_day"] for it in groups if it["_day"]}
+
+
+def _places_will_do(losses: Sequence[Row]) -> bool:
+    """Whether each replaced row has a place that no other row shares, and all fit a broadcast."""
+    keys, size, places = (sum(it[name] for it in losses) for name in ("keys", "bytes", "places"))
+    ids_differ = len({loss["_file_id"] for loss in losses}) == len(losses)
+    return ids_differ and 0 < places == keys <= MOST_PLACES and size <= BROADCAST_BYTES
+
+
+def _without_places(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored rows other than those at the updates' places, from one scan and no shuffle."""
+    replaced = F.broadcast(updates.select(*_PLACE))
+    placed = stored.select("*", *_place(stored))
+    return placed.join(replaced, list(_PLACE), "left_anti").drop(*_PLACE)
+
+
+def _without_keys(
+    stored: DataFrame, updates: DataFrame, key: str, losses: Sequence[Row]
+) -> DataFrame:
+    """The stored rows other than those with the updates' keys, however many these are."""
 
     def unreplaced(rows: DataFrame) -> DataFrame:
         # Spark would move an anti join ahead of the screening, and so shuffle every row.
-        paired = rows.join(updates.hint("merge"), key, "left")
+        paired = rows.join(updates.select(key, "_file").hint("merge"), key, "left")
         return paired.where(F.col("_file").isNull()).select(*rows.columns)
 
-    losses = updates.groupBy("_file").agg(*_key_sizes(key)).collect()
-    files = [loss["_file"] for loss in losses]
-    stored = table.read_files(files, base)
-    if not files:
-        return files, stored
+    if not losses:
+        return stored
     if sum(loss["bytes"] for loss in losses) > BROADCAST_BYTES:
-        return files, unreplaced(stored)
+        return unreplaced(stored)
     possible, others = _screened(stored, updates, key, sum(loss["keys"] for loss in losses))
-    return files, others.union(unreplaced(possible))
+    return others.union(unreplaced(possible))
 
 
 def _screened(
