@@ -109,6 +109,15 @@ def scans_by_commit(monkeypatch) -> list[tuple[Change, Counter[str]]]:
     return found
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch) -> list[str]:
+    """The plan of each result that is collected."""
+    frames = type(spark.range(0))
+    found, collect = [], frames.collect
+    monkeypatch.setattr(frames, "collect", lambda it: found.append(plan_of(it)) or collect(it))
+    return found
+
+
 @pytest.fixture
 def small_results(spark) -> Iterator[None]:
     """Make Spark fail every stage that collects or broadcasts more than 256 kB."""
@@ -313,6 +322,27 @@ def test_a_stream_broadcasts_the_ids_of_small_batches_only(
     assert matched_by_broadcast == [False, True]
 
 
+def test_a_stream_measures_its_batches_without_reading_them_again(spark, tmp_path, collected_plans):
+    reports = [
+        report("a", march(2), march(2)),
+        report("a", march(3), march(3), fare_amount=-1.0),
+        *[report("b", march(4), march(4))] * 2,
+    ]
+    stored = [report("a", march(1), march(1))]
+    source_dir = write_tables(tmp_path, trip_history=stored, bronze_trips=reports)
+    trips = jobs.silver_upsert_stream(spark, source_dir)
+    # Each of the three batches only asks which files it has to rewrite.
+    assert len(collected_plans) == 3
+    assert_matches_sql(trips, source_dir, maintenance_sql.MERGED_TRIPS_WITH_WRITES)
+
+
+@pytest.mark.parametrize("offered", [0, 1], ids=["no rows", "null key"])
+def test_a_merge_without_any_key_still_commits(spark, table, offered):
+    table.append(keyed(spark, ("a", 1, 1.0), (None, 1, 1.0)))
+    commit = merge_newer(table, keyed(spark, (None, 2, 2.0)).limit(offered), "key", "time")
+    assert (commit.version, commit.removed, table.read().count()) == (1, [], 2 + offered)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1])
 def test_a_rewrite_broadcasts_only_replaced_keys_that_fit(
     spark, table, monkeypatch, broadcast_bytes

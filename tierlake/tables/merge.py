silver_upsert_stream: measure each batch while it is written

Symptom: Every micro-batch was written to working space and then read again, in a job of its own, only to count its ids.
Evidence: At ten times sf0.1, the six batches spent 6 scans, 12 stages and 172,479 rows read on that count.
Fix: Take the number and size of the ids as observed metrics of the write that already takes place.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 586 -> 468 s, shuffle 7.67 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 7.21 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 1910 -> 1566 s, shuffle 46.00 -> 27.68 GB, spill 0.00 -> 0.00 GB, read 65.98 -> 43.05 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 370 -> 321 MB; with hot keys, at 1 GB of input CPU 614 -> 474 s, shuffle 7.66 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 7.20 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -8,11 +8,11 @@ Bloom filters of them, so that only the stored rows that may match are shuffled
 the places of the rows that it replaces, so that their files are rewritten in one pass.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from tierlake.operators.bloom import blocks_for, build_filter, probe_filter
@@ -70,28 +70,31 @@ def merge_newer(
     if table.has_applied(ticket):
         return None
 
-    def attempt(base: Commit, candidates: DataFrame) -> Commit | None:
+    def attempt(base: Commit, candidates: DataFrame, batch: Mapping[str, int]) -> Commit | None:
         stored = table.read(base.version)
         searched = on_days_of(stored, candidates, fixed_time) if fixed_time else stored
-        with materialized(_winners(searched, candidates, key, time_column)) as winners:
+        with materialized(_winners(searched, candidates, key, time_column, batch)) as winners:
             files, rows = _rewritten(table, base, winners, key, regather)
             change = Change("merge", rows, removes=files, schema=rows.schema)
             return table.commit(replace(change, based_on=base.version, ticket=ticket, note=note))
 
-    # The candidates are read several times: to be measured, to be matched, and in every attempt.
-    with materialized(candidates) as written:
-        return _retrying(table, partial(attempt, candidates=written))
+    # Every attempt reads the candidates, so they are written once and measured on the way.
+    sizes = Observation()
+    with materialized(candidates.observe(sizes, *_key_sizes(key))) as written:
+        return _retrying(table, partial(attempt, candidates=written, batch=sizes.get))
 
 
-def _winners(stored: DataFrame, candidates: DataFrame, key: str, time_column: str) -> DataFrame:
+def _winners(
+    stored: DataFrame, candidates: DataFrame, key: str, time_column: str, batch: Mapping[str, int]
+) -> DataFrame:
     """The candidates that change the table, with the ``_file`` and place of the row each replaces.
 
-    A key that is stored more than once has no single place, so its ``_row_no`` is null.
+    A key that is stored more than once has no single place, so its ``_row_no`` is null. ``batch``
+    has the :func:`_key_sizes` of the candidates.
     """
     merges = times_merged(stored).alias("merges")
     rival = F.struct(time_column, merges, "_metadata.file_path", *_place(stored))
     rivals = stored.select(key, rival.alias("_rival"))
-    batch = candidates.agg(*_key_sizes(key)).first()
     if batch["bytes"] <= SMALL_BATCH_KEY_BYTES:
         rivals, _ = _screened(rivals, candidates, key, batch["keys"])
     is_new = F.col("_rival").isNull()
