@@ -583,6 +583,36 @@ def test_gold_refresh_equals_a_rebuild_and_spares_other_days(spark, lake):
     assert refresh_gold(lake, TRIPS).isEmpty() and gold.current().version == 1
 
 
+def test_a_merge_and_refresh_look_up_only_the_updates(spark, tmp_path, collected_plans):
+    stored = [report(trip, march(day), march(day)) for day, trip in enumerate("abc", start=1)]
+    reports = [report(trip, march(3, 5), march(4)) for trip in "ade"]
+    source_dir = write_tables(tmp_path, trip_history=stored, bronze_trips=reports)
+    gold = jobs.gold_incremental_refresh(spark, source_dir)
+    [lookup] = collected_plans
+    assert re.search(r"PartitionFilters: .*merge_action#\d+ = updated", lookup)
+    assert_matches_sql(gold, source_dir, maintenance_sql.REFRESHED_DEMAND)
+
+
+def test_a_refresh_counts_every_row_of_repeated_and_missing_ids(spark, tmp_path):
+    hours = [("a", 0), ("copied", 1), ("copied", 1), ("torn", 2), ("torn", 3), (None, 4), ("b", 5)]
+    stored = [report(trip, march(1, hour), march(1)) for trip, hour in hours]
+    reports = [report("a", march(2, 6), march(2))] * 2
+    source_dir = write_tables(tmp_path, trip_history=stored, bronze_trips=reports)
+    gold = records(jobs.gold_incremental_refresh(spark, source_dir).orderBy("hour_start"))
+    assert [group["trips"] for group in gold] == [2, 1, 1, 1, 1, 1]
+    assert [group["hour_start"].hour for group in gold if group["refreshed"]] == [2, 3, 4, 6]
+
+
+def test_a_refresh_refuses_changes_without_an_event_time(spark, lake):
+    dated, undated = (report(str(time), time, march(1)) for time in (march(1), None))
+    silver = replace_silver(lake, TRIPS, frame(spark, "trip_history", [dated]))
+    refresh_gold(lake, TRIPS)
+    silver.append(frame(spark, "trip_history", [undated]))
+    with pytest.raises(ValueError, match="without event_ts_parsed"):
+        refresh_gold(lake, TRIPS)
+    assert lake.versioned("gold", TRIPS.name).current().version == 0
+
+
 def test_a_format_with_its_own_commits_is_streamed_to_directly(spark, lake, table):
     table.append(numbers(spark, 3))
     native = Lake(spark, lake.data_dir, lake.checkpoint_dir, "json")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tierlake.operators.bloom import blocks_for, build_filter, probe_filter
 from tierlake.operators.lookups import BROADCAST_BYTES
 from tierlake.operators.pruning import on_days_of
-from tierlake.sources.scratch import materialized
+from tierlake.sources.scratch import materialized, materialized_by
 from tierlake.tables.days import gathered_by_day
 from tierlake.tables.history import Commit, without
 from tierlake.tables.versioned import (
@@ -73,8 +73,12 @@ def merge_newer(
     def attempt(base: Commit, candidates: DataFrame, batch: Mapping[str, int]) -> Commit | None:
         stored = table.read(base.version)
         searched = on_days_of(stored, candidates, fixed_time) if fixed_time else stored
-        with materialized(_winners(searched, candidates, key, time_column, batch)) as winners:
-            files, rows = _rewritten(table, base, winners, key, regather)
+        found, seen = _winners(searched, candidates, key, time_column, batch), Observation()
+        observed = found.observe(seen, _days(found, base.day_column))
+        # With files of their own, the updates can be looked up without reading the inserts.
+        staged = materialized(observed) if regather else materialized_by(observed, "merge_action")
+        with staged as winners:
+            files, rows = _rewritten(table, base, winners, key, seen.get["days"], regather)
             change = Change("merge", rows, removes=files, schema=rows.schema)
             return table.commit(replace(change, based_on=base.version, ticket=ticket, note=note))
 
@@ -120,13 +124,25 @@ def _place(stored: DataFrame) -> tuple[Column, Column]:
     return F.hash("_metadata.file_path").alias("_file_id"), row_no.try_cast("int").alias("_row_no")
 
 
+def _days(rows: DataFrame, day_column: str | None) -> Column:
+    """The days, in ISO form, under which the rows will be filed, as an aggregate."""
+    day = day_of(rows, day_column) if day_column in rows.columns else F.lit(None)
+    return F.collect_set(day.cast("string")).alias("days")
+
+
 def _rewritten(
-    table: VersionedTable, base: Commit, winners: DataFrame, key: str, regather: bool
+    table: VersionedTable,
+    base: Commit,
+    winners: DataFrame,
+    key: str,
+    winner_days: Sequence[str],
+    regather: bool,
 ) -> tuple[list[str], DataFrame]:
     """The files that lose rows, and what to write: their other rows and the winners."""
-    losses, days = _losses_and_days(winners, key, base.day_column)
+    updates = winners.where(F.col("merge_action") == "updated")
+    places = F.count("_row_no").alias("places")
+    losses = updates.groupBy("_file", "_file_id").agg(*_key_sizes(key), places).collect()
     files = [loss["_file"] for loss in losses]
-    updates = winners.where(F.col("_file").isNotNull())
 
     def with_winners(kept: DataFrame) -> DataFrame:
         rows = kept.unionByName(winners.drop("_file", *_PLACE), True)
@@ -136,7 +152,7 @@ def _rewritten(
         kept = _without_keys(table.read_files(files, base), updates, key, losses)
         return files, with_winners(kept)
     # A file holds one day already, so its rows are shuffled only if that day gets winners too.
-    growing = set(files).intersection(table.files_of_days(days, base))
+    growing = set(files).intersection(table.files_of_days(winner_days, base))
     moving, staying = (
         _without_places(table.read_files(sorted(paths), base), updates)
         for paths in (growing, set(files) - growing)
@@ -144,20 +160,6 @@ def _rewritten(
     return files, with_winners(moving).unionByName(staying, True)
 
 
-def _losses_and_days(
-    winners: DataFrame, key: str, day_column: str | None
-) -> tuple[list[Row], set[str]]:
-    """The keys and places that each file loses, counted, and the days that the winners go to."""
-    day = day_of(winners, day_column) if day_column in winners.columns else F.lit(None)
-    groups = (
-        winners.withColumn("_day", day.cast("string"))
-        .groupingSets([["_file", "_file_id"], ["_day"]], "_file", "_file_id", "_day")
-        .agg(*_key_sizes(key), F.count("_row_no").alias("places"))
-        .collect()
-    )
-    return [it for it in groups if it["_file"]], {it["_day"] for it in groups if it["_day"]}
-
-
 def _places_will_do(losses: Sequence[Row]) -> bool:
     """Whether each replaced row has a place that no other row shares, and all fit a broadcast."""
     keys, size, places = (sum(it[name] for it in losses) for name in ("keys", "bytes", "places"))
