silver_time_travel: keep matched rows as narrow as before

Symptom: Noting each stored row's place made it 16 bytes wider in the shuffle and sort that match a large batch.
Evidence: In an own run at 100 times sf0.1, one merge's largest task grew; the figures are in the notes.
Fix: Carry the stored row's fields as plain columns instead of a struct, which saves those 16 bytes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1082 -> 478 s, shuffle 7.68 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 6.66 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 3378 -> 1562 s, shuffle 46.00 -> 27.68 GB, spill 0.00 -> 0.00 GB, read 62.67 -> 39.74 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 370 -> 321 MB; with hot keys, at 1 GB of input CPU 584 -> 459 s, shuffle 7.66 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 6.66 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -96,23 +96,27 @@ def _winners(
     A key that is stored more than once has no single place, so its ``_row_no`` is null. ``batch``
     has the :func:`_key_sizes` of the candidates.
     """
-    merges = times_merged(stored).alias("merges")
-    rival = F.struct(time_column, merges, "_metadata.file_path", *_place(stored))
-    rivals = stored.select(key, rival.alias("_rival"))
+    rivals = stored.select(
+        key,
+        F.col(time_column).alias("_rival_time"),
+        times_merged(stored).alias("_rival_merges"),
+        F.col("_metadata.file_path").alias("_rival_path"),
+        *_place(stored),
+    )
     if batch["bytes"] <= SMALL_BATCH_KEY_BYTES:
         rivals, _ = _screened(rivals, candidates, key, batch["keys"])
-    is_new = F.col("_rival").isNull()
+    is_new = F.col("_rival_path").isNull()
     return (
         candidates.join(rivals.hint("merge"), key, "left")
         .withColumn("_copies", F.count("*").over(Window.partitionBy(key)))
-        .where(is_new | (F.col(time_column) > F.col("_rival")[time_column]))
+        .where(is_new | (F.col(time_column) > F.col("_rival_time")))
         .select(
             *candidates.columns,
             F.when(is_new, "inserted").otherwise("updated").alias("merge_action"),
-            (F.coalesce("_rival.merges", F.lit(0)) + 1).alias("merge_count"),
-            source_file("_rival.file_path").alias("_file"),
-            "_rival._file_id",
-            F.when(F.col("_copies") == 1, F.col("_rival._row_no")).alias("_row_no"),
+            (F.coalesce("_rival_merges", F.lit(0)) + 1).alias("merge_count"),
+            source_file("_rival_path").alias("_file"),
+            "_file_id",
+            F.when(F.col("_copies") == 1, F.col("_row_no")).alias("_row_no"),
         )
     )
 
